@@ -1,0 +1,178 @@
+"""Jobs that apply a load to stored results instead of rebuilding them.
+
+Daily tables are partitioned by month. A nightly load brings recent days for nearly every city, so it is
+the date, not the city, that spares a job most of the table.
+"""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import month_label
+from skyledger.operators import rolling
+from skyledger.operators.forecast import DEFAULT_METHOD, forecast_fit, forecast_predict
+from skyledger.operators.loads import latest_readings, merge_readings, never_fetched
+from skyledger.operators.observations import city_days, filter_cities, within_dates_of
+from skyledger.operators.series import stack_targets
+from skyledger.operators.sketches import load_sketches
+from skyledger.plans.forecast import MODELS
+from skyledger.schemas import DAY_KEY, OBSERVATIONS, SERIES_KEY, TARGETS
+from skyledger.session import cached
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning
+from skyledger.sources.warehouse import Warehouse
+
+# ``changed_in`` is the number of the table version in which a row's values last changed.
+_LINEAGE = "fetched_at TIMESTAMP_NTZ, load_id BIGINT, changed_in INT"
+_DAYS = f"{OBSERVATIONS}, {_LINEAGE}, last_change STRING"
+_METRICS = (
+    "city STRING, obs_date DATE, temp_mean DOUBLE, precipitation DOUBLE, "
+    f"moving_avg_temp DOUBLE, rolling_precipitation DOUBLE, {_LINEAGE}"
+)
+_SKETCHES = "fetch_date DATE, n_rows BIGINT, cities BINARY, city_days BINARY"
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """What a merge changed, and the table version that it committed."""
+
+    version: int
+    n_inserted: int
+    n_updated: int
+
+
+def stored_days(warehouse: Warehouse) -> PartitionedTable:
+    """The current value of every city-day, with the fetch it came from."""
+    return warehouse.partitioned("city_days", _DAYS, BY_MONTH)
+
+
+def seed_days(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Start the stored city-days from raw rows."""
+    table = stored_days(warehouse)
+    lineage = {"changed_in": F.lit(table.next_version()), "last_change": F.lit("inserted")}
+    table.replace(never_fetched(city_days(observations)).withColumns(lineage))
+
+
+def merge_loads(warehouse: Warehouse, loads: DataFrame) -> MergeReport:
+    """Upsert loads into the stored city-days in one commit. Their order and repetition do not matter."""
+    table = stored_days(warehouse)
+    version, months = table.next_version(), table.partitions_of(loads)
+    merged = merge_readings(table.read(months), latest_readings(loads), carried=["changed_in", "last_change"])
+    changed = F.col("outcome") != "unchanged"
+    lineage = {
+        "changed_in": F.when(changed, version).otherwise(F.col("changed_in")),
+        "last_change": F.when(changed, F.col("outcome")).otherwise(F.col("last_change")),
+    }
+    counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in ("inserted", "updated")]
+    written = table.replace(merged.withColumns(lineage), *counts, partitions=months)
+    log.info("inserted %d city-days and updated %d", written["inserted"], written["updated"])
+    return MergeReport(version, written["inserted"], written["updated"])
+
+
+def stored_metrics(warehouse: Warehouse) -> PartitionedTable:
+    """The rolling metrics of every city-day. They are stored with their inputs, so both commit together."""
+    return warehouse.partitioned("rolling_metrics", _METRICS, BY_MONTH)
+
+
+def seed_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Start the stored rolling metrics from raw rows."""
+    table = stored_metrics(warehouse)
+    metrics = rolling.rolling_metrics(city_days(observations, rolling.ROLLING_INPUTS))
+    table.replace(never_fetched(metrics).withColumn("changed_in", F.lit(table.next_version())))
+
+
+def _frame_context(table: PartitionedTable, months: list[str], cities: DataFrame) -> DataFrame:
+    """Enough of the days that ``cities`` have in ``months`` to fill the frames of the days after them.
+
+    The last month nearly always suffices, and older ones are consulted only for cities where it does not.
+    """
+    lead_in = rolling.FRAME_ROWS - 1
+    last_month = table.read(months[-1:])
+    if len(months) <= 1:
+        return last_month
+    supplied = last_month.groupBy("city").count().where(F.col("count") >= lead_in)
+    short = cities.join(supplied, "city", "left_anti")
+    return last_month.unionByName(rolling.last_rows(filter_cities(table.read(months[:-1]), short), lead_in))
+
+
+def refresh_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    """Apply loads to the stored rolling metrics. Returns the rows whose frame holds a new or changed day."""
+    table = stored_metrics(warehouse)
+    version, loaded_months = table.next_version(), table.partitions_of(loads)
+    if not loaded_months:
+        return table.read([])
+    stored_months = table.partitions()
+    earlier = [month for month in stored_months if month < loaded_months[0]]
+    merged = merge_readings(
+        table.read(stored_months[len(earlier) :]), latest_readings(loads), rolling.ROLLING_INPUTS, ["changed_in"]
+    )
+    context = _frame_context(table, earlier, loads.select("city").distinct())
+    days = merged.unionByName(context.select(*DAY_KEY, *rolling.ROLLING_INPUTS), allowMissingColumns=True)
+    updates = (
+        rolling.rolling_metrics(days)
+        .withColumn("affected", F.bool_or(F.col("outcome") != "unchanged").over(rolling.row_frame()))
+        # A day fetched again with equal values still stores that fetch, or an older one could overwrite it.
+        .where("affected OR refetched")
+        .withColumn("changed_in", F.when(F.col("affected"), version).otherwise(F.col("changed_in")))
+        .drop("affected", "refetched", "outcome")
+    )
+    with cached(updates):
+        rewritten = table.upsert(updates, DAY_KEY)
+    return table.read(rewritten).where(F.col("changed_in") == version)
+
+
+def _changed_series(register: DataFrame, observations: DataFrame, latest: DataFrame) -> DataFrame:
+    """The series that ``latest`` sets, changes or removes a value of, or that the register lacks."""
+    before = stack_targets(city_days(within_dates_of(observations, latest, "obs_date"), TARGETS))
+    compared = stack_targets(latest).join(before.withColumnRenamed("y", "before"), [*SERIES_KEY, "ds"], "left")
+    loaded = compared.groupBy(*SERIES_KEY).agg(F.expr("bool_or(y IS DISTINCT FROM before) AS differs"))
+    return loaded.join(register, list(SERIES_KEY), "left").where("differs OR status IS NULL").select(*SERIES_KEY)
+
+
+def retrain_changed(
+    warehouse: Warehouse, observations: DataFrame, loads: DataFrame, method: str = DEFAULT_METHOD
+) -> DataFrame:
+    """Refit only the series that ``loads`` change, given the ``observations`` the models were trained on.
+
+    Returns every series with its ``outcome`` (skipped, created, retrained or kept) and ``next_forecast``.
+    A skipped series loses its model but stays in the register.
+    """
+    register = warehouse.read(MODELS)
+    latest = materialize(latest_readings(loads).select(*DAY_KEY, *TARGETS))
+    changed = materialize(_changed_series(register, observations, latest))
+
+    cities = changed.select("city").distinct()
+    untouched = city_days(filter_cities(observations, cities), TARGETS).join(latest, list(DAY_KEY), "left_anti")
+    series = stack_targets(untouched.unionByName(latest).repartition("city"))
+    refitted = forecast_fit(series.join(changed, list(SERIES_KEY), "left_semi"), method)
+    warehouse.materialize_table(MODELS, register.join(changed, list(SERIES_KEY), "left_anti").unionByName(refitted))
+
+    models = warehouse.read(MODELS)
+    return (
+        models.join(register.selectExpr(*SERIES_KEY, "model IS NOT NULL AS had_model"), list(SERIES_KEY), "left")
+        .join(changed.selectExpr("*", "true AS changed"), list(SERIES_KEY), "left")
+        .join(forecast_predict(models, periods=1), list(SERIES_KEY), "left")
+        .selectExpr(
+            *SERIES_KEY,
+            """CASE WHEN model IS NULL THEN 'skipped'
+                    WHEN had_model IS NOT TRUE THEN 'created'
+                    WHEN changed THEN 'retrained'
+                    ELSE 'kept' END AS outcome""",
+            "n_values",
+            "last_date",
+            "forecast AS next_forecast",
+        )
+    )
+
+
+def store_load_sketches(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
+    """Summarize the fetch days in ``loads``, each given whole, and keep all others. Returns all summaries."""
+    by_fetch_month = Partitioning("fetch_month", lambda: month_label("fetch_date"))
+    table = warehouse.partitioned("load_sketches", _SKETCHES, by_fetch_month)
+    with cached(load_sketches(loads)) as sketches:
+        table.upsert(sketches, ["fetch_date"])
+    return table.read()

@@ -1,0 +1,148 @@
+"""Stream jobs over delivered loads: land them, and keep history, metrics, summary and alerts current."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.dates import iso_date
+from skyledger.functions.measures import finite_values
+from skyledger.operators import feed
+from skyledger.operators.history import versions_of_readings
+from skyledger.operators.loads import FETCH_ORDER, readings
+from skyledger.operators.verification import interval_breaches, latest_intervals
+from skyledger.plans.incremental import refresh_metrics
+from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATION_HISTORY, OBSERVATION_LOADS, OBSERVATIONS
+from skyledger.sources.inputs import small_table
+from skyledger.sources.tables import BY_FETCH_DATE, BY_MONTH, PartitionedTable, Partitioning
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.runner import StreamJob
+from skyledger.streaming.state import keep_latest
+
+LANDED = "landed_loads"
+LIVE_SUMMARY = "live_summary"
+
+_READINGS = f"{OBSERVATIONS}, fetched_at TIMESTAMP_NTZ, load_id BIGINT"
+_MONTH_TOTALS = (
+    "city STRING, obs_date DATE, n_days BIGINT, n_temps BIGINT, "
+    "temp_sum DOUBLE, highest_temp DOUBLE, total_precipitation DOUBLE"
+)
+_SUMMARY = (
+    "city STRING, total_records BIGINT, last_date DATE, "
+    "avg_max_temp DOUBLE, highest_temp DOUBLE, total_precipitation DOUBLE"
+)
+_ALERTS = (
+    "city STRING, obs_date DATE, target_name STRING, actual DOUBLE, "
+    "issued_on DATE, lower_bound DOUBLE, upper_bound DOUBLE, side STRING"
+)
+_DELIVERIES = (
+    "load_id BIGINT, obs_date DATE, city STRING, fetched_at TIMESTAMP_NTZ, "
+    "incomplete BOOLEAN, late BOOLEAN, n_copies BIGINT"
+)
+_HOURS = (
+    "hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_repeats BIGINT, n_cities BIGINT, n_incomplete BIGINT, n_late BIGINT"
+)
+
+
+def landed_loads(warehouse: Warehouse) -> DataFrame:
+    """Every delivery once, from an append-only store with a folder per fetch date (``fetched_on``)."""
+    schema, folder = f"{OBSERVATION_LOADS}, fetched_on DATE", warehouse.path(LANDED)
+    if not warehouse.files.exists(folder):
+        return small_table(warehouse.spark, [], schema)
+    return warehouse.spark.read.schema(schema).parquet(folder)
+
+
+def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Append what the store lacks. That also completes a batch that a crash left half written."""
+    rows = batch.withColumns({**finite_values(MEASURES), "fetched_on": F.col("fetched_at").cast("date")})
+    # Copies share their fetch date, so only those folders can hold an earlier one.
+    fetch_dates = rows.agg(F.collect_set("fetched_on")).first()[0]
+    stored = landed_loads(warehouse).where(F.col("fetched_on").isin(fetch_dates))
+    unseen = rows.distinct().join(stored, list(feed.DELIVERY_KEY), "left_anti").select(*rows.columns)
+    unseen.hint("rebalance", "fetched_on").write.mode("append").partitionBy("fetched_on").parquet(warehouse.path(LANDED))
+
+
+def live_history(warehouse: Warehouse) -> PartitionedTable:
+    """The type-2 history in fetch time."""
+    return warehouse.partitioned("live_history", OBSERVATION_HISTORY, BY_MONTH)
+
+
+def _update_history(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    # Readings that started no version are kept too: a late one before them can make them start one.
+    kept = warehouse.partitioned("live_history_readings", _READINGS, BY_MONTH)
+    months = keep_latest(kept, readings(batch), [*DAY_KEY, "fetched_at"], ["load_id"])
+    history, touched = live_history(warehouse), batch.select(*DAY_KEY).distinct()
+    rebuilt = versions_of_readings(kept.read(months).join(touched, list(DAY_KEY), "left_semi"))
+    untouched = history.read(months).join(touched, list(DAY_KEY), "left_anti")
+    history.replace(untouched.unionByName(rebuilt), partitions=months)
+
+
+def live_summary(warehouse: Warehouse) -> DataFrame:
+    """Per city, the totals over the latest value of each of its days."""
+    return warehouse.read_or_empty(LIVE_SUMMARY, _SUMMARY)
+
+
+def _update_summary(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    days = warehouse.partitioned("live_summary_days", _READINGS, BY_MONTH)
+    months = keep_latest(days, readings(batch), DAY_KEY, FETCH_ORDER)
+    # A maximum cannot be taken back, so touched months are totalled afresh and the summary adds up months.
+    totals = warehouse.partitioned("live_summary_months", _MONTH_TOTALS, BY_MONTH)
+    fresh_totals = days.read(months).groupBy("city", F.trunc("obs_date", "month").alias("month")).agg(
+        F.max("obs_date").alias("obs_date"),
+        F.count("*").alias("n_days"),
+        F.count("temp_max").alias("n_temps"),
+        F.sum("temp_max").alias("temp_sum"),
+        F.max("temp_max").alias("highest_temp"),
+        F.sum("precipitation").alias("total_precipitation"),
+    )
+    totals.replace(fresh_totals, partitions=months)
+    summary = totals.read().groupBy("city").agg(
+        F.sum("n_days").alias("total_records"),
+        F.max("obs_date").alias("last_date"),
+        F.try_divide(F.sum("temp_sum"), F.sum("n_temps")).alias("avg_max_temp"),
+        F.max("highest_temp").alias("highest_temp"),
+        F.sum("total_precipitation").alias("total_precipitation"),
+    )
+    warehouse.materialize_table(LIVE_SUMMARY, summary)
+
+
+def forecast_alerts(warehouse: Warehouse) -> PartitionedTable:
+    """The actuals that currently lie outside their forecast interval."""
+    return warehouse.partitioned("forecast_alerts", _ALERTS, BY_MONTH)
+
+
+def breach_alerts(issued: DataFrame) -> StreamJob:
+    """The job that raises an alert when an actual leaves its interval in ``issued``, and withdraws it."""
+
+    def update_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        days = warehouse.partitioned("forecast_alert_days", _READINGS, BY_MONTH)
+        months = keep_latest(days, readings(batch), DAY_KEY, FETCH_ORDER)
+        intervals = latest_intervals(issued).where(BY_MONTH.label().isin(months))
+        forecast_alerts(warehouse).replace(interval_breaches(days.read(months), intervals), partitions=months)
+
+    return StreamJob("forecast_breaches", OBSERVATION_LOADS, "loaded_at", update_alerts)
+
+
+def feed_hours(warehouse: Warehouse) -> PartitionedTable:
+    """The feed's counts per hour of fetching."""
+    by_day = Partitioning("fetched_on", lambda: iso_date(F.col("hour_start").cast("date")))
+    return warehouse.partitioned("feed_hours", _HOURS, by_day)
+
+
+def _update_monitor(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    delivered = warehouse.partitioned("feed_deliveries", _DELIVERIES, BY_FETCH_DATE)
+    fetch_dates = delivered.partitions_of(batch)
+    # Adding up copies is the one update that must not be repeated, so its commit names the batch.
+    if delivered.log.current().batch_id != batch_id:
+        counted = feed.count_copies(delivered.read(fetch_dates).unionByName(feed.deliveries(batch)))
+        delivered.replace(counted, partitions=fetch_dates, batch_id=batch_id)
+    feed_hours(warehouse).replace(feed.hourly_counts(delivered.read(fetch_dates)), partitions=fetch_dates)
+
+
+def _update_metrics(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    refresh_metrics(warehouse, batch)
+
+
+LAND = StreamJob("land_loads", OBSERVATION_LOADS, "loaded_at", _land)
+HISTORY = StreamJob("snapshot_history", OBSERVATION_LOADS, "loaded_at", _update_history)
+METRICS = StreamJob("rolling_metrics", OBSERVATION_LOADS, "loaded_at", _update_metrics)
+SUMMARY = StreamJob("city_summary", OBSERVATION_LOADS, "loaded_at", _update_summary)
+MONITOR = StreamJob("load_monitor", OBSERVATION_LOADS, "loaded_at", _update_monitor)

@@ -1,0 +1,82 @@
+"""Stream jobs over the archive's answers: ingest them, and watch for outages."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators import payloads
+from skyledger.operators.feed import OUTAGE_GAP, outage_episodes
+from skyledger.operators.joins import lookup_join
+from skyledger.schemas import ARCHIVE_RESPONSES, DAY_KEY, MEASURES, OBSERVATIONS
+from skyledger.session import cached, in_parallel
+from skyledger.sources.tables import BY_FETCH_DATE, BY_MONTH, PartitionedTable
+from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.runner import StreamJob
+from skyledger.streaming.state import keep_latest
+
+EPISODES = "outage_episodes"
+
+_EPISODES = (
+    "city STRING, first_failure_at TIMESTAMP_NTZ, last_failure_at TIMESTAMP_NTZ, "
+    "n_failures BIGINT, recovered_at TIMESTAMP_NTZ"
+)
+_ENTRY_ORDER = ("fetched_at", "response_id", "day_index")
+
+
+def answered_days(warehouse: Warehouse) -> PartitionedTable:
+    """Each city-day as the archive last gave it, with the response it came from."""
+    schema = f"{OBSERVATIONS}, response_id BIGINT, fetched_at TIMESTAMP_NTZ, day_index INT"
+    return warehouse.partitioned("answered_days", schema, BY_MONTH)
+
+
+def quarantined_answers(warehouse: Warehouse) -> PartitionedTable:
+    """Every invalid response once, with its defect."""
+    return warehouse.partitioned("quarantined_answers", f"{ARCHIVE_RESPONSES}, defect STRING", BY_FETCH_DATE)
+
+
+def _ingest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    with cached(payloads.parse_payload(batch)) as parsed:
+        days = payloads.flatten(parsed).select(*DAY_KEY, *MEASURES, *_ENTRY_ORDER)
+        rejected = payloads.rejected_answers(parsed)
+        in_parallel(
+            warehouse.spark,
+            lambda: keep_latest(answered_days(warehouse), days, DAY_KEY, _ENTRY_ORDER),
+            lambda: keep_latest(quarantined_answers(warehouse), rejected, ["response_id"], ["fetched_at"]),
+        )
+
+
+def stored_episodes(warehouse: Warehouse) -> DataFrame:
+    """The outages found so far. One that is still running has no ``recovered_at``."""
+    return warehouse.read_or_empty(EPISODES, _EPISODES)
+
+
+def _open_since(episodes: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per city of ``calls``: ``since``, the moment from which they can change its episodes.
+
+    That is its first new call, or the start of an episode that this call could extend or recover from.
+    """
+    first_calls = calls.groupBy("city").agg(F.min("fetched_at").alias("since"))
+    settled = (F.col("recovered_at") <= F.col("since")) & (F.col("last_failure_at") + OUTAGE_GAP <= F.col("since"))
+    reopened = F.when(~settled.eqNullSafe(True), F.col("first_failure_at"))
+    return (
+        first_calls.join(episodes, "city", "left").groupBy("city").agg(F.min(F.least("since", reopened)).alias("since"))
+    )
+
+
+def _track_outages(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    calls = batch.selectExpr("response_id", "city", "fetched_at", "http_status IS DISTINCT FROM 200 AS failed")
+    call_log = warehouse.partitioned(
+        "archive_calls", "response_id BIGINT, city STRING, fetched_at TIMESTAMP_NTZ, failed BOOLEAN", BY_FETCH_DATE
+    )
+    if not keep_latest(call_log, calls, ["response_id"], ["fetched_at"]):
+        return
+    episodes = stored_episodes(warehouse)
+    with cached(_open_since(episodes, calls)) as horizons:
+        first_day = call_log.partitions_of(horizons.withColumnRenamed("since", "fetched_at"))[0]
+        recent = call_log.read(day for day in call_log.partitions() if day >= first_day)
+        rebuilt = outage_episodes(lookup_join(recent, horizons, ["city"]).where("fetched_at >= since"))
+        kept = episodes.join(horizons, "city", "left").where("(first_failure_at >= since) IS NOT TRUE")
+        warehouse.materialize_table(EPISODES, kept.drop("since").unionByName(rebuilt))
+
+
+INGEST = StreamJob("ingest_responses", ARCHIVE_RESPONSES, "fetched_at", _ingest)
+OUTAGES = StreamJob("fetch_outages", ARCHIVE_RESPONSES, "fetched_at", _track_outages)

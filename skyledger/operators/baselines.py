@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from skyledger.operators.forecast import (
     forecast_fit,
     forecast_interval,
 )
+from skyledger.operators.observations import trailing_window
 from skyledger.operators.series import gathered_series, training_series
 from skyledger.schemas import SERIES_KEY
 
@@ -74,25 +77,40 @@ def seasonal_forecast(days: DataFrame, periods: int = HORIZON_DAYS, min_values:
     )
 
 
+def _smooth(values: pd.Series, alphas: np.ndarray) -> pd.DataFrame:
+    """The best ``alpha``, its ``rmse`` and final level for a batch of series, stepping through all at once."""
+    lengths = values.map(len).to_numpy()
+    flat, starts = np.concatenate(values.to_list()), np.cumsum(lengths) - lengths
+    level = np.repeat(flat[starts, None], len(alphas), axis=1)
+    squares = np.zeros_like(level)
+    for step in range(1, lengths.max()):
+        running = np.flatnonzero(lengths > step)
+        error = flat[starts[running] + step, None] - level[running]
+        squares[running] += error**2
+        level[running] += alphas * error
+    rmse = np.sqrt(squares / (lengths[:, None] - 1))
+    best = (rmse <= rmse.min(axis=1, keepdims=True) + _TIE).argmax(axis=1)
+    each = np.arange(len(lengths))
+    return pd.DataFrame({"alpha": alphas[best], "rmse": rmse[each, best], "level": level[each, best]})
+
+
 def tuned_smoothing(series: DataFrame, weights: Sequence[float] = SMOOTHING_WEIGHTS) -> DataFrame:
     """Simple exponential smoothing, with the smallest of the ``weights`` that minimise one-step error.
 
-    The recursion folds over a series as an array, which holds at most one value per calendar day.
+    No window function expresses the recursion, so each series becomes an array, which holds at most one
+    value per calendar day.
     """
-    fit = """transform(alphas, alpha -> aggregate(
-        points.y,
-        named_struct('level', points[0].y, 'squares', 0D),
-        (s, y) -> named_struct('level', s.level + alpha * (y - s.level),
-                               'squares', s.squares + (y - s.level) * (y - s.level)),
-        s -> named_struct('alpha', alpha, 'rmse', sqrt(s.squares / (size(points) - 1)), 'level', s.level)))"""
+
+    @F.pandas_udf("alpha DOUBLE, rmse DOUBLE, level DOUBLE")
+    def best_fit(values: pd.Series) -> pd.DataFrame:
+        return _smooth(values, np.sort(weights))
+
     return (
         series.where("y IS NOT NULL")
         .groupBy(*SERIES_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("points"), F.max("ds").alias("last_date"))
         .where(F.size("points") >= MIN_VALUES)
-        .withColumn("alphas", F.lit(sorted(map(float, weights))))
-        .withColumn("fits", F.expr(fit))
-        .withColumn("best", F.expr(f"filter(fits, fit -> fit.rmse <= array_min(fits.rmse) + {_TIE})[0]"))
+        .withColumn("best", best_fit("points.y"))
         .selectExpr(*SERIES_KEY, "best.alpha", "best.rmse", "last_date", "best.level AS forecast")
     )
 
@@ -155,7 +173,7 @@ def holdout_forecasts(
         .groupBy(*SERIES_KEY)
         .agg(F.avg("y").alias("baseline"))
     )
-    withheld = observations.where((F.col("obs_date") > cutoff) & (F.col("obs_date") <= F.date_add(F.lit(cutoff), periods)))
+    withheld = trailing_window(observations, cutoff + timedelta(days=periods), periods - 1)
     actuals = training_series(withheld).withColumnsRenamed({"ds": "ts", "y": "actual"})
     return (
         forecast_interval(models, periods)

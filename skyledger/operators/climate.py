@@ -60,21 +60,29 @@ def year_over_year(days: DataFrame) -> DataFrame:
 
 def day_of_year_normals(days: DataFrame, reach: int = 7) -> DataFrame:
     """Mean and spread of ``temp_mean`` per city and day of the year, pooled over ``reach`` days each side."""
-    # Gathering each city first means that the copies of a day are made after the last shuffle.
-    slotted = (
+    # Years are added up first, so that only a year's worth of totals is copied to the slots around.
+    slots = (
         days.where("temp_mean IS NOT NULL")
-        .select("city", day_slot("obs_date").alias("own_slot"), "temp_mean")
-        .repartition("city")
+        .groupBy("city", day_slot("obs_date").alias("own_slot"))
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("temp_mean").alias("mean"),
+            F.expr("var_pop(temp_mean) * count(*) AS squares"),
+        )
     )
+    # Equal means are told apart from merely close ones, whose difference of sums is rounding noise.
+    between_slots = "IF(min(mean) = max(mean), 0, sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n))"
     return (
-        slotted.withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        slots.withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
         .groupBy("city", F.expr("pmod(own_slot + shift - 1, 365) + 1 AS day_slot"))
         .agg(
-            F.count("*").alias("n_values"),
-            F.avg("temp_mean").alias("normal_temp"),
-            F.stddev_samp("temp_mean").alias("temp_spread"),
+            F.sum("n").alias("n_values"),
+            F.expr("sum(n * mean) / sum(n) AS normal_temp"),
+            F.expr(f"sum(squares) + greatest({between_slots}, 0) AS squares"),
         )
         .where(F.col("n_values") >= MIN_BASELINE_VALUES)
+        .withColumn("temp_spread", F.expr("sqrt(squares / (n_values - 1))"))
+        .drop("squares")
     )
 
 

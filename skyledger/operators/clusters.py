@@ -34,7 +34,7 @@ def climate_features(days: DataFrame, min_days: int = 30) -> DataFrame:
 
 def _assigned(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     """Add ``cluster_id``, the nearest centre, and ``distance``, the squared distance to it."""
-    distances = "transform(centres, c -> aggregate(zip_with(point, c, (p, q) -> (p - q) * (p - q)), 0D, (s, d) -> s + d))"
+    distances = "transform(centres, c -> aggregate(zip_with(point, c, (p, q) -> pow(p - q, 2)), 0D, (s, d) -> s + d))"
     return (
         points.withColumn("centres", F.lit([list(map(float, centre)) for centre in centres]))
         .withColumn("distances", F.expr(distances))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LOOKBACK_DAYS, lookback_start
-from skyledger.functions.measures import finite
-from skyledger.operators.observations import trailing_window
+from skyledger.operators.observations import days_by_city, trailing_window
 from skyledger.operators.runs import consecutive_runs
 from skyledger.schemas import DAY_KEY, MEASURES
 
@@ -19,29 +18,25 @@ def freshness(
 
     A day counts as reported if any of its rows has a finite measure.
     """
-    has_value = F.coalesce(*map(finite, MEASURES)).isNotNull()
-    reported = F.when(has_value & (F.col("obs_date") <= as_of), F.col("obs_date"))
+    reported = F.coalesce(*MEASURES).isNotNull() & (F.col("obs_date") <= as_of)
     previous = F.lag("day").over(Window.partitionBy("city").orderBy("day"))
-    listed = locations.selectExpr("city", "true AS listed")
-    return (
-        observations.where("city IS NOT NULL")
-        .select("city", reported.alias("day"))
-        .distinct()
-        .unionByName(listed, allowMissingColumns=True)
+    in_lookback = F.col("day") >= lookback_start(as_of, lookback)
+    observed = (
+        days_by_city(observations, keep_undated=True)
+        .select("city", F.when(reported, F.col("obs_date")).alias("day"))
         .withColumn("gap", F.datediff("day", F.coalesce(F.date_add(previous, 1), "day")))
         .groupBy("city")
         .agg(
-            (F.count("listed") > 0).alias("listed"),
             F.count("day").alias("n_days"),
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
             F.datediff(F.lit(as_of), F.max("day")).alias("days_behind"),
             F.max("gap").alias("longest_gap"),
-            (F.count_if(F.col("day") >= lookback_start(as_of, lookback)) / (lookback + 1)).alias(
-                "window_coverage"
-            ),
+            (F.count_if(in_lookback) / (lookback + 1)).alias("window_coverage"),
         )
     )
+    listed = locations.selectExpr("city", "true AS listed")
+    return listed.join(observed, "city", "full").fillna({"listed": False, "n_days": 0, "window_coverage": 0})
 
 
 def missing_days(days: DataFrame, cities: DataFrame, as_of: date, lookback: int = LOOKBACK_DAYS) -> DataFrame:

@@ -7,14 +7,15 @@ stored, but only a change in a *checked* measure starts a version.
 from collections.abc import Sequence
 from datetime import datetime, time
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import at_time, instant, next_day_at, slot_start
 from skyledger.functions.labels import snapshot_key
 from skyledger.functions.measures import finite_values, greatest_finite
+from skyledger.operators.joins import shuffled
 from skyledger.operators.loads import FETCH_ORDER, latest_per_key
-from skyledger.operators.observations import concat_batches, keyed
+from skyledger.operators.observations import concat_batches, in_dates_of, keyed
 from skyledger.schemas import DAY_KEY, MEASURES
 
 CHECKED = ("temp_mean", "precipitation")
@@ -29,31 +30,34 @@ def weather_snapshot(
 
     An open version closes if its day now differs in a checked measure, and each day left without an open
     version gets one. Days that are absent stay open, because they leave the lookback all the time.
-    Repeating a run changes nothing.
+    Repeating a run changes nothing. Both inputs are read several times, so they should be stored tables.
     """
     now = instant(run_time)
     history = history.select(*HISTORY_COLUMNS).withColumns(finite_values(MEASURES))
-    can_close = F.expr("valid_to IS NULL AND city IS NOT NULL AND obs_date IS NOT NULL")
-    open_versions = history.where(can_close).withColumn("checked", F.struct(*checked))
     days = days.select(*DAY_KEY, *MEASURES, F.struct(*checked).alias("checked"))
+    # Only the dates that both sides cover are joined. Years of older history pass through unshuffled.
+    can_close = F.expr("valid_to IS NULL AND city IS NOT NULL") & in_dates_of(days)
+    open_versions = history.where(can_close).withColumn("checked", F.struct(*checked))
+    may_be_known = in_dates_of(open_versions)
 
     # Two one-sided joins instead of a full outer join: Spark can split a skewed key only in the former.
-    after_run = (
-        open_versions.join(days.select(*DAY_KEY, F.col("checked").alias("incoming")), list(DAY_KEY), "left")
-        .withColumn("valid_to", F.when(F.col("incoming") != F.col("checked"), now))
-        .select(*HISTORY_COLUMNS)
+    incoming = days.where(may_be_known).selectExpr(*DAY_KEY, "checked AS incoming")
+    after_run = open_versions.join(shuffled(incoming), list(DAY_KEY), "left").withColumn(
+        "valid_to", F.when(F.expr("incoming != checked"), now)
     )
-    still_open = open_versions.select(*DAY_KEY, "checked").distinct()
+    known = open_versions.select(*DAY_KEY, "checked").distinct()
     opened = (
-        days.join(still_open, [*DAY_KEY, "checked"], "left_anti")
+        days.where(may_be_known)
+        .join(shuffled(known), [*DAY_KEY, "checked"], "left_anti")
+        .unionByName(days.where(~may_be_known))
         .withColumns({"valid_from": now, "valid_to": F.lit(None).cast("timestamp_ntz")})
-        .select(*HISTORY_COLUMNS)
     )
-    versions = concat_batches(history.where(~can_close), after_run, opened)
+    parts = (history.where(~can_close), after_run, opened)
+    versions = concat_batches(*(part.select(*HISTORY_COLUMNS) for part in parts))
     return versions.select(snapshot_key(F.col("city"), F.col("obs_date")).alias("snapshot_key"), "*")
 
 
-def _starts_version(in_order: Window) -> Column:
+def _starts_version(in_order: WindowSpec) -> Column:
     return ~F.struct(*CHECKED).eqNullSafe(F.lag(F.struct(*CHECKED)).over(in_order))
 
 
@@ -188,7 +192,7 @@ def stale_temp_max(history: DataFrame, days: DataFrame) -> DataFrame:
     )
     current = days.select(*DAY_KEY, F.struct(*CHECKED).alias("incoming"), F.col("temp_max").alias("current_temp_max"))
     return (
-        stored.join(current, list(DAY_KEY))
+        stored.join(shuffled(current), list(DAY_KEY))
         .where("checked = incoming AND stored_temp_max IS DISTINCT FROM current_temp_max")
         .drop("checked", "incoming")
     )

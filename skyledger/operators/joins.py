@@ -1,4 +1,4 @@
-"""Joins of a large table to a lookup, when one key may hold much of the large table."""
+"""Join strategies: when to broadcast, and what to do when one key may hold much of a table."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,14 @@ SALTS = 256
 _ROW_OVERHEAD_BYTES = 48
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that the join is a sort-merge, which can spill.
+
+    Spark judges a side by its size on disk, and would broadcast millions of these well-compressed rows.
+    """
+    return rows.hint("merge")
+
+
 def fits_broadcast(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether ``lookup`` is small enough to send to every executor. Runs one aggregation."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
@@ -24,8 +32,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     The salt is a hash of the row, which a retried task reproduces; collapse exact repeats beforehand.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    copies = salted.select(*key, "_salt").distinct().join(shuffled(lookup), list(key))
+    return salted.join(shuffled(copies), [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LOOKBACK_DAYS, lookback_start
-from skyledger.functions.measures import finite_values, greatest_finite
+from skyledger.functions.measures import finite_sql, finite_values, greatest_finite
 from skyledger.operators.joins import lookup_join
 from skyledger.schemas import DAY_KEY, MEASURES
 
@@ -24,10 +24,42 @@ def unkeyed(rows: DataFrame) -> DataFrame:
 
 
 def city_days(observations: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per city and date, with repeats collapsed to each measure's greatest finite value."""
+    """One row per city and date, with repeats collapsed to each measure's greatest finite value.
+
+    Filters on the date still reach the scan, and a join by city and date needs no further shuffle.
+    """
     return keyed(observations).groupBy(*DAY_KEY).agg(*greatest_finite(measures))
 
 
+def days_by_city(
+    observations: DataFrame, measures: Sequence[str] = MEASURES, keep_undated: bool = False
+) -> DataFrame:
+    """The same rows as ``city_days``, laid out so that work on whole series needs no further shuffle.
+
+    That takes two shuffles, since repeats must be collapsed before a city may meet in one task. Days
+    cross both packed into one row per week, which makes the two cheaper than one shuffle of single days.
+    Filter dates beforehand. With ``keep_undated``, a city's undated rows leave one row without values.
+    """
+    rows = (observations.where("city IS NOT NULL") if keep_undated else keyed(observations)).selectExpr(
+        *DAY_KEY,
+        "pmod(unix_date(obs_date), 7) AS slot",
+        *(f"{finite_sql(name)} AS {name}" for name in measures),
+    )
+
+    def packed(name: str) -> Column:
+        slots = ", ".join(f"max(IF(slot = {slot}, {name}, NULL))" for slot in range(7))
+        return F.expr(f"array({slots}) AS {name}")
+
+    return (
+        rows.groupBy("city", F.date_sub("obs_date", "slot").alias("week"))
+        .agg(F.expr("bit_or(shiftleft(1, coalesce(slot, 0))) AS occupied"), *map(packed, measures))
+        .repartition("city")
+        .selectExpr("*", "explode(sequence(0, 6)) AS slot")
+        .where("getbit(occupied, slot) = 1")
+        .selectExpr("city", "date_add(week, slot) AS obs_date", *(f"{m}[slot] AS {m}" for m in measures))
+    )
+
+
 def deduplicate(observations: DataFrame) -> DataFrame:
     """City-days with ``n_rows``, their raw rows, and ``n_variants``, how many of those differ."""
     variants = keyed(observations).withColumns(finite_values(MEASURES)).groupBy(*DAY_KEY, *MEASURES).count()
@@ -63,10 +95,13 @@ def trailing_window(rows: DataFrame, as_of: date, days: int = LOOKBACK_DAYS) ->
     return rows.where(in_lookback(as_of, days))
 
 
-def within_dates_of(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows dated within the range of ``other[column]``. The bounds are pushed down to the scan."""
+def in_dates_of(other: DataFrame, column: str = "obs_date") -> Column:
+    """True for rows dated within the range of ``other[column]``, and false for all others.
+
+    The range is looked up at once, so that it can be pushed down to a scan as two literals.
+    """
     first, last = other.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col("obs_date").between(first, last))
+    return F.col("obs_date").isNotNull() & F.col("obs_date").between(first, last) if first else F.lit(False)
 
 
 def filter_cities(rows: DataFrame, cities: DataFrame | Collection[str]) -> DataFrame:

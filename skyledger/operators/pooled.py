@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import has_position
@@ -55,7 +55,7 @@ RAIN_CHANCE = LinearModel(("wet_yesterday", "amount_yesterday", "recent_odds", "
 NIGHT_DROP = LinearModel(("day_rise", "wet"), prior={"day_rise": 1.0})
 
 
-def _by_date() -> Window:
+def _by_date() -> WindowSpec:
     return Window.partitionBy("city").orderBy("obs_date")
 
 

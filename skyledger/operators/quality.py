@@ -1,6 +1,6 @@
 """Data tests on keys, plausibility rules for values, and checks on city labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,6 @@ PLAUSIBILITY_RULES = {
 _NOT_NULL_CHECKS = {"city": "city_not_null", "obs_date": "date_not_null"}
 
 
-def _names_of_true(conditions: Mapping[str, Column]) -> Column:
-    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
-
-
 def _key_checks(key: Sequence[str]) -> dict[str, str]:
     """Each check's number of failures, as SQL over the rows of ``failing_keys``."""
     checks = {
@@ -57,20 +53,19 @@ def quality_gate(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return check_results(failing_keys(rows, key), key)
 
 
-def with_reasons(observations: DataFrame) -> DataFrame:
-    """Add ``reasons``: the plausibility rules a row breaks, comma-separated, and empty for a clean row."""
-    broken = {name: F.expr(rule) for name, rule in PLAUSIBILITY_RULES.items()}
-    return observations.withColumns(finite_values(MEASURES)).withColumn("reasons", _names_of_true(broken))
+def _breaks_a_rule() -> Column:
+    return F.expr(f"({' OR '.join(PLAUSIBILITY_RULES.values())}) IS TRUE")
 
 
 def plausible(observations: DataFrame) -> DataFrame:
-    """The rows that break no plausibility rule."""
-    return with_reasons(observations).where("reasons = ''").drop("reasons")
+    """The rows that break no plausibility rule, with non-finite measures as null."""
+    return observations.withColumns(finite_values(MEASURES)).where(~_breaks_a_rule())
 
 
 def implausible(observations: DataFrame) -> DataFrame:
-    """The rows that break a plausibility rule, with their ``reasons``."""
-    return with_reasons(observations).where("reasons != ''")
+    """All other rows, with ``reasons``: the names of the rules they break, separated by commas."""
+    reasons = F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in PLAUSIBILITY_RULES.items()))
+    return observations.withColumns(finite_values(MEASURES)).where(_breaks_a_rule()).withColumn("reasons", reasons)
 
 
 def resolve_labels(observations: DataFrame, locations: DataFrame) -> DataFrame:

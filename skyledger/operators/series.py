@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import finite, finite_sql
-from skyledger.schemas import DAY_KEY, TARGETS
+from skyledger.functions.measures import finite_sql
+from skyledger.operators.observations import days_by_city
+from skyledger.schemas import TARGETS
 
 
 def stack_targets(days: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
@@ -41,12 +42,9 @@ def training_series(observations: DataFrame, targets: Sequence[str] = TARGETS) -
 def gathered_series(observations: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """``training_series`` laid out for fitting, so that work per series needs no further shuffle.
 
-    Cities are gathered before their targets are stacked, which halves the rows shuffled. A city's
-    undated rows leave one empty row, so that a series without any value is still reported.
+    A city's undated rows leave one empty row, so that a series without any value is still reported.
     """
-    values = (F.max(F.when(F.col("obs_date").isNotNull(), finite(name))).alias(name) for name in targets)
-    days = observations.where("city IS NOT NULL").groupBy(*DAY_KEY).agg(*values)
-    return stack_targets(days.repartition("city"), targets)
+    return stack_targets(days_by_city(observations, targets, keep_undated=True), targets)
 
 
 def series_slice(series: DataFrame, city: str, target: str) -> DataFrame:

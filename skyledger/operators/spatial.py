@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import LOOKBACK_DAYS
 from skyledger.functions.geo import grid_cell, has_position
 from skyledger.operators.coverage import missing_days
+from skyledger.operators.joins import shuffled
 from skyledger.operators.nearest import nearest_neighbours
 from skyledger.operators.observations import trailing_window
 from skyledger.schemas import DAY_KEY
+from skyledger.sources.scratch import materialize
 
 
 def city_cells(locations: DataFrame, degrees: int = 1) -> DataFrame:
@@ -37,9 +39,9 @@ def compare_with_nearest(days: DataFrame, locations: DataFrame) -> DataFrame:
     known = days.where("temp_max IS NOT NULL")
     own = known.selectExpr(*DAY_KEY, "temp_max AS own")
     theirs = known.selectExpr("city AS neighbour", "obs_date", "temp_max AS theirs")
-    pairs = nearest_neighbours(locations, 1).select("city", "neighbour")
+    pairs = materialize(nearest_neighbours(locations, 1).select("city", "neighbour"))
     # The date is part of the second key, so a city that is nearest to many is spread over its days.
-    shared = pairs.join(own, "city").join(theirs, ["neighbour", "obs_date"])
+    shared = pairs.join(shuffled(own), "city").join(shuffled(theirs), ["neighbour", "obs_date"])
     figures = shared.groupBy("city").agg(
         F.count("*").alias("n_days"),
         F.expr("avg(own - theirs) AS mean_difference"),
@@ -66,7 +68,7 @@ def fill_from_neighbours(
     donors = known.selectExpr("city AS neighbour", "obs_date", "temp_mean")
     return (
         missing.join(weights, "city", "left")
-        .join(donors, ["neighbour", "obs_date"], "left")
+        .join(shuffled(donors), ["neighbour", "obs_date"], "left")
         .groupBy(*DAY_KEY)
         .agg(
             F.expr("int(count(temp_mean)) AS n_donors"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import clamp
-from skyledger.operators.observations import city_days
+from skyledger.operators.observations import days_by_city
 from skyledger.operators.quality import plausible
 from skyledger.operators.spatial import city_cells
 from skyledger.schemas import DAY_KEY
@@ -35,9 +35,16 @@ _MAD_TO_SIGMA = 1.4826
 
 def _with_season(days: DataFrame) -> DataFrame:
     """Add ``<measure>_season``, the mean of the surrounding days."""
-    around = Window.partitionBy("city").orderBy("day_no").rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
+    by_date = Window.partitionBy("city").orderBy("day_no")
+    through_end = by_date.rangeBetween(Window.unboundedPreceding, _SEASON_DAYS)
+    before_start = by_date.rangeBetween(Window.unboundedPreceding, -_SEASON_DAYS - 1)
+
+    def around(total: Column) -> Column:
+        # Spark adds up a sliding frame afresh for each row, but keeps a running total for a growing one.
+        return total.over(through_end) - F.coalesce(total.over(before_start), F.lit(0))
+
     seasons = {
-        f"{name}_season": F.try_divide(F.sum(name).over(around) - F.col(name), F.count(name).over(around) - 1)
+        f"{name}_season": F.try_divide(around(F.sum(name)) - F.col(name), around(F.count(name)) - 1)
         for name in _TEMPERATURES
     }
     return days.withColumn("day_no", F.unix_date("obs_date")).withColumns(seasons)
@@ -69,7 +76,7 @@ def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: flo
     A reading with no other within two weeks has no expectation and no score. Cities without coordinates
     or neighbours are judged on their own series alone.
     """
-    days = _with_season(city_days(plausible(observations), _TEMPERATURES))
+    days = _with_season(days_by_city(plausible(observations), _TEMPERATURES))
     placed = materialize(days.join(city_cells(locations, _CELL_DEGREES), "city", "left"))
     per_measure = ", ".join(
         f"'{name}', {name}, {name}_season + coalesce({name}_shared, 0), greatest({name}_peers, 0)"

@@ -68,8 +68,13 @@ def merge_with_actuals(observations: DataFrame, forecasts: DataFrame, targets: S
 
 
 def latest_first(rows: DataFrame, column: str = "da") -> DataFrame:
-    """Sort by ``column``, descending. The other columns break ties, so a crowded day can span tasks."""
-    return rows.orderBy(F.desc(column), "city", *(name for name in rows.columns if name not in (column, "city")))
+    """Sort by the date ``column``, descending and with nulls last.
+
+    A hash of the row breaks ties, so that one day's rows can span many tasks. Date and hash form a single
+    number, which Spark can radix-sort.
+    """
+    day_number = F.unix_date(column).cast("long")
+    return rows.orderBy(F.desc(F.shiftleft(day_number, 32) + F.hash(*rows.columns)))
 
 
 def city_cards(locations: DataFrame, days: DataFrame, issued: DataFrame) -> DataFrame:

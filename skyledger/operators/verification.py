@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import next_day_at
 from skyledger.functions.measures import WET_DAY_MM, finite_values
 from skyledger.operators.forecast import HORIZON_DAYS, INTERVAL_LEVEL
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import lookup_join, shuffled
 from skyledger.operators.loads import latest_per_key
-from skyledger.operators.observations import keyed, within_dates_of
+from skyledger.operators.observations import in_dates_of, keyed
 from skyledger.operators.series import stack_targets, training_series
 from skyledger.schemas import SERIES_KEY, TARGETS
 from skyledger.sources.scratch import materialize
@@ -34,9 +34,9 @@ def usable_forecasts(issued: DataFrame) -> DataFrame:
 
 def with_actuals(issued: DataFrame, observations: DataFrame, how: str = "inner") -> DataFrame:
     """Pair usable forecasts with the ``actual`` of their day, and give their ``error``."""
-    series = training_series(within_dates_of(observations, issued, "ts")).where("y IS NOT NULL")
+    series = training_series(observations.where(in_dates_of(issued, "ts"))).where("y IS NOT NULL")
     actuals = series.withColumnsRenamed({"ds": "ts", "y": "actual"})
-    pairs = usable_forecasts(issued).join(actuals, [*SERIES_KEY, "ts"], how)
+    pairs = usable_forecasts(issued).join(shuffled(actuals), [*SERIES_KEY, "ts"], how)
     return pairs.withColumn("error", F.expr("forecast - actual"))
 
 
@@ -247,7 +247,7 @@ def interval_breaches(days: DataFrame, intervals: DataFrame) -> DataFrame:
     """The actuals that lie strictly outside their day's interval, and on which ``side``."""
     actuals = stack_targets(days).withColumnsRenamed({"ds": "obs_date", "y": "actual"})
     return (
-        actuals.join(intervals, ["city", "obs_date", "target_name"])
+        actuals.join(shuffled(intervals), ["city", "obs_date", "target_name"])
         .where("actual NOT BETWEEN lower_bound AND upper_bound")
         .withColumn("side", F.expr("IF(actual < lower_bound, 'below', 'above')"))
     )

@@ -17,11 +17,12 @@ from skyledger.operators.forecast import (
     forecast_fit,
     forecast_interval,
 )
-from skyledger.operators.observations import city_days, filter_cities
+from skyledger.operators.observations import days_by_city, filter_cities
 from skyledger.operators.series import gathered_series, series_query
 from skyledger.operators.verification import correct_bias
 from skyledger.plans.raw import RAW
 from skyledger.schemas import TARGETS
+from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
 SERIES_VIEW = "training_series"
@@ -106,11 +107,14 @@ def run_worksheet(
     The same rows, folded to one per day and city, are stored as the worksheet report.
     """
     observations = warehouse.read(RAW)
-    series = filter_cities(publish_series_view(warehouse), cities)
+    publish_series_view(warehouse)
+    series = gathered_series(filter_cities(observations, cities))
     warehouse.materialize_table(WORKSHEET_MODELS, forecast_fit(series))
-    warehouse.materialize_table(WORKSHEET_FORECASTS, forecast_interval(warehouse.read(WORKSHEET_MODELS), periods, level))
+    predicted = forecast_interval(warehouse.read(WORKSHEET_MODELS), periods, level)
+    warehouse.materialize_table(WORKSHEET_FORECASTS, predicted)
 
-    stacked = timeline.timeline_union_distinct(observations, warehouse.read(WORKSHEET_FORECASTS), cities)
+    forecasts = warehouse.read(WORKSHEET_FORECASTS)
+    stacked = materialize(timeline.timeline_union_distinct(observations, forecasts, cities))
     collapsed = timeline.collapse_sparse(stacked, ["da", "city"], timeline.value_columns())
     warehouse.materialize_table(WORKSHEET_REPORT, timeline.latest_first(collapsed))
     return timeline.latest_first(stacked)
@@ -130,5 +134,5 @@ def store_corrected_forecasts(warehouse: Warehouse, issued: DataFrame, observati
 
 def refresh_city_cards(warehouse: Warehouse, locations: DataFrame, observations: DataFrame, issued: DataFrame) -> int:
     """Replace the dashboard's overview extract. Returns the number of cities."""
-    cards = timeline.city_cards(locations, city_days(observations), issued)
+    cards = timeline.city_cards(locations, days_by_city(observations), issued)
     return warehouse.materialize_table(CITY_CARDS, cards)["n_rows"]

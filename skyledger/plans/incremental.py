@@ -14,8 +14,8 @@ from skyledger.functions.dates import month_label
 from skyledger.operators import rolling
 from skyledger.operators.forecast import DEFAULT_METHOD, forecast_fit, forecast_predict
 from skyledger.operators.loads import latest_readings, merge_readings, never_fetched
-from skyledger.operators.observations import city_days, filter_cities, within_dates_of
-from skyledger.operators.series import stack_targets
+from skyledger.operators.observations import city_days, days_by_city, filter_cities, in_dates_of
+from skyledger.operators.series import gathered_series
 from skyledger.operators.sketches import load_sketches
 from skyledger.plans.forecast import MODELS
 from skyledger.schemas import DAY_KEY, OBSERVATIONS, SERIES_KEY, TARGETS
@@ -54,7 +54,7 @@ def seed_days(warehouse: Warehouse, observations: DataFrame) -> None:
     """Start the stored city-days from raw rows."""
     table = stored_days(warehouse)
     lineage = {"changed_in": F.lit(table.next_version()), "last_change": F.lit("inserted")}
-    table.replace(never_fetched(city_days(observations)).withColumns(lineage))
+    table.replace(never_fetched(days_by_city(observations)).withColumns(lineage))
 
 
 def merge_loads(warehouse: Warehouse, loads: DataFrame) -> MergeReport:
@@ -81,7 +81,7 @@ def stored_metrics(warehouse: Warehouse) -> PartitionedTable:
 def seed_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
     """Start the stored rolling metrics from raw rows."""
     table = stored_metrics(warehouse)
-    metrics = rolling.rolling_metrics(city_days(observations, rolling.ROLLING_INPUTS))
+    metrics = rolling.rolling_metrics(days_by_city(observations, rolling.ROLLING_INPUTS))
     table.replace(never_fetched(metrics).withColumn("changed_in", F.lit(table.next_version())))
 
 
@@ -125,12 +125,22 @@ def refresh_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     return table.read(rewritten).where(F.col("changed_in") == version)
 
 
-def _changed_series(register: DataFrame, observations: DataFrame, latest: DataFrame) -> DataFrame:
-    """The series that ``latest`` sets, changes or removes a value of, or that the register lacks."""
-    before = stack_targets(city_days(within_dates_of(observations, latest, "obs_date"), TARGETS))
-    compared = stack_targets(latest).join(before.withColumnRenamed("y", "before"), [*SERIES_KEY, "ds"], "left")
-    loaded = compared.groupBy(*SERIES_KEY).agg(F.expr("bool_or(y IS DISTINCT FROM before) AS differs"))
-    return loaded.join(register, list(SERIES_KEY), "left").where("differs OR status IS NULL").select(*SERIES_KEY)
+def _overlay(observations: DataFrame, loads: DataFrame) -> DataFrame:
+    """The city-days of raw rows overlaid by loads, with ``<target>_changed`` for each target."""
+    old = city_days(observations, TARGETS).select(*DAY_KEY, F.struct(*TARGETS).alias("old"))
+    new = latest_readings(loads).select(*DAY_KEY, F.struct(*TARGETS).alias("new"))
+    return old.join(new, list(DAY_KEY), "full").selectExpr(
+        *DAY_KEY,
+        *(f"coalesce(new, old).{name} AS {name}" for name in TARGETS),
+        *(f"coalesce(new, old).{name} IS DISTINCT FROM old.{name} AS {name}_changed" for name in TARGETS),
+    )
+
+
+def _changed_series(register: DataFrame, overlaid: DataFrame) -> DataFrame:
+    """The series that had a value set, changed or removed, or that the register lacks."""
+    flags = overlaid.groupBy("city").agg(*(F.bool_or(f"{name}_changed").alias(name) for name in TARGETS))
+    series = flags.unpivot("city", list(TARGETS), "target_name", "changed")
+    return series.join(register, list(SERIES_KEY), "left").where("changed OR status IS NULL").select(*SERIES_KEY)
 
 
 def retrain_changed(
@@ -142,12 +152,14 @@ def retrain_changed(
     A skipped series loses its model but stays in the register.
     """
     register = warehouse.read(MODELS)
-    latest = materialize(latest_readings(loads).select(*DAY_KEY, *TARGETS))
-    changed = materialize(_changed_series(register, observations, latest))
-
-    cities = changed.select("city").distinct()
-    untouched = city_days(filter_cities(observations, cities), TARGETS).join(latest, list(DAY_KEY), "left_anti")
-    series = stack_targets(untouched.unionByName(latest).repartition("city"))
+    # Changes are found within the loads' dates; older days are read only for the cities that have one.
+    is_loaded_date = in_dates_of(loads)
+    overlaid = materialize(_overlay(observations.where(is_loaded_date), loads))
+    changed = materialize(_changed_series(register, overlaid))
+
+    columns = [*DAY_KEY, *TARGETS]
+    rows = observations.where(~is_loaded_date).select(columns).union(overlaid.select(columns))
+    series = gathered_series(filter_cities(rows, changed))
     refitted = forecast_fit(series.join(changed, list(SERIES_KEY), "left_semi"), method)
     warehouse.materialize_table(MODELS, register.join(changed, list(SERIES_KEY), "left_anti").unionByName(refitted))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LOOKBACK_DAYS
 from skyledger.operators import clusters, pooled
-from skyledger.operators.observations import city_days, trailing_window
+from skyledger.operators.observations import days_by_city, trailing_window
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
@@ -25,9 +25,11 @@ def _train(warehouse: Warehouse, name: str, model: pooled.LinearModel, examples:
     return model.predict(warehouse.read(name))
 
 
-def next_day_temperatures(warehouse: Warehouse, observations: DataFrame, locations: DataFrame, split: date) -> DataFrame:
+def next_day_temperatures(
+    warehouse: Warehouse, observations: DataFrame, locations: DataFrame, split: date
+) -> DataFrame:
     """Learn the next day's maximum from days before ``split``, and forecast each day from then on."""
-    examples = materialize(pooled.temperature_examples(city_days(observations, ["temp_max"]), locations))
+    examples = materialize(pooled.temperature_examples(days_by_city(observations, ["temp_max"]), locations))
     step = _train(warehouse, TEMPERATURE_MODEL, pooled.TEMPERATURE_STEP, examples, split)
     return examples.where(F.col("obs_date") >= split).select(
         *DAY_KEY, "actual", "previous_temp", (F.col("previous_temp") + step).alias("forecast")
@@ -36,7 +38,7 @@ def next_day_temperatures(warehouse: Warehouse, observations: DataFrame, locatio
 
 def rain_chances(warehouse: Warehouse, observations: DataFrame, split: date) -> DataFrame:
     """Learn the chance of a wet day from days before ``split``, and give it for each day from then on."""
-    examples = materialize(pooled.rain_examples(city_days(observations, ["precipitation"])))
+    examples = materialize(pooled.rain_examples(days_by_city(observations, ["precipitation"])))
     probability = _train(warehouse, RAIN_MODEL, pooled.RAIN_CHANCE, examples, split)
     return examples.where(F.col("obs_date") >= split).select(
         *DAY_KEY, F.expr("label = 1 AS rained"), probability.alias("probability")
@@ -48,10 +50,10 @@ def estimate_minimums(warehouse: Warehouse, minmax: DataFrame, observations: Dat
 
     The estimates get a table of their own, so that nobody mistakes them for measurements.
     """
-    examples = materialize(pooled.night_examples(city_days(minmax, [*MEASURES, "temp_min"])))
+    examples = materialize(pooled.night_examples(days_by_city(minmax, [*MEASURES, "temp_min"])))
     drop = _train(warehouse, TEMP_MIN_MODEL, pooled.NIGHT_DROP, examples, split)
     estimate = F.col("temp_mean") - F.greatest(drop, F.lit(0.0))
-    days = pooled.night_features(city_days(observations))
+    days = pooled.night_features(days_by_city(observations))
     warehouse.materialize_table(
         TEMP_MIN_ESTIMATES, days.select(*DAY_KEY, "temp_max", "temp_mean", estimate.alias("temp_min_estimate"))
     )
@@ -62,7 +64,7 @@ def group_by_weather(
     warehouse: Warehouse, observations: DataFrame, as_of: date, days: int = LOOKBACK_DAYS, k: int = 6
 ) -> DataFrame:
     """Give each city one of ``k`` weather types by its lookback, and store the types' means."""
-    features = clusters.climate_features(city_days(trailing_window(observations, as_of, days)))
+    features = clusters.climate_features(days_by_city(trailing_window(observations, as_of, days)))
     clustered = clusters.weather_types(features, k)
     warehouse.materialize_table(WEATHER_TYPES, clusters.cluster_means(clustered))
     return clustered

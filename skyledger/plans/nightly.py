@@ -19,6 +19,7 @@ from skyledger.plans.raw import RAW
 from skyledger.plans.snapshot import HISTORY, run_snapshot
 from skyledger.plans.transform import run_transform
 from skyledger.schemas import DAY_KEY
+from skyledger.session import in_parallel
 from skyledger.sources.warehouse import Warehouse
 
 NIGHTLY_COUNTS = "nightly_counts"
@@ -59,6 +60,29 @@ def _stages(
     }
 
 
+def _run_night(warehouse: Warehouse, night: date, stages: dict[str, Callable[[], object]]) -> list[str]:
+    """Run those of ``stages`` that have no marker yet, and return their names."""
+    markers = {stage: f"{warehouse.root}/_nights/{night}/{stage}" for stage in stages}
+    pending = [stage for stage, marker in markers.items() if not warehouse.files.exists(marker)]
+    log.info("%s: stages to run: %s", night, ", ".join(pending) or "none")
+
+    def in_order(*chain: str) -> None:
+        for stage in chain:
+            if stage in pending:
+                stages[stage]()
+                warehouse.files.write_once(markers[stage], datetime.now(UTC).isoformat())
+
+    in_order("refresh")
+    in_parallel(
+        warehouse.spark,
+        lambda: in_order("transform"),
+        lambda: in_order("snapshot"),
+        lambda: in_order("train", "predict", "final"),
+    )
+    in_order("counts")
+    return pending
+
+
 def run_nights(
     warehouse: Warehouse,
     locations: DataFrame,
@@ -67,23 +91,17 @@ def run_nights(
     last_night: date,
     days: int = LOOKBACK_DAYS,
     stop_after: str = STAGES[-1],
-) -> list[tuple[date, str]]:
-    """Run each night's unfinished stages in order, ending with stage ``stop_after`` of the last night.
+) -> dict[date, list[str]]:
+    """Run the nights' unfinished stages, ending with stage ``stop_after`` of the last night.
 
-    Returns the nights and stages that this call carried out.
+    Returns the stages that this call carried out for each night.
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {STAGES}, got {stop_after!r}")
-    carried_out = []
+    carried_out = {}
     for offset in range((last_night - first_night).days + 1):
         night = first_night + timedelta(days=offset)
         stages = _stages(warehouse, locations, responses, night, days)
-        for stage in STAGES if night < last_night else STAGES[: STAGES.index(stop_after) + 1]:
-            marker = f"{warehouse.root}/_nights/{night}/{stage}"
-            if warehouse.files.exists(marker):
-                log.info("%s: %s is already done", night, stage)
-                continue
-            stages[stage]()
-            warehouse.files.write_once(marker, datetime.now(UTC).isoformat())
-            carried_out.append((night, stage))
+        wanted = STAGES if night < last_night else STAGES[: STAGES.index(stop_after) + 1]
+        carried_out[night] = _run_night(warehouse, night, {stage: stages[stage] for stage in wanted})
     return carried_out

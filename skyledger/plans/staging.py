@@ -52,9 +52,8 @@ def export_csv(
 
 def load_csv(warehouse: Warehouse, folder: str) -> LoadReport:
     """Replace the raw table by the good lines of the CSV files in ``folder``, and quarantine the bad."""
-    lines = staging_csv.parse_lines(staging_csv.read_lines(warehouse.spark, folder))
-    bad = lines.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
+    lines = staging_csv.read_lines(warehouse.spark, folder)
     # The quarantine is committed first, so that no load is ever published without its rejects on record.
-    n_rejected = warehouse.materialize_table(REJECTED_LINES, bad)["n_rows"]
+    n_rejected = warehouse.materialize_table(REJECTED_LINES, staging_csv.bad_lines(lines))["n_rows"]
     log.info("quarantined %d lines in %s", n_rejected, REJECTED_LINES)
-    return LoadReport(refresh_raw_table(warehouse, lines.where("reason IS NULL")), n_rejected)
+    return LoadReport(refresh_raw_table(warehouse, staging_csv.good_records(lines)), n_rejected)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import climate, runs
 from skyledger.operators.sketches import monthly_quantiles
-from skyledger.queries.common import DAYS_CTE, read_city_days
+from skyledger.queries.common import DAYS_CTE, read_days_by_city
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's drill-down table by city, year and month, with subtotals and a grand total."""
-    return climate.period_rollup(read_city_days(spark, data_dir))
+    return climate.period_rollup(read_days_by_city(spark, data_dir))
 
 
 PERIOD_ROLLUP_SQL = f"""
@@ -27,7 +27,7 @@ HAVING count(*) > 0
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's month against the same month a year earlier, on matching days only."""
-    return climate.year_over_year(read_city_days(spark, data_dir))
+    return climate.year_over_year(read_days_by_city(spark, data_dir))
 
 
 YEAR_OVER_YEAR_CHANGE_SQL = f"""
@@ -42,7 +42,7 @@ FROM kept a JOIN kept b USING (city, month_day) WHERE year(a.obs_date) = year(b.
 
 def day_of_year_normals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's normal temperature and its spread for every day of the year, smoothed over 15 days."""
-    return climate.day_of_year_normals(read_city_days(spark, data_dir))
+    return climate.day_of_year_normals(read_days_by_city(spark, data_dir))
 
 
 DAY_OF_YEAR_NORMALS_SQL = f"""
@@ -62,7 +62,7 @@ FROM slotted JOIN pools USING (own) GROUP BY ALL HAVING n_values >= 20
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day lies from what its city saw in the same calendar month of earlier years."""
-    return climate.temperature_anomalies(read_city_days(spark, data_dir))
+    return climate.temperature_anomalies(read_days_by_city(spark, data_dir))
 
 
 TEMPERATURE_ANOMALIES_SQL = f"""
@@ -81,7 +81,7 @@ FROM kept JOIN baselines USING (city, y, m)
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more days that are hotter than nine in ten of their city's days."""
-    return runs.heat_waves(read_city_days(spark, data_dir))
+    return runs.heat_waves(read_days_by_city(spark, data_dir))
 
 
 HEAT_WAVES_SQL = f"""
@@ -102,7 +102,7 @@ FROM hot GROUP BY city, run, threshold HAVING n_days >= 3
 
 def dry_and_wet_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's precipitation series cut into dry and wet spells, with the latest one marked."""
-    return runs.spells(read_city_days(spark, data_dir))
+    return runs.spells(read_days_by_city(spark, data_dir))
 
 
 DRY_AND_WET_SPELLS_SQL = f"""
@@ -121,7 +121,7 @@ FROM kinds GROUP BY city, spell_kind, run
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and year-to-date heating and cooling degree days per city, for energy planning."""
-    return climate.degree_days(read_city_days(spark, data_dir))
+    return climate.degree_days(read_days_by_city(spark, data_dir))
 
 
 DEGREE_DAYS_SQL = f"""
@@ -138,4 +138,4 @@ FROM months WINDOW w AS (PARTITION BY city, year(month_start) ORDER BY month_sta
 
 def approx_monthly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5th, 50th and 95th percentile of each measure over all cities, per month and overall."""
-    return monthly_quantiles(read_city_days(spark, data_dir))
+    return monthly_quantiles(read_days_by_city(spark, data_dir))

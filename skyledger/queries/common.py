@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators.observations import city_days
+from skyledger.operators.observations import city_days, days_by_city
 from skyledger.schemas import INPUTS
 from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.warehouse import Warehouse
@@ -27,6 +27,11 @@ def read_city_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_days(read_input(spark, data_dir, "observations"))
 
 
+def read_days_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-days of the raw table, laid out for work on whole series."""
+    return days_by_city(read_input(spark, data_dir, "observations"))
+
+
 def cleaned_sql(table: str, columns: str = "temp_max temp_mean precipitation") -> str:
     """A DuckDB subquery that reads ``table`` with the non-finite values of ``columns`` as null."""
     replaced = ", ".join(f"IF(isfinite({name}), {name}, NULL) AS {name}" for name in columns.split())

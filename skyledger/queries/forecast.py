@@ -9,7 +9,7 @@ from skyledger.operators.forecast import forecast_fit, forecast_interval
 from skyledger.operators.series import gathered_series
 from skyledger.plans import forecast, incremental
 from skyledger.plans.raw import RAW
-from skyledger.queries.common import DAYS_CTE, ISSUED_CTE, RAW_CTE, SERIES_CTE, read_city_days, warehouse_with
+from skyledger.queries.common import DAYS_CTE, ISSUED_CTE, RAW_CTE, SERIES_CTE, read_days_by_city, warehouse_with
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.warehouse import Warehouse
 
@@ -118,7 +118,8 @@ SELECT DISTINCT * EXCLUDE (city), city FROM stacked SEMI JOIN locations USING (c
 def dashboard_city_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's overview: each listed city's latest conditions, rolling metrics and outlook."""
     warehouse = Warehouse.scratch(spark)
-    forecast.refresh_city_cards(warehouse, *read_inputs(spark, data_dir, "locations", "observations", "issued_forecasts"))
+    inputs = read_inputs(spark, data_dir, "locations", "observations", "issued_forecasts")
+    forecast.refresh_city_cards(warehouse, *inputs)
     return warehouse.read(forecast.CITY_CARDS)
 
 
@@ -166,7 +167,7 @@ FROM lines JOIN spreads USING (city, target_name)
 
 def seasonal_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """For cities with long histories: a week of maximums from the annual cycle and the long-term trend."""
-    return baselines.seasonal_forecast(read_city_days(spark, data_dir))
+    return baselines.seasonal_forecast(read_days_by_city(spark, data_dir))
 
 
 def tuned_smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

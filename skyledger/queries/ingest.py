@@ -141,7 +141,7 @@ CSV_LOAD_REFRESH_SQL = f"WITH {_GOOD_LINES_CTE} SELECT * FROM good_lines"
 def reconcile_csv_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the days that loading the staged lines would add, lose, change or keep."""
     lines, observations = read_inputs(spark, data_dir, "staging_lines", "observations")
-    return reconcile(staging_csv.parse_lines(lines).where("reason IS NULL"), observations)
+    return reconcile(staging_csv.good_records(lines), observations)
 
 
 RECONCILE_CSV_WITH_TABLE_SQL = f"""

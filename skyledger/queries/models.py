@@ -6,7 +6,7 @@ from skyledger.operators.rolling import calendar_rolling
 from skyledger.operators.summary import weather_summary
 from skyledger.plans import incremental, transform
 from skyledger.plans.raw import RAW, RAW_MINMAX
-from skyledger.queries.common import DAYS_CTE, LATEST_CTE, RAW_CTE, cleaned_sql, read_city_days, warehouse_with
+from skyledger.queries.common import DAYS_CTE, LATEST_CTE, RAW_CTE, cleaned_sql, read_days_by_city, warehouse_with
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import read_input
 from skyledger.sources.warehouse import Warehouse
@@ -100,7 +100,7 @@ QUALIFY bool_or(touched) OVER w
 
 def calendar_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling metrics over true 7-day and 30-day windows, which gaps in a series cannot stretch."""
-    return calendar_rolling(read_city_days(spark, data_dir))
+    return calendar_rolling(read_days_by_city(spark, data_dir))
 
 
 CALENDAR_ROLLING_METRICS_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import spatial, storms
 from skyledger.operators.nearest import nearest_neighbours
-from skyledger.queries.common import AS_OF, DAYS_CTE, read_city_days
+from skyledger.queries.common import AS_OF, DAYS_CTE, read_city_days, read_days_by_city
 from skyledger.sources.inputs import read_input, read_inputs
 
 _PLACED_CTE = "placed AS (SELECT * FROM locations WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)"
@@ -36,7 +36,7 @@ NEAREST_CITIES_SQL = f"WITH {_NEAREST_CTE} SELECT * FROM nearest WHERE near_rank
 
 def neighbour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's maximum temperatures against its nearest city's: offset, difference and correlation."""
-    return spatial.compare_with_nearest(read_city_days(spark, data_dir), read_input(spark, data_dir, "locations"))
+    return spatial.compare_with_nearest(read_days_by_city(spark, data_dir), read_input(spark, data_dir, "locations"))
 
 
 NEIGHBOUR_COMPARISON_SQL = f"""
@@ -55,7 +55,8 @@ FROM pairs LEFT JOIN shared USING (city) GROUP BY city, neighbour
 
 def neighbour_gap_fill(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Estimates of each city's missing mean temperatures in the lookback, from its five nearest cities."""
-    return spatial.fill_from_neighbours(read_city_days(spark, data_dir), read_input(spark, data_dir, "locations"), as_of)
+    locations = read_input(spark, data_dir, "locations")
+    return spatial.fill_from_neighbours(read_city_days(spark, data_dir), locations, as_of)
 
 
 NEIGHBOUR_GAP_FILL_SQL = f"""
@@ -74,7 +75,7 @@ FROM missing LEFT JOIN donors USING (city, obs_date) GROUP BY city, obs_date
 
 def grid_cell_daily_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's map layer: daily temperature and precipitation per one-degree cell."""
-    return spatial.grid_map(read_city_days(spark, data_dir), read_input(spark, data_dir, "locations"))
+    return spatial.grid_map(read_days_by_city(spark, data_dir), read_input(spark, data_dir, "locations"))
 
 
 GRID_CELL_DAILY_MAP_SQL = f"""

@@ -9,7 +9,7 @@ from skyledger.operators import coverage
 from skyledger.operators.quality import resolve_labels
 from skyledger.operators.sketches import load_coverage
 from skyledger.plans import housekeeping, incremental
-from skyledger.queries.common import AS_OF, DAYS_CTE, LATEST_CTE, RAW_CTE, read_city_days
+from skyledger.queries.common import AS_OF, DAYS_CTE, LATEST_CTE, RAW_CTE, read_city_days, read_days_by_city
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.warehouse import Warehouse
@@ -128,7 +128,7 @@ FROM missing GROUP BY city, run, latitude, longitude
 
 def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily series of maximum temperature per city, interpolated inside its gaps."""
-    return coverage.interpolate(read_city_days(spark, data_dir))
+    return coverage.interpolate(read_days_by_city(spark, data_dir))
 
 
 FILL_MISSING_DAYS_SQL = f"""

@@ -44,9 +44,13 @@ class Files:
         if self.exists(location) or not self._system.rename(draft, self._path(location)):
             raise FileExistsError(location)
 
+    def make_folder(self, location: str) -> None:
+        """Create a folder and its parents."""
+        self._system.mkdirs(self._path(location))
+
     def new_temporary_folder(self, parent: str) -> str:
         """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
         folder = f"{parent}/skyledger-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

@@ -24,8 +24,13 @@ _DIALECT = {
 # Labels may hold line breaks, so a reader cannot split an exported file; this keeps each one small.
 _RECORDS_PER_FILE = 2_000_000
 
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
-_MEASURE = r"\A(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN)\z"
+# Spark's CSV parser repairs stray quotes and takes "1d" for a number, so lines are judged by pattern.
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_DATE = r"(?:\d{4}-\d{2}-\d{2})?"
+_NUMBER = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)?"
+_SOUND_LINE = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"
+_FIVE_FIELDS = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{4}}\z"
+_RECORD = rf'\A(?:{_DATE}|"{_DATE}")(?:,(?:{_NUMBER}|"{_NUMBER}")){{3}},{_ANY_FIELD}\z'
 
 
 def csv_sink(observations: DataFrame, folder: str) -> str:
@@ -70,44 +75,41 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.schema("line_text STRING").options(recursiveFileLookup=True, lineSep="\n")
     return reader.text(_current_files(spark, folder)).select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_replace("line_text", r"\r\z", "").alias("line_text"),
+        F.rtrim("line_text", F.lit("\r")).alias("line_text"),
     )
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields without their quotes, empty ones as null; null itself if the quoting is unsound.
+def _content(field: Column) -> Column:
+    """A field without its quotes; null if it is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    Spark's CSV parser repairs stray quotes instead of reporting them, so it cannot judge a line.
-    """
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+def _has_good_date() -> Column:
+    text = _content(F.substring_index("line_text", ",", 1))
+    return text.isNull() | parse_iso_date(text).isNotNull()
 
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
-        F.array_join(matched, ",") == line, F.transform(matched, unquoted)
-    )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+
+def _is_good() -> Column:
+    return F.col("line_text").rlike(_RECORD) & _has_good_date()
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each record's typed columns, and ``reason`` if it is bad. Blank lines and headers are skipped."""
+def good_records(lines: DataFrame) -> DataFrame:
+    """The records of all good lines, typed by the declared schema. Empty fields and NaN become null."""
     schema = StructType.fromDDL(STAGING_RECORDS)
-    text = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
+    # In a good line only the last field can hold a comma.
+    fields = lines.where(_is_good()).select(F.split("line_text", ",", len(schema)).alias("fields"))
+    typed = (_content(F.col("fields")[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema))
+    return fields.select(*typed).withColumns(finite_values(MEASURES)).withColumnRenamed("date", "obs_date")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither good, empty nor a header, each with its ``reason``."""
+    line = F.col("line_text")
     reason = (
-        F.when(F.col("fields").isNull(), "bad_quoting")
-        .when(F.size("fields") != len(schema), "wrong_field_count")
-        .when(text["date"].isNotNull() & parse_iso_date(text["date"]).isNull(), "bad_date")
-    )
-    for name in MEASURES:
-        reason = reason.when(~text[name].rlike(_MEASURE), "bad_number")
-    return (
-        lines.where(~F.col("line_text").isin("", HEADER))
-        # The one-element explode keeps later filters from repeating the split for every field they read.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("line_text")))))
-        .withColumns({field.name: text[field.name].try_cast(field.dataType) for field in schema})
-        .withColumns({**finite_values(MEASURES), "reason": reason})
-        .withColumnRenamed("date", "obs_date")
-        .drop("fields")
+        F.when(~line.rlike(_SOUND_LINE), "bad_quoting")
+        .when(~line.rlike(_FIVE_FIELDS), "wrong_field_count")
+        .when(~_has_good_date(), "bad_date")
+        .otherwise("bad_number")
     )
+    return lines.where(~line.isin("", HEADER) & ~_is_good()).withColumn("reason", reason)

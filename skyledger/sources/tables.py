@@ -26,6 +26,8 @@ from skyledger.sources.files import Files
 from skyledger.sources.inputs import small_table
 
 _WHOLE_TABLE = "all"
+# Each task writes a file per partition it has rows for. Beyond this many, a shuffle costs less than the files.
+_MAX_FILES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,12 @@ class Table:
         self.log.commit(Version(number, _ddl(rows), {_WHOLE_TABLE: folder}))
         return observation.get
 
+    def create_empty(self, schema: str) -> None:
+        """Make the table empty, with the given schema."""
+        folder = self.log.new_folder()
+        Files(self.spark, folder).make_folder(folder)
+        self.adopt(folder, schema)
+
     def adopt(self, path: str, schema: str) -> None:
         """Make the Parquet files at ``path`` the contents, without copying or ever changing them."""
         folder = Files(self.spark, path).qualified(path)
@@ -163,8 +171,10 @@ class PartitionedTable:
         folders = {label: folder for label, folder in before.folders.items() if label not in replaced}
 
         name, folder = self.partitioning.name, self.log.new_folder()
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        labelled = rows.withColumn(name, self.partitioning.label()).hint("rebalance", name)
+        labelled = rows.withColumn(name, self.partitioning.label())
+        if partitions is None or len(replaced) > _MAX_FILES_PER_TASK:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            labelled = labelled.hint("rebalance", name)
         counted, observation = _counted(labelled, [F.collect_set(name).alias("partitions"), *metrics])
         counted.select(*self._no_rows.columns, name).write.partitionBy(name).parquet(folder)
 
@@ -179,6 +189,6 @@ class PartitionedTable:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Put ``rows`` in the place of stored rows with the same key. Returns the partitions rewritten."""
         touched = self.partitions_of(rows)
-        others = self.read(touched).join(rows, list(key), "left_anti")
+        others = self.read(touched).join(rows.hint("merge"), list(key), "left_anti")
         self.replace(others.unionByName(rows), partitions=touched)
         return touched

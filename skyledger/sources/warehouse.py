@@ -47,7 +47,7 @@ class Warehouse:
     def create_table(self, name: str, schema: str) -> None:
         """Create an empty typed table unless it exists. An existing table keeps its rows."""
         if not self.exists(name):
-            self._table(name).replace(small_table(self.spark, [], schema))
+            self._table(name).create_empty(schema)
         self.publish(name)
 
     def adopt_table(self, name: str, path: str, schema: str) -> None:

@@ -7,7 +7,9 @@ from skyledger.functions.dates import iso_date
 from skyledger.functions.measures import finite_values
 from skyledger.operators import feed
 from skyledger.operators.history import versions_of_readings
+from skyledger.operators.joins import shuffled
 from skyledger.operators.loads import FETCH_ORDER, readings
+from skyledger.operators.observations import in_dates_of
 from skyledger.operators.verification import interval_breaches, latest_intervals
 from skyledger.plans.incremental import refresh_metrics
 from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATION_HISTORY, OBSERVATION_LOADS, OBSERVATIONS
@@ -56,8 +58,8 @@ def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     # Copies share their fetch date, so only those folders can hold an earlier one.
     fetch_dates = rows.agg(F.collect_set("fetched_on")).first()[0]
     stored = landed_loads(warehouse).where(F.col("fetched_on").isin(fetch_dates))
-    unseen = rows.distinct().join(stored, list(feed.DELIVERY_KEY), "left_anti").select(*rows.columns)
-    unseen.hint("rebalance", "fetched_on").write.mode("append").partitionBy("fetched_on").parquet(warehouse.path(LANDED))
+    unseen = rows.distinct().join(shuffled(stored), list(feed.DELIVERY_KEY), "left_anti").select(*rows.columns)
+    unseen.hint("rebalance", "fetched_on").write.parquet(warehouse.path(LANDED), "append", partitionBy="fetched_on")
 
 
 def live_history(warehouse: Warehouse) -> PartitionedTable:
@@ -69,7 +71,7 @@ def _update_history(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> No
     # Readings that started no version are kept too: a late one before them can make them start one.
     kept = warehouse.partitioned("live_history_readings", _READINGS, BY_MONTH)
     months = keep_latest(kept, readings(batch), [*DAY_KEY, "fetched_at"], ["load_id"])
-    history, touched = live_history(warehouse), batch.select(*DAY_KEY).distinct()
+    history, touched = live_history(warehouse), shuffled(batch.select(*DAY_KEY).distinct())
     rebuilt = versions_of_readings(kept.read(months).join(touched, list(DAY_KEY), "left_semi"))
     untouched = history.read(months).join(touched, list(DAY_KEY), "left_anti")
     history.replace(untouched.unionByName(rebuilt), partitions=months)
@@ -110,11 +112,17 @@ def forecast_alerts(warehouse: Warehouse) -> PartitionedTable:
 
 
 def breach_alerts(issued: DataFrame) -> StreamJob:
-    """The job that raises an alert when an actual leaves its interval in ``issued``, and withdraws it."""
+    """The job that raises an alert when an actual leaves its interval in ``issued``, and withdraws it.
+
+    ``issued`` is static, so actuals outside its range of days can never raise one and are not kept.
+    """
+    is_forecast_day = in_dates_of(issued, "ts")
 
     def update_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         days = warehouse.partitioned("forecast_alert_days", _READINGS, BY_MONTH)
-        months = keep_latest(days, readings(batch), DAY_KEY, FETCH_ORDER)
+        months = keep_latest(days, readings(batch.where(is_forecast_day)), DAY_KEY, FETCH_ORDER)
+        if not months:
+            return
         intervals = latest_intervals(issued).where(BY_MONTH.label().isin(months))
         forecast_alerts(warehouse).replace(interval_breaches(days.read(months), intervals), partitions=months)
 

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.dates import instant
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.warehouse import Warehouse
 
@@ -56,12 +59,12 @@ def replay(job: StreamJob, warehouse: Warehouse, kept: DataFrame, deliveries: in
     The table's time span is cut into equal ``deliveries``. The stream stops after each, and resumes from
     its saved progress for the next, just as when a scheduler starts it at intervals.
     """
-    seconds = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {job.arrival})")
-    first, last = kept.agg(F.min(seconds), F.max(seconds)).first()
+    first, last = kept.agg(F.min(job.arrival), F.max(job.arrival)).first()
     if first is None:
         return
-    delivery = F.floor((seconds - first) * deliveries / (last - first + 1))
-    landing = scratch_folder(warehouse.spark)
-    for number in range(deliveries):
-        kept.where(delivery == number).write.mode("append").parquet(landing)
+    span = last - first + timedelta(seconds=1)
+    edges = [instant(first + span * number / deliveries) for number in range(deliveries + 1)]
+    landing, arrived = scratch_folder(warehouse.spark), F.col(job.arrival)
+    for since, until in pairwise(edges):
+        kept.where((arrived >= since) & (arrived < until)).write.mode("append").parquet(landing)
         catch_up(job, warehouse, landing)

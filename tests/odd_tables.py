@@ -109,7 +109,8 @@ def _loads(draw: random.Random) -> list[tuple]:
         fetched_at = datetime(2025, 9, draw.choice([1, 2, 8]), 2, 30) + timedelta(minutes=10 * draw.randrange(14))
         delay = timedelta(hours=draw.choice([0, 1, 24, 200]), microseconds=draw.choice([0, 1]))
         city = draw.choice([*["Plain"] * 6, "", "South", "Newcomer", "Valueless"])
-        batch = [(load_id, city, day, *_few_measures(draw), fetched_at, fetched_at + delay) for day in draw.sample(days, 4)]
+        times = fetched_at, fetched_at + delay
+        batch = [(load_id, city, day, *_few_measures(draw), *times) for day in draw.sample(days, 4)]
         rows += batch * draw.choice([1, 1, 2])
     return rows
 

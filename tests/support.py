@@ -1,7 +1,9 @@
 """Helpers that the tests share: DuckDB over a data folder, and comparison of result tables."""
 
 import os
+from contextlib import redirect_stdout
 from datetime import date, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.schemas import INPUTS
 
@@ -29,6 +32,19 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
+def failing(observations: DataFrame) -> DataFrame:
+    """The same rows, except that reading ``temp_max`` of day 3 raises inside a task."""
+    planted = F.when(F.col("obs_date") == day(3), F.raise_error("planted")).otherwise(F.col("temp_max"))
+    return observations.repartition(2).withColumn("temp_max", planted)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def duck(data_dir: str, **results: DataFrame):
     """A DuckDB connection with the input tables, and any Spark ``results``, as views."""
     connection = duckdb.connect()

@@ -1,0 +1,36 @@
+"""Every ready-made query against its reference SQL, and those without SQL against empty tables."""
+
+import inspect
+
+import pytest
+
+from skyledger.cli import ready_made_queries
+from tests.support import assert_matches_sql
+
+QUERIES = ready_made_queries()
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+
+# These look something up before they build their plan, so an empty table takes another path through them.
+LOOK_AHEAD = [
+    "csv_load_refresh",
+    "daily_ingest_refresh",
+    "incremental_rolling_refresh",
+    "monthly_archive_export",
+    "nearest_cities",
+    "period_rollup",
+    "recalibrate_intervals",
+    "snapshot_merge_run",
+    "stream_city_summary",
+    "stream_land_loads_once",
+    "upsert_loads",
+]
+
+
+@pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
+def test_query_equals_its_reference_sql(spark, odd_dir, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
+
+
+@pytest.mark.parametrize("name", LOOK_AHEAD + [name for name, sql in SQL.items() if not sql])
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

@@ -189,6 +189,11 @@ def _archive(run: Run) -> None:
     housekeeping.archive_months(run.warehouse, run.warehouse.read(RAW), run.options.months)
 
 
+def _superseded(run: Run) -> None:
+    """List the folders that no table uses any more."""
+    print(*run.warehouse.superseded(), sep="\n")
+
+
 def _stream(run: Run) -> None:
     """Keep tables current from the Parquet files that land in a folder."""
     job = _STREAMS[run.options.job](run)
@@ -222,6 +227,7 @@ _COMMANDS = {
     "retain": (_retain, *_NIGHT),
     "clean": (_clean,),
     "archive": (_archive, "--months"),
+    "superseded": (_superseded,),
     "stream": (_stream, "job", "folder", "--every"),
     "query": (_query, "name", "--output"),
 }

@@ -17,7 +17,7 @@ from skyledger.operators.forecast import (
     forecast_interval,
 )
 from skyledger.operators.observations import trailing_window
-from skyledger.operators.series import gathered_series, training_series
+from skyledger.operators.series import training_series
 from skyledger.schemas import SERIES_KEY
 
 YEAR_DAYS = 365.25
@@ -164,7 +164,7 @@ def holdout_forecasts(
     Covers series with a value on ``cutoff`` and at least ``min_values`` so far. ``baseline`` is the mean
     of the last ``min_values`` of them.
     """
-    training = gathered_series(observations.where(F.col("obs_date") <= cutoff)).where("y IS NOT NULL")
+    training = training_series(observations.where(F.col("obs_date") <= cutoff)).where("y IS NOT NULL")
     models = forecast_fit(training, method).where((F.col("last_date") == cutoff) & (F.col("n_values") >= min_values))
     recency = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(F.desc("ds")))
     baselines = (

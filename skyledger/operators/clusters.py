@@ -16,7 +16,8 @@ FEATURES = ("avg_temp", "avg_range", "wet_share")
 
 _SEED = 1
 _MAX_ITERATIONS = 100
-_CITIES_PER_TASK = 200_000
+_MIN_CITIES_PER_TASK = 2000
+_MAX_TASKS = 1024
 # Centres count as settled once none moves further than this, in standard deviations.
 _TOLERANCE = 0.005
 
@@ -78,7 +79,8 @@ def weather_types(features: DataFrame, k: int = 6) -> DataFrame:
 
     points = features.withColumn("point", F.array(*map(standardized, FEATURES)))
     # Seeding samples by partition and position, so both are fixed to make reruns agree.
-    in_order = points.repartition(math.ceil(scale.n_cities / _CITIES_PER_TASK), "city").sortWithinPartitions("city")
+    tasks = min(math.ceil(scale.n_cities / _MIN_CITIES_PER_TASK), _MAX_TASKS)
+    in_order = points.repartition(tasks, "city").sortWithinPartitions("city")
     kmeans = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE / 2)
     model = kmeans.fit(in_order.select(array_to_vector("point").alias("features")))
     centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], k)

@@ -53,8 +53,12 @@ def weather_snapshot(
         .withColumns({"valid_from": now, "valid_to": F.lit(None).cast("timestamp_ntz")})
     )
     parts = (history.where(~can_close), after_run, opened)
-    versions = concat_batches(*(part.select(*HISTORY_COLUMNS) for part in parts))
-    return versions.select(snapshot_key(F.col("city"), F.col("obs_date")).alias("snapshot_key"), "*")
+    return concat_batches(*(part.select(*HISTORY_COLUMNS) for part in parts))
+
+
+def with_snapshot_key(history: DataFrame) -> DataFrame:
+    """Put ``snapshot_key`` first. It is derived on reading, as it would outweigh all stored columns."""
+    return history.select(snapshot_key(F.col("city"), F.col("obs_date")).alias("snapshot_key"), "*")
 
 
 def _starts_version(in_order: WindowSpec) -> Column:
@@ -180,6 +184,18 @@ def broken_histories(history: DataFrame) -> DataFrame:
     )
 
 
+def repaired(history: DataFrame) -> DataFrame:
+    """A sound history in which each version lasts until its key's next one starts, and the last is open.
+
+    Rows without a key and empty intervals go. Versions that start together become one, and so do
+    successive versions that agree in the checked measures. A sound history is left as it is.
+    """
+    starts = keyed(history).where("valid_to IS NULL OR valid_to > valid_from")
+    return versions_of_readings(
+        starts.groupBy(*DAY_KEY, F.col("valid_from").alias("fetched_at")).agg(*greatest_finite(MEASURES))
+    )
+
+
 def stale_temp_max(history: DataFrame, days: DataFrame) -> DataFrame:
     """Open versions whose day has changed in ``temp_max`` alone, which no snapshot run will record."""
     checked = F.struct(*CHECKED).alias("checked")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LOOKBACK_DAYS, lookback_start
-from skyledger.functions.measures import finite_sql, finite_values, greatest_finite
+from skyledger.functions.measures import finite_values, greatest_finite
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.weeks import packed_weeks_query, unpacked_days_query
 from skyledger.schemas import DAY_KEY, MEASURES
 
 
@@ -36,28 +37,10 @@ def days_by_city(
 ) -> DataFrame:
     """The same rows as ``city_days``, laid out so that work on whole series needs no further shuffle.
 
-    That takes two shuffles, since repeats must be collapsed before a city may meet in one task. Days
-    cross both packed into one row per week, which makes the two cheaper than one shuffle of single days.
     Filter dates beforehand. With ``keep_undated``, a city's undated rows leave one row without values.
     """
-    rows = (observations.where("city IS NOT NULL") if keep_undated else keyed(observations)).selectExpr(
-        *DAY_KEY,
-        "pmod(unix_date(obs_date), 7) AS slot",
-        *(f"{finite_sql(name)} AS {name}" for name in measures),
-    )
-
-    def packed(name: str) -> Column:
-        slots = ", ".join(f"max(IF(slot = {slot}, {name}, NULL))" for slot in range(7))
-        return F.expr(f"array({slots}) AS {name}")
-
-    return (
-        rows.groupBy("city", F.date_sub("obs_date", "slot").alias("week"))
-        .agg(F.expr("bit_or(shiftleft(1, coalesce(slot, 0))) AS occupied"), *map(packed, measures))
-        .repartition("city")
-        .selectExpr("*", "explode(sequence(0, 6)) AS slot")
-        .where("getbit(occupied, slot) = 1")
-        .selectExpr("city", "date_add(week, slot) AS obs_date", *(f"{m}[slot] AS {m}" for m in measures))
-    )
+    query = unpacked_days_query(packed_weeks_query("{source}", measures, keep_undated), ["city"], measures)
+    return observations.sparkSession.sql(query, source=observations)
 
 
 def deduplicate(observations: DataFrame) -> DataFrame:
@@ -104,11 +87,16 @@ def in_dates_of(other: DataFrame, column: str = "obs_date") -> Column:
     return F.col("obs_date").isNotNull() & F.col("obs_date").between(first, last) if first else F.lit(False)
 
 
-def filter_cities(rows: DataFrame, cities: DataFrame | Collection[str]) -> DataFrame:
-    """The rows of the given cities: a few labels, or a table of any size with a ``city`` column."""
+def filter_cities(rows: DataFrame, cities: DataFrame | Collection[str], skewed: bool = True) -> DataFrame:
+    """The rows of the given cities: a few labels, or a table of any size with a ``city`` column.
+
+    For rows of which no city can have many, such as city-days, ``skewed=False`` saves the precautions.
+    """
     if not isinstance(cities, DataFrame):
         return rows.where(F.col("city").isin(list(cities)))
-    return lookup_join(rows, cities.select("city"), ["city"], "left_semi").select(*rows.columns)
+    listed = cities.select("city")
+    kept = lookup_join(rows, listed, ["city"], "left_semi") if skewed else rows.join(listed, "city", "left_semi")
+    return kept.select(*rows.columns)
 
 
 def tag_city(rows: DataFrame, city: str) -> DataFrame:

@@ -5,46 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import finite_sql
-from skyledger.operators.observations import days_by_city
-from skyledger.schemas import TARGETS
+from skyledger.operators.weeks import packed_weeks_query, unpacked_days_query
+from skyledger.schemas import SERIES_KEY, TARGETS
 
 
-def stack_targets(days: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """Turn city-days into series rows. Unlike ``unpivot``, this keeps the input's partitioning."""
-    points = F.array(*(F.struct(F.lit(name).alias("target_name"), F.col(name).alias("y")) for name in targets))
-    return days.select("city", F.col("obs_date").alias("ds"), F.inline(points)).select(
-        "city", "target_name", "ds", "y"
-    )
-
-
-def series_query(source: str, targets: Sequence[str] = TARGETS) -> str:
+def series_query(source: str, targets: Sequence[str] = TARGETS, keep_undated: bool = False) -> str:
     """``training_series`` as SQL over the table named ``source``, so that it can be published as a view."""
-    if not all(name.isidentifier() for name in targets):
-        raise ValueError(f"targets must be plain column names, got {targets}")
-    values = ", ".join(f"max({finite_sql(name)}) AS {name}" for name in targets)
-    points = ", ".join(f"'{name}', obs_date, {name}" for name in targets)
-    return f"""
-        WITH days AS (
-            SELECT city, obs_date, {values}
-            FROM {source} WHERE city IS NOT NULL AND obs_date IS NOT NULL
-            GROUP BY city, obs_date
-        )
-        SELECT city, stack({len(targets)}, {points}) AS (target_name, ds, y) FROM days
+    labelled = ", ".join(f"'{name}', {name}" for name in targets)
+    weeks = f"""
+        SELECT city, week, occupied, stack({len(targets)}, {labelled}) AS (target_name, y)
+        FROM ({packed_weeks_query(source, targets, keep_undated)})
     """
+    return unpacked_days_query(weeks, SERIES_KEY, ["y"], day="ds")
 
 
-def training_series(observations: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """One row per city, target and day, with the day's greatest finite value or null."""
-    return observations.sparkSession.sql(series_query("{source}", targets), source=observations)
-
-
-def gathered_series(observations: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """``training_series`` laid out for fitting, so that work per series needs no further shuffle.
+def training_series(observations: DataFrame, targets: Sequence[str] = TARGETS, keep_undated: bool = False) -> DataFrame:
+    """One row per city, target and day, with the day's greatest finite value or null.
 
-    A city's undated rows leave one empty row, so that a series without any value is still reported.
+    Work per series needs no further shuffle. With ``keep_undated``, a city's undated rows leave one empty
+    row per target, so that a series without any day can still be reported.
     """
-    return stack_targets(days_by_city(observations, targets, keep_undated=True), targets)
+    return observations.sparkSession.sql(series_query("{source}", targets, keep_undated), source=observations)
 
 
 def series_slice(series: DataFrame, city: str, target: str) -> DataFrame:

@@ -6,14 +6,17 @@ A reading's expected value is built in three steps, none of which lets the readi
 2. *Neighbourhood*: how far the other cities of its grid cell departed from their own season that day.
 3. *Local weather*: what was left unexplained on the days just before and after.
 
-The score is the remaining surprise in units of the city's own typical surprise, measured by a median so
-that the faults do not widen it. A heat wave that the neighbours share scores low; a lone spike, high.
+The score is the remaining surprise in units of the city's own typical surprise, to which no single day
+can add much. A heat wave that the neighbours share scores low; a lone spike, high.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import clamp
+from skyledger.operators.joins import shuffled
 from skyledger.operators.observations import days_by_city
 from skyledger.operators.quality import plausible
 from skyledger.operators.spatial import city_cells
@@ -25,12 +28,12 @@ SUSPECT_ABOVE = 5.0
 _TEMPERATURES = ("temp_max", "temp_mean")
 _SEASON_DAYS = 14
 _CELL_DEGREES = 5
-# No single neighbour moves the expectation as if it had departed by more than this many degrees.
+# No reading weighs on its neighbours or on its city's scale as if it were off by more degrees than this.
 _MAX_DEPARTURE = 12.0
 # A short series borrows its scale: as if it had this many more days with surprises of this size.
 _PRIOR_DAYS, _PRIOR_SCALE = 10, 2.5
-# Turns a median absolute deviation into a standard deviation, for normal data.
-_MAD_TO_SIGMA = 1.4826
+# Turns a mean absolute deviation into a standard deviation, for normal data.
+_TO_SIGMA = math.sqrt(math.pi / 2)
 
 
 def _with_season(days: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def _with_season(days: DataFrame) -> DataFrame:
 
 
 def _with_neighbourhood(days: DataFrame) -> DataFrame:
-    """Add ``<measure>_shared``, the mean departure of the cell's other cities, and ``<measure>_peers``."""
+    """Add ``<measure>_regional``, the season plus the departure of the cell's ``<measure>_peers``."""
 
     def departure(name: str) -> Column:
         return clamp(F.col(name) - F.col(f"{name}_season"), -_MAX_DEPARTURE, _MAX_DEPARTURE)
@@ -62,12 +65,33 @@ def _with_neighbourhood(days: DataFrame) -> DataFrame:
         *(F.sum(departure(name)).alias(f"{name}_total") for name in _TEMPERATURES),
         *((F.count(departure(name)) - 1).alias(f"{name}_peers") for name in _TEMPERATURES),
     )
-    # The added half shrinks the word of one or two neighbours towards no departure at all.
-    shared = {
-        f"{name}_shared": (F.col(f"{name}_total") - departure(name)) / (F.col(f"{name}_peers") + 0.5)
-        for name in _TEMPERATURES
-    }
-    return days.join(totals, cell_day, "left").withColumns(shared)
+
+    def regional(name: str) -> Column:
+        # The added half shrinks the word of one or two neighbours towards no departure at all.
+        shared = (F.col(f"{name}_total") - departure(name)) / (F.col(f"{name}_peers") + 0.5)
+        return F.col(f"{name}_season") + F.coalesce(shared, F.lit(0.0))
+
+    joined = days.join(shuffled(totals), cell_day, "left")
+    return joined.withColumns({f"{name}_regional": regional(name) for name in _TEMPERATURES})
+
+
+def _with_scores(days: DataFrame) -> DataFrame:
+    """Add ``<measure>_expected`` and ``<measure>_score``."""
+    by_date = Window.partitionBy("city").orderBy("obs_date")
+    whole_city = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides, expected, scores = {}, {}, {}
+    for name in _TEMPERATURES:
+        unexplained = F.col(name) - F.col(f"{name}_regional")
+        sides[f"{name}_before"] = F.coalesce(F.lag(unexplained).over(by_date), F.lit(0.0))
+        sides[f"{name}_after"] = F.coalesce(F.lead(unexplained).over(by_date), F.lit(0.0))
+        # Only what both sides agree on counts, so a spike casts no doubt on the day beside it.
+        both = f"{name}_before", f"{name}_after"
+        expected[f"{name}_expected"] = F.col(f"{name}_regional") + clamp(F.lit(0.0), F.least(*both), F.greatest(*both))
+
+        surprise = F.abs(F.col(name) - F.col(f"{name}_expected"))
+        total = _TO_SIGMA * F.sum(clamp(surprise, 0.0, _MAX_DEPARTURE)).over(whole_city) + _PRIOR_SCALE * _PRIOR_DAYS
+        scores[f"{name}_score"] = surprise * (F.count(surprise).over(whole_city) + _PRIOR_DAYS) / total
+    return days.withColumns(sides).withColumns(expected).withColumns(scores)
 
 
 def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: float = SUSPECT_ABOVE) -> DataFrame:
@@ -79,36 +103,10 @@ def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: flo
     days = _with_season(days_by_city(plausible(observations), _TEMPERATURES))
     placed = materialize(days.join(city_cells(locations, _CELL_DEGREES), "city", "left"))
     per_measure = ", ".join(
-        f"'{name}', {name}, {name}_season + coalesce({name}_shared, 0), greatest({name}_peers, 0)"
-        for name in _TEMPERATURES
-    )
-    readings = (
-        _with_neighbourhood(placed)
-        .selectExpr(
-            *DAY_KEY,
-            f"stack({len(_TEMPERATURES)}, {per_measure}) AS (measure_name, reading, regional, n_neighbours)",
-        )
-        .where("reading IS NOT NULL")
-        .withColumn("local", F.expr("reading - regional"))
+        f"'{name}', {name}, {name}_expected, greatest({name}_peers, 0), {name}_score" for name in _TEMPERATURES
     )
-    by_date = Window.partitionBy("city", "measure_name").orderBy("obs_date")
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_days, typical = F.count("expected").over(whole), F.median(F.expr("abs(reading - expected)"))
-    scale = (_MAD_TO_SIGMA * F.col("typical") * n_days + _PRIOR_SCALE * _PRIOR_DAYS) / (n_days + _PRIOR_DAYS)
-    return (
-        readings.withColumns({"before": F.lag("local").over(by_date), "after": F.lead("local").over(by_date)})
-        .fillna(0.0, ["before", "after"])
-        # The median of both sides and zero: a spike on one side does not cast doubt on the day beside it.
-        .withColumn("expected", F.expr("regional + greatest(least(before, after), least(greatest(before, after), 0))"))
-        .withColumn("typical", typical.over(Window.partitionBy("city", "measure_name")))
-        .withColumn("score", F.abs(F.col("reading") - F.col("expected")) / scale)
-        .select(
-            *DAY_KEY,
-            "measure_name",
-            "reading",
-            "expected",
-            "n_neighbours",
-            "score",
-            F.coalesce(F.col("score") > threshold, F.lit(False)).alias("suspect"),
-        )
+    readings = _with_scores(_with_neighbourhood(placed)).selectExpr(
+        *DAY_KEY,
+        f"stack({len(_TEMPERATURES)}, {per_measure}) AS (measure_name, reading, expected, n_neighbours, score)",
     )
+    return readings.where("reading IS NOT NULL").withColumn("suspect", (F.col("score") > threshold).eqNullSafe(True))

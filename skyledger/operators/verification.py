@@ -15,8 +15,8 @@ from skyledger.operators.forecast import HORIZON_DAYS, INTERVAL_LEVEL
 from skyledger.operators.joins import lookup_join, shuffled
 from skyledger.operators.loads import latest_per_key
 from skyledger.operators.observations import in_dates_of, keyed
-from skyledger.operators.series import stack_targets, training_series
-from skyledger.schemas import SERIES_KEY, TARGETS
+from skyledger.operators.series import training_series
+from skyledger.schemas import DAY_KEY, SERIES_KEY, TARGETS
 from skyledger.sources.scratch import materialize
 
 _ISSUE_TIME = time(12)
@@ -245,9 +245,9 @@ def latest_intervals(issued: DataFrame) -> DataFrame:
 
 def interval_breaches(days: DataFrame, intervals: DataFrame) -> DataFrame:
     """The actuals that lie strictly outside their day's interval, and on which ``side``."""
-    actuals = stack_targets(days).withColumnsRenamed({"ds": "obs_date", "y": "actual"})
+    actuals = days.unpivot(list(DAY_KEY), list(TARGETS), "target_name", "actual")
     return (
-        actuals.join(shuffled(intervals), ["city", "obs_date", "target_name"])
+        actuals.join(shuffled(intervals), [*DAY_KEY, "target_name"])
         .where("actual NOT BETWEEN lower_bound AND upper_bound")
         .withColumn("side", F.expr("IF(actual < lower_bound, 'below', 'above')"))
     )

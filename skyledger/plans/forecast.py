@@ -18,11 +18,10 @@ from skyledger.operators.forecast import (
     forecast_interval,
 )
 from skyledger.operators.observations import days_by_city, filter_cities
-from skyledger.operators.series import gathered_series, series_query
+from skyledger.operators.series import series_query, training_series
 from skyledger.operators.verification import correct_bias
 from skyledger.plans.raw import RAW
 from skyledger.schemas import TARGETS
-from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
 SERIES_VIEW = "training_series"
@@ -59,7 +58,7 @@ def train_models(
     warehouse: Warehouse, observations: DataFrame, targets: Sequence[str] = TARGETS, method: str = DEFAULT_METHOD
 ) -> TrainingReport:
     """Fit a model per city and target, and store them in place of the earlier ones."""
-    register = forecast_fit(gathered_series(observations, targets), method)
+    register = forecast_fit(training_series(observations, targets, keep_undated=True), method)
     stored = warehouse.materialize_table(MODELS, register, F.count("model").alias("n_trained"))
     report = TrainingReport(stored["n_trained"], stored["n_rows"] - stored["n_trained"])
     log.info("trained %d series and skipped %d; see %s", report.n_trained, report.n_skipped, MODELS)
@@ -107,17 +106,15 @@ def run_worksheet(
     The same rows, folded to one per day and city, are stored as the worksheet report.
     """
     observations = warehouse.read(RAW)
-    publish_series_view(warehouse)
-    series = gathered_series(filter_cities(observations, cities))
+    series = filter_cities(publish_series_view(warehouse), cities, skewed=False)
     warehouse.materialize_table(WORKSHEET_MODELS, forecast_fit(series))
     predicted = forecast_interval(warehouse.read(WORKSHEET_MODELS), periods, level)
     warehouse.materialize_table(WORKSHEET_FORECASTS, predicted)
 
     forecasts = warehouse.read(WORKSHEET_FORECASTS)
-    stacked = materialize(timeline.timeline_union_distinct(observations, forecasts, cities))
-    collapsed = timeline.collapse_sparse(stacked, ["da", "city"], timeline.value_columns())
+    collapsed = filter_cities(timeline.merge_with_actuals(observations, forecasts), cities, skewed=False)
     warehouse.materialize_table(WORKSHEET_REPORT, timeline.latest_first(collapsed))
-    return timeline.latest_first(stacked)
+    return timeline.latest_first(timeline.timeline_union_distinct(observations, forecasts, cities))
 
 
 def evaluate_holdout(warehouse: Warehouse, cutoff: date, method: str = DEFAULT_METHOD) -> DataFrame:

@@ -15,7 +15,7 @@ from skyledger.operators import rolling
 from skyledger.operators.forecast import DEFAULT_METHOD, forecast_fit, forecast_predict
 from skyledger.operators.loads import latest_readings, merge_readings, never_fetched
 from skyledger.operators.observations import city_days, days_by_city, filter_cities, in_dates_of
-from skyledger.operators.series import gathered_series
+from skyledger.operators.series import training_series
 from skyledger.operators.sketches import load_sketches
 from skyledger.plans.forecast import MODELS
 from skyledger.schemas import DAY_KEY, OBSERVATIONS, SERIES_KEY, TARGETS
@@ -152,14 +152,14 @@ def retrain_changed(
     A skipped series loses its model but stays in the register.
     """
     register = warehouse.read(MODELS)
-    # Changes are found within the loads' dates; older days are read only for the cities that have one.
+    # Changes are found within the loads' dates alone; older days only feed the series that are refitted.
     is_loaded_date = in_dates_of(loads)
     overlaid = materialize(_overlay(observations.where(is_loaded_date), loads))
     changed = materialize(_changed_series(register, overlaid))
 
     columns = [*DAY_KEY, *TARGETS]
     rows = observations.where(~is_loaded_date).select(columns).union(overlaid.select(columns))
-    series = gathered_series(filter_cities(rows, changed))
+    series = filter_cities(training_series(rows), changed, skewed=False)
     refitted = forecast_fit(series.join(changed, list(SERIES_KEY), "left_semi"), method)
     warehouse.materialize_table(MODELS, register.join(changed, list(SERIES_KEY), "left_anti").unionByName(refitted))
 

@@ -54,7 +54,8 @@ def prepare_batch(
 
     Invalid answers and the cities left without any day are stored for someone to look at.
     """
-    answers = answers_to(plan_requests(locations, as_of, days), responses)
+    # A night's answers lie together in a few files. Spreading them costs far less than parsing them there.
+    answers = answers_to(plan_requests(locations, as_of, days), responses).repartition("response_id")
     # Bodies are parsed once; only those to be quarantined are kept beside the result.
     parsed = materialize(payloads.parse_payload(answers).withColumn("body", F.expr("IF(daily IS NULL, body, NULL)")))
     latest = payloads.latest_valid_answers(parsed)

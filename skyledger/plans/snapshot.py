@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import instant
 from skyledger.functions.measures import greatest_finite
-from skyledger.operators.history import replay_daily_runs, weather_snapshot
+from skyledger.operators.history import repaired, replay_daily_runs, weather_snapshot
 from skyledger.operators.observations import keyed, unkeyed
 from skyledger.plans.raw import RAW
 from skyledger.session import in_parallel
@@ -55,3 +55,8 @@ def run_snapshot(warehouse: Warehouse, run_time: datetime) -> SnapshotReport:
 def rebuild_history(warehouse: Warehouse, loads: DataFrame) -> int:
     """Replace the history by what daily runs over ``loads`` would have left. Returns its versions."""
     return warehouse.materialize_table(HISTORY, replay_daily_runs(loads))["n_rows"]
+
+
+def repair_history(warehouse: Warehouse) -> int:
+    """Replace a damaged history by a sound one. Returns its versions; the old files stay in storage."""
+    return warehouse.materialize_table(HISTORY, repaired(warehouse.read(HISTORY)))["n_rows"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import baselines, timeline
 from skyledger.operators.forecast import forecast_fit, forecast_interval
-from skyledger.operators.series import gathered_series
+from skyledger.operators.series import training_series
 from skyledger.plans import forecast, incremental
 from skyledger.plans.raw import RAW
 from skyledger.queries.common import DAYS_CTE, ISSUED_CTE, RAW_CTE, SERIES_CTE, read_days_by_city, warehouse_with
@@ -27,7 +27,7 @@ stacked AS (SELECT obs_date AS da, temp_max, precipitation, city FROM raw UNION
 
 
 def _read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gathered_series(read_input(spark, data_dir, "observations"))
+    return training_series(read_input(spark, data_dir, "observations"))
 
 
 def training_series_long(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def snapshot_merge_run(
     """The whole history after one snapshot run has merged the raw table into it."""
     warehouse = warehouse_with(spark, data_dir, RAW, snapshot.HISTORY)
     snapshot.run_snapshot(warehouse, run_time)
-    return warehouse.read(snapshot.HISTORY)
+    return history.with_snapshot_key(warehouse.read(snapshot.HISTORY))
 
 
 SNAPSHOT_MERGE_RUN_SQL = f"""
@@ -111,6 +111,29 @@ HAVING city IS NULL OR obs_date IS NULL OR n_open != 1 OR n_empty > 0 OR n_overl
 """
 
 
+def snapshot_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with its overlaps, gaps and repeats mended, so that the integrity audit finds nothing."""
+    warehouse = warehouse_with(spark, data_dir, snapshot.HISTORY)
+    snapshot.repair_history(warehouse)
+    return warehouse.read(snapshot.HISTORY)
+
+
+SNAPSHOT_REPAIR_HISTORY_SQL = f"""
+WITH {HISTORY_CTE},
+merged AS (
+    SELECT city, obs_date, max(temp_max) AS temp_max, max(temp_mean) AS temp_mean,
+           max(precipitation) AS precipitation, valid_from
+    FROM history WHERE city IS NOT NULL AND obs_date IS NOT NULL AND (valid_to <= valid_from) IS NOT TRUE
+    GROUP BY ALL
+),
+starts AS (
+    SELECT * FROM merged QUALIFY [temp_mean, precipitation] IS DISTINCT FROM
+        lag([temp_mean, precipitation]) OVER (PARTITION BY city, obs_date ORDER BY valid_from)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY city, obs_date ORDER BY valid_from) AS valid_to FROM starts
+"""
+
+
 def snapshot_stale_temp_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions that the snapshot will never record, because only the unchecked maximum changed."""
     return history.stale_temp_max(read_input(spark, data_dir, "observation_history"), read_city_days(spark, data_dir))

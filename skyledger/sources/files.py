@@ -20,8 +20,12 @@ class Files:
         """Whether a file or folder lies at ``location``."""
         return self._system.exists(self._path(location))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in name order."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
-        """The last path in name order that matches a glob pattern."""
+        """The last of ``matches``, without bringing all the others over from the JVM."""
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

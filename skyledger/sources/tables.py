@@ -9,8 +9,8 @@ record added that names the folders of the current version::
     observations/data-9be4.../part-*.parquet
 
 Readers see the old rows or the new rows, a table can be rebuilt from its own rows, and a later session
-finds it without a metastore. Nothing is deleted: superseded folders are left to the storage's lifecycle
-rules. A table takes one writer at a time; of two that overlap, the later one fails.
+finds it without a metastore. Nothing is deleted: ``VersionLog.superseded`` lists what an operator may
+purge. A table takes one writer at a time; of two writes that overlap, the later one fails.
 """
 
 import json
@@ -39,6 +39,14 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
 
+    def rebased(self, old: str, new: str) -> "Version":
+        """With folders under ``old`` named under ``new``. Records hold relative names, so tables can move."""
+        folders = {
+            label: new + folder.removeprefix(old) if folder.startswith(old) else folder
+            for label, folder in self.folders.items()
+        }
+        return Version(self.number, self.schema, folders, self.batch_id)
+
 
 class VersionLog:
     """The numbered records that say which folders under ``root`` are current."""
@@ -50,7 +58,8 @@ class VersionLog:
     def current(self) -> Version:
         """The latest committed version."""
         record = self._files.last_match(f"{self.root}/_versions/*.json")
-        return Version(**json.loads(self._files.read_text(record))) if record else Version()
+        version = Version(**json.loads(self._files.read_text(record))) if record else Version()
+        return version.rebased("./", f"{self.root}/")
 
     def new_folder(self) -> str:
         """Where to write the files of a version that is not committed yet."""
@@ -59,7 +68,17 @@ class VersionLog:
     def commit(self, version: Version) -> None:
         """Make ``version`` the current one. Raises ``FileExistsError`` if its number is taken."""
         record = f"{self.root}/_versions/{version.number:010d}.json"
-        self._files.write_once(record, json.dumps(asdict(version), indent=1))
+        self._files.write_once(record, json.dumps(asdict(version.rebased(f"{self.root}/", "./")), indent=1))
+
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not use: older versions, and unfinished writes."""
+        live = set(self.current().folders.values())
+        partly_live = {folder.rpartition("/")[0] for folder in live}
+        unused = []
+        for folder in self._files.matches(f"{self.root}/data-*"):
+            parts = self._files.matches(f"{folder}/*=*") if folder in partly_live else [folder]
+            unused += [part for part in parts if part not in live]
+        return unused
 
 
 def _ddl(rows: DataFrame) -> str:
@@ -144,7 +163,7 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that ``rows`` belong in, in order."""
-        return sorted(rows.agg(F.collect_set(self.partitioning.label())).first()[0])
+        return sorted(label for (label,) in rows.select(self.partitioning.label()).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of ``partitions``, or of all. Other partitions' files are not even listed."""

@@ -12,7 +12,7 @@ from skyledger.session import in_parallel
 from skyledger.sources.files import Files
 from skyledger.sources.inputs import small_table
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.tables import PartitionedTable, Partitioning, Table
+from skyledger.sources.tables import PartitionedTable, Partitioning, Table, VersionLog
 
 
 def _identifier(name: str) -> str:
@@ -110,6 +110,11 @@ class Warehouse:
         catalog.createTable(qualified, folder, "parquet", schema)
         return qualified
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables that are no longer current. They can go once no job is running."""
+        roots = [versions.rpartition("/")[0] for versions in self.files.matches(f"{self.root}/*/_versions")]
+        return [folder for root in roots for folder in VersionLog(self.spark, root).superseded()]
+
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{_identifier(name)}"
 

@@ -41,8 +41,8 @@ def test_a_batch_goes_through_csv_to_forecasts(run, warehouse, data_dir, tmp_pat
 def test_failing_data_tests_set_the_exit_code_and_upkeep_runs(run, warehouse):
     run("load-tables", "--with-minimums")
     assert run("transform") == 1
-    for command in (["clean"], ["retain", "--as-of", "2025-08-31"], ["archive", "--months", "2025-08"], ["merge-loads"]):
-        assert run(*command) == 0
+    for command in ("clean", "retain --as-of 2025-08-31", "archive --months 2025-08", "merge-loads", "superseded"):
+        assert run(*command.split()) == 0
     assert housekeeping.monthly_archive(warehouse).partitions() == ["2025-08"]
     assert incremental.stored_days(warehouse).read().count() == incremental.stored_metrics(warehouse).read().count()
 

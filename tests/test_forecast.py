@@ -17,7 +17,7 @@ from skyledger.operators.forecast import (
     forecast_predict,
     forecast_skip_errors,
 )
-from skyledger.operators.series import gathered_series, series_slice
+from skyledger.operators.series import training_series, series_slice
 from skyledger.plans import forecast
 from skyledger.plans.raw import RAW, refresh_raw_table
 from skyledger.queries import forecast as queries
@@ -34,7 +34,7 @@ def observed(table, **series):
 
 
 def fitted(table, method, **series):
-    return forecast_fit(gathered_series(observed(table, **series), ["temp_max"]), method)
+    return forecast_fit(training_series(observed(table, **series), ["temp_max"]), method)
 
 
 def series_of(data_dir):
@@ -79,7 +79,7 @@ def test_one_sensor_fault_barely_moves_the_default_model(table):
 def test_unusable_series_are_listed_and_can_abort_the_run(table):
     undated = table([("undated", None, 1, 1, 1)], OBSERVATIONS)
     rows = observed(table, short=[1, None, 2], blank=[None, math.nan]).union(undated)
-    models = forecast_fit(gathered_series(rows, ["temp_max"]))
+    models = forecast_fit(training_series(rows, ["temp_max"], keep_undated=True))
     assert rows_of(models.drop("target_name")) == [
         ("blank", "insufficient_data", 0, None, None, None),
         ("short", "insufficient_data", 2, day(1), day(3), None),

@@ -3,11 +3,12 @@
 from datetime import datetime, timedelta
 from itertools import groupby, product
 
-from skyledger.operators.history import known_at, versions_of_readings
+from skyledger.operators.history import broken_histories, known_at, repaired, versions_of_readings
 from skyledger.plans import snapshot
 from skyledger.plans.raw import refresh_raw_table
 from skyledger.plans.snapshot import HISTORY, SnapshotReport, run_snapshot
 from skyledger.schemas import OBSERVATIONS
+from skyledger.sources.inputs import read_input
 from tests.support import day, rows_of
 
 FIRST, SECOND, THIRD = (datetime(2024, 2, n, 3, 30) for n in (1, 2, 3))
@@ -40,6 +41,12 @@ def test_only_checked_measures_start_versions_and_reruns_change_nothing(warehous
     assert rows_of(then, "temp_mean", "revised_later") == [(n, n >= 18) for n in range(15, 20)]
 
 
+def test_a_repaired_history_passes_the_audit_and_needs_no_second_repair(spark, odd_dir):
+    mended = repaired(read_input(spark, odd_dir, "observation_history"))
+    assert broken_histories(mended).isEmpty()
+    assert rows_of(repaired(mended)) == rows_of(mended)
+
+
 def test_versions_join_up_across_hours_for_every_sequence_of_values(table):
     times = [FIRST + timedelta(minutes=minutes) for minutes in (0, 10, 40, 100, 110, 120, 130, 400)]
     readings, expected = [], []

@@ -67,7 +67,8 @@ def test_quantile_estimates_are_within_a_hundredth_in_rank(spark):
 
 
 def test_a_measure_without_values_has_no_quantiles(spark, tmp_path):
-    data_dir = write_tables(tmp_path, {"observations": [("A", day(1), 5, None, None), ("A", day(40), None, None, None)]})
+    rows = [("A", day(1), 5, None, None), ("A", day(40), None, None, None)]
+    data_dir = write_tables(tmp_path, {"observations": rows})
     expected = [("temp_max", month, 1, 5, 5, 5) for month in ("2024-01", "all")]
     assert rows_of(approx_monthly_quantiles(spark, data_dir)) == expected
 

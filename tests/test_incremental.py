@@ -4,7 +4,7 @@ from datetime import datetime
 
 from skyledger.operators.forecast import forecast_fit, forecast_predict
 from skyledger.operators.rolling import rolling_metrics
-from skyledger.operators.series import gathered_series
+from skyledger.operators.series import training_series
 from skyledger.operators.sketches import load_coverage
 from skyledger.plans import incremental
 from skyledger.plans.forecast import MODELS, train_models
@@ -78,7 +78,7 @@ def test_only_changed_series_are_trained_again(warehouse, table):
 
 def test_retraining_equals_training_afresh(spark, odd_dir):
     merged = spark.createDataFrame(duck(odd_dir).sql(UPSERT_LOADS_SQL).to_arrow_table())
-    afresh = forecast_predict(forecast_fit(gathered_series(merged)), periods=1)
+    afresh = forecast_predict(forecast_fit(training_series(merged)), periods=1)
     retrained = retrain_changed_series(spark, odd_dir).where("outcome != 'skipped'")
     key = ("city", "target_name")
     assert rows_of(retrained, *key, "next_forecast") == rows_of(afresh, *key, "forecast")

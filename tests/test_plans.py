@@ -11,7 +11,7 @@ from tests.support import plan_of
 
 SHUFFLES = {
     "city_summary_view": 1,
-    "training_series_long": 1,
+    "training_series_long": 2,
     "trend_forecast_intervals": 2,
     "backtest_and_select_method": 2,
     "seasonal_temperature_forecast": 2,

@@ -1,5 +1,6 @@
 """Tables change all or nothing, are found again later, and lose no partition that a write did not name."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -98,6 +99,25 @@ def test_replacing_partitions_leaves_the_others(warehouse, table):
     assert rows_of(stored.read()) == FIVE[:1] + THREE[:2]
 
 
+def test_a_copy_without_the_superseded_folders_is_complete(spark, warehouse, table, tmp_path):
+    monthly = warehouse.partitioned("monthly", OBSERVATIONS, BY_MONTH)
+    monthly.replace(table(FIVE + THREE, OBSERVATIONS))
+    monthly.replace(table(FIVE[:1], OBSERVATIONS), partitions=["2024-01"])
+    for batch in (THREE, FIVE):
+        warehouse.materialize_table("raw", table(batch, OBSERVATIONS))
+    superseded = warehouse.superseded()
+    assert len(superseded) == 2
+
+    def skipped(parent, names):
+        return [name for name in names if f"file:{parent}/{name}" in superseded]
+
+    root = shutil.copytree(tmp_path / "warehouse", tmp_path / "restored", ignore=skipped)
+    restored = Warehouse(spark, str(root), f"{warehouse.namespace}_again")
+    assert all("/restored/" in file for file in restored.read("raw").inputFiles())
+    assert rows_of(restored.read("raw")) == FIVE
+    assert rows_of(restored.partitioned("monthly", OBSERVATIONS, BY_MONTH).read()) == FIVE[:1] + THREE
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark, table):
     files = materialize(table(FIVE, OBSERVATIONS)).inputFiles()
     assert files and all(Path(shared_folder(spark)).name in file for file in files)

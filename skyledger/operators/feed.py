@@ -13,35 +13,37 @@ from skyledger.schemas import MEASURES
 OUTAGE_GAP_MINUTES = 10
 OUTAGE_GAP = timedelta(minutes=OUTAGE_GAP_MINUTES)
 
-DELIVERY_KEY = ("load_id", "obs_date")
+_TALLY_KEY = ("hour_start", "city", "load_id")
+_TALLIED = ("n_rows", "n_incomplete", "n_late")
 
 
-def deliveries(loads: DataFrame) -> DataFrame:
-    """Load rows reduced to what the monitor asks of them, each as one of ``n_copies``."""
-    return loads.withColumns(finite_values(MEASURES)).selectExpr(
-        *DELIVERY_KEY,
-        "city",
-        "fetched_at",
-        f"{' OR '.join(f'{name} IS NULL' for name in MEASURES)} AS incomplete",
-        "loaded_at > fetched_at + INTERVAL 1 HOUR AS late",
-        "1L AS n_copies",
+def tally_loads(loads: DataFrame) -> DataFrame:
+    """One row per load and hour of fetching: its row counts, and its distinct ``days``, to tell repeats by."""
+    marked = loads.withColumns({**finite_values(MEASURES), "hour_start": slot_start(F.col("fetched_at"), 60)})
+    return marked.groupBy(*_TALLY_KEY).agg(
+        F.collect_set("obs_date").alias("days"),
+        F.count("*").alias("n_rows"),
+        F.expr(f"count(*) - count({', '.join(MEASURES)}) AS n_incomplete"),
+        F.expr("count_if(loaded_at > fetched_at + INTERVAL 1 HOUR) AS n_late"),
     )
 
 
-def count_copies(delivered: DataFrame) -> DataFrame:
-    """One row per delivery, with its copies added up."""
-    alike = [name for name in delivered.columns if name != "n_copies"]
-    return delivered.groupBy(*alike).agg(F.sum("n_copies").alias("n_copies"))
+def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The tallies that the rows behind ``first`` and ``second`` would give together."""
+    return first.unionByName(second).groupBy(*_TALLY_KEY).agg(
+        F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+        *(F.sum(name).alias(name) for name in _TALLIED),
+    )
 
 
-def hourly_counts(delivered: DataFrame) -> DataFrame:
-    """Volume, redeliveries, incomplete rows and late rows per hour of fetching, from ``count_copies``."""
-    return delivered.groupBy(slot_start(F.col("fetched_at"), 60).alias("hour_start")).agg(
-        F.expr("sum(n_copies) AS n_rows"),
-        F.expr("sum(n_copies - 1) AS n_repeats"),
-        F.expr("count(DISTINCT city) AS n_cities"),
-        F.expr("sum(IF(incomplete, n_copies, 0)) AS n_incomplete"),
-        F.expr("sum(IF(late, n_copies, 0)) AS n_late"),
+def hourly_counts(tallies: DataFrame) -> DataFrame:
+    """Volume, redeliveries, cities, incomplete rows and late rows per hour of fetching."""
+    return tallies.groupBy("hour_start").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.expr("sum(n_rows - size(days)) AS n_repeats"),
+        F.count_distinct("city").alias("n_cities"),
+        F.sum("n_incomplete").alias("n_incomplete"),
+        F.sum("n_late").alias("n_late"),
     )
 
 

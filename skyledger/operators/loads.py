@@ -41,9 +41,8 @@ def merge_readings(
 ) -> DataFrame:
     """Merge two sets of city-days, taking the incoming row where it was fetched later.
 
-    ``refetched`` marks those rows, and ``outcome`` says whether a day was inserted, had one of
-    ``measures`` updated, or is unchanged. The stored columns ``carried`` pass through as they are.
-    Merging the same rows again changes nothing.
+    ``outcome`` says whether a day was inserted, had one of ``measures`` updated, or is unchanged. The
+    stored columns ``carried`` pass through as they are. Merging the same rows again changes nothing.
     """
     reading = F.struct(F.struct(*FETCH_ORDER).alias("fetch"), F.struct(*measures).alias("measures"))
     return (
@@ -57,7 +56,7 @@ def merge_readings(
                     WHEN refetched AND new.measures != old.measures THEN 'updated'
                     ELSE 'unchanged' END AS outcome""",
         )
-        .select(*DAY_KEY, "winner.measures.*", "winner.fetch.*", *carried, "refetched", "outcome")
+        .select(*DAY_KEY, "winner.measures.*", "winner.fetch.*", *carried, "outcome")
     )
 
 

@@ -16,6 +16,7 @@ from skyledger.functions.geo import has_position
 from skyledger.functions.measures import WET_DAY_MM, clamp
 from skyledger.schemas import DAY_KEY
 from skyledger.sources.inputs import small_table
+from skyledger.sources.scratch import materialize
 
 # A temperature step or half-range beyond this is a fault or a unit mix-up, not weather.
 _MAX_STEP = 15.0
@@ -32,16 +33,28 @@ class LinearModel:
     prior: Mapping[str, float] = field(default_factory=dict)
 
     def fit(self, examples: DataFrame) -> DataFrame:
-        """The coefficients, as rows of ``term`` and ``weight``. ``examples`` is read several times."""
+        """The coefficients, as rows of ``term`` and ``weight``. ``examples`` is read twice."""
         weights = dict(self.prior)
         if not examples.isEmpty():
-            vectors = VectorAssembler(inputCols=list(self.features), outputCol="features").transform(examples)
-            fitted = GeneralizedLinearRegression(family=self.family, regParam=_RIDGE, tol=1e-2).fit(vectors)
+            assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
+            regression = GeneralizedLinearRegression(family=self.family, weightCol="n", regParam=_RIDGE, tol=1e-2)
+            fitted = regression.fit(assembler.transform(self._weighted(examples)))
             weights = {"intercept": fitted.intercept, **dict(zip(self.features, fitted.coefficients, strict=True))}
         # The last digits depend on the order in which tasks finish; rounding makes reruns agree.
         rows = [(term, round(float(weight), 6)) for term, weight in weights.items()]
         return small_table(examples.sparkSession, rows, "term STRING, weight DOUBLE").coalesce(1)
 
+    def _weighted(self, examples: DataFrame) -> DataFrame:
+        """Training rows that stand for ``n`` examples each.
+
+        Least squares needs one pass. A logistic fit needs several, so its examples are first grouped on a
+        fine grid of feature values, whose size does not grow with the data.
+        """
+        if self.family != "binomial":
+            return examples.withColumn("n", F.lit(1))
+        grid = examples.groupBy(*((F.rint(F.col(name) * 10) / 10).alias(name) for name in self.features))
+        return materialize(grid.agg(F.avg("label").alias("label"), F.count("*").alias("n")))
+
     def predict(self, coefficients: DataFrame) -> Column:
         """The expected ``label`` of a row that has the features."""
         weights = dict(coefficients.collect())

@@ -31,6 +31,7 @@ _METRICS = (
     "city STRING, obs_date DATE, temp_mean DOUBLE, precipitation DOUBLE, "
     f"moving_avg_temp DOUBLE, rolling_precipitation DOUBLE, {_LINEAGE}"
 )
+_COMPUTED = ("moving_avg_temp", "rolling_precipitation", "changed_in")
 _SKETCHES = "fetch_date DATE, n_rows BIGINT, cities BINARY, city_days BINARY"
 
 log = logging.getLogger(__name__)
@@ -100,29 +101,33 @@ def _frame_context(table: PartitionedTable, months: list[str], cities: DataFrame
 
 
 def refresh_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """Apply loads to the stored rolling metrics. Returns the rows whose frame holds a new or changed day."""
+    """Upsert into the stored metrics the rows whose frame holds a day that ``loads`` add or change.
+
+    Returns those rows. Months before the first loaded day are not rewritten, and other rows keep their values.
+    """
     table = stored_metrics(warehouse)
     version, loaded_months = table.next_version(), table.partitions_of(loads)
     if not loaded_months:
         return table.read([])
-    stored_months = table.partitions()
-    earlier = [month for month in stored_months if month < loaded_months[0]]
+    earlier = [month for month in table.partitions() if month < loaded_months[0]]
+    months = {*table.partitions(), *loaded_months}.difference(earlier)
     merged = merge_readings(
-        table.read(stored_months[len(earlier) :]), latest_readings(loads), rolling.ROLLING_INPUTS, ["changed_in"]
+        table.read(months).withColumn("stored", F.struct(*_COMPUTED)),
+        latest_readings(loads),
+        rolling.ROLLING_INPUTS,
+        carried=["stored"],
     )
     context = _frame_context(table, earlier, loads.select("city").distinct())
     days = merged.unionByName(context.select(*DAY_KEY, *rolling.ROLLING_INPUTS), allowMissingColumns=True)
-    updates = (
+    refreshed = (
         rolling.rolling_metrics(days)
         .withColumn("affected", F.bool_or(F.col("outcome") != "unchanged").over(rolling.row_frame()))
-        # A day fetched again with equal values still stores that fetch, or an older one could overwrite it.
-        .where("affected OR refetched")
-        .withColumn("changed_in", F.when(F.col("affected"), version).otherwise(F.col("changed_in")))
-        .drop("affected", "refetched", "outcome")
+        .withColumn("changed_in", F.lit(version))
+        .withColumns({name: F.expr(f"IF(affected, {name}, stored.{name})") for name in _COMPUTED})
     )
-    with cached(updates):
-        rewritten = table.upsert(updates, DAY_KEY)
-    return table.read(rewritten).where(F.col("changed_in") == version)
+    # Context rows have no outcome, and stay where they are.
+    table.replace(refreshed.where("outcome IS NOT NULL"), partitions=months)
+    return table.read(months).where(F.col("changed_in") == version)
 
 
 def _overlay(observations: DataFrame, loads: DataFrame) -> DataFrame:

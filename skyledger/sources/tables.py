@@ -27,7 +27,7 @@ from skyledger.sources.inputs import small_table
 
 _WHOLE_TABLE = "all"
 # Each task writes a file per partition it has rows for. Beyond this many, a shuffle costs less than the files.
-_MAX_FILES_PER_TASK = 4
+_MAX_FILES_PER_TASK = 12
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,9 @@ from skyledger.operators.observations import in_dates_of
 from skyledger.operators.verification import interval_breaches, latest_intervals
 from skyledger.plans.incremental import refresh_metrics
 from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATION_HISTORY, OBSERVATION_LOADS, OBSERVATIONS
+from skyledger.session import cached
 from skyledger.sources.inputs import small_table
-from skyledger.sources.tables import BY_FETCH_DATE, BY_MONTH, PartitionedTable, Partitioning
+from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -35,10 +36,11 @@ _ALERTS = (
     "city STRING, obs_date DATE, target_name STRING, actual DOUBLE, "
     "issued_on DATE, lower_bound DOUBLE, upper_bound DOUBLE, side STRING"
 )
-_DELIVERIES = (
-    "load_id BIGINT, obs_date DATE, city STRING, fetched_at TIMESTAMP_NTZ, "
-    "incomplete BOOLEAN, late BOOLEAN, n_copies BIGINT"
+_TALLIES = (
+    "hour_start TIMESTAMP_NTZ, city STRING, load_id BIGINT, "
+    "days ARRAY<DATE>, n_rows BIGINT, n_incomplete BIGINT, n_late BIGINT"
 )
+_BY_HOUR_DATE = Partitioning("fetched_on", lambda: iso_date(F.col("hour_start").cast("date")))
 _HOURS = (
     "hour_start TIMESTAMP_NTZ, n_rows BIGINT, n_repeats BIGINT, n_cities BIGINT, n_incomplete BIGINT, n_late BIGINT"
 )
@@ -58,8 +60,9 @@ def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     # Copies share their fetch date, so only those folders can hold an earlier one.
     fetch_dates = rows.agg(F.collect_set("fetched_on")).first()[0]
     stored = landed_loads(warehouse).where(F.col("fetched_on").isin(fetch_dates))
-    unseen = rows.distinct().join(shuffled(stored), list(feed.DELIVERY_KEY), "left_anti").select(*rows.columns)
-    unseen.hint("rebalance", "fetched_on").write.parquet(warehouse.path(LANDED), "append", partitionBy="fetched_on")
+    key = ["load_id", "obs_date"]
+    unseen = rows.dropDuplicates(key).join(shuffled(stored), key, "left_anti").select(*rows.columns)
+    unseen.write.mode("append").partitionBy("fetched_on").parquet(warehouse.path(LANDED))
 
 
 def live_history(warehouse: Warehouse) -> PartitionedTable:
@@ -71,10 +74,10 @@ def _update_history(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> No
     # Readings that started no version are kept too: a late one before them can make them start one.
     kept = warehouse.partitioned("live_history_readings", _READINGS, BY_MONTH)
     months = keep_latest(kept, readings(batch), [*DAY_KEY, "fetched_at"], ["load_id"])
-    history, touched = live_history(warehouse), shuffled(batch.select(*DAY_KEY).distinct())
-    rebuilt = versions_of_readings(kept.read(months).join(touched, list(DAY_KEY), "left_semi"))
-    untouched = history.read(months).join(touched, list(DAY_KEY), "left_anti")
-    history.replace(untouched.unionByName(rebuilt), partitions=months)
+    # Whole dates are rebuilt. Picking out single keys would take a join that puts a hot key in one task.
+    history, touched = live_history(warehouse), in_dates_of(batch)
+    rebuilt = versions_of_readings(kept.read(months).where(touched))
+    history.replace(history.read(months).where(~touched).unionByName(rebuilt), partitions=months)
 
 
 def live_summary(warehouse: Warehouse) -> DataFrame:
@@ -131,18 +134,17 @@ def breach_alerts(issued: DataFrame) -> StreamJob:
 
 def feed_hours(warehouse: Warehouse) -> PartitionedTable:
     """The feed's counts per hour of fetching."""
-    by_day = Partitioning("fetched_on", lambda: iso_date(F.col("hour_start").cast("date")))
-    return warehouse.partitioned("feed_hours", _HOURS, by_day)
+    return warehouse.partitioned("feed_hours", _HOURS, _BY_HOUR_DATE)
 
 
 def _update_monitor(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    delivered = warehouse.partitioned("feed_deliveries", _DELIVERIES, BY_FETCH_DATE)
-    fetch_dates = delivered.partitions_of(batch)
-    # Adding up copies is the one update that must not be repeated, so its commit names the batch.
-    if delivered.log.current().batch_id != batch_id:
-        counted = feed.count_copies(delivered.read(fetch_dates).unionByName(feed.deliveries(batch)))
-        delivered.replace(counted, partitions=fetch_dates, batch_id=batch_id)
-    feed_hours(warehouse).replace(feed.hourly_counts(delivered.read(fetch_dates)), partitions=fetch_dates)
+    tallies = warehouse.partitioned("feed_tallies", _TALLIES, _BY_HOUR_DATE)
+    with cached(feed.tally_loads(batch)) as arrived:
+        dates = tallies.partitions_of(arrived)
+        # Adding up is the one update that must not be repeated, so its commit names the batch.
+        if tallies.log.current().batch_id != batch_id:
+            tallies.replace(feed.add_tallies(tallies.read(dates), arrived), partitions=dates, batch_id=batch_id)
+    feed_hours(warehouse).replace(feed.hourly_counts(tallies.read(dates)), partitions=dates)
 
 
 def _update_metrics(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

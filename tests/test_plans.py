@@ -5,6 +5,7 @@ import re
 import pytest
 
 from skyledger.cli import ready_made_queries
+from skyledger.operators.history import versions_of_readings
 from skyledger.operators.series import series_slice, training_series
 from skyledger.sources.inputs import read_input
 from tests.support import plan_of
@@ -42,6 +43,12 @@ def test_no_join_compares_all_pairs(spark, odd_dir, name):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_a_much_revised_day_is_shuffled_by_hour(spark, odd_dir):
+    plan = plan_of(versions_of_readings(read_input(spark, odd_dir, "observation_loads")))
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plan)
+    assert len(keys) == 2 and all("hour" in key for key in keys)
+
+
 def test_unused_measures_are_not_read(spark, odd_dir):
     plan = plan_of(ready_made_queries()["heat_waves"](spark, odd_dir))
     assert "ReadSchema: struct<city:string,obs_date:date,temp_max:double>" in plan

@@ -6,17 +6,19 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import queries
-from skyledger.functions.dates import LOOKBACK_DAYS
+from skyledger.functions.dates import LOOKBACK_DAYS, instant
 from skyledger.operators.coverage import backfill_ranges
 from skyledger.operators.forecast import DEFAULT_METHOD, HORIZON_DAYS, INTERVAL_LEVEL, METHODS
+from skyledger.operators.loads import latest_readings
 from skyledger.operators.observations import city_days
+from skyledger.operators.payloads import as_loads
 from skyledger.operators.requests import plan_requests, requests_for
 from skyledger.plans import forecast, housekeeping, incremental, nightly, staging
 from skyledger.plans.fetch import recorded_responses, run_fetch
@@ -28,6 +30,7 @@ from skyledger.schemas import MEASURES, TARGETS
 from skyledger.session import build_session
 from skyledger.sources.archive import FetchPolicy, HttpTransport
 from skyledger.sources.inputs import read_input
+from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming import loads, responses, runner
 
@@ -92,7 +95,9 @@ def _fetch(run: Run) -> None:
     """Call the archive for every location and record the answers."""
     locations, as_of, days = run.input("locations"), run.options.as_of, run.options.days
     if run.options.only_holes:
-        run.fetch(requests_for(backfill_ranges(city_days(run.warehouse.read(RAW)), locations, as_of, days)))
+        stored = incremental.stored_days(run.warehouse)
+        known = stored.read() if stored.partitions() else city_days(run.warehouse.read(RAW))
+        run.fetch(materialize(requests_for(backfill_ranges(known, locations, as_of, days))))
     else:
         run.fetch(plan_requests(locations, as_of, days))
 
@@ -163,8 +168,12 @@ def _nightly(run: Run) -> None:
 
 
 def _merge_loads(run: Run) -> None:
-    """Upsert the data folder's loads into the stored city-days and rolling metrics."""
-    warehouse, batches = run.warehouse, run.input("observation_loads")
+    """Upsert loads into the stored city-days and rolling metrics."""
+    warehouse, options = run.warehouse, run.options
+    fetched = run.responses() if options.from_answers else run.input("observation_loads")
+    if options.since:
+        fetched = fetched.where(fetched["fetched_at"] >= instant(datetime.combine(options.since, time.min)))
+    batches = materialize(as_loads(fetched) if options.from_answers else latest_readings(fetched))
     if not incremental.stored_days(warehouse).partitions():
         incremental.seed_days(warehouse, warehouse.read(RAW))
     if not incremental.stored_metrics(warehouse).partitions():
@@ -174,8 +183,8 @@ def _merge_loads(run: Run) -> None:
 
 
 def _retain(run: Run) -> None:
-    """Split the raw table into the lookback and an archive of the rest."""
-    housekeeping.apply_retention(run.warehouse, run.warehouse.read(RAW), run.options.as_of, run.options.days)
+    """Cut the raw table down to the lookback and move the rest to a table of expired rows."""
+    housekeeping.apply_retention(run.warehouse, run.options.as_of, run.options.days)
 
 
 def _clean(run: Run) -> None:
@@ -223,7 +232,7 @@ _COMMANDS = {
     "predict": (_predict, "--periods", "--level", "--no-negative-rain"),
     "forecast": (_forecast, "--targets", "--method", "--periods"),
     "nightly": (_nightly, *_NIGHT, "--since", "--stop-after", *_ARCHIVE),
-    "merge-loads": (_merge_loads,),
+    "merge-loads": (_merge_loads, "--from-answers", "--since"),
     "retain": (_retain, *_NIGHT),
     "clean": (_clean,),
     "archive": (_archive, "--months"),
@@ -239,7 +248,7 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "job": {"choices": _STREAMS},
         "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of %(choices)s"},
         "--as-of": {"type": date.fromisoformat, "default": now.date(), "help": "last day; today in UTC"},
-        "--since": {"type": date.fromisoformat, "help": "first night, if not just the last"},
+        "--since": {"type": date.fromisoformat, "help": "first night to run, or first fetch date to merge"},
         "--days": {"type": int, "default": LOOKBACK_DAYS, "help": "how far to look back"},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "in UTC; now"},
         "--stop-after": {"choices": nightly.STAGES, "default": nightly.STAGES[-1]},
@@ -248,7 +257,8 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--workers": {"type": int, "default": FetchPolicy.workers, "help": "tasks that call the archive"},
         "--rate": {"type": float, "default": FetchPolicy.calls_per_second, "help": "calls per second in all"},
         "--timeout": {"type": float, "default": HttpTransport.timeout_seconds, "help": "seconds per call"},
-        "--only-holes": {"action": "store_true", "help": "ask only for days that the raw table lacks"},
+        "--only-holes": {"action": "store_true", "help": "ask only for days that are missing"},
+        "--from-answers": {"action": "store_true", "help": "merge recorded answers instead of load batches"},
         "--with-minimums": {"action": "store_true", "help": "also load the table with daily minimums"},
         "--targets": {"nargs": "+", "choices": MEASURES, "default": TARGETS},
         "--method": {"choices": METHODS, "default": DEFAULT_METHOD},

@@ -85,9 +85,10 @@ METHODS = {
             "level": "least(greatest(sum(weight * y) / sum(weight), min(y)), max(y))",
             "latest": "min_by(y, age)",
             "persistence": "least(greatest(try_divide(covar_pop(y, day_before), var_pop(y)), 0), 0.9)",
-            "spread": "stddev_samp(y)",
+            # The limit only matters where absurd values overflow, and keeps even their bounds finite.
+            "spread": "least(stddev_samp(y), 1e150)",
         },
-        mean="p.level + pow(p.persistence, step_no) * (p.latest - p.level)",
+        mean="pow(p.persistence, step_no) * p.latest + (1 - pow(p.persistence, step_no)) * p.level",
         # The AR(1) error, plus that of a level estimated from n autocorrelated values.
         error="""p.spread * sqrt(1 - pow(p.persistence, 2 * step_no)
                                  + (1 + p.persistence) / (1 - p.persistence) / p.n)""",

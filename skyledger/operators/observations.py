@@ -83,8 +83,12 @@ def in_dates_of(other: DataFrame, column: str = "obs_date") -> Column:
 
     The range is looked up at once, so that it can be pushed down to a scan as two literals.
     """
-    first, last = other.agg(F.min(column), F.max(column)).first()
-    return F.col("obs_date").isNotNull() & F.col("obs_date").between(first, last) if first else F.lit(False)
+    # As day numbers, because a placeholder such as 0001-01-01 does not survive the trip through Python.
+    bounds = other.agg(F.unix_date(F.min(column)), F.unix_date(F.max(column))).first()
+    if bounds[0] is None:
+        return F.lit(False)
+    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in bounds)
+    return F.col("obs_date").isNotNull() & F.col("obs_date").between(first, last)
 
 
 def filter_cities(rows: DataFrame, cities: DataFrame | Collection[str], skewed: bool = True) -> DataFrame:

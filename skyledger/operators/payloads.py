@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import parse_iso_date
 from skyledger.operators.loads import latest_per_key
+from skyledger.schemas import DAY_KEY
 
 # The archive's daily variables, in request order, and the measures they become.
 VARIABLES = {
@@ -18,6 +19,9 @@ VARIABLES = {
     "precipitation_sum": "precipitation",
 }
 
+# What orders two entries for one day, which even a single answer may hold.
+ENTRY_ORDER = ("fetched_at", "response_id", "day_index")
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -125,3 +129,9 @@ def conform_observations(entries: DataFrame) -> DataFrame:
 def flatten(parsed: DataFrame) -> DataFrame:
     """The daily rows of all valid answers, each with the other columns of its response."""
     return conform_observations(explode_daily(parsed))
+
+
+def as_loads(responses: DataFrame) -> DataFrame:
+    """Each day's latest entry as a load row, so that fetched backfills can be merged like any load."""
+    latest = latest_per_key(flatten(parse_payload(responses)), DAY_KEY, ENTRY_ORDER)
+    return latest.withColumnRenamed("response_id", "load_id")

@@ -2,7 +2,7 @@
 
 Links only ever span a day, so the graph is cut into blocks of a few days, whose size the grid bounds.
 Each block is labelled in a task, and the far fewer links between blocks are resolved the same way, with
-blocks many times longer. Three rounds cover a lifetime of days, however long a chain is.
+blocks many times longer. Three passes cover a lifetime of days, however long a chain is.
 """
 
 from itertools import product

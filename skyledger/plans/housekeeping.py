@@ -1,6 +1,6 @@
 """Upkeep of the raw table: retention, removal of repeats, quarantine and the long-term archive.
 
-None of these changes the rows it is given. Each writes tables of its own, so it can be run again.
+Only retention changes the raw table; the others write tables of their own. All can be run again.
 """
 
 import logging
@@ -13,13 +13,12 @@ from skyledger.functions.dates import LOOKBACK_DAYS
 from skyledger.functions.measures import finite_values
 from skyledger.operators.observations import deduplicate, in_lookback, trailing_window, unkeyed
 from skyledger.operators.quality import PLAUSIBILITY_RULES, implausible, plausible
+from skyledger.plans.raw import RAW
 from skyledger.schemas import MEASURES, OBSERVATIONS
 from skyledger.session import in_parallel
-from skyledger.sources.tables import BY_MONTH, PartitionedTable
+from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 
-RETAINED = "retained_observations"
-EXPIRED = "archived_observations"
 DEDUPLICATED = "deduplicated_observations"
 UNKEYED = "unkeyed_observations"
 CLEAN = "clean_observations"
@@ -29,13 +28,24 @@ MANIFEST = "monthly_archive_manifest"
 log = logging.getLogger(__name__)
 
 
-def apply_retention(
-    warehouse: Warehouse, observations: DataFrame, as_of: date, days: int = LOOKBACK_DAYS
-) -> dict[str, int]:
-    """Split rows into those of the lookback and an archive of all others. Returns each table's size."""
-    rows = observations.withColumns(finite_values(MEASURES))
-    parts = {RETAINED: trailing_window(rows, as_of, days), EXPIRED: rows.where(~in_lookback(as_of, days))}
-    return warehouse.materialize_tables(parts)
+def expired_rows(warehouse: Warehouse) -> PartitionedTable:
+    """The rows that retention took out of the raw table, by the ``raw_version`` they were taken from."""
+    by_run = Partitioning("taken_from", lambda: F.col("raw_version").cast("string"))
+    return warehouse.partitioned("expired_observations", f"{OBSERVATIONS}, raw_version INT", by_run)
+
+
+def apply_retention(warehouse: Warehouse, as_of: date, days: int = LOOKBACK_DAYS) -> int:
+    """Cut the raw table down to the lookback and move all other rows out. Returns how many were moved.
+
+    They are stored before the cut, under the raw table's version. A run that stops in between therefore
+    loses nothing, and its repeat overwrites the same partition instead of adding the rows again.
+    """
+    version, rows = warehouse.version(RAW), warehouse.read(RAW).withColumns(finite_values(MEASURES))
+    expired = rows.where(~in_lookback(as_of, days)).withColumn("raw_version", F.lit(version))
+    n_moved = expired_rows(warehouse).replace(expired, partitions=[str(version)])["n_rows"]
+    n_retained = warehouse.full_refresh(RAW, trailing_window(rows, as_of, days))
+    log.info("retained %d rows and moved %d", n_retained, n_moved)
+    return n_moved
 
 
 def remove_repeats(warehouse: Warehouse, observations: DataFrame) -> dict[str, int]:

@@ -19,7 +19,6 @@ from skyledger.operators.series import training_series
 from skyledger.operators.sketches import load_sketches
 from skyledger.plans.forecast import MODELS
 from skyledger.schemas import DAY_KEY, OBSERVATIONS, SERIES_KEY, TARGETS
-from skyledger.session import cached
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
@@ -190,6 +189,5 @@ def store_load_sketches(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Summarize the fetch days in ``loads``, each given whole, and keep all others. Returns all summaries."""
     by_fetch_month = Partitioning("fetch_month", lambda: month_label("fetch_date"))
     table = warehouse.partitioned("load_sketches", _SKETCHES, by_fetch_month)
-    with cached(load_sketches(loads)) as sketches:
-        table.upsert(sketches, ["fetch_date"])
+    table.upsert(materialize(load_sketches(loads)), ["fetch_date"])
     return table.read()

@@ -1,4 +1,4 @@
-"""What the ready-made queries share: default dates, a prepared warehouse and pieces of reference SQL."""
+"""What the ready-made queries share: default dates, a prepared warehouse and pieces of equivalent SQL."""
 
 from datetime import date
 

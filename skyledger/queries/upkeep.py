@@ -9,7 +9,16 @@ from skyledger.operators import coverage
 from skyledger.operators.quality import resolve_labels
 from skyledger.operators.sketches import load_coverage
 from skyledger.plans import housekeeping, incremental
-from skyledger.queries.common import AS_OF, DAYS_CTE, LATEST_CTE, RAW_CTE, read_city_days, read_days_by_city
+from skyledger.plans.raw import RAW
+from skyledger.queries.common import (
+    AS_OF,
+    DAYS_CTE,
+    LATEST_CTE,
+    RAW_CTE,
+    read_city_days,
+    read_days_by_city,
+    warehouse_with,
+)
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.warehouse import Warehouse
@@ -39,9 +48,9 @@ FROM latest l LEFT JOIN days d USING (city, obs_date)
 
 def trailing_window_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows that stay when the raw table is cut down to the lookback. All others are archived."""
-    warehouse = Warehouse.scratch(spark)
-    housekeeping.apply_retention(warehouse, read_input(spark, data_dir, "observations"), as_of)
-    return warehouse.read(housekeeping.RETAINED)
+    warehouse = warehouse_with(spark, data_dir, RAW)
+    housekeeping.apply_retention(warehouse, as_of)
+    return warehouse.read(RAW)
 
 
 TRAILING_WINDOW_RETENTION_SQL = f"""

@@ -133,11 +133,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is cut into folders. Labels come from the calendar, which bounds their number."""
+    """How a table is cut into folders. Labels are days, months or runs, so there are few of them."""
 
     name: str
     label: Callable[[], Column]
 
+    def labels_of(self, rows: DataFrame) -> list[str]:
+        """The distinct labels of ``rows``, in order."""
+        return sorted(label for (label,) in rows.select(self.label()).distinct().collect())
+
 
 BY_MONTH = Partitioning("obs_month", lambda: F.coalesce(month_label("obs_date"), F.lit("undated")))
 BY_FETCH_DATE = Partitioning("fetched_on", lambda: iso_date(F.col("fetched_at").cast("date")))
@@ -157,13 +161,17 @@ class PartitionedTable:
         """The number that the next commit will have."""
         return self.log.current().number + 1
 
+    def last_batch_id(self) -> int | None:
+        """The ``batch_id`` given with the latest commit."""
+        return self.log.current().batch_id
+
     def partitions(self) -> list[str]:
         """The labels of the partitions that hold rows, in order."""
         return sorted(self.log.current().folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions that ``rows`` belong in, in order."""
-        return sorted(label for (label,) in rows.select(self.partitioning.label()).distinct().collect())
+        return self.partitioning.labels_of(rows)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of ``partitions``, or of all. Other partitions' files are not even listed."""

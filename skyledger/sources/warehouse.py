@@ -40,9 +40,13 @@ class Warehouse:
         """The folder of table ``name``."""
         return f"{self.root}/{_identifier(name)}"
 
+    def version(self, name: str) -> int:
+        """How many times table ``name`` has been committed."""
+        return self._table(name).log.current().number
+
     def exists(self, name: str) -> bool:
         """Whether table ``name`` has been written."""
-        return self._table(name).log.current().number > 0
+        return self.version(name) > 0
 
     def create_table(self, name: str, schema: str) -> None:
         """Create an empty typed table unless it exists. An existing table keeps its rows."""

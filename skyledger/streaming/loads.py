@@ -1,5 +1,7 @@
 """Stream jobs over delivered loads: land them, and keep history, metrics, summary and alerts current."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from skyledger.operators.observations import in_dates_of
 from skyledger.operators.verification import interval_breaches, latest_intervals
 from skyledger.plans.incremental import refresh_metrics
 from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATION_HISTORY, OBSERVATION_LOADS, OBSERVATIONS
-from skyledger.session import cached
 from skyledger.sources.inputs import small_table
-from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import BY_FETCH_DATE, BY_MONTH, PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -46,23 +48,22 @@ _HOURS = (
 )
 
 
-def landed_loads(warehouse: Warehouse) -> DataFrame:
-    """Every delivery once, from an append-only store with a folder per fetch date (``fetched_on``)."""
-    schema, folder = f"{OBSERVATION_LOADS}, fetched_on DATE", warehouse.path(LANDED)
-    if not warehouse.files.exists(folder):
-        return small_table(warehouse.spark, [], schema)
-    return warehouse.spark.read.schema(schema).parquet(folder)
+def landed_loads(warehouse: Warehouse, fetch_dates: Iterable[str] = ("*",)) -> DataFrame:
+    """Every delivery once, from an append-only store with a folder per fetch date (yyyy-MM-dd)."""
+    folder = warehouse.path(LANDED)
+    found = [path for day in fetch_dates for path in warehouse.files.matches(f"{folder}/fetched_on={day}")]
+    if not found:
+        return small_table(warehouse.spark, [], OBSERVATION_LOADS)
+    return warehouse.spark.read.schema(OBSERVATION_LOADS).parquet(*found)
 
 
 def _land(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Append what the store lacks. That also completes a batch that a crash left half written."""
-    rows = batch.withColumns({**finite_values(MEASURES), "fetched_on": F.col("fetched_at").cast("date")})
     # Copies share their fetch date, so only those folders can hold an earlier one.
-    fetch_dates = rows.agg(F.collect_set("fetched_on")).first()[0]
-    stored = landed_loads(warehouse).where(F.col("fetched_on").isin(fetch_dates))
-    key = ["load_id", "obs_date"]
-    unseen = rows.dropDuplicates(key).join(shuffled(stored), key, "left_anti").select(*rows.columns)
-    unseen.write.mode("append").partitionBy("fetched_on").parquet(warehouse.path(LANDED))
+    stored, key = landed_loads(warehouse, BY_FETCH_DATE.labels_of(batch)), ["load_id", "obs_date"]
+    unseen = batch.dropDuplicates(key).join(shuffled(stored), key, "left_anti").select(*batch.columns)
+    rows = unseen.withColumns({**finite_values(MEASURES), "fetched_on": BY_FETCH_DATE.label()})
+    rows.write.mode("append").partitionBy("fetched_on").parquet(warehouse.path(LANDED))
 
 
 def live_history(warehouse: Warehouse) -> PartitionedTable:
@@ -119,15 +120,15 @@ def breach_alerts(issued: DataFrame) -> StreamJob:
 
     ``issued`` is static, so actuals outside its range of days can never raise one and are not kept.
     """
-    is_forecast_day = in_dates_of(issued, "ts")
+    intervals = materialize(latest_intervals(issued))
+    is_forecast_day = in_dates_of(intervals)
 
     def update_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         days = warehouse.partitioned("forecast_alert_days", _READINGS, BY_MONTH)
         months = keep_latest(days, readings(batch.where(is_forecast_day)), DAY_KEY, FETCH_ORDER)
-        if not months:
-            return
-        intervals = latest_intervals(issued).where(BY_MONTH.label().isin(months))
-        forecast_alerts(warehouse).replace(interval_breaches(days.read(months), intervals), partitions=months)
+        if months:
+            breaches = interval_breaches(days.read(months), intervals.where(BY_MONTH.label().isin(months)))
+            forecast_alerts(warehouse).replace(breaches, partitions=months)
 
     return StreamJob("forecast_breaches", OBSERVATION_LOADS, "loaded_at", update_alerts)
 
@@ -139,11 +140,11 @@ def feed_hours(warehouse: Warehouse) -> PartitionedTable:
 
 def _update_monitor(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     tallies = warehouse.partitioned("feed_tallies", _TALLIES, _BY_HOUR_DATE)
-    with cached(feed.tally_loads(batch)) as arrived:
-        dates = tallies.partitions_of(arrived)
-        # Adding up is the one update that must not be repeated, so its commit names the batch.
-        if tallies.log.current().batch_id != batch_id:
-            tallies.replace(feed.add_tallies(tallies.read(dates), arrived), partitions=dates, batch_id=batch_id)
+    dates = BY_FETCH_DATE.labels_of(batch)
+    # Adding up is the one update that must not be repeated, so its commit names the batch.
+    if tallies.last_batch_id() != batch_id:
+        added = feed.add_tallies(tallies.read(dates), feed.tally_loads(batch))
+        tallies.replace(added, partitions=dates, batch_id=batch_id)
     feed_hours(warehouse).replace(feed.hourly_counts(tallies.read(dates)), partitions=dates)
 
 

@@ -19,7 +19,6 @@ _EPISODES = (
     "city STRING, first_failure_at TIMESTAMP_NTZ, last_failure_at TIMESTAMP_NTZ, "
     "n_failures BIGINT, recovered_at TIMESTAMP_NTZ"
 )
-_ENTRY_ORDER = ("fetched_at", "response_id", "day_index")
 
 
 def answered_days(warehouse: Warehouse) -> PartitionedTable:
@@ -35,11 +34,11 @@ def quarantined_answers(warehouse: Warehouse) -> PartitionedTable:
 
 def _ingest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     with cached(payloads.parse_payload(batch)) as parsed:
-        days = payloads.flatten(parsed).select(*DAY_KEY, *MEASURES, *_ENTRY_ORDER)
+        days = payloads.flatten(parsed).select(*DAY_KEY, *MEASURES, *payloads.ENTRY_ORDER)
         rejected = payloads.rejected_answers(parsed)
         in_parallel(
             warehouse.spark,
-            lambda: keep_latest(answered_days(warehouse), days, DAY_KEY, _ENTRY_ORDER),
+            lambda: keep_latest(answered_days(warehouse), days, DAY_KEY, payloads.ENTRY_ORDER),
             lambda: keep_latest(quarantined_answers(warehouse), rejected, ["response_id"], ["fetched_at"]),
         )
 

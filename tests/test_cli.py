@@ -2,15 +2,18 @@
 
 import pytest
 
+from skyledger import cli
 from skyledger.cli import main
 from skyledger.plans import forecast, housekeeping, incremental
+from skyledger.plans.fetch import run_fetch
 from skyledger.plans.raw import RAW
 from skyledger.plans.snapshot import HISTORY
 from skyledger.queries.ingest import DAILY_INGEST_REFRESH_SQL, RAW_TABLE_ROW_COUNT_SQL
 from skyledger.queries.streams import STREAM_CITY_SUMMARY_SQL
 from skyledger.sources.inputs import read_input
 from skyledger.streaming.loads import live_summary
-from tests.support import assert_matches_sql, sample_dir
+from tests.odd_tables import body, write_tables
+from tests.support import assert_matches_sql, day, rows_of, sample_dir
 
 
 @pytest.fixture
@@ -55,6 +58,22 @@ def test_streams_and_queries(spark, run, warehouse, data_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "count")), data_dir, RAW_TABLE_ROW_COUNT_SQL)
 
 
+def test_holes_are_fetched_and_merged(spark, warehouse, tmp_path, monkeypatch):
+    rows = {"locations": [("A", 1, 2)], "observations": [("A", day(n), 5, 4, 0) for n in (1, 2, 4)]}
+    places = ["--data", write_tables(tmp_path, rows), "--warehouse", warehouse.root, "--namespace", warehouse.namespace]
+    answers = {("2024-01-03", "2024-01-03"): (200, body(["2024-01-03"], [9], [8], [7]))}
+
+    def transport(request, attempt):
+        return answers[request["start_date"], request["end_date"]]
+
+    monkeypatch.setattr(cli, "run_fetch", lambda store, requests, _, policy: run_fetch(store, requests, transport))
+    fetch = "fetch --url https://archive.invalid --as-of 2024-01-04 --days 3 --only-holes"
+    for command in ("load-tables", fetch, "merge-loads --from-answers --since 2024-01-01"):
+        main([*places, *command.split()], spark)
+    merged = incremental.stored_days(warehouse).read()
+    assert rows_of(merged, "obs_date", "temp_max") == [(day(1), 5), (day(2), 5), (day(3), 9), (day(4), 5)]
+
+
 def test_a_missing_option_is_named(spark):
     with pytest.raises(SystemExit, match="snapshot needs --warehouse"):
         main(["snapshot"], spark)

@@ -1,4 +1,4 @@
-"""Every ready-made query against its reference SQL, and those without SQL against empty tables."""
+"""Every ready-made query against its equivalent SQL, and those without SQL against empty tables."""
 
 import inspect
 
@@ -27,7 +27,7 @@ LOOK_AHEAD = [
 
 
 @pytest.mark.parametrize("name", [name for name, sql in SQL.items() if sql])
-def test_query_equals_its_reference_sql(spark, odd_dir, name):
+def test_query_matches_its_sql(spark, odd_dir, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SQL[name])
 
 

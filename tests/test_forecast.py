@@ -76,6 +76,13 @@ def test_one_sensor_fault_barely_moves_the_default_model(table):
     assert all(18 < row.forecast < 22 and row.upper_bound < 25 for row in forecast_interval(models).collect())
 
 
+def test_the_default_model_stays_finite_on_absurd_values(table):
+    models = fitted(table, "reverting", wild=[1e308, 1e308, -1e308] * 5, stuck=[1e308] * 9)
+    forecasts = forecast_interval(models).collect()
+    assert all(-math.inf < row.lower_bound <= row.forecast <= row.upper_bound < math.inf for row in forecasts)
+    assert [row.forecast for row in forecasts if row.city == "stuck"] == [1e308] * 7
+
+
 def test_unusable_series_are_listed_and_can_abort_the_run(table):
     undated = table([("undated", None, 1, 1, 1)], OBSERVATIONS)
     rows = observed(table, short=[1, None, 2], blank=[None, math.nan]).union(undated)

@@ -2,9 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 from skyledger.plans import housekeeping
+from skyledger.plans.raw import RAW
 from skyledger.queries.climate import approx_monthly_quantiles
-from skyledger.queries.common import DAYS_CTE, RAW_CTE
+from skyledger.queries.common import DAYS_CTE, RAW_CTE, warehouse_with
 from skyledger.queries.upkeep import approx_load_coverage
 from skyledger.schemas import OBSERVATIONS
 from skyledger.sources.inputs import read_input
@@ -14,11 +17,15 @@ from tests.support import assert_matches_sql, day, duck, rows_of, sample_dir
 ALL_ROWS = f"WITH {RAW_CTE} FROM raw"
 
 
-def test_retention_puts_every_row_in_one_table_also_after_a_rerun(spark, warehouse, odd_dir):
-    for _ in range(2):
-        housekeeping.apply_retention(warehouse, read_input(spark, odd_dir, "observations"), date(2025, 8, 31))
-    both = warehouse.read(housekeeping.RETAINED).union(warehouse.read(housekeeping.EXPIRED))
-    assert_matches_sql(both, odd_dir, ALL_ROWS)
+def test_retention_keeps_every_row_once_through_a_crash_a_rerun_and_a_later_cut(spark, odd_dir, monkeypatch):
+    warehouse = warehouse_with(spark, odd_dir, RAW)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(warehouse, "full_refresh", lambda name, batch: 1 / 0)
+        housekeeping.apply_retention(warehouse, date(2025, 8, 31))
+    moved = [housekeeping.apply_retention(warehouse, date(2025, 8, 31), days) for days in (90, 90, 30)]
+    assert moved[0] > 0 == moved[1] < moved[2]
+    expired = housekeeping.expired_rows(warehouse).read().drop("raw_version")
+    assert_matches_sql(warehouse.read(RAW).union(expired), odd_dir, ALL_ROWS)
 
 
 def test_clean_and_quarantined_rows_are_the_input(spark, warehouse, odd_dir):

@@ -44,6 +44,12 @@ def test_the_lookback_includes_both_ends(table):
     assert rows_of(ops.trailing_window(rows, day(91)), "obs_date") == [(day(1),), (day(91),)]
 
 
+def test_a_range_of_dates_may_reach_from_placeholder_to_placeholder(table):
+    rows = table([(date.min,), (day(1),), (date.max,), (None,)], "obs_date DATE")
+    assert rows_of(rows.where(~ops.in_dates_of(rows))) == [(None,)]
+    assert rows.where(~ops.in_dates_of(rows.limit(0))).count() == 4
+
+
 def test_tagged_batches_are_appended_by_name_and_filtered_by_city(table):
     first = ops.tag_city(table([(day(1), 1.0)] * 2, "obs_date DATE, temp_max DOUBLE"), "A")
     second = ops.tag_city(table([(2.0, day(2))], "temp_max DOUBLE, obs_date DATE"), "B")

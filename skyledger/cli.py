@@ -25,7 +25,7 @@ from skyledger.plans.fetch import recorded_responses, run_fetch
 from skyledger.plans.ingest import run_ingest
 from skyledger.plans.raw import RAW, RAW_MINMAX, refresh_raw_table
 from skyledger.plans.snapshot import run_snapshot
-from skyledger.plans.transform import run_transform
+from skyledger.plans.transform import rebuild_views, run_transform
 from skyledger.schemas import MEASURES, TARGETS
 from skyledger.session import build_session
 from skyledger.sources.archive import FetchPolicy, HttpTransport
@@ -39,8 +39,13 @@ from skyledger.streaming import loads, responses, runner
 class Run:
     """One invocation: its options, and the inputs and warehouse that they name."""
 
-    spark: SparkSession
     options: argparse.Namespace
+    session: SparkSession | None = None
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The given session, or a new one that starts when it is first needed."""
+        return self.session or build_session()
 
     def required(self, option: str) -> str:
         """The value of a global option that this command cannot do without."""
@@ -62,6 +67,13 @@ class Run:
         recorded = recorded_responses(self.warehouse)
         return recorded.read() if recorded.partitions() else self.input("archive_responses")
 
+    def deliver(self, result: DataFrame) -> None:
+        """Write a result to the output folder, or show its first rows."""
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            result.show()
+
     def fetch(self, requests: DataFrame) -> None:
         """Send requests to the archive and record the answers."""
         transport = HttpTransport(self.required("url"), self.options.timeout)
@@ -209,13 +221,24 @@ def _stream(run: Run) -> None:
     runner.start(job, run.warehouse, run.options.folder, run.options.every).awaitTermination()
 
 
+def _sql(run: Run) -> None:
+    """Run a SQL statement over the warehouse's tables and views."""
+    run.warehouse.publish_all()
+    if run.warehouse.exists(RAW):
+        rebuild_views(run.warehouse)
+        forecast.publish_series_view(run.warehouse)
+    run.deliver(run.spark.sql(run.options.statement))
+
+
 def _query(run: Run) -> None:
     """Run a ready-made query over the data folder."""
-    result = ready_made_queries()[run.options.name](run.spark, run.required("data"))
-    if run.options.output:
-        result.write.parquet(run.options.output)
-    else:
-        result.show()
+    run.deliver(ready_made_queries()[run.options.name](run.spark, run.required("data")))
+
+
+def _queries(run: Run) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__}")
 
 
 _NIGHT = ("--as-of", "--days")
@@ -238,7 +261,9 @@ _COMMANDS = {
     "archive": (_archive, "--months"),
     "superseded": (_superseded,),
     "stream": (_stream, "job", "folder", "--every"),
+    "sql": (_sql, "statement", "--output"),
     "query": (_query, "name", "--output"),
+    "queries": (_queries,),
 }
 
 
@@ -246,7 +271,8 @@ def _arguments(now: datetime) -> dict[str, dict]:
     return {
         "folder": {"help": "the folder of files to read or write"},
         "job": {"choices": _STREAMS},
-        "name": {"choices": ready_made_queries(), "metavar": "name", "help": "one of %(choices)s"},
+        "name": {"choices": ready_made_queries(), "metavar": "name", "help": "as the queries command lists it"},
+        "statement": {"help": "such as: SELECT * FROM weather.weather_summary"},
         "--as-of": {"type": date.fromisoformat, "default": now.date(), "help": "last day; today in UTC"},
         "--since": {"type": date.fromisoformat, "help": "first night to run, or first fetch date to merge"},
         "--days": {"type": int, "default": LOOKBACK_DAYS, "help": "how far to look back"},
@@ -292,4 +318,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
-    return options.action(Run(spark or build_session(), options)) or 0
+    return options.action(Run(options, spark)) or 0

@@ -39,6 +39,11 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
 
+    @property
+    def is_whole_table(self) -> bool:
+        """Whether this is a version of a ``Table``, whose rows lie in a single folder."""
+        return _WHOLE_TABLE in self.folders
+
     def rebased(self, old: str, new: str) -> "Version":
         """With folders under ``old`` named under ``new``. Records hold relative names, so tables can move."""
         folders = {
@@ -100,8 +105,8 @@ class Table:
     def location(self) -> tuple[str, str]:
         """The folder and the schema of the current version."""
         version = self.log.current()
-        if not version.number:
-            raise FileNotFoundError(f"no table has been written at {self.log.root}")
+        if not version.is_whole_table:
+            raise FileNotFoundError(f"no unpartitioned table has been written at {self.log.root}")
         return version.folders[_WHOLE_TABLE], version.schema
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from skyledger.session import in_parallel
 from skyledger.sources.files import Files
 from skyledger.sources.inputs import small_table
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.tables import PartitionedTable, Partitioning, Table, VersionLog
+from skyledger.sources.tables import PartitionedTable, Partitioning, Table
 
 
 def _identifier(name: str) -> str:
@@ -114,10 +114,18 @@ class Warehouse:
         catalog.createTable(qualified, folder, "parquet", schema)
         return qualified
 
+    def publish_all(self) -> None:
+        """Publish every unpartitioned table, for a session whose catalog does not remember them."""
+        for name in self._stored_names():
+            if self._table(name).log.current().is_whole_table:
+                self.publish(name)
+
     def superseded(self) -> list[str]:
         """The folders of all tables that are no longer current. They can go once no job is running."""
-        roots = [versions.rpartition("/")[0] for versions in self.files.matches(f"{self.root}/*/_versions")]
-        return [folder for root in roots for folder in VersionLog(self.spark, root).superseded()]
+        return [folder for name in self._stored_names() for folder in self._table(name).log.superseded()]
+
+    def _stored_names(self) -> list[str]:
+        return [versions.split("/")[-2] for versions in self.files.matches(f"{self.root}/*/_versions")]
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{_identifier(name)}"

@@ -1,5 +1,7 @@
 """The command line runs the jobs one after another on a warehouse."""
 
+import re
+
 import pytest
 
 from skyledger import cli
@@ -10,6 +12,7 @@ from skyledger.plans.raw import RAW
 from skyledger.plans.snapshot import HISTORY
 from skyledger.queries.ingest import DAILY_INGEST_REFRESH_SQL, RAW_TABLE_ROW_COUNT_SQL
 from skyledger.queries.streams import STREAM_CITY_SUMMARY_SQL
+from skyledger.schemas import OBSERVATIONS
 from skyledger.sources.inputs import read_input
 from skyledger.streaming.loads import live_summary
 from tests.odd_tables import body, write_tables
@@ -74,6 +77,21 @@ def test_holes_are_fetched_and_merged(spark, warehouse, tmp_path, monkeypatch):
     assert rows_of(merged, "obs_date", "temp_max") == [(day(1), 5), (day(2), 5), (day(3), 9), (day(4), 5)]
 
 
+def test_sql_finds_tables_and_views_that_its_catalog_never_saw(spark, warehouse, table, capsys):
+    warehouse.materialize_table(RAW, table([("Anytown", day(1), 5, 4, 3.25)], OBSERVATIONS))
+    housekeeping.archive_months(warehouse, warehouse.read(RAW))
+    namespace = f"{warehouse.namespace}_again"
+    month = f"SELECT obs_month FROM {namespace}.{housekeeping.MANIFEST}"
+    statement = f"SELECT city, ({month}) FROM {namespace}.weather_summary"
+    main(["--warehouse", warehouse.root, "--namespace", namespace, "sql", statement], spark)
+    assert re.search(r"Anytown\| *2024-01", capsys.readouterr().out)
+
+
+def test_every_listed_query_says_what_it_returns(capsys):
+    main(["queries"])
+    assert all(re.fullmatch(r"\w+: [A-Z].{20,}\.", line) for line in capsys.readouterr().out.splitlines())
+
+
 def test_a_missing_option_is_named(spark):
     with pytest.raises(SystemExit, match="snapshot needs --warehouse"):
         main(["snapshot"], spark)

@@ -105,10 +105,13 @@ def rejected_answers(parsed: DataFrame) -> DataFrame:
     return parsed.where("defect IS NOT NULL").drop("daily")
 
 
-def latest_valid_answers(parsed: DataFrame) -> DataFrame:
-    """Each city's most recently fetched valid answer."""
-    valid = parsed.where("daily IS NOT NULL").select("city", "fetched_at", "response_id", "daily")
-    return latest_per_key(valid, ["city"], ["fetched_at", "response_id"])
+def without_superseded(parsed: DataFrame) -> DataFrame:
+    """Each city's most recently fetched valid answer, without its body, and every invalid answer."""
+    # Each invalid answer forms a group of its own, so one pass over the bodies yields both kinds.
+    grouped = parsed.withColumns(
+        {"body": F.expr("IF(daily IS NULL, body, NULL)"), "_apart": F.expr("IF(daily IS NULL, response_id, NULL)")}
+    )
+    return latest_per_key(grouped, ["city", "_apart"], ["fetched_at", "response_id"]).drop("_apart")
 
 
 def explode_daily(parsed: DataFrame) -> DataFrame:

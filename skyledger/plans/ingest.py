@@ -56,10 +56,9 @@ def prepare_batch(
     """
     # A night's answers lie together in a few files. Spreading them costs far less than parsing them there.
     answers = answers_to(plan_requests(locations, as_of, days), responses).repartition("response_id")
-    # Bodies are parsed once; only those to be quarantined are kept beside the result.
-    parsed = materialize(payloads.parse_payload(answers).withColumn("body", F.expr("IF(daily IS NULL, body, NULL)")))
-    latest = payloads.latest_valid_answers(parsed)
-    without_data = locations.join(latest.where("size(daily.time) > 0"), "city", "left_anti")
+    parsed = materialize(payloads.without_superseded(payloads.parse_payload(answers)))
+    latest = parsed.where("daily IS NOT NULL")
+    without_data = locations.join(latest.where("size(daily.time) > 0").select("city"), "city", "left_anti")
     invalid, missing = in_parallel(
         warehouse.spark,
         lambda: warehouse.materialize_table(INVALID_ANSWERS, payloads.rejected_answers(parsed)),

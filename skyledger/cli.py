@@ -20,7 +20,7 @@ from skyledger.operators.loads import latest_readings
 from skyledger.operators.observations import city_days
 from skyledger.operators.payloads import as_loads
 from skyledger.operators.requests import plan_requests, requests_for
-from skyledger.plans import forecast, housekeeping, incremental, nightly, staging
+from skyledger.plans import forecast, housekeeping, nightly, staging, upsert
 from skyledger.plans.fetch import recorded_responses, run_fetch
 from skyledger.plans.ingest import run_ingest
 from skyledger.plans.raw import RAW, RAW_MINMAX, refresh_raw_table
@@ -32,7 +32,7 @@ from skyledger.sources.archive import FetchPolicy, HttpTransport
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import loads, responses, runner
+from skyledger.streaming import alerts, history, ingest, landing, metrics, monitor, outages, runner, summary
 
 
 @dataclass
@@ -81,14 +81,14 @@ class Run:
 
 
 _STREAMS: dict[str, Callable[[Run], runner.StreamJob]] = {
-    "ingest": lambda run: responses.INGEST,
-    "outages": lambda run: responses.OUTAGES,
-    "land": lambda run: loads.LAND,
-    "history": lambda run: loads.HISTORY,
-    "metrics": lambda run: loads.METRICS,
-    "summary": lambda run: loads.SUMMARY,
-    "monitor": lambda run: loads.MONITOR,
-    "breaches": lambda run: loads.breach_alerts(run.input("issued_forecasts")),
+    "ingest": lambda run: ingest.JOB,
+    "outages": lambda run: outages.JOB,
+    "land": lambda run: landing.JOB,
+    "history": lambda run: history.JOB,
+    "metrics": lambda run: metrics.JOB,
+    "summary": lambda run: summary.JOB,
+    "monitor": lambda run: monitor.JOB,
+    "breaches": lambda run: alerts.job_for(run.input("issued_forecasts")),
 }
 
 
@@ -107,7 +107,7 @@ def _fetch(run: Run) -> None:
     """Call the archive for every location and record the answers."""
     locations, as_of, days = run.input("locations"), run.options.as_of, run.options.days
     if run.options.only_holes:
-        stored = incremental.stored_days(run.warehouse)
+        stored = upsert.stored_days(run.warehouse)
         known = stored.read() if stored.partitions() else city_days(run.warehouse.read(RAW))
         run.fetch(materialize(requests_for(backfill_ranges(known, locations, as_of, days))))
     else:
@@ -186,12 +186,12 @@ def _merge_loads(run: Run) -> None:
     if options.since:
         fetched = fetched.where(fetched["fetched_at"] >= instant(datetime.combine(options.since, time.min)))
     batches = materialize(as_loads(fetched) if options.from_answers else latest_readings(fetched))
-    if not incremental.stored_days(warehouse).partitions():
-        incremental.seed_days(warehouse, warehouse.read(RAW))
-    if not incremental.stored_metrics(warehouse).partitions():
-        incremental.seed_metrics(warehouse, warehouse.read(RAW))
-    incremental.merge_loads(warehouse, batches)
-    incremental.refresh_metrics(warehouse, batches)
+    if not upsert.stored_days(warehouse).partitions():
+        upsert.seed_days(warehouse, warehouse.read(RAW))
+    if not upsert.stored_metrics(warehouse).partitions():
+        upsert.seed_metrics(warehouse, warehouse.read(RAW))
+    upsert.merge_loads(warehouse, batches)
+    upsert.refresh_metrics(warehouse, batches)
 
 
 def _retain(run: Run) -> None:

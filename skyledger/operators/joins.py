@@ -14,7 +14,7 @@ _ROW_OVERHEAD_BYTES = 48
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data, so that the join is a sort-merge, which can spill.
 
-    Spark judges a side by its size on disk, and would broadcast millions of these well-compressed rows.
+    Spark goes by a side's size on disk, and would broadcast millions of these well-compressed rows.
     """
     return rows.hint("merge")
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import finite_values
-from skyledger.schemas import DAY_KEY, MEASURES
+from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATIONS
 
 # What orders two readings of one day. Arrival time plays no part, so a late old batch never wins.
 FETCH_ORDER = ("fetched_at", "load_id")
+READINGS = f"{OBSERVATIONS}, fetched_at TIMESTAMP_NTZ, load_id BIGINT"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,7 +23,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def readings(loads: DataFrame) -> DataFrame:
-    """Load rows reduced to day, measures and fetch, with non-finite measures as null."""
+    """Load rows reduced to the columns of ``READINGS``, with non-finite measures as null."""
     return loads.select(*DAY_KEY, *MEASURES, *FETCH_ORDER).withColumns(finite_values(MEASURES))
 
 

@@ -105,12 +105,15 @@ def rejected_answers(parsed: DataFrame) -> DataFrame:
     return parsed.where("defect IS NOT NULL").drop("daily")
 
 
+def without_valid_bodies(parsed: DataFrame) -> DataFrame:
+    """Blank the bodies that ``daily`` has replaced. Invalid ones are still needed for the quarantine."""
+    return parsed.withColumn("body", F.expr("IF(daily IS NULL, body, NULL)"))
+
+
 def without_superseded(parsed: DataFrame) -> DataFrame:
     """Each city's most recently fetched valid answer, without its body, and every invalid answer."""
     # Each invalid answer forms a group of its own, so one pass over the bodies yields both kinds.
-    grouped = parsed.withColumns(
-        {"body": F.expr("IF(daily IS NULL, body, NULL)"), "_apart": F.expr("IF(daily IS NULL, response_id, NULL)")}
-    )
+    grouped = without_valid_bodies(parsed).withColumn("_apart", F.expr("IF(daily IS NULL, response_id, NULL)"))
     return latest_per_key(grouped, ["city", "_apart"], ["fetched_at", "response_id"]).drop("_apart")
 
 

@@ -98,7 +98,7 @@ def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: flo
     """One row per plausible temperature reading: its ``expected`` value, ``score`` and whether ``suspect``.
 
     A reading with no other within two weeks has no expectation and no score. Cities without coordinates
-    or neighbours are judged on their own series alone.
+    or neighbours are scored on their own series alone.
     """
     days = _with_season(days_by_city(plausible(observations), _TEMPERATURES))
     placed = materialize(days.join(city_cells(locations, _CELL_DEGREES), "city", "left"))

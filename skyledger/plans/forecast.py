@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import timeline
 from skyledger.operators.baselines import holdout_forecasts, holdout_scores
+from skyledger.operators.corrections import correct_bias
 from skyledger.operators.forecast import (
     DEFAULT_METHOD,
     HORIZON_DAYS,
@@ -19,7 +20,6 @@ from skyledger.operators.forecast import (
 )
 from skyledger.operators.observations import days_by_city, filter_cities
 from skyledger.operators.series import series_query, training_series
-from skyledger.operators.verification import correct_bias
 from skyledger.plans.raw import RAW
 from skyledger.schemas import TARGETS
 from skyledger.sources.warehouse import Warehouse

@@ -102,16 +102,16 @@ def run_ingest(
 
 
 def screen_responses(warehouse: Warehouse, responses: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """Judge every response and quarantine the rejected. Returns the verdicts and the count of each."""
-    judged = materialize(
+    """Check every response and quarantine the rejected. Returns the verdicts and the count of each."""
+    checked = materialize(
         payloads.with_verdict(payloads.parse_payload(responses))
         .withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
         .drop("daily", "defect")
     )
-    warehouse.materialize_table(REJECTED_RESPONSES, judged.where("verdict != 'ok'").drop("n_days"))
-    counts = dict(judged.groupBy("verdict").count().collect())
+    warehouse.materialize_table(REJECTED_RESPONSES, checked.where("verdict != 'ok'").drop("n_days"))
+    counts = dict(checked.groupBy("verdict").count().collect())
     log.info("responses by verdict: %s", counts)
-    return judged.select("response_id", "city", "verdict", "n_days"), counts
+    return checked.select("response_id", "city", "verdict", "n_days"), counts
 
 
 def store_response_days(warehouse: Warehouse, responses: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import baselines, timeline
 from skyledger.operators.forecast import forecast_fit, forecast_interval
 from skyledger.operators.series import training_series
-from skyledger.plans import forecast, incremental
+from skyledger.plans import forecast, retrain
 from skyledger.plans.raw import RAW
 from skyledger.queries.common import DAYS_CTE, ISSUED_CTE, RAW_CTE, SERIES_CTE, read_days_by_city, warehouse_with
 from skyledger.sources.inputs import read_input, read_inputs
@@ -70,7 +70,7 @@ def retrain_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     observations, loads = read_inputs(spark, data_dir, "observations", "observation_loads")
     forecast.train_models(warehouse, observations)
-    return incremental.retrain_changed(warehouse, observations, loads)
+    return retrain.retrain_changed(warehouse, observations, loads)
 
 
 def forecast_holdout_evaluation(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 8, 21)) -> DataFrame:

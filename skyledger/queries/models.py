@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.rolling import calendar_rolling
 from skyledger.operators.summary import weather_summary
-from skyledger.plans import incremental, transform
+from skyledger.plans import transform, upsert
 from skyledger.plans.raw import RAW, RAW_MINMAX
 from skyledger.queries.common import DAYS_CTE, LATEST_CTE, RAW_CTE, cleaned_sql, read_days_by_city, warehouse_with
 from skyledger.schemas import DAY_KEY
@@ -77,8 +77,8 @@ SELECT *, n_failures = 0 AS passed FROM results
 def incremental_rolling_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rolling metrics that the loads change: those whose frame holds a new or revised day."""
     warehouse = Warehouse.scratch(spark)
-    incremental.seed_metrics(warehouse, read_input(spark, data_dir, "observations"))
-    updated = incremental.refresh_metrics(warehouse, read_input(spark, data_dir, "observation_loads"))
+    upsert.seed_metrics(warehouse, read_input(spark, data_dir, "observations"))
+    updated = upsert.refresh_metrics(warehouse, read_input(spark, data_dir, "observation_loads"))
     return updated.select(*DAY_KEY, "moving_avg_temp", "rolling_precipitation")
 
 

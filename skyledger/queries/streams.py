@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.incremental import stored_metrics
+from skyledger.plans.upsert import stored_metrics
 from skyledger.queries.common import ANSWERS_CTE, ISSUED_CTE, LATEST_CTE, LOADS_CTE
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.inputs import read_input
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import loads, responses
+from skyledger.streaming import alerts, history, ingest, landing, metrics, monitor, outages, summary
 from skyledger.streaming.runner import StreamJob, replay
 
 
@@ -19,8 +19,8 @@ def _replayed(spark: SparkSession, data_dir: str, job: StreamJob, table: str) ->
 
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current city-days, upserted from the archive's answers as they arrive."""
-    warehouse = _replayed(spark, data_dir, responses.INGEST, "archive_responses")
-    return responses.answered_days(warehouse).read().select(*DAY_KEY, *MEASURES, "response_id")
+    warehouse = _replayed(spark, data_dir, ingest.JOB, "archive_responses")
+    return ingest.answered_days(warehouse).read().select(*DAY_KEY, *MEASURES, "response_id")
 
 
 STREAM_INGEST_RESPONSES_SQL = f"""
@@ -33,7 +33,7 @@ QUALIFY row_number() OVER (
 
 def stream_fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing archive calls grouped into outages per city, with the moment each city recovered."""
-    return responses.stored_episodes(_replayed(spark, data_dir, responses.OUTAGES, "archive_responses"))
+    return outages.stored_episodes(_replayed(spark, data_dir, outages.JOB, "archive_responses"))
 
 
 STREAM_FETCH_OUTAGES_SQL = """
@@ -57,7 +57,7 @@ FROM episodes e
 
 def stream_land_loads_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """An append-only store that holds each delivered row once, although some come twice or days late."""
-    return loads.landed_loads(_replayed(spark, data_dir, loads.LAND, "observation_loads")).drop("fetched_on")
+    return landing.landed_loads(_replayed(spark, data_dir, landing.JOB, "observation_loads"))
 
 
 STREAM_LAND_LOADS_ONCE_SQL = f"WITH {LOADS_CTE} SELECT DISTINCT * FROM loads"
@@ -65,7 +65,7 @@ STREAM_LAND_LOADS_ONCE_SQL = f"WITH {LOADS_CTE} SELECT DISTINCT * FROM loads"
 
 def stream_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 history in fetch time, with late batches fitted into their proper place."""
-    return loads.live_history(_replayed(spark, data_dir, loads.HISTORY, "observation_loads")).read()
+    return history.live_history(_replayed(spark, data_dir, history.JOB, "observation_loads")).read()
 
 
 STREAM_SNAPSHOT_HISTORY_SQL = f"""
@@ -86,8 +86,8 @@ FROM starts
 
 def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-row metrics kept current, where a revised or late day also corrects the rows after it."""
-    metrics = stored_metrics(_replayed(spark, data_dir, loads.METRICS, "observation_loads")).read()
-    return metrics.select(*DAY_KEY, "temp_mean", "moving_avg_temp", "rolling_precipitation")
+    stored = stored_metrics(_replayed(spark, data_dir, metrics.JOB, "observation_loads")).read()
+    return stored.select(*DAY_KEY, "temp_mean", "moving_avg_temp", "rolling_precipitation")
 
 
 STREAM_ROLLING_METRICS_SQL = f"""
@@ -100,7 +100,7 @@ FROM latest WINDOW w AS (PARTITION BY city ORDER BY obs_date ROWS 6 PRECEDING)
 
 def stream_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live summary per city, in which a revised day replaces its earlier contribution."""
-    return loads.live_summary(_replayed(spark, data_dir, loads.SUMMARY, "observation_loads"))
+    return summary.live_summary(_replayed(spark, data_dir, summary.JOB, "observation_loads"))
 
 
 STREAM_CITY_SUMMARY_SQL = f"""
@@ -113,8 +113,8 @@ FROM latest GROUP BY city
 
 def stream_forecast_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that stand after all loads: actuals whose latest value is outside the forecast interval."""
-    job = loads.breach_alerts(read_input(spark, data_dir, "issued_forecasts"))
-    return loads.forecast_alerts(_replayed(spark, data_dir, job, "observation_loads")).read()
+    job = alerts.job_for(read_input(spark, data_dir, "issued_forecasts"))
+    return alerts.forecast_alerts(_replayed(spark, data_dir, job, "observation_loads")).read()
 
 
 STREAM_FORECAST_BREACHES_SQL = f"""
@@ -132,7 +132,7 @@ FROM latest JOIN intervals USING (city, obs_date) WHERE actual < lower_bound OR
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed hour by hour: volume, redeliveries, missing values and late batches."""
-    return loads.feed_hours(_replayed(spark, data_dir, loads.MONITOR, "observation_loads")).read()
+    return monitor.feed_hours(_replayed(spark, data_dir, monitor.JOB, "observation_loads")).read()
 
 
 STREAM_LOAD_MONITOR_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import coverage
 from skyledger.operators.quality import resolve_labels
 from skyledger.operators.sketches import load_coverage
-from skyledger.plans import housekeeping, incremental
+from skyledger.plans import housekeeping, load_summary, upsert
 from skyledger.plans.raw import RAW
 from skyledger.queries.common import (
     AS_OF,
@@ -27,10 +27,10 @@ from skyledger.sources.warehouse import Warehouse
 def upsert_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored city-days after merging all loads, each marked inserted, updated or unchanged."""
     warehouse = Warehouse.scratch(spark)
-    incremental.seed_days(warehouse, read_input(spark, data_dir, "observations"))
-    merge = incremental.merge_loads(warehouse, read_input(spark, data_dir, "observation_loads"))
+    upsert.seed_days(warehouse, read_input(spark, data_dir, "observations"))
+    merge = upsert.merge_loads(warehouse, read_input(spark, data_dir, "observation_loads"))
     outcome = F.when(F.col("changed_in") == merge.version, F.col("last_change")).otherwise("unchanged")
-    return incremental.stored_days(warehouse).read().select(*DAY_KEY, *MEASURES, outcome.alias("outcome"))
+    return upsert.stored_days(warehouse).read().select(*DAY_KEY, *MEASURES, outcome.alias("outcome"))
 
 
 UPSERT_LOADS_SQL = f"""
@@ -175,4 +175,4 @@ FROM observations GROUP BY obs_month
 def approx_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cities and city-days per fetch day and so far, which shows how much is refetched."""
     loads = read_input(spark, data_dir, "observation_loads")
-    return load_coverage(incremental.store_load_sketches(Warehouse.scratch(spark), loads))
+    return load_coverage(load_summary.store_load_sketches(Warehouse.scratch(spark), loads))

@@ -1,8 +1,8 @@
-"""Judging stored forecasts against what then happened, and correcting them by their record."""
+"""Scoring stored forecasts against what then happened, and correcting them by their record."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import verification
+from skyledger.operators import corrections, verification
 from skyledger.plans.forecast import CORRECTED, store_corrected_forecasts
 from skyledger.queries.common import HISTORY_CTE, ISSUED_CTE, SERIES_CTE
 from skyledger.sources.inputs import read_input, read_inputs
@@ -145,7 +145,7 @@ GROUP BY u.city, u.target_name, u.issued_on, u.ts, u.forecast
 
 def recalibrate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest issue with 95% intervals sized by the errors that earlier issues made at the same lead."""
-    return verification.recalibrate(*read_inputs(spark, data_dir, "issued_forecasts", "observations"))
+    return corrections.recalibrate(*read_inputs(spark, data_dir, "issued_forecasts", "observations"))
 
 
 RECALIBRATE_INTERVALS_SQL = f"""

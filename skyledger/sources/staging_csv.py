@@ -24,7 +24,7 @@ _DIALECT = {
 # Labels may hold line breaks, so a reader cannot split an exported file; this keeps each one small.
 _RECORDS_PER_FILE = 2_000_000
 
-# Spark's CSV parser repairs stray quotes and takes "1d" for a number, so lines are judged by pattern.
+# Spark's CSV parser repairs stray quotes and takes "1d" for a number, so lines are checked by pattern.
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _DATE = r"(?:\d{4}-\d{2}-\d{2})?"
 _NUMBER = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)?"

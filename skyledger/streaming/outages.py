@@ -1,14 +1,13 @@
-"""Stream jobs over the archive's answers: ingest them, and watch for outages."""
+"""Group failing archive calls into outages per city. A late call can join two, or move a recovery."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators import payloads
 from skyledger.operators.feed import OUTAGE_GAP, outage_episodes
 from skyledger.operators.joins import lookup_join
-from skyledger.schemas import ARCHIVE_RESPONSES, DAY_KEY, MEASURES, OBSERVATIONS
-from skyledger.session import cached, in_parallel
-from skyledger.sources.tables import BY_FETCH_DATE, BY_MONTH, PartitionedTable
+from skyledger.schemas import ARCHIVE_RESPONSES
+from skyledger.session import cached
+from skyledger.sources.tables import BY_FETCH_DATE
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -21,28 +20,6 @@ _EPISODES = (
 )
 
 
-def answered_days(warehouse: Warehouse) -> PartitionedTable:
-    """Each city-day as the archive last gave it, with the response it came from."""
-    schema = f"{OBSERVATIONS}, response_id BIGINT, fetched_at TIMESTAMP_NTZ, day_index INT"
-    return warehouse.partitioned("answered_days", schema, BY_MONTH)
-
-
-def quarantined_answers(warehouse: Warehouse) -> PartitionedTable:
-    """Every invalid response once, with its defect."""
-    return warehouse.partitioned("quarantined_answers", f"{ARCHIVE_RESPONSES}, defect STRING", BY_FETCH_DATE)
-
-
-def _ingest(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    with cached(payloads.parse_payload(batch)) as parsed:
-        days = payloads.flatten(parsed).select(*DAY_KEY, *MEASURES, *payloads.ENTRY_ORDER)
-        rejected = payloads.rejected_answers(parsed)
-        in_parallel(
-            warehouse.spark,
-            lambda: keep_latest(answered_days(warehouse), days, DAY_KEY, payloads.ENTRY_ORDER),
-            lambda: keep_latest(quarantined_answers(warehouse), rejected, ["response_id"], ["fetched_at"]),
-        )
-
-
 def stored_episodes(warehouse: Warehouse) -> DataFrame:
     """The outages found so far. One that is still running has no ``recovered_at``."""
     return warehouse.read_or_empty(EPISODES, _EPISODES)
@@ -61,7 +38,7 @@ def _open_since(episodes: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def _track_outages(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     calls = batch.selectExpr("response_id", "city", "fetched_at", "http_status IS DISTINCT FROM 200 AS failed")
     call_log = warehouse.partitioned(
         "archive_calls", "response_id BIGINT, city STRING, fetched_at TIMESTAMP_NTZ, failed BOOLEAN", BY_FETCH_DATE
@@ -77,5 +54,4 @@ def _track_outages(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Non
         warehouse.materialize_table(EPISODES, kept.drop("since").unionByName(rebuilt))
 
 
-INGEST = StreamJob("ingest_responses", ARCHIVE_RESPONSES, "fetched_at", _ingest)
-OUTAGES = StreamJob("fetch_outages", ARCHIVE_RESPONSES, "fetched_at", _track_outages)
+JOB = StreamJob("fetch_outages", ARCHIVE_RESPONSES, "fetched_at", _apply)

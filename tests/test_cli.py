@@ -6,7 +6,7 @@ import pytest
 
 from skyledger import cli
 from skyledger.cli import main
-from skyledger.plans import forecast, housekeeping, incremental
+from skyledger.plans import forecast, housekeeping, upsert
 from skyledger.plans.fetch import run_fetch
 from skyledger.plans.raw import RAW
 from skyledger.plans.snapshot import HISTORY
@@ -14,7 +14,7 @@ from skyledger.queries.ingest import DAILY_INGEST_REFRESH_SQL, RAW_TABLE_ROW_COU
 from skyledger.queries.streams import STREAM_CITY_SUMMARY_SQL
 from skyledger.schemas import OBSERVATIONS
 from skyledger.sources.inputs import read_input
-from skyledger.streaming.loads import live_summary
+from skyledger.streaming.summary import live_summary
 from tests.odd_tables import body, write_tables
 from tests.support import assert_matches_sql, day, rows_of, sample_dir
 
@@ -50,7 +50,7 @@ def test_failing_data_tests_set_the_exit_code_and_upkeep_runs(run, warehouse):
     for command in ("clean", "retain --as-of 2025-08-31", "archive --months 2025-08", "merge-loads", "superseded"):
         assert run(*command.split()) == 0
     assert housekeeping.monthly_archive(warehouse).partitions() == ["2025-08"]
-    assert incremental.stored_days(warehouse).read().count() == incremental.stored_metrics(warehouse).read().count()
+    assert upsert.stored_days(warehouse).read().count() == upsert.stored_metrics(warehouse).read().count()
 
 
 def test_streams_and_queries(spark, run, warehouse, data_dir, tmp_path):
@@ -73,7 +73,7 @@ def test_holes_are_fetched_and_merged(spark, warehouse, tmp_path, monkeypatch):
     fetch = "fetch --url https://archive.invalid --as-of 2024-01-04 --days 3 --only-holes"
     for command in ("load-tables", fetch, "merge-loads --from-answers --since 2024-01-01"):
         main([*places, *command.split()], spark)
-    merged = incremental.stored_days(warehouse).read()
+    merged = upsert.stored_days(warehouse).read()
     assert rows_of(merged, "obs_date", "temp_max") == [(day(1), 5), (day(2), 5), (day(3), 9), (day(4), 5)]
 
 

@@ -6,7 +6,7 @@ from skyledger.operators.forecast import forecast_fit, forecast_predict
 from skyledger.operators.rolling import rolling_metrics
 from skyledger.operators.series import training_series
 from skyledger.operators.sketches import load_coverage
-from skyledger.plans import incremental
+from skyledger.plans import load_summary, retrain, upsert
 from skyledger.plans.forecast import MODELS, train_models
 from skyledger.queries.forecast import retrain_changed_series
 from skyledger.queries.upkeep import UPSERT_LOADS_SQL
@@ -24,13 +24,13 @@ def load(load_id, city, number, value, rain=0.0):
 
 
 def test_an_old_batch_never_overwrites_a_newer_fetch(warehouse, table):
-    incremental.seed_days(warehouse, table([("A", day(n), 1, 1, 0) for n in (1, 40, 41)], OBSERVATIONS))
-    stored = incremental.stored_days(warehouse)
+    upsert.seed_days(warehouse, table([("A", day(n), 1, 1, 0) for n in (1, 40, 41)], OBSERVATIONS))
+    stored = upsert.stored_days(warehouse)
     january = stored.read(["2024-01"]).inputFiles()
     newer = table([load(2, "A", 40, None), load(2, "A", 41, 1), load(2, "A", 42, 5)], OBSERVATION_LOADS)
     older = table([load(1, "A", n, 9) for n in (40, 41, 42)], OBSERVATION_LOADS)
 
-    reports = [incremental.merge_loads(warehouse, batch) for batch in (newer, older, newer)]
+    reports = [upsert.merge_loads(warehouse, batch) for batch in (newer, older, newer)]
     assert [(report.n_inserted, report.n_updated) for report in reports] == [(1, 1), (0, 0), (0, 0)]
     assert rows_of(stored.read(), "obs_date", "temp_max") == [(day(1), 1), (day(40), None), (day(41), 1), (day(42), 5)]
     assert stored.read(["2024-01"]).inputFiles() == january
@@ -38,19 +38,19 @@ def test_an_old_batch_never_overwrites_a_newer_fetch(warehouse, table):
 
 def test_refreshed_metrics_equal_a_full_rebuild(spark, warehouse, odd_dir):
     observations, loads = read_inputs(spark, odd_dir, "observations", "observation_loads")
-    incremental.seed_metrics(warehouse, observations)
+    upsert.seed_metrics(warehouse, observations)
     for part in ("fetched_at >= '2025-09-08'", "fetched_at < '2025-09-08'"):
-        incremental.refresh_metrics(warehouse, loads.where(part))
-    assert incremental.refresh_metrics(warehouse, loads).isEmpty()
+        upsert.refresh_metrics(warehouse, loads.where(part))
+    assert upsert.refresh_metrics(warehouse, loads).isEmpty()
 
     rebuilt = rolling_metrics(spark.createDataFrame(duck(odd_dir).sql(UPSERT_LOADS_SQL).to_arrow_table()))
-    stored = incremental.stored_metrics(warehouse).read()
+    stored = upsert.stored_metrics(warehouse).read()
     assert_same_table(stored.select(*METRICS).toArrow(), rebuilt.select(*METRICS).toArrow())
 
 
 def test_frames_reach_across_many_empty_months(warehouse, table):
-    incremental.seed_metrics(warehouse, table([("A", day(50 * n), 0, 0, 1) for n in range(16)], OBSERVATIONS))
-    updated = incremental.refresh_metrics(warehouse, table([load(1, "A", 400, 7, rain=2)], OBSERVATION_LOADS))
+    upsert.seed_metrics(warehouse, table([("A", day(50 * n), 0, 0, 1) for n in range(16)], OBSERVATIONS))
+    updated = upsert.refresh_metrics(warehouse, table([load(1, "A", 400, 7, rain=2)], OBSERVATION_LOADS))
     assert rows_of(updated, *METRICS) == [("A", day(50 * n), 1, 8) for n in range(8, 15)]
 
 
@@ -62,7 +62,7 @@ def test_only_changed_series_are_trained_again(warehouse, table):
 
     # The two methods show afterwards which models were fitted in which run.
     train_models(warehouse, table(rows, OBSERVATIONS), method="trend")
-    result = incremental.retrain_changed(warehouse, table(rows, OBSERVATIONS), loads, method="reverting")
+    result = retrain.retrain_changed(warehouse, table(rows, OBSERVATIONS), loads, method="reverting")
     assert result.count() == 12
     assert dict(rows_of(result.where("target_name = 'temp_max'"), "city", "outcome")) == {
         "same": "kept",
@@ -85,8 +85,8 @@ def test_retraining_equals_training_afresh(spark, odd_dir):
 
 
 def test_a_new_fetch_day_needs_no_earlier_loads(warehouse, table):
-    incremental.store_load_sketches(warehouse, table([load(1, "", n, 0) for n in (1, 2, 2)], OBSERVATION_LOADS))
+    load_summary.store_load_sketches(warehouse, table([load(1, "", n, 0) for n in (1, 2, 2)], OBSERVATION_LOADS))
     second_day = table([load(2, "", 2, 0), load(2, "B", 2, 0)], OBSERVATION_LOADS)
     for _ in range(2):
-        coverage = load_coverage(incremental.store_load_sketches(warehouse, second_day))
+        coverage = load_coverage(load_summary.store_load_sketches(warehouse, second_day))
         assert [row[1:] for row in rows_of(coverage)] == [(3, 1, 2, 2), (2, 2, 2, 3)]

@@ -1,4 +1,4 @@
-"""Models across cities, judged by held-out accuracy, by brute force and by planted faults."""
+"""Models across cities, tested by held-out accuracy, by brute force and by planted faults."""
 
 from datetime import date
 

@@ -1,4 +1,4 @@
-"""The staging CSV: exact round trips, and lines judged one by one. The broken lines are made up."""
+"""The staging CSV: exact round trips, and lines checked one by one. The broken lines are made up."""
 
 from itertools import product
 from pathlib import Path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.queries import streams
 from skyledger.queries.common import ANSWERS_CTE
-from skyledger.streaming import responses
+from skyledger.streaming import ingest
 from skyledger.streaming.runner import catch_up
 from tests.support import assert_matches_sql
 
@@ -43,6 +43,6 @@ def test_scrambled_arrival_and_a_replayed_batch_change_nothing(spark, odd_dir, t
     assert applied == [0, 1, 1, 2]
 
     if name == "stream_ingest_responses":
-        quarantined = responses.quarantined_answers(warehouses[0]).read().select("response_id", "defect")
+        quarantined = ingest.quarantined_answers(warehouses[0]).read().select("response_id", "defect")
         invalid = f"WITH {ANSWERS_CTE} SELECT response_id, defect FROM answers WHERE defect NOTNULL"
         assert_matches_sql(quarantined, odd_dir, invalid)

@@ -1,5 +1,7 @@
 """Small bookkeeping files, on any file system that the session can reach (HDFS, S3, local, ...)."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,3 +60,12 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
+
+    @contextmanager
+    def folder_for_block(self, parent: str) -> Iterator[str]:
+        """Create a uniquely named folder in ``parent``, and remove that folder when the block ends."""
+        folder = self.new_temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return Files(spark, parent).new_temporary_folder(parent)
 
 
+def short_lived_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new empty folder on shared storage, which lasts for the length of a block."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).folder_for_block(parent)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to shared storage."""
     spark = rows.sparkSession

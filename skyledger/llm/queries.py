@@ -1,21 +1,33 @@
 """Ready-made queries of ``(spark, data_dir)``. Each runs one operator over the whole corpus and reports on it."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.bpe import Vocabulary, round_trip
 from skyledger.llm.fingerprints import fingerprint, likeness, to_hex, with_fingerprints
+from skyledger.llm.licenses import scan_licenses
 from skyledger.llm.line_dedup import remove_repeated_chunks
+from skyledger.llm.near_dedup import Similarity, near_duplicate_classes
 from skyledger.llm.neighbours import with_next
 from skyledger.llm.packing import pack_batches
+from skyledger.llm.quality import assess_quality, train_quality_model
 from skyledger.llm.rows import whole_text
 from skyledger.llm.substring_dedup import remove_repeated_phrases
 from skyledger.llm.suffix_dedup import remove_repeated_bytes
-from skyledger.llm.tables import read_documents
+from skyledger.llm.tables import read_documents, read_labels
+from skyledger.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity_model
+from skyledger.llm.training import held_out
+
+
+def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir).select("doc_id", "text")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated string of 200 bytes is removed, first occurrences included."""
-    cleaned = remove_repeated_bytes(read_documents(spark, data_dir).select("doc_id", "text"), keep_first=False)
+    cleaned = remove_repeated_bytes(_read_texts(spark, data_dir), keep_first=False)
     n_removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cleaned.select(
         "doc_id",
@@ -26,12 +38,45 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hyperminhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by two-word shingles at a similarity of 0.8."""
+    return near_duplicate_classes(_read_texts(spark, data_dir), Similarity(shingle_words=2))
+
+
+def ngram_quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, its score from a model of the labelled ones, and whether it stays."""
+    docs = _read_texts(spark, data_dir)
+    return assess_quality(docs, train_quality_model(docs, read_labels(spark, data_dir).where(~held_out()))).drop("text")
+
+
+QUALITY_MEASURES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+           list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM documents
+),
+words AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 8
+),
+repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+covered AS (SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(8) AS steps(step) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def multiset_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and how well it tells an edit of the document from an unrelated one.
 
     The unrelated one is the next by descending id. The edit replaces the last third by the start of that one.
     """
-    docs = with_fingerprints(read_documents(spark, data_dir).select("doc_id", whole_text().alias("text")))
+    docs = with_fingerprints(_read_texts(spark, data_dir).withColumn("text", whole_text()))
     n_chars = F.length("text")
     third = F.floor(n_chars / 3).cast("int")
     edited = F.concat(F.left("text", n_chars - third), F.left("next.text", third))
@@ -53,19 +98,56 @@ def multiset_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the chunks of lines that stand earlier in the corpus, and what it lost."""
-    cleaned = remove_repeated_chunks(read_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeated_chunks(_read_texts(spark, data_dir))
     n_removed = F.aggregate("removed_chunks", F.lit(0).cast("long"), lambda total, cut: total + cut.end - cut.start)
     return cleaned.select("doc_id", n_removed.alias("n_removed_lines"), "removed_chunks", "text")
 
 
 def length_bucket_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as sequences of up to 2,048 words, in 16 length buckets and batches of 65,536 words."""
-    return pack_batches(read_documents(spark, data_dir))
+    return pack_batches(_read_texts(spark, data_dir))
+
+
+def license_template_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license phrases in each document, and the notice templates that its blocks match."""
+    return scan_licenses(_read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        F.col("phrase_labels").alias("base_labels"),
+        "labels",
+        "score",
+        "matches",
+    )
+
+
+LICENSE_PHRASES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+),
+words AS (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split),
+places AS (
+    SELECT doc_id, place, CASE
+        WHEN [word, lead(word) OVER ahead] = ['cc', 'by'] THEN 'cc-by'
+        WHEN [word, lead(word) OVER ahead, lead(word, 2) OVER ahead] = ['general', 'public', 'license'] THEN 'gpl'
+        WHEN [word, lead(word) OVER ahead, lead(word, 2) OVER ahead] = ['all', 'rights', 'reserved'] THEN 'reserved'
+    END AS label
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place) QUALIFY label IS NOT NULL
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id
+"""
 
 
 def phrase_automaton_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 13-word phrase that an earlier document holds is removed."""
-    cleaned = remove_repeated_phrases(read_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeated_phrases(_read_texts(spark, data_dir))
     single_spaced = F.trim(F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
@@ -87,3 +169,27 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM split LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+
+def noisy_or_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending sentences, from a model that saw no label of the held-out fold."""
+    docs = _read_texts(spark, data_dir)
+    model = train_toxicity_model(docs, read_labels(spark, data_dir).where(~held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "offending_sentences",
+    )
+
+
+def bpe_automaton_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of their decoding. ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
+    vocabulary = Vocabulary(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return round_trip(_read_texts(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -81,4 +81,5 @@ def struct_udf(compute: Callable[..., list], schema: str) -> Callable[..., Colum
     def in_slices(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_struct(compute(*(array[rows] for array in arrays))) for rows in slices(arrays[0])])
 
-    return F.arrow_udf(in_slices, fields)
+    # The flag only stops Spark from copying the call into a filter on its result, which would run it twice.
+    return F.arrow_udf(in_slices, fields).asNondeterministic()

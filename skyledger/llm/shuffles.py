@@ -48,15 +48,17 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write(rows, folder)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str], hot_keys: int = HOT_KEYS) -> DataFrame:
-    """Inner join with ``totals``, a stored table of one narrow row per key, whose ``n_rows`` counts its rows.
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Inner or left join with ``totals``, a stored table of one narrow row per key, whose ``n_rows`` counts its rows.
 
     Fewer than ``hot_keys`` keys can each hold more than one ``hot_keys``-th of the rows. Those are broadcast,
     so their rows stay where they are; all other rows are shuffled.
     """
     is_hot = F.col("n_rows") > (totals.agg(F.sum("n_rows")).first()[0] or 0) // hot_keys
     hot, key = totals.where(is_hot), list(key)
-    others = rows.join(F.broadcast(hot.select(*key)), key, "left_anti").join(shuffled(totals.where(~is_hot)), key)
+    others = rows.join(F.broadcast(hot.select(*key)), key, "left_anti").join(shuffled(totals.where(~is_hot)), key, how)
     return rows.join(F.broadcast(hot), key).unionByName(others)
 
 

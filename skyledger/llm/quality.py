@@ -41,11 +41,14 @@ class QualityModel:
 def _features(words: Words, values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of n-gram, sparse rows as (text, feature, value), in order of text.
 
-    A value is the square root of the n-gram's share of its text, so rows have unit length however long the text.
+    The n-grams are of words, of characters, and of word shapes. A shape is a word's length and whether it repeats
+    the word before, which carries over to vocabulary never seen in training. A value is the square root of the
+    n-gram's share of its text, so rows have unit length however long the text.
     """
     decoded = [words.texts.raw[a : b - 1].decode(errors="replace") for a, b in pairwise(words.texts.offsets)]
     characters = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
-    kinds = [(values, words.counts, size) for size in _WORD_GRAMS]
+    shapes = mix((words.ends - words.starts) * starts_of_runs(values + mix(expand(words.counts)[0])))
+    kinds = [(units, words.counts, size) for units in (values, shapes) for size in _WORD_GRAMS]
     kinds += [(characters, np.array(list(map(len, decoded))), size) for size in _CHARACTER_GRAMS]
     found = []
     for units, counts, size in kinds:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.line_dedup import remove_repeated_chunks
 from skyledger.llm.near_dedup import drop_near_duplicates
 from skyledger.llm.packing import pack_batches
-from skyledger.llm.rows import WORD_PATTERN, unwrap
+from skyledger.llm.rows import WORD_PATTERN, unwrap, wrap
 from skyledger.llm.substring_dedup import remove_repeated_phrases
 from skyledger.llm.tables import read_documents, read_labels
 from skyledger.llm.toxicity import drop_toxic, train_toxicity_model
@@ -28,8 +28,9 @@ from skyledger.sources.scratch import materialize
 
 def _rewrite(docs: DataFrame, remove: Callable[[DataFrame], DataFrame], cuts: str) -> DataFrame:
     """Shorten texts by ``remove``, which lists its ``cuts``. ``n_chars`` follows; a text cut to nothing goes."""
-    rest = F.struct(*(F.lit(None).cast("string").alias(name) if name == "text" else f"`{name}`" for name in docs.columns))
-    shortened = remove(docs.select("doc_id", "text", rest.alias("row")))
+    # The stage's other columns travel in a struct, where the operator's result columns cannot replace them.
+    wrapped = wrap(docs, F.col("doc_id"), F.col("text"))
+    shortened = remove(wrapped.withColumn("row", F.col("row").withField("text", F.lit(""))))
     was_cut = F.size(cuts) > 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:

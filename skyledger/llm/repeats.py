@@ -136,10 +136,12 @@ def _judge_block(search: Search, block: pa.RecordBatch) -> Iterator[list]:
         yield stretches(np.setdiff1d(windows[divided[piece]], copies, assume_unique=True), with_bytes=True)
 
 
-def _judge_pieces(fragments: DataFrame, places: DataFrame, search: Search) -> DataFrame:
-    """Cut the pieces out of their fragments and judge them shard by shard."""
-    places = places.repartition(*_FRAGMENT).distinct()
-    pieces = fragments.dropDuplicates(_FRAGMENT).join(shuffled(places), _FRAGMENT)
+def _judge_pieces(fragments: DataFrame, search: Search, number: int, store: Store) -> DataFrame:
+    """One pass: cut the recurring pieces out of their fragments and judge them shard by shard."""
+    # Whole documents have a constant offset. Spark would fold it out of the join, and shuffle the texts twice.
+    key = _FRAGMENT if number else KEY
+    places = _recurring_pieces(fragments, search, number, store).repartition(*key).distinct()
+    pieces = fragments.select(*key, "data").dropDuplicates(key).join(shuffled(places), key)
     start = (F.col("offset") + F.col("skip")).alias("start")
     data = F.substring("data", F.col("skip") + 1, F.col("length")).alias("data")
     pieces = pieces.select("group", "divided", *KEY, start, data)
@@ -169,7 +171,7 @@ def with_repeated_spans(docs: DataFrame, search: Search) -> DataFrame:
     with intermediate_tables(docs.sparkSession) as store:
         ranges = []
         for number in range(_MAX_PASSES):
-            verdicts = store(_judge_pieces(fragments, _recurring_pieces(fragments, search, number, store), search))
+            verdicts = store(_judge_pieces(fragments, search, number, store))
             ranges.append(verdicts.where("unsettled IS NULL").drop("unsettled"))
             fragments = verdicts.where("unsettled IS NOT NULL").selectExpr(*KEY, "start AS offset", "unsettled AS data")
             if fragments.isEmpty():

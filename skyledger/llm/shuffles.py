@@ -17,7 +17,8 @@ from skyledger.session import settings_applied
 from skyledger.sources.scratch import scratch_folder, short_lived_folder
 
 # No more keys than this are ever broadcast.
-HOT_KEYS = 2**16
+MAX_HOT_KEYS = 2**17
+_HOT_KEYS_PER_PARTITION = 4
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -48,15 +49,15 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write(rows, folder)
 
 
-def join_totals(
-    rows: DataFrame, totals: DataFrame, key: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
-) -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join with ``totals``, a stored table of one narrow row per key, whose ``n_rows`` counts its rows.
 
-    Fewer than ``hot_keys`` keys can each hold more than one ``hot_keys``-th of the rows. Those are broadcast,
-    so their rows stay where they are; all other rows are shuffled.
+    A key is hot if it would fill over a quarter of a shuffle partition, so their number is bounded. Hot keys are
+    broadcast and their rows stay where they are; all other rows are shuffled.
     """
-    is_hot = F.col("n_rows") > (totals.agg(F.sum("n_rows")).first()[0] or 0) // hot_keys
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_hot_keys = min(partitions * _HOT_KEYS_PER_PARTITION, MAX_HOT_KEYS)
+    is_hot = F.col("n_rows") > (totals.agg(F.sum("n_rows")).first()[0] or 0) // most_hot_keys
     hot, key = totals.where(is_hot), list(key)
     others = rows.join(F.broadcast(hot.select(*key)), key, "left_anti").join(shuffled(totals.where(~is_hot)), key, how)
     return rows.join(F.broadcast(hot), key).unionByName(others)

@@ -4,8 +4,10 @@ Both methods follow Hyndman and Athanasopoulos, *Forecasting: Principles and Pra
 
 ``reverting`` (the default)
     Weather drifts back to what has lately been usual. The level is a mean that favours recent days, and
-    the last day's departure from it fades at the series' own day-to-day autocorrelation (an AR(1) model).
-    Values far outside the series' usual range are pulled in first, so one sensor fault does little harm.
+    the last day's departure from it fades at the series' own day-to-day persistence (an AR(1) model).
+    Every value of the series enters the fit. Spread and persistence come from the changes over one and over
+    seven values, which the seasons are too slow to inflate, under weights that fade far more slowly than the
+    level's. Values far outside the series' usual range are pulled in first, so one sensor fault does little harm.
 
 ``trend``
     A least-squares line through the lookback. It is a transparent baseline, but a poor fit for rain.
@@ -13,7 +15,7 @@ Both methods follow Hyndman and Athanasopoulos, *Forecasting: Principles and Pra
 Intervals assume normal errors, which makes them too narrow for series of only a few values.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -28,73 +30,86 @@ HORIZON_DAYS = 7
 INTERVAL_LEVEL = 0.95
 MIN_VALUES = 3
 
-_RECENT_VALUES = 56
 _HALF_LIFE_DAYS = 14
+# A change this many days old has a quarter of the weight of today's.
+_CHANGE_MEMORY_DAYS = 91
+# After this many values, weather has all but forgotten where it stood.
+_FAR_LAG = 7
 
 
 @dataclass(frozen=True)
 class Method:
     """A forecasting method.
 
-    ``uses`` picks the training values by ``age`` in days or ``recency`` rank, ``prepare`` adds what must be
-    known per row, and ``parameters`` aggregates each series. ``mean`` and ``error`` give the forecast and
-    its standard error from those parameters, as ``p``, and ``step_no``.
+    ``prepare`` adds what must be known per row, given each value's ``age`` in days and the window that has a
+    series newest first. ``parameters`` aggregates each series. ``mean`` and ``error`` give the forecast and its
+    standard error from those parameters, as ``p``, and ``step_no``.
     """
 
-    uses: str
-    prepare: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame, WindowSpec], DataFrame]
     parameters: Mapping[str, str]
     mean: str
     error: str
 
 
-def _newest_first() -> WindowSpec:
-    return Window.partitionBy(*SERIES_KEY).orderBy(F.desc("ds"))
+def _whole(series: WindowSpec) -> WindowSpec:
+    return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _whole_series() -> WindowSpec:
-    return _newest_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _prepare_reverting(points: DataFrame) -> DataFrame:
+def _prepare_reverting(points: DataFrame, newest_first: WindowSpec) -> DataFrame:
     low, high = F.col("usual")[0], F.col("usual")[1]
-    day_before = F.when(F.lead("age").over(_newest_first()) == F.col("age") + 1, F.lead("y").over(_newest_first()))
-    return (
-        points.withColumn("usual", F.percentile("y", [0.05, 0.95]).over(_whole_series()))
-        .withColumn("y", clamp(F.col("y"), low - (high - low), high + (high - low)))
-        .withColumns({"day_before": day_before, "weight": F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)})
+    # A series that is nearly always the same, such as a desert's rain, has no range to judge its other values by.
+    margin = F.when(high > low, high - low)
+    compared = points.withColumns(
+        {
+            "usual": F.percentile("y", [0.05, 0.95]).over(_whole(newest_first)),
+            "near": F.lead("y").over(newest_first),
+            "far": F.coalesce(F.lead("y", _FAR_LAG).over(newest_first), F.last("y", True).over(_whole(newest_first))),
+        }
+    )
+    return compared.withColumns(
+        {
+            **{name: clamp(F.col(name), low - margin, high + margin) for name in ("y", "near", "far")},
+            "weight": F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS),
+            "memory": F.when(F.col("near").isNotNull(), 1 / (1 + F.col("age") / _CHANGE_MEMORY_DAYS) ** 2),
+        }
     )
 
 
-def _prepare_trend(points: DataFrame) -> DataFrame:
+def _prepare_trend(points: DataFrame, newest_first: WindowSpec) -> DataFrame:
     # Residuals are taken row by row: deriving their sum from sums of squares cancels badly on a near-line.
-    return points.withColumn("t", -F.col("age")).withColumns(
-        {
-            "slope": F.regr_slope("y", "t").over(_whole_series()),
-            "level": F.regr_intercept("y", "t").over(_whole_series()),
-        }
+    return (
+        points.where(f"age IS NULL OR age <= {LOOKBACK_DAYS}")
+        .withColumn("t", -F.col("age"))
+        .withColumns(
+            {
+                "slope": F.regr_slope("y", "t").over(_whole(newest_first)),
+                "level": F.regr_intercept("y", "t").over(_whole(newest_first)),
+            }
+        )
     )
 
 
+_NEAR_CHANGE, _FAR_CHANGE = (f"sum(memory * (y - {other}) * (y - {other}))" for other in ("near", "far"))
+
 METHODS = {
     "reverting": Method(
-        uses=f"recency <= {_RECENT_VALUES}",
         prepare=_prepare_reverting,
         parameters={
             "n": "count(y)",
+            "n_effective": "sum(weight) * sum(weight) / sum(weight * weight)",
             "level": "least(greatest(sum(weight * y) / sum(weight), min(y)), max(y))",
             "latest": "min_by(y, age)",
-            "persistence": "least(greatest(try_divide(covar_pop(y, day_before), var_pop(y)), 0), 0.9)",
+            "persistence": f"least(greatest(1 - try_divide({_NEAR_CHANGE}, {_FAR_CHANGE}), 0), 0.9)",
             # The limit only matters where absurd values overflow, and keeps even their bounds finite.
-            "spread": "least(stddev_samp(y), 1e150)",
+            "spread": f"least(sqrt(greatest({_NEAR_CHANGE}, {_FAR_CHANGE}) / sum(memory) / 2), 1e150)",
         },
         mean="pow(p.persistence, step_no) * p.latest + (1 - pow(p.persistence, step_no)) * p.level",
-        # The AR(1) error, plus that of a level estimated from n autocorrelated values.
+        # The AR(1) error, plus that of a level estimated from so many autocorrelated values.
         error="""p.spread * sqrt(1 - pow(p.persistence, 2 * step_no)
-                                 + (1 + p.persistence) / (1 - p.persistence) / p.n)""",
+                                 + (1 + p.persistence) / (1 - p.persistence) / p.n_effective)""",
     ),
     "trend": Method(
-        uses=f"age <= {LOOKBACK_DAYS}",
         prepare=_prepare_trend,
         parameters={
             "n": "count(y)",
@@ -111,31 +126,27 @@ METHODS = {
 DEFAULT_METHOD = "reverting"
 
 
-def forecast_fit(series: DataFrame, method: str = DEFAULT_METHOD) -> DataFrame:
+def forecast_fit(series: DataFrame, method: str = DEFAULT_METHOD, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The model register: a row per series with its ``status``, extent and ``model`` as JSON text.
 
     A model depends on its own series alone. A series with too few values gets the status
     ``insufficient_data`` and no model, and never fails the others.
     """
     chosen = METHODS[method]
-    whole = _whole_series()
-    points = (
-        series.withColumn("ds", F.expr("IF(y IS NULL, NULL, ds)"))
-        .withColumns(
-            {
-                "recency": F.row_number().over(_newest_first()),
-                "age": F.datediff(F.max("ds").over(whole), "ds"),
-                "n_values": F.count("ds").over(whole),
-                "first_date": F.min("ds").over(whole),
-            }
-        )
-        .where(f"({chosen.uses}) OR recency = 1")
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("ds"))
+    whole = _whole(newest_first)
+    points = series.withColumn("ds", F.expr("IF(y IS NULL, NULL, ds)")).withColumns(
+        {
+            "age": F.datediff(F.max("ds").over(whole), "ds"),
+            "n_values": F.count("ds").over(whole),
+            "first_date": F.min("ds").over(whole),
+        }
     )
     parameters = ", ".join(f"'{name}', {value}" for name, value in chosen.parameters.items())
     usable = f"count(y) >= {MIN_VALUES}"
     return (
-        chosen.prepare(points)
-        .groupBy(*SERIES_KEY)
+        chosen.prepare(points, newest_first)
+        .groupBy(*key)
         .agg(
             F.expr(f"IF({usable}, 'ok', 'insufficient_data') AS status"),
             F.max("n_values").alias("n_values"),
@@ -167,10 +178,12 @@ def forecast_interval(
     periods: int = HORIZON_DAYS,
     level: float = INTERVAL_LEVEL,
     floors: Mapping[str, float] | None = None,
+    carried: Sequence[str] = SERIES_KEY,
 ) -> DataFrame:
     """``forecast`` and its bounds at ``level`` for the ``periods`` days after each model's last value.
 
     Values are not clamped, unless ``floors`` gives a target a least value, such as 0 for precipitation.
+    The columns ``carried`` pass from each model to its forecasts.
     """
     if periods < 1 or not 0 < level < 1:
         raise ValueError(f"need at least one period and a level between 0 and 1, got {periods} and {level}")
@@ -187,11 +200,11 @@ def forecast_interval(
     stored = F.inline(F.array(F.from_json("model", "method STRING, p MAP<STRING, DOUBLE>")))
     return (
         forecast_skip_errors(models)
-        .select(*SERIES_KEY, "last_date", "model", stored)
+        .select(*carried, "last_date", "model", stored)
         .withColumn("step_no", F.explode(F.sequence(F.lit(1), F.lit(periods))))
         .withColumns({"mean": _by_method(lambda m: m.mean), "error": _by_method(lambda m: m.error)})
         .withColumns({"ts": F.date_add("last_date", "step_no"), **values})
-        .select(*SERIES_KEY, "ts", "step_no", *values)
+        .select(*carried, "ts", "step_no", *values)
     )
 
 

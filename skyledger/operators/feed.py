@@ -47,9 +47,11 @@ def hourly_counts(tallies: DataFrame) -> DataFrame:
     )
 
 
-def outage_episodes(calls: DataFrame) -> DataFrame:
+def outage_episodes(calls: DataFrame, earlier: DataFrame) -> DataFrame:
     """Group each city's ``failed`` calls into episodes, each with the first success after its end.
 
+    ``earlier`` holds episodes that ended before their city's ``calls`` begin, which may extend them or recover.
+
     A city can be called without limit, so calls are first reduced to slots as long as the gap. Failures
     within a slot always share an episode, and the clock bounds the slots that a city's window then sees.
     """
@@ -65,6 +67,8 @@ def outage_episodes(calls: DataFrame) -> DataFrame:
             F.expr("min(fetched_at) FILTER (WHERE fetched_at > last_failure_at) AS recovered_at"),
         )
     )
+    carried = earlier.withColumn("slot", F.col("last_failure_at") - OUTAGE_GAP)
+    slots = slots.unionByName(carried, allowMissingColumns=True)
     later_slots = Window.partitionBy("city").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
     by_slot = Window.partitionBy("city").orderBy("slot")
     since_previous = F.col("first_failure_at") - F.lag("last_failure_at").over(by_slot)

@@ -1,0 +1,49 @@
+"""What a batch can touch in a stored table, in a description of fixed size that filters rows without a join.
+
+Cities are hashed into slots, and each slot in use keeps the first and last day that the batch has for it. The
+filters made from that pass every row that the batch concerns, and for a small batch hardly any other.
+"""
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SLOTS = 4096
+
+
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("city"), F.lit(_SLOTS)).cast("int")
+
+
+def _by_slot(values: dict[int, int]) -> Column:
+    table = json.dumps([values.get(slot) for slot in range(_SLOTS)], separators=",:")
+    return F.from_json(F.lit(table), "array<int>")[_slot()]
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """The ``partitions`` that a batch's rows belong in, and a filter for the stored rows of its ``cities``.
+
+    ``days_outside`` is a stored row's distance from the batch's range of days for its city: negative before the
+    range, zero within it, and null for a city that the batch lacks.
+    """
+
+    partitions: list[str]
+    cities: Column
+    days_outside: Column
+
+    @property
+    def days(self) -> Column:
+        """True for the rows that are dated within the batch's range for their city."""
+        return self.days_outside.eqNullSafe(0)
+
+
+def footprint_of(batch: DataFrame, partition: Column) -> Footprint:
+    """Measure a batch in one aggregation. Its rows need a city, and a date if they have the column ``obs_date``."""
+    day = F.unix_date("obs_date") if "obs_date" in batch.columns else F.lit(0)
+    slots = batch.groupBy(_slot()).agg(F.min(day), F.max(day), F.collect_set(partition)).collect()
+    first, last = (_by_slot({slot[0]: slot[end] for slot in slots}) for end in (1, 2))
+    nearest_loaded = F.when(day > first, F.least(day, last)).otherwise(first)
+    return Footprint(sorted({label for slot in slots for label in slot[3]}), first.isNotNull(), day - nearest_loaded)

@@ -1,20 +1,25 @@
 """Apply loads to the stored city-days and rolling metrics instead of rebuilding them.
 
 Both tables are partitioned by month. A nightly load brings recent days for nearly every city, so it is
-the date, not the city, that spares a job most of the table.
+the date that spares a job most of the table. The metrics, which a stream keeps too, are also cut by city.
 """
 
 import logging
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import rolling
-from skyledger.operators.loads import latest_readings, merge_readings, never_fetched
-from skyledger.operators.observations import days_by_city, filter_cities
+from skyledger.operators.footprint import Footprint
+from skyledger.operators.joins import lookup_join
+from skyledger.operators.loads import FETCH_ORDER, latest_readings, merge_readings, never_fetched
+from skyledger.operators.observations import days_by_city
 from skyledger.schemas import DAY_KEY, OBSERVATIONS
-from skyledger.sources.tables import BY_MONTH, PartitionedTable
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import BY_CITY_AND_MONTH, BY_MONTH, PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 
 # ``changed_in`` is the number of the table version in which a row's values last changed.
@@ -68,7 +73,7 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> MergeReport:
 
 def stored_metrics(warehouse: Warehouse) -> PartitionedTable:
     """The rolling metrics of every city-day. They are stored with their inputs, so both commit together."""
-    return warehouse.partitioned("rolling_metrics", _METRICS, BY_MONTH)
+    return warehouse.partitioned("rolling_metrics", _METRICS, BY_CITY_AND_MONTH)
 
 
 def seed_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
@@ -78,45 +83,59 @@ def seed_metrics(warehouse: Warehouse, observations: DataFrame) -> None:
     table.replace(never_fetched(metrics).withColumn("changed_in", F.lit(table.next_version())))
 
 
-def _frame_context(table: PartitionedTable, months: list[str], cities: DataFrame) -> DataFrame:
-    """Enough of the days that ``cities`` have in ``months`` to fill the frames of the days after them.
+def _partitions_around(table: PartitionedTable, loaded: Footprint) -> tuple[list[str], list[str]]:
+    """The loaded buckets' partitions: those from just before the loaded months to just after, and the others."""
+    near, far, stored, bucket_of = [], [], table.partitions(), table.partitioning.outer
+    for bucket, labels in groupby(loaded.partitions, bucket_of):
+        labels, months = list(labels), [label for label in stored if bucket_of(label) == bucket]
+        start, end = max(bisect_left(months, labels[0]) - 1, 0), bisect_right(months, labels[-1]) + 1
+        near += months[start:end]
+        far += months[:start] + months[end:]
+    return near, far
 
-    The last month nearly always suffices, and older ones are consulted only for cities where it does not.
+
+def _frame_context(near: DataFrame, far: DataFrame | None, loaded: Footprint) -> DataFrame:
+    """Each loaded city's six stored rows before its loaded days, and its six after them.
+
+    The ``near`` months nearly always hold them. The ``far`` ones count only for cities where they do not.
     """
-    lead_in = rolling.FRAME_ROWS - 1
-    last_month = table.read(months[-1:])
-    if len(months) <= 1:
-        return last_month
-    supplied = last_month.groupBy("city").count().where(F.col("count") >= lead_in)
-    short = cities.join(supplied, "city", "left_anti")
-    return last_month.unionByName(rolling.last_rows(filter_cities(table.read(months[:-1]), short), lead_in))
+    reach = rolling.FRAME_ROWS - 1
+
+    def outside(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("gap", loaded.days_outside).where("gap != 0").withColumn("after", F.col("gap") > 0)
+
+    context = outside(near)
+    if far is not None:
+        supplied = context.groupBy("city", "after").count().where(F.col("count") >= reach)
+        context = context.unionByName(lookup_join(outside(far), supplied, ["city", "after"], "left_anti"))
+    nearest_first = Window.partitionBy("city", "after").orderBy(F.abs("gap"))
+    return context.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= reach)
 
 
 def refresh_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
     """Upsert into the stored metrics the rows whose frame holds a day that ``loads`` add or change.
 
-    Returns those rows. Months before the first loaded day are not rewritten, and other rows keep their values.
+    Returns those rows. Only the loaded cities are windowed, from six rows before their loaded days to six after,
+    and only partitions in which a row changes are rewritten.
     """
     table = stored_metrics(warehouse)
-    version, loaded_months = table.next_version(), table.partitions_of(loads)
-    if not loaded_months:
-        return table.read([])
-    earlier = [month for month in table.partitions() if month < loaded_months[0]]
-    months = {*table.partitions(), *loaded_months}.difference(earlier)
-    merged = merge_readings(
-        table.read(months).withColumn("stored", F.struct(*_COMPUTED)),
-        latest_readings(loads),
-        rolling.ROLLING_INPUTS,
-        carried=["stored"],
-    )
-    context = _frame_context(table, earlier, loads.select("city").distinct())
-    days = merged.unionByName(context.select(*DAY_KEY, *rolling.ROLLING_INPUTS), allowMissingColumns=True)
-    refreshed = (
-        rolling.rolling_metrics(days)
+    version, loaded = table.next_version(), table.footprint_of(loads)
+
+    def read(partitions: list[str]) -> DataFrame:
+        return table.read(partitions).withColumn("stored", F.struct(*_COMPUTED, *FETCH_ORDER))
+
+    near, far = _partitions_around(table, loaded)
+    merged = merge_readings(read(near).where(loaded.days), latest_readings(loads), rolling.ROLLING_INPUTS, ["stored"])
+    context = _frame_context(read(near), read(far) if far else None, loaded).withColumn("outcome", F.lit("unchanged"))
+    # A later fetch of the same values changes no metric, but is recorded so that an older one cannot win afterwards.
+    refetched = " OR ".join(f"{name} IS DISTINCT FROM stored.{name}" for name in FETCH_ORDER)
+    changed = materialize(
+        rolling.rolling_metrics(merged.unionByName(context.select(*merged.columns)))
         .withColumn("affected", F.bool_or(F.col("outcome") != "unchanged").over(rolling.row_frame()))
+        .where(f"affected OR {refetched}")
         .withColumn("changed_in", F.lit(version))
         .withColumns({name: F.expr(f"IF(affected, {name}, stored.{name})") for name in _COMPUTED})
+        .drop("stored", "outcome", "affected")
     )
-    # Context rows have no outcome, and stay where they are.
-    table.replace(refreshed.where("outcome IS NOT NULL"), partitions=months)
-    return table.read(months).where(F.col("changed_in") == version)
+    table.upsert(changed, DAY_KEY)
+    return changed.where(F.col("changed_in") == version)

@@ -54,6 +54,13 @@ class Files:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(location))
 
+    def publish_folder(self, finished: str, location: str) -> None:
+        """Give a folder that was written out of readers' sight its final place, which must be free."""
+        target = self._path(location)
+        self._system.mkdirs(target.getParent())
+        if self.exists(location) or not self._system.rename(self._path(finished), target):
+            raise FileExistsError(location)
+
     def new_temporary_folder(self, parent: str) -> str:
         """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
         folder = f"{parent}/skyledger-{uuid4().hex}"

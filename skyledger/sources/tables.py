@@ -14,7 +14,7 @@ purge. A table takes one writer at a time; of two writes that overlap, the later
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -22,12 +22,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import iso_date, month_label
+from skyledger.operators.footprint import Footprint, footprint_of
 from skyledger.sources.files import Files
 from skyledger.sources.inputs import small_table
 
 _WHOLE_TABLE = "all"
 # Each task writes a file per partition it has rows for. Beyond this many, a shuffle costs less than the files.
 _MAX_FILES_PER_TASK = 12
+# Part of the layout of stored tables: a warehouse must be rebuilt if this changes.
+CITY_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -44,6 +47,11 @@ class Version:
         """Whether this is a version of a ``Table``, whose rows lie in a single folder."""
         return _WHOLE_TABLE in self.folders
 
+    @property
+    def is_partitioned(self) -> bool:
+        """Whether this is a version of a ``PartitionedTable`` that has rows."""
+        return any(folder.endswith(f"={label}") for label, folder in self.folders.items())
+
     def rebased(self, old: str, new: str) -> "Version":
         """With folders under ``old`` named under ``new``. Records hold relative names, so tables can move."""
         folders = {
@@ -114,12 +122,17 @@ class Table:
         folder, schema = self.location()
         return self.spark.read.schema(schema).parquet(folder)
 
-    def replace(self, rows: DataFrame, *metrics: Column) -> dict:
-        """Make ``rows`` the contents. Returns ``n_rows`` and ``metrics``, measured during the write."""
+    def replace(self, rows: DataFrame, *metrics: Column, check: Callable[[DataFrame], None] | None = None) -> dict:
+        """Make ``rows`` the contents. Returns ``n_rows`` and ``metrics``, measured during the write.
+
+        ``check`` sees the written rows before the commit, and can stop it by raising.
+        """
         number = self.log.current().number + 1
         folder = self.log.new_folder()
         counted, observation = _counted(rows, metrics)
         counted.write.parquet(folder)
+        if check:
+            check(self.spark.read.schema(rows.schema).parquet(folder))
         self.log.commit(Version(number, _ddl(rows), {_WHOLE_TABLE: folder}))
         return observation.get
 
@@ -147,9 +160,24 @@ class Partitioning:
         """The distinct labels of ``rows``, in order."""
         return sorted(label for (label,) in rows.select(self.label()).distinct().collect())
 
+    def holds(self, labels: Iterable[str]) -> Column:
+        """True for the rows that belong in one of these partitions."""
+        return self.label().isin(list(labels))
+
+    def then(self, inner: "Partitioning") -> "Partitioning":
+        """Each of these partitions cut further by ``inner``."""
+        return Partitioning(f"{self.name}_{inner.name}", lambda: F.concat_ws("_", self.label(), inner.label()))
+
+    @staticmethod
+    def outer(label: str) -> str:
+        """The first part of a label that ``then`` made."""
+        return label.partition("_")[0]
+
 
 BY_MONTH = Partitioning("obs_month", lambda: F.coalesce(month_label("obs_date"), F.lit("undated")))
 BY_FETCH_DATE = Partitioning("fetched_on", lambda: iso_date(F.col("fetched_at").cast("date")))
+BY_CITY = Partitioning("city_bucket", lambda: F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS)).cast("string"))
+BY_CITY_AND_MONTH = BY_CITY.then(BY_MONTH)
 
 
 class PartitionedTable:
@@ -178,6 +206,10 @@ class PartitionedTable:
         """The labels of the partitions that ``rows`` belong in, in order."""
         return self.partitioning.labels_of(rows)
 
+    def footprint_of(self, rows: DataFrame) -> Footprint:
+        """The partitions that ``rows`` belong in, and filters for the stored rows that they concern."""
+        return footprint_of(rows, self.partitioning.label())
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of ``partitions``, or of all. Other partitions' files are not even listed."""
         folders = self.log.current().folders
@@ -192,9 +224,11 @@ class PartitionedTable:
         *metrics: Column,
         partitions: Iterable[str] | None = None,
         batch_id: int | None = None,
+        kept: DataFrame | None = None,
     ) -> dict:
-        """Make ``rows`` the contents of ``partitions``, or of the whole table, in one commit.
+        """Make ``rows`` and ``kept`` the contents of ``partitions``, or of the whole table, in one commit.
 
+        ``kept`` is for rows read from these partitions, which are written back without a shuffle.
         ``batch_id`` is stored with the commit, so that a stream can recognise a batch it has applied.
         Returns ``n_rows`` and ``metrics``, measured during the write.
         """
@@ -207,6 +241,8 @@ class PartitionedTable:
         if partitions is None or len(replaced) > _MAX_FILES_PER_TASK:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
             labelled = labelled.hint("rebalance", name)
+        if kept is not None:
+            labelled = labelled.unionByName(kept.withColumn(name, self.partitioning.label()), allowMissingColumns=True)
         counted, observation = _counted(labelled, [F.collect_set(name).alias("partitions"), *metrics])
         counted.select(*self._no_rows.columns, name).write.partitionBy(name).parquet(folder)
 
@@ -218,9 +254,18 @@ class PartitionedTable:
         self.log.commit(Version(before.number + 1, self.schema, folders, batch_id))
         return measured
 
+    def revise(self, partitions: Collection[str], where: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``partitions`` that meet ``where``, which is never null, by ``change`` of them."""
+        if partitions:
+            stored = self.read(partitions)
+            self.replace(change(stored.where(where)), partitions=partitions, kept=stored.where(~where))
+
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """Put ``rows`` in the place of stored rows with the same key. Returns the partitions rewritten."""
-        touched = self.partitions_of(rows)
-        others = self.read(touched).join(rows.hint("merge"), list(key), "left_anti")
-        self.replace(others.unionByName(rows), partitions=touched)
-        return touched
+        touched = self.footprint_of(rows)
+        self.revise(
+            touched.partitions,
+            touched.days,
+            lambda stored: stored.join(rows.hint("merge"), list(key), "left_anti").unionByName(rows),
+        )
+        return touched.partitions

@@ -1,7 +1,7 @@
 """The warehouse: a folder of tables, published by name in one namespace of Spark's catalog."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -59,9 +59,11 @@ class Warehouse:
         self._table(name).adopt(path, schema)
         self.publish(name)
 
-    def materialize_table(self, name: str, rows: DataFrame, *metrics: Column) -> dict:
-        """Create or replace a table from a query, all or nothing. Returns ``n_rows`` and ``metrics``."""
-        measured = self._table(name).replace(rows, *metrics)
+    def materialize_table(
+        self, name: str, rows: DataFrame, *metrics: Column, check: Callable[[DataFrame], None] | None = None
+    ) -> dict:
+        """Create or replace a table from a query, all or nothing, as ``Table.replace`` does, and publish it."""
+        measured = self._table(name).replace(rows, *metrics, check=check)
         self.publish(name)
         return measured
 
@@ -115,10 +117,18 @@ class Warehouse:
         return qualified
 
     def publish_all(self) -> None:
-        """Publish every unpartitioned table, for a session whose catalog does not remember them."""
+        """Publish every table, for a session whose catalog does not remember them.
+
+        A partitioned table becomes a view of the folders that are current now.
+        """
         for name in self._stored_names():
-            if self._table(name).log.current().is_whole_table:
+            log = self._table(name).log
+            version = log.current()
+            if version.is_whole_table:
                 self.publish(name)
+            elif version.is_partitioned:
+                folders = ",".join(folder.removeprefix(f"{log.root}/") for folder in version.folders.values())
+                self.create_view(name, f"SELECT * FROM parquet.`{log.root}/{{{folders}}}`")
 
     def superseded(self) -> list[str]:
         """The folders of all tables that are no longer current. They can go once no job is running."""

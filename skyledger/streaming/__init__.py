@@ -2,6 +2,7 @@
 
 The archive corrects values weeks later and batches arrive days late, so no watermark is safe and nothing
 may expire. Instead of a state store that grows for ever, each job keeps its state in a table partitioned
-by date and rewrites only the partitions that a batch touches. Every update can be repeated without harm,
-which makes Spark's at-least-once delivery to ``foreachBatch`` exactly once in effect.
+by date, and mostly by a bucket of cities too. A batch rewrites only the partitions that it touches, and shuffles
+only the rows of its own cities and days. Every update can be repeated without harm, which makes Spark's
+at-least-once delivery to ``foreachBatch`` exactly once in effect.
 """

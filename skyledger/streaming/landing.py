@@ -1,6 +1,7 @@
 """Land delivered loads in an append-only store exactly once, although some come twice or days late."""
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -21,16 +22,23 @@ def landed_loads(warehouse: Warehouse, fetch_dates: Iterable[str] = ("*",)) -> D
     found = [path for day in fetch_dates for path in warehouse.files.matches(f"{folder}/fetched_on={day}")]
     if not found:
         return small_table(warehouse.spark, [], OBSERVATION_LOADS)
-    return warehouse.spark.read.schema(OBSERVATION_LOADS).parquet(*found)
+    return warehouse.spark.read.schema(OBSERVATION_LOADS).parquet(*found, recursiveFileLookup=True)
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Append what the store lacks. That also completes a batch that a crash left half written."""
+    """Append what the store lacks, which also completes a batch that a crash left half published.
+
+    Every attempt writes to a folder of its own, and its dates move into the store only once all are written.
+    Whatever a stopped attempt leaves behind is therefore never read, and never published by a later one.
+    """
     # Copies share their fetch date, so only those folders can hold an earlier one.
     stored, key = landed_loads(warehouse, BY_FETCH_DATE.labels_of(batch)), ["load_id", "obs_date"]
     unseen = batch.dropDuplicates(key).join(shuffled(stored), key, "left_anti").select(*batch.columns)
     rows = unseen.withColumns({**finite_values(MEASURES), "fetched_on": BY_FETCH_DATE.label()})
-    rows.write.mode("append").partitionBy("fetched_on").parquet(warehouse.path(LANDED))
+    store, attempt = warehouse.path(LANDED), f"batch-{batch_id}-{uuid4().hex}"
+    rows.write.partitionBy("fetched_on").parquet(f"{store}/_attempts/{attempt}")
+    for finished in warehouse.files.matches(f"{store}/_attempts/{attempt}/fetched_on=*"):
+        warehouse.files.publish_folder(finished, f"{store}/{finished.rpartition('/')[2]}/{attempt}")
 
 
 JOB = StreamJob("land_loads", OBSERVATION_LOADS, "loaded_at", _apply)

@@ -1,57 +1,71 @@
-"""Group failing archive calls into outages per city. A late call can join two, or move a recovery."""
+"""Group failing archive calls into outages per city. A late call can join two, or move a recovery.
+
+Episodes are stored by their day of recovery, so a batch never reads those that were settled before its first call.
+One that is still open is carried forward as it stands; its calls are read again only if a late one falls inside it.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import iso_date
 from skyledger.operators.feed import OUTAGE_GAP, outage_episodes
 from skyledger.operators.joins import lookup_join
 from skyledger.schemas import ARCHIVE_RESPONSES
 from skyledger.session import cached
-from skyledger.sources.tables import BY_FETCH_DATE
+from skyledger.sources.tables import BY_FETCH_DATE, PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
 
-EPISODES = "outage_episodes"
-
+_CALLS = "response_id BIGINT, city STRING, fetched_at TIMESTAMP_NTZ, failed BOOLEAN"
 _EPISODES = (
     "city STRING, first_failure_at TIMESTAMP_NTZ, last_failure_at TIMESTAMP_NTZ, "
     "n_failures BIGINT, recovered_at TIMESTAMP_NTZ"
 )
+# As a label, "open" sorts after every date.
+_BY_RECOVERY = Partitioning("recovered_on", lambda: F.expr("coalesce(string(date(recovered_at)), 'open')"))
+
+
+def _episodes(warehouse: Warehouse) -> PartitionedTable:
+    return warehouse.partitioned("outage_episodes", _EPISODES, _BY_RECOVERY)
 
 
 def stored_episodes(warehouse: Warehouse) -> DataFrame:
     """The outages found so far. One that is still running has no ``recovered_at``."""
-    return warehouse.read_or_empty(EPISODES, _EPISODES)
+    return _episodes(warehouse).read()
 
 
-def _open_since(episodes: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per city of ``calls``: ``since``, the moment from which they can change its episodes.
+def _partitions_since(table: PartitionedTable, moments: DataFrame) -> list[str]:
+    """The table's days from one gap before the earliest ``since`` on."""
+    first_day = moments.agg(iso_date((F.min("since") - OUTAGE_GAP).cast("date"))).first()[0]
+    return [day for day in table.partitions() if day >= first_day]
 
-    That is its first new call, or the start of an episode that this call could extend or recover from.
-    """
-    first_calls = calls.groupBy("city").agg(F.min("fetched_at").alias("since"))
-    settled = (F.col("recovered_at") <= F.col("since")) & (F.col("last_failure_at") + OUTAGE_GAP <= F.col("since"))
-    reopened = F.when(~settled.eqNullSafe(True), F.col("first_failure_at"))
-    return (
-        first_calls.join(episodes, "city", "left").groupBy("city").agg(F.min(F.least("since", reopened)).alias("since"))
-    )
+
+def _horizons(first_calls: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per city, the moment ``since`` which calls must be read: its first new one, or the start of the episode there."""
+    interrupted = F.when(F.col("last_failure_at") >= F.col("since"), F.col("first_failure_at"))
+    joined = first_calls.join(episodes, "city", "left")
+    return joined.groupBy("city").agg(F.min(F.least("since", interrupted)).alias("since"))
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     calls = batch.selectExpr("response_id", "city", "fetched_at", "http_status IS DISTINCT FROM 200 AS failed")
-    call_log = warehouse.partitioned(
-        "archive_calls", "response_id BIGINT, city STRING, fetched_at TIMESTAMP_NTZ, failed BOOLEAN", BY_FETCH_DATE
-    )
-    if not keep_latest(call_log, calls, ["response_id"], ["fetched_at"]):
+    call_log, episodes = warehouse.partitioned("archive_calls", _CALLS, BY_FETCH_DATE), _episodes(warehouse)
+    touched = keep_latest(call_log, calls, ["response_id"], ["fetched_at"])
+    if not touched.partitions:
         return
-    episodes = stored_episodes(warehouse)
-    with cached(_open_since(episodes, calls)) as horizons:
-        first_day = call_log.partitions_of(horizons.withColumnRenamed("since", "fetched_at"))[0]
-        recent = call_log.read(day for day in call_log.partitions() if day >= first_day)
-        rebuilt = outage_episodes(lookup_join(recent, horizons, ["city"]).where("fetched_at >= since"))
-        kept = episodes.join(horizons, "city", "left").where("(first_failure_at >= since) IS NOT TRUE")
-        warehouse.materialize_table(EPISODES, kept.drop("since").unionByName(rebuilt))
+    first_calls = calls.groupBy("city").agg(F.min("fetched_at").alias("since"))
+    unsettled = _partitions_since(episodes, first_calls)
+    with cached(_horizons(first_calls, episodes.read(unsettled))) as horizons:
+        recent = call_log.read(_partitions_since(call_log, horizons)).where(touched.cities)
+        recent = lookup_join(recent, horizons, ["city"]).where("fetched_at >= since")
+
+        def continued(stored: DataFrame) -> DataFrame:
+            earlier = stored.join(horizons, "city", "left").where("(last_failure_at >= since) IS NOT TRUE")
+            earlier = earlier.withColumn("recovered_at", F.expr("IF(recovered_at >= since, NULL, recovered_at)"))
+            return outage_episodes(recent, earlier.drop("since"))
+
+        episodes.revise({*unsettled, "open"}, touched.cities, continued)
 
 
 JOB = StreamJob("fetch_outages", ARCHIVE_RESPONSES, "fetched_at", _apply)

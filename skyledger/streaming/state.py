@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from skyledger.operators.footprint import Footprint
 from skyledger.operators.loads import latest_per_key
 from skyledger.sources.tables import PartitionedTable
 
 
-def keep_latest(table: PartitionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> list[str]:
-    """Merge ``rows`` into ``table``, where the greatest by ``order`` wins. Returns the partitions touched.
+def keep_latest(table: PartitionedTable, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Footprint:
+    """Merge ``rows`` into ``table``, where the greatest by ``order`` wins. Returns what they touched.
 
     Taking a maximum does not depend on arrival order, on batch boundaries or on repeats.
     """
-    touched = table.partitions_of(rows)
-    if touched:
-        table.replace(latest_per_key(table.read(touched).unionByName(rows), key, order), partitions=touched)
+    touched = table.footprint_of(rows)
+    table.revise(touched.partitions, touched.days, lambda stored: latest_per_key(stored.unionByName(rows), key, order))
     return touched

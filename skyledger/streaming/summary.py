@@ -1,6 +1,7 @@
 """Keep a live summary per city, in which a revised day replaces its earlier contribution.
 
-A maximum cannot be taken back, so each touched month is totalled afresh and the summary adds up months.
+A maximum cannot be taken back, so each touched month of a touched city is totalled afresh. A city's row stores
+its months' totals beside the summary that adds them up.
 """
 
 from pyspark.sql import DataFrame
@@ -8,38 +9,38 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.loads import FETCH_ORDER, READINGS, readings
 from skyledger.schemas import DAY_KEY, OBSERVATION_LOADS
-from skyledger.sources.tables import BY_MONTH
+from skyledger.sources.tables import BY_CITY, BY_CITY_AND_MONTH, PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
 
-LIVE_SUMMARY = "live_summary"
-
-_MONTH_TOTALS = (
-    "city STRING, obs_date DATE, n_days BIGINT, n_temps BIGINT, "
-    "temp_sum DOUBLE, highest_temp DOUBLE, total_precipitation DOUBLE"
-)
+_MONTH = "obs_date DATE, n_days BIGINT, n_temps BIGINT, temp_sum DOUBLE, highest_temp DOUBLE, precipitation DOUBLE"
 _SUMMARY = (
-    "city STRING, total_records BIGINT, last_date DATE, "
-    "avg_max_temp DOUBLE, highest_temp DOUBLE, total_precipitation DOUBLE"
+    "city STRING, total_records BIGINT, last_date DATE, avg_max_temp DOUBLE, highest_temp DOUBLE, "
+    f"total_precipitation DOUBLE, months ARRAY<STRUCT<{_MONTH}>>"
 )
 
 
+def _stored_summary(warehouse: Warehouse) -> PartitionedTable:
+    return warehouse.partitioned("live_summary", _SUMMARY, BY_CITY)
+
+
 def live_summary(warehouse: Warehouse) -> DataFrame:
     """Per city, the totals over the latest value of each of its days."""
-    return warehouse.read_or_empty(LIVE_SUMMARY, _SUMMARY)
+    return _stored_summary(warehouse).read().drop("months")
 
 
 def _month_totals(days: DataFrame) -> DataFrame:
     """One row per city and month, dated by its last day."""
-    return days.groupBy("city", F.trunc("obs_date", "month").alias("month")).agg(
+    totals = days.groupBy("city", F.trunc("obs_date", "month").alias("month")).agg(
         F.max("obs_date").alias("obs_date"),
         F.count("*").alias("n_days"),
         F.count("temp_max").alias("n_temps"),
         F.sum("temp_max").alias("temp_sum"),
         F.max("temp_max").alias("highest_temp"),
-        F.sum("precipitation").alias("total_precipitation"),
+        F.sum("precipitation").alias("precipitation"),
     )
+    return totals.drop("month")
 
 
 def _summary(month_totals: DataFrame) -> DataFrame:
@@ -48,16 +49,21 @@ def _summary(month_totals: DataFrame) -> DataFrame:
         F.max("obs_date").alias("last_date"),
         F.try_divide(F.sum("temp_sum"), F.sum("n_temps")).alias("avg_max_temp"),
         F.max("highest_temp").alias("highest_temp"),
-        F.sum("total_precipitation").alias("total_precipitation"),
+        F.sum("precipitation").alias("total_precipitation"),
+        F.collect_list(F.struct(*month_totals.drop("city").columns)).alias("months"),
     )
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    days = warehouse.partitioned("live_summary_days", READINGS, BY_MONTH)
-    totals = warehouse.partitioned("live_summary_months", _MONTH_TOTALS, BY_MONTH)
-    months = keep_latest(days, readings(batch), DAY_KEY, FETCH_ORDER)
-    totals.replace(_month_totals(days.read(months)), partitions=months)
-    warehouse.materialize_table(LIVE_SUMMARY, _summary(totals.read()))
+    days = warehouse.partitioned("live_summary_days", READINGS, BY_CITY_AND_MONTH)
+    touched = keep_latest(days, readings(batch), DAY_KEY, FETCH_ORDER)
+
+    def summarize(stored: DataFrame) -> DataFrame:
+        other_months = stored.select("city", F.inline("months")).where(~BY_CITY_AND_MONTH.holds(touched.partitions))
+        return _summary(other_months.unionByName(_month_totals(days.read(touched.partitions).where(touched.cities))))
+
+    buckets = {BY_CITY_AND_MONTH.outer(label) for label in touched.partitions}
+    _stored_summary(warehouse).revise(buckets, touched.cities, summarize)
 
 
 JOB = StreamJob("city_summary", OBSERVATION_LOADS, "loaded_at", _apply)

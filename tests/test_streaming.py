@@ -1,48 +1,112 @@
 """Stream jobs end with the same tables whatever the order of arrival, and after a crash in mid-batch."""
 
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.queries import streams
 from skyledger.queries.common import ANSWERS_CTE
-from skyledger.streaming import ingest
+from skyledger.schemas import ARCHIVE_RESPONSES
+from skyledger.sources.files import Files
+from skyledger.sources.inputs import read_input
+from skyledger.sources.tables import VersionLog
+from skyledger.streaming import ingest, landing, outages
 from skyledger.streaming.runner import catch_up
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, day, rows_of
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 
 
+def crash_at_second_commit(monkeypatch):
+    """Let one table version or landed folder become visible, and no more."""
+    commits = []
+
+    def once(commit):
+        def guarded(*arguments):
+            commits.append(arguments)
+            if len(commits) > 1:
+                raise RuntimeError("planted crash")
+            commit(*arguments)
+
+        return guarded
+
+    monkeypatch.setattr(VersionLog, "commit", once(VersionLog.commit))
+    monkeypatch.setattr(Files, "publish_folder", once(Files.publish_folder))
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_scrambled_arrival_and_a_replayed_batch_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
-    landing, applied, warehouses = str(tmp_path / "landing"), [], []
+def test_scrambled_arrival_and_two_crashes_change_nothing(spark, odd_dir, tmp_path, monkeypatch, name):
+    folder, applied, warehouses = str(tmp_path / "landing"), [], []
 
     def scrambled_replay(job, warehouse, kept):
-        def crash_before_saving_progress(warehouse, batch, batch_id):
-            job.apply(warehouse, batch, batch_id)
+        def crash_between_commits_then_before_saving_progress(warehouse, batch, batch_id):
             applied.append(batch_id)
-            if applied == [0, 1]:
+            with monkeypatch.context() as patched:
+                if applied == [0, 1]:
+                    crash_at_second_commit(patched)
+                job.apply(warehouse, batch, batch_id)
+            if applied in ([0, 1], [0, 1, 1]):
                 raise RuntimeError("planted crash")
 
-        crashing = replace(job, apply=crash_before_saving_progress)
+        crashing = replace(job, apply=crash_between_commits_then_before_saving_progress)
         # Copies of a row can fall on different sides, since the position in the file decides.
         early = F.xxhash64("_metadata.row_index") > 0
-        kept.where(early).write.parquet(landing, "append")
-        catch_up(crashing, warehouse, landing)
-        kept.where(~early).write.parquet(landing, "append")
-        with pytest.raises(StreamingQueryException, match="planted crash"):
-            catch_up(crashing, warehouse, landing)
-        kept.limit(0).write.parquet(landing, "append")
-        catch_up(crashing, warehouse, landing)
+        kept.where(early).write.parquet(folder, "append")
+        catch_up(crashing, warehouse, folder)
+        kept.where(~early).write.parquet(folder, "append")
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match="planted crash"):
+                catch_up(crashing, warehouse, folder)
+        kept.limit(0).write.parquet(folder, "append")
+        catch_up(crashing, warehouse, folder)
         warehouses.append(warehouse)
 
     monkeypatch.setattr(streams, "replay", scrambled_replay)
     assert_matches_sql(getattr(streams, name)(spark, odd_dir), odd_dir, getattr(streams, f"{name.upper()}_SQL"))
-    assert applied == [0, 1, 1, 2]
+    assert applied == [0, 1, 1, 1, 2]
 
     if name == "stream_ingest_responses":
         quarantined = ingest.quarantined_answers(warehouses[0]).read().select("response_id", "defect")
         invalid = f"WITH {ANSWERS_CTE} SELECT response_id, defect FROM answers WHERE defect NOTNULL"
         assert_matches_sql(quarantined, odd_dir, invalid)
+
+
+def test_task_output_that_a_hard_stop_left_unpublished_is_never_landed(spark, warehouse, odd_dir, monkeypatch):
+    loads, write = read_input(spark, odd_dir, "observation_loads"), DataFrameWriter.parquet
+
+    def die_before_the_job_commits(writer, path):
+        # This is where Hadoop keeps a finished task's files, and whence any later job in that folder publishes them.
+        write(writer, f"{path}/_temporary/0/task_202401010000_0001_m_000000")
+        raise RuntimeError("planted crash")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="planted crash"):
+        patched.setattr(DataFrameWriter, "parquet", die_before_the_job_commits)
+        landing.JOB.apply(warehouse, loads, 0)
+    landing.JOB.apply(warehouse, loads, 0)
+    assert_matches_sql(landing.landed_loads(warehouse), odd_dir, streams.STREAM_LAND_LOADS_ONCE_SQL)
+    one_day = landing.landed_loads(warehouse, ["2025-09-03"])
+    assert rows_of(one_day.selectExpr("string(date(fetched_at))").distinct()) == [("2025-09-03",)]
+
+
+def test_a_long_outage_is_carried_forward_without_its_old_calls_or_settled_episodes(warehouse, table, tmp_path):
+    def deliver(*calls):
+        rows = [(hash(call), call[0], day(1), day(1), *call[1:], None) for call in calls]
+        outages.JOB.apply(warehouse, table(rows, ARCHIVE_RESPONSES), 0)
+
+    times = [datetime(2024, 1, 1, 12) + timedelta(minutes=9 * step) for step in range(500)]
+    deliver(*(("A", moment, 503) for moment in times[:-2]), ("B", times[0], 503), ("B", times[1], 200))
+    # Deliberately corrupted for the length of one batch, which fails if it reads anything of the first day.
+    first_day = {file: file.read_bytes() for file in tmp_path.rglob("*_on=2024-01-01/*.parquet")}
+    for file in first_day:
+        file.write_bytes(b"unreadable")
+    deliver(("A", times[-2], 503), ("A", times[-1], 200), ("B", times[-1], 200))
+    for file, content in first_day.items():
+        file.write_bytes(content)
+    assert first_day and rows_of(outages.stored_episodes(warehouse)) == [
+        ("A", times[0], times[-2], 499, times[-1]),
+        ("B", times[0], times[0], 1, times[1]),
+    ]

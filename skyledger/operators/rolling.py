@@ -9,11 +9,18 @@ from skyledger.schemas import DAY_KEY
 FRAME_ROWS = 7
 ROLLING_INPUTS = ("temp_mean", "precipitation")
 
-# A city with more raw rows than this is too much for one task and is split by day.
+# A city with more raw rows than this is too much for one task and is split by day and reading.
 CROWDED_ABOVE = 250_000
 # The list of crowded cities is broadcast. A city that misses it holds under a 4096th of the table.
 _MAX_CROWDED = 4096
 _COPIES_PER_CHUNK = 100_000
+# A band is an unbroken stretch of a day's order. Each tenth of a degree, and null, is cut by millimetres of rain;
+# the temperatures just above it, and those just below, are a band each.
+_BAND = """struct(
+    rint(temp_mean * 10) AS tenth,
+    signum(temp_mean - rint(temp_mean * 10) / 10) AS side,
+    IF(temp_mean != rint(temp_mean * 10) / 10, NULL, rint(precipitation)) AS rain
+)"""
 
 
 def rolling_query(spark: SparkSession, source: str, crowded_above: int = CROWDED_ABOVE) -> str:
@@ -24,12 +31,14 @@ def rolling_query(spark: SparkSession, source: str, crowded_above: int = CROWDED
     without ever being in one task:
 
     1. Identical rows are counted. From the seventh copy on all have the same frame, so seven stand in.
-    2. A window per day settles every row that has six predecessors on its own day.
-    3. A window per city over just the first and last six rows of each day settles the others.
-    4. The counted copies are restored, in chunks that are spread over the cluster.
+    2. A window per narrow band of a day's readings settles every row that has six predecessors in its band.
+    3. A window per day over just the first and last six rows of each band settles those with six on their day.
+    4. A window per city over just the first and last six rows of each day settles the others.
+    5. The counted copies are restored, in chunks that are spread over the cluster.
     """
     lead_in = FRAME_ROWS - 1
     order = "ORDER BY obs_date NULLS LAST, temp_mean NULLS LAST, precipitation NULLS LAST"
+    by_band = f"PARTITION BY city, obs_date, band {order}, copy_no"
     frame = f"ROWS {lead_in} PRECEDING"
     metrics = "avg(temp_mean) OVER w AS moving_avg_temp, sum(precipitation) OVER w AS rolling_precipitation"
     output = "city, obs_date, temp_mean, moving_avg_temp, rolling_precipitation"
@@ -56,15 +65,24 @@ def rolling_query(spark: SparkSession, source: str, crowded_above: int = CROWDED
             GROUP BY ALL
         ),
         stand_ins AS (
-            SELECT *, explode(sequence(1, least(copies, {FRAME_ROWS}))) AS copy_no FROM counted
+            SELECT *, {_BAND} AS band, explode(sequence(1, least(copies, {FRAME_ROWS}))) AS copy_no FROM counted
+        ),
+        within_band AS (
+            SELECT *, avg(temp_mean) OVER w AS band_avg, sum(precipitation) OVER w AS band_sum,
+                   row_number() OVER in_order > {lead_in} AS settled,
+                   lead(false, {lead_in}, true) OVER in_order AS closing
+            FROM stand_ins
+            WINDOW in_order AS ({by_band}), w AS ({by_band} {frame})
         ),
         within_day AS (
-            SELECT *, {metrics},
+            SELECT city, obs_date, temp_mean, precipitation,
+                   IF(settled, band_avg, avg(temp_mean) OVER w) AS moving_avg_temp,
+                   IF(settled, band_sum, sum(precipitation) OVER w) AS rolling_precipitation,
                    IF(copy_no = {FRAME_ROWS}, copies - {lead_in}, 1) AS weight,
-                   row_number() OVER (PARTITION BY city, obs_date {order}, copy_no) AS place,
-                   lead(false, {lead_in}, true) OVER (PARTITION BY city, obs_date {order}, copy_no) AS closing
-            FROM stand_ins
-            WINDOW w AS (PARTITION BY city, obs_date {order}, copy_no {frame})
+                   IF(band IS NULL, row_number() OVER in_order, {FRAME_ROWS}) AS place,
+                   band IS NULL AND lead(false, {lead_in}, true) OVER in_order AS closing
+            FROM (SELECT * EXCEPT (band), IF(settled AND NOT closing, band, NULL) AS band FROM within_band)
+            WINDOW in_order AS ({by_band}), w AS ({by_band} {frame})
         ),
         across_days AS (
             SELECT city, obs_date, temp_mean, place, {metrics}

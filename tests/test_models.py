@@ -1,5 +1,8 @@
 """The rolling and summary models, and the transform job that publishes and tests them."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from skyledger.plans.raw import refresh_raw_table
 from skyledger.queries.models import ROLLING_METRICS_VIEW_SQL
 from skyledger.schemas import MINMAX_OBSERVATIONS, OBSERVATIONS
 from skyledger.sources.inputs import read_input
-from tests.support import assert_matches_sql, day, rows_of
+from tests.odd_tables import write_tables
+from tests.support import assert_matches_sql, day, plan_of, rows_of
 
 # Day, maximum, minimum, mean and precipitation, then the expected moving average and rolling sum.
 WORKED = [
@@ -44,6 +48,19 @@ def test_splitting_crowded_cities_changes_no_row(spark, odd_dir, crowded_above):
     assert_matches_sql(result, odd_dir, ROLLING_METRICS_VIEW_SQL)
 
 
+def test_a_day_with_many_distinct_readings_is_windowed_in_bands(spark, tmp_path):
+    draw = random.Random(0)
+
+    def reading(spread):
+        return draw.choice([None, *(round(draw.gauss(0, spread), digits) + 0.0 for digits in (0, 1, 1, 2, 6))])
+
+    rows = [("A", draw.choice([day(1), day(2), None]), None, reading(0.5), reading(3)) for _ in range(6000)]
+    data_dir = write_tables(tmp_path, {"observations": rows})
+    result = weather_analytics(read_input(spark, data_dir, "observations"), crowded_above=0)
+    assert not re.search(r"hashpartitioning\(city#\d+, obs_date#\d+, \d+\)", plan_of(result))
+    assert_matches_sql(result, data_dir, ROLLING_METRICS_VIEW_SQL)
+
+
 def test_a_flood_of_identical_rows_is_restored_in_full_by_several_tasks(spark):
     rows = spark.range(450_001).selectExpr(
         "'A' AS city", "DATE '2024-01-01' AS obs_date", "5D AS temp_mean", "1D AS precipitation"

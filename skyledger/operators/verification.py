@@ -6,7 +6,7 @@ at most one row per issue day and forecast day, which bounds every window by ser
 
 from datetime import time
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import next_day_at
@@ -31,11 +31,15 @@ def usable_forecasts(issued: DataFrame) -> DataFrame:
     return rows.withColumn("lead_days", F.datediff("ts", "issued_on"))
 
 
+def actuals_for(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each series' ``actual`` on the days ``ts`` in the range that the forecasts cover."""
+    series = training_series(observations.where(in_dates_of(forecasts, "ts"))).where("y IS NOT NULL")
+    return series.withColumnsRenamed({"ds": "ts", "y": "actual"})
+
+
 def with_actuals(issued: DataFrame, observations: DataFrame, how: str = "inner") -> DataFrame:
     """Pair usable forecasts with the ``actual`` of their day, and give their ``error``."""
-    series = training_series(observations.where(in_dates_of(issued, "ts"))).where("y IS NOT NULL")
-    actuals = series.withColumnsRenamed({"ds": "ts", "y": "actual"})
-    pairs = usable_forecasts(issued).join(shuffled(actuals), [*SERIES_KEY, "ts"], how)
+    pairs = usable_forecasts(issued).join(shuffled(actuals_for(issued, observations)), [*SERIES_KEY, "ts"], how)
     return pairs.withColumn("error", F.expr("forecast - actual"))
 
 
@@ -116,34 +120,65 @@ def rain_hits(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _known_values(history: DataFrame) -> DataFrame:
-    """The best reading of each series among the versions that were in force on the same range of noons.
+def _with_issues_in_force(history: DataFrame, issued: DataFrame) -> tuple[DataFrame, Column]:
+    """The versions that were known at noon on some issue day, and the ascending array of all issue days.
 
-    A reading that is still in force is one ``lasting`` row, dated by its first noon. One that was
-    superseded is a ``passing`` row for each of its noons. Readings rank by date, then by value.
+    A version gets the places in that array of its issues: from ``first_issue`` up to ``end_issue``, or to the end
+    if that is null. The calendar bounds the array, and no version reaches beyond it, however long it is valid.
     """
+    numbers = sorted(day for (day,) in issued.select(F.unix_date("issued_on")).distinct().collect())
+    days = F.from_json(F.lit(str(numbers)), "array<int>")
+
+    def issues_before(day: str) -> Column:
+        return F.size(F.filter(days, lambda issue: issue < F.col(day)))
+
     versions = (
         keyed(history)
         .withColumns(finite_values(TARGETS))
-        .withColumn("first_noon", F.greatest("obs_date", next_day_at(F.col("valid_from"), _ISSUE_TIME)))
-        .withColumn("n_noons", F.datediff(next_day_at(F.col("valid_to"), _ISSUE_TIME), "first_noon"))
-        .where("n_noons IS NULL OR n_noons > 0")
-        .unpivot(["city", "obs_date", "first_noon", "n_noons"], list(TARGETS), "target_name", "value")
-        .where("value IS NOT NULL")
+        .withColumn("first_noon", F.unix_date(F.greatest("obs_date", next_day_at(F.col("valid_from"), _ISSUE_TIME))))
+        .withColumn("end_noon", F.unix_date(next_day_at(F.col("valid_to"), _ISSUE_TIME)))
+        .withColumn("first_issue", issues_before("first_noon"))
+        .withColumn("end_issue", F.when(F.col("end_noon") <= F.array_max(days), issues_before("end_noon")))
+    )
+    return versions.where(F.col("first_issue") < F.coalesce("end_issue", F.size(days))), days
+
+
+def series_known_at_issue(history: DataFrame, issued: DataFrame) -> DataFrame:
+    """For each ``issued_on`` of ``issued``, the training series as they stood at noon that day."""
+    versions, days = _with_issues_in_force(history, issued)
+    in_force = F.slice(days, F.col("first_issue") + 1, F.coalesce("end_issue", F.size(days)) - F.col("first_issue"))
+    return (
+        versions.withColumn("issue", F.explode(in_force))
+        .groupBy("city", F.date_from_unix_date("issue").alias("issued_on"), F.col("obs_date").alias("ds"))
+        .agg(*(F.max(name).alias(name) for name in TARGETS))
+        .unpivot(["city", "issued_on", "ds"], list(TARGETS), "target_name", "y")
+    )
+
+
+def known_values(history: DataFrame, issued: DataFrame) -> DataFrame:
+    """The best reading of each series among the versions that were in force for the same range of issues.
+
+    A reading that outlasts the last issue is one ``lasting`` row, dated by its first. One that was superseded
+    earlier is a ``passing`` row for each of its issues. Readings rank by date, then by value.
+    """
+    versions, days = _with_issues_in_force(history, issued)
+    values = versions.unpivot([*DAY_KEY, "first_issue", "end_issue"], list(TARGETS), "target_name", "value").dropna(
+        subset="value"
     )
     return (
-        latest_per_key(versions, [*SERIES_KEY, "first_noon", "n_noons"], ["obs_date", "value"])
-        .selectExpr("*", "explode(sequence(0, coalesce(n_noons, 1) - 1)) AS days_later")
+        latest_per_key(values, [*SERIES_KEY, "first_issue", "end_issue"], ["obs_date", "value"])
+        .selectExpr("*", "explode(sequence(first_issue, coalesce(end_issue - 1, first_issue))) AS issue")
+        .withColumn("issued_on", F.date_from_unix_date(days[F.col("issue")]))
         .selectExpr(
             *SERIES_KEY,
-            "date_add(first_noon, days_later) AS issued_on",
-            "IF(n_noons IS NULL, (obs_date, value), NULL) AS lasting",
-            "IF(n_noons IS NULL, NULL, (obs_date, value)) AS passing",
+            "issued_on",
+            "IF(end_issue IS NULL, (obs_date, value), NULL) AS lasting",
+            "IF(end_issue IS NULL, NULL, (obs_date, value)) AS passing",
         )
     )
 
 
-def skill_against_last_known(pairs: DataFrame, history: DataFrame) -> DataFrame:
+def skill_against_last_known(issued: DataFrame, observations: DataFrame, history: DataFrame) -> DataFrame:
     """Per target and issue: do the forecasts beat repeating the last value known at noon on the issue day?
 
     The as-of lookup is a union and a running maximum, which never matches every version with every issue.
@@ -152,8 +187,9 @@ def skill_against_last_known(pairs: DataFrame, history: DataFrame) -> DataFrame:
     same_day = by_day.rangeBetween(Window.currentRow, Window.currentRow)
     last_known = F.greatest(F.max("lasting").over(by_day), F.max("passing").over(same_day))
     return (
-        pairs.select(*SERIES_KEY, "issued_on", "actual", "error")
-        .unionByName(_known_values(history), allowMissingColumns=True)
+        with_actuals(issued, observations)
+        .select(*SERIES_KEY, "issued_on", "actual", "error")
+        .unionByName(known_values(history, issued), allowMissingColumns=True)
         .withColumn("baseline", last_known["value"])
         .where("actual IS NOT NULL AND baseline IS NOT NULL")
         .groupBy("target_name", "issued_on")

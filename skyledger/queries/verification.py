@@ -87,8 +87,8 @@ FROM pairs WHERE target_name = 'precipitation' GROUP BY lead_days
 
 def forecast_skill_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each issue beat repeating the last value that was actually known when it was made."""
-    history = read_input(spark, data_dir, "observation_history")
-    return verification.skill_against_last_known(_read_pairs(spark, data_dir), history)
+    inputs = read_inputs(spark, data_dir, "issued_forecasts", "observations", "observation_history")
+    return verification.skill_against_last_known(*inputs)
 
 
 FORECAST_SKILL_POINT_IN_TIME_SQL = f"""

@@ -16,8 +16,8 @@ FEATURES = ("avg_temp", "avg_range", "wet_share")
 
 _SEED = 1
 _MAX_ITERATIONS = 100
-_MIN_CITIES_PER_TASK = 2000
-_MAX_TASKS = 1024
+# Seeding samples by partition and position, so both are fixed, whatever the size of the data or the cluster.
+_SEEDING_TASKS = 32
 # Centres count as settled once none moves further than this, in standard deviations.
 _TOLERANCE = 0.005
 
@@ -60,7 +60,7 @@ def _settle(points: DataFrame, centres: list[list[float]], k: int) -> list[list[
         if not spare and all(math.dist(c.mean, centres[c.cluster_id]) <= _TOLERANCE for c in clusters):
             return [centres[cluster.cluster_id] for cluster in clusters]
         centres = [cluster.mean for cluster in clusters] + spare
-    return centres
+    raise RuntimeError(f"the cluster centres were still moving after {_MAX_ITERATIONS} further iterations")
 
 
 def weather_types(features: DataFrame, k: int = 6) -> DataFrame:
@@ -78,9 +78,7 @@ def weather_types(features: DataFrame, k: int = 6) -> DataFrame:
         return F.round((F.col(name) - mean) / spread, 9) if spread > 1e-12 else F.lit(0.0)
 
     points = features.withColumn("point", F.array(*map(standardized, FEATURES)))
-    # Seeding samples by partition and position, so both are fixed to make reruns agree.
-    tasks = min(math.ceil(scale.n_cities / _MIN_CITIES_PER_TASK), _MAX_TASKS)
-    in_order = points.repartition(tasks, "city").sortWithinPartitions("city")
+    in_order = points.repartition(_SEEDING_TASKS, "city").sortWithinPartitions("city")
     kmeans = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE / 2)
     model = kmeans.fit(in_order.select(array_to_vector("point").alias("features")))
     centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], k)

@@ -44,21 +44,26 @@ class LinearModel:
         rows = [(term, round(float(weight), 6)) for term, weight in weights.items()]
         return small_table(examples.sparkSession, rows, "term STRING, weight DOUBLE").coalesce(1)
 
+    def _feature(self, name: str) -> Column:
+        """A feature as the model sees it, in training and scoring alike: for a logistic model, in tenths."""
+        return F.rint(F.col(name) * 10) / 10 if self.family == "binomial" else F.col(name)
+
     def _weighted(self, examples: DataFrame) -> DataFrame:
         """Training rows that stand for ``n`` examples each.
 
-        Least squares needs one pass. A logistic fit needs several, so its examples are first grouped on a
-        fine grid of feature values, whose size does not grow with the data.
+        Least squares needs one pass. A logistic fit needs several, so its examples are first grouped by
+        their features, which lie on a grid whose size does not grow with the data.
         """
         if self.family != "binomial":
             return examples.withColumn("n", F.lit(1))
-        grid = examples.groupBy(*((F.rint(F.col(name) * 10) / 10).alias(name) for name in self.features))
+        grid = examples.groupBy(*(self._feature(name).alias(name) for name in self.features))
         return materialize(grid.agg(F.avg("label").alias("label"), F.count("*").alias("n")))
 
     def predict(self, coefficients: DataFrame) -> Column:
         """The expected ``label`` of a row that has the features."""
         weights = dict(coefficients.collect())
-        linear = sum((weights.get(name, 0.0) * F.col(name) for name in self.features), weights.get("intercept", 0.0))
+        terms = (weights.get(name, 0.0) * self._feature(name) for name in self.features)
+        linear = sum(terms, weights.get("intercept", 0.0))
         return 1 / (1 + F.exp(-linear)) if self.family == "binomial" else linear
 
 

@@ -10,15 +10,17 @@ import math
 from collections.abc import Iterator
 from datetime import date
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import materialize
 
-_PROFILES_PER_TASK = 8192
+# Spark numbers the rows of a task in this many bits, below the number of the task.
+_ROW_BITS = 33
 # Curve coordinates have 16 bits and count in 64ths of a degree, which spans any weather on Earth.
 _STEPS_PER_DEGREE = 64
 
@@ -50,23 +52,28 @@ def _place_on_curves(batches: Iterator[pd.DataFrame], curves: int) -> Iterator[p
             yield batch.assign(curve=curve, position=[row.tobytes() for row in positions])
 
 
-def _search_blocks(batches: Iterator[pd.DataFrame], k: int, block_size: int) -> Iterator[pd.DataFrame]:
-    """Each profile's ``k`` nearest within its block. A batch's tail is carried over, so no block is short."""
-    tail = []
-    for batch in batches:
-        rows = pd.concat([*tail, batch]).drop_duplicates(["curve", "city"])
-        tail = [rows.tail(block_size // 2)]
-        for members in np.array_split(np.arange(len(rows)), math.ceil(len(rows) / block_size)):
-            block = rows.iloc[members].drop_duplicates("city")
-            cities, profiles = block["city"].to_numpy(), np.stack(block["profile"])
-            centred = profiles - np.median(profiles, axis=0)
-            closeness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
-            np.fill_diagonal(closeness, np.inf)
-            wanted = min(k, len(block) - 1)
-            own = np.repeat(np.arange(len(block)), wanted)
-            other = np.argpartition(closeness, wanted, axis=1)[:, :wanted].ravel()
-            distance = np.sqrt(((profiles[own] - profiles[other]) ** 2).mean(axis=1))
-            yield pd.DataFrame({"city": cities[own], "similar_city": cities[other], "distance": distance})
+def _ranked(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Add each row's ``rank`` from 0 in a total order, from a distributed sort and the row count of each task."""
+    numbered = materialize(rows.orderBy(*order).withColumn("serial", F.monotonically_increasing_id()))
+    task = F.shiftright("serial", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(task).count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    rank = F.from_json(F.lit(str(before)), "array<long>")[task] + F.col("serial") % 2**_ROW_BITS
+    return numbered.withColumn("rank", rank)
+
+
+def _search_block(k: int, block: pd.DataFrame) -> pd.DataFrame:
+    """Each profile's ``k`` nearest within its block."""
+    block = block.sort_values("rank")
+    cities, profiles = block["city"].to_numpy(), np.stack(block["profile"])
+    centred = profiles - np.median(profiles, axis=0)
+    closeness = (centred**2).sum(axis=1) - 2 * centred @ centred.T
+    np.fill_diagonal(closeness, np.inf)
+    wanted = min(k, len(block) - 1)
+    own = np.repeat(np.arange(len(block)), wanted)
+    other = np.argpartition(closeness, wanted, axis=1)[:, :wanted].ravel()
+    distance = np.sqrt(((profiles[own] - profiles[other]) ** 2).mean(axis=1))
+    return pd.DataFrame({"city": cities[own], "similar_city": cities[other], "distance": distance})
 
 
 def similar_cities(profiles: DataFrame, k: int = 5, curves: int = 8, block_size: int = 512) -> DataFrame:
@@ -77,16 +84,19 @@ def similar_cities(profiles: DataFrame, k: int = 5, curves: int = 8, block_size:
     if block_size < 4 * (k + 1):
         raise ValueError(f"blocks of {block_size} are too small to give {k} neighbours")
     profiles = materialize(profiles)
-    tasks = max(1, math.ceil(profiles.count() * curves / _PROFILES_PER_TASK))
-    tasks = min(tasks, int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_cities = max(profiles.count(), 1)
     placed = profiles.mapInPandas(
         partial(_place_on_curves, curves=curves), "city STRING, profile ARRAY<DOUBLE>, curve INT, position BINARY"
     )
-    order = ["curve", "position", F.xxhash64("curve", "city")]
-    found = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInPandas(
-        partial(_search_blocks, k=k, block_size=block_size), "city STRING, similar_city STRING, distance DOUBLE"
+    # Blocks are equal stretches of a curve, so they depend on nothing but the profiles.
+    block = F.expr(f"rank * {math.ceil(n_cities / block_size)} DIV {n_cities}")
+    found = (
+        _ranked(placed, "curve", "position", F.xxhash64("curve", "city"), "city")
+        .select(block.alias("block"), "rank", "city", "profile")
+        .groupBy("block")
+        .applyInPandas(lambda rows: _search_block(k, rows), "city STRING, similar_city STRING, distance DOUBLE")
     )
-    # A city has at most 2 * k finds per curve.
+    # A city has at most k finds per curve.
     nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "similar_city"))), 1, k)
     return (
         found.groupBy("city")

@@ -1,6 +1,8 @@
-"""Scores for temperature readings that pass the range checks and still look like faults.
+"""Scores for readings that pass the range checks and still look like faults.
 
-A reading's expected value is built in three steps, none of which lets the reading vouch for itself:
+What is usual is learnt from city-days, and then every distinct reading of a day is held against it.
+
+A temperature's expected value is built in three steps, none of which lets the reading vouch for itself:
 
 1. *City and season*: the mean of the city's other days within two weeks.
 2. *Neighbourhood*: how far the other cities of its grid cell departed from their own season that day.
@@ -8,6 +10,9 @@ A reading's expected value is built in three steps, none of which lets the readi
 
 The score is the remaining surprise in units of the city's own typical surprise, to which no single day
 can add much. A heat wave that the neighbours share scores low; a lone spike, high.
+
+Rain is held against what a wet day usually brings in that city and season, or against what fell on the
+neighbours if that is more. Its score is the normal deviate that is about as rare as so many times that amount.
 """
 
 import math
@@ -15,12 +20,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import clamp
-from skyledger.operators.joins import shuffled
+from skyledger.functions.measures import WET_DAY_MM, clamp
+from skyledger.operators.joins import salted_join
 from skyledger.operators.observations import days_by_city
 from skyledger.operators.quality import plausible
 from skyledger.operators.spatial import city_cells
-from skyledger.schemas import DAY_KEY
+from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.scratch import materialize
 
 SUSPECT_ABOVE = 5.0
@@ -32,12 +37,18 @@ _CELL_DEGREES = 5
 _MAX_DEPARTURE = 12.0
 # A short series borrows its scale: as if it had this many more days with surprises of this size.
 _PRIOR_DAYS, _PRIOR_SCALE = 10, 2.5
+# The same two precautions for rain, in millimetres.
+_MAX_RAIN, _PRIOR_RAIN = 50.0, 8.0
 # Turns a mean absolute deviation into a standard deviation, for normal data.
 _TO_SIGMA = math.sqrt(math.pi / 2)
 
 
+def _rain() -> Column:
+    return clamp(F.col("precipitation"), 0.0, _MAX_RAIN)
+
+
 def _with_season(days: DataFrame) -> DataFrame:
-    """Add ``<measure>_season``, the mean of the surrounding days."""
+    """Add ``<measure>_season``, the mean of the surrounding days; for rain, of the wet ones."""
     by_date = Window.partitionBy("city").orderBy("day_no")
     through_end = by_date.rangeBetween(Window.unboundedPreceding, _SEASON_DAYS)
     before_start = by_date.rangeBetween(Window.unboundedPreceding, -_SEASON_DAYS - 1)
@@ -50,36 +61,44 @@ def _with_season(days: DataFrame) -> DataFrame:
         f"{name}_season": F.try_divide(around(F.sum(name)) - F.col(name), around(F.count(name)) - 1)
         for name in _TEMPERATURES
     }
-    return days.withColumn("day_no", F.unix_date("obs_date")).withColumns(seasons)
+    wet = F.when(F.col("precipitation") >= WET_DAY_MM, _rain())
+    whole_city = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def other_wet_days(total: Column, count: Column, prior: Column | float) -> Column:
+        others = F.coalesce(total, F.lit(0.0)) - F.coalesce(wet, F.lit(0.0))
+        return (others + _PRIOR_DAYS * prior) / (count - wet.isNotNull().cast("int") + _PRIOR_DAYS)
 
-def _with_neighbourhood(days: DataFrame) -> DataFrame:
-    """Add ``<measure>_regional``, the season plus the departure of the cell's ``<measure>_peers``."""
+    all_year = other_wet_days(F.sum(wet).over(whole_city), F.count(wet).over(whole_city), _PRIOR_RAIN)
+    seasons["precipitation_season"] = other_wet_days(around(F.sum(wet)), around(F.count(wet)), all_year)
+    return days.withColumn("day_no", F.unix_date("obs_date")).withColumns(seasons)
 
-    def departure(name: str) -> Column:
-        return clamp(F.col(name) - F.col(f"{name}_season"), -_MAX_DEPARTURE, _MAX_DEPARTURE)
 
-    cell_day = ["cell_lat", "cell_lon", "obs_date"]
-    # Totals are joined back instead of windowed, so that Spark can split a crowded cell.
-    totals = days.groupBy(*cell_day).agg(
-        *(F.sum(departure(name)).alias(f"{name}_total") for name in _TEMPERATURES),
-        *((F.count(departure(name)) - 1).alias(f"{name}_peers") for name in _TEMPERATURES),
+def _with_neighbourhood(days: DataFrame) -> DataFrame:
+    """Add ``<measure>_regional``, the season as the cell's ``<measure>_peers``, its other cities, correct it."""
+    shared = {name: clamp(F.expr(f"{name} - {name}_season"), -_MAX_DEPARTURE, _MAX_DEPARTURE) for name in _TEMPERATURES}
+    shared["precipitation"] = _rain()
+    cell_day, placed = ["cell_lat", "cell_lon", "obs_date"], days.where("cell_lat IS NOT NULL")
+    totals = placed.groupBy(*cell_day).agg(
+        *(F.sum(value).alias(f"{name}_total") for name, value in shared.items()),
+        *((F.count(value) - 1).alias(f"{name}_peers") for name, value in shared.items()),
     )
 
     def regional(name: str) -> Column:
         # The added half shrinks the word of one or two neighbours towards no departure at all.
-        shared = (F.col(f"{name}_total") - departure(name)) / (F.col(f"{name}_peers") + 0.5)
-        return F.col(f"{name}_season") + F.coalesce(shared, F.lit(0.0))
+        peers = F.coalesce((F.col(f"{name}_total") - shared[name]) / (F.col(f"{name}_peers") + 0.5), F.lit(0.0))
+        return F.col(f"{name}_season") + peers if name in _TEMPERATURES else F.greatest(f"{name}_season", peers)
 
-    joined = days.join(shuffled(totals), cell_day, "left")
-    return joined.withColumns({f"{name}_regional": regional(name) for name in _TEMPERATURES})
+    joined = salted_join(placed, totals, cell_day).unionByName(days.where("cell_lat IS NULL"), allowMissingColumns=True)
+    return joined.withColumns({f"{name}_regional": regional(name) for name in MEASURES})
 
 
-def _with_scores(days: DataFrame) -> DataFrame:
-    """Add ``<measure>_expected`` and ``<measure>_score``."""
+def _expectations(days: DataFrame) -> DataFrame:
+    """Per city-day, a struct ``usual_<measure>`` of ``expected``, ``n_neighbours`` and a temperature's ``scale``."""
     by_date = Window.partitionBy("city").orderBy("obs_date")
     whole_city = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sides, expected, scores = {}, {}, {}
+    sides = {}
+    expected = {"precipitation_expected": F.col("precipitation_regional")}
+    scales = {"precipitation_scale": F.lit(None).cast("double")}
     for name in _TEMPERATURES:
         unexplained = F.col(name) - F.col(f"{name}_regional")
         sides[f"{name}_before"] = F.coalesce(F.lag(unexplained).over(by_date), F.lit(0.0))
@@ -90,23 +109,33 @@ def _with_scores(days: DataFrame) -> DataFrame:
 
         surprise = F.abs(F.col(name) - F.col(f"{name}_expected"))
         total = _TO_SIGMA * F.sum(clamp(surprise, 0.0, _MAX_DEPARTURE)).over(whole_city) + _PRIOR_SCALE * _PRIOR_DAYS
-        scores[f"{name}_score"] = surprise * (F.count(surprise).over(whole_city) + _PRIOR_DAYS) / total
-    return days.withColumns(sides).withColumns(expected).withColumns(scores)
+        scales[f"{name}_scale"] = total / (F.count(surprise).over(whole_city) + _PRIOR_DAYS)
+
+    def usual(name: str) -> Column:
+        fields = F.struct(f"{name}_expected", F.greatest(f"{name}_peers", F.lit(0)), f"{name}_scale")
+        return fields.cast("STRUCT<expected DOUBLE, n_neighbours BIGINT, scale DOUBLE>").alias(f"usual_{name}")
+
+    return days.withColumns(sides).withColumns(expected).withColumns(scales).select(*DAY_KEY, *map(usual, MEASURES))
 
 
 def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: float = SUSPECT_ABOVE) -> DataFrame:
-    """One row per plausible temperature reading: its ``expected`` value, ``score`` and whether ``suspect``.
+    """One row per distinct plausible reading of a measure: its ``expected`` value, ``score`` and whether ``suspect``.
 
-    A reading with no other within two weeks has no expectation and no score. Cities without coordinates
+    A temperature with no other day within two weeks has no expectation and no score. Cities without coordinates
     or neighbours are scored on their own series alone.
     """
-    days = _with_season(days_by_city(plausible(observations), _TEMPERATURES))
-    placed = materialize(days.join(city_cells(locations, _CELL_DEGREES), "city", "left"))
-    per_measure = ", ".join(
-        f"'{name}', {name}, {name}_expected, greatest({name}_peers, 0), {name}_score" for name in _TEMPERATURES
-    )
-    readings = _with_scores(_with_neighbourhood(placed)).selectExpr(
-        *DAY_KEY,
-        f"stack({len(_TEMPERATURES)}, {per_measure}) AS (measure_name, reading, expected, n_neighbours, score)",
+    rows = plausible(observations)
+    days = materialize(_with_season(days_by_city(rows)).join(city_cells(locations, _CELL_DEGREES), "city", "left"))
+    # Repeats go before the join, and what a much-read day still has is spread by salt.
+    distinct_rows = materialize(rows.select(*DAY_KEY, *MEASURES).distinct())
+    per_measure = ", ".join(f"'{name}', {name}, usual_{name}" for name in MEASURES)
+    score = "IF(measure_name = 'precipitation', sqrt(2 * reading / expected), abs(reading - expected) / scale)"
+    return (
+        salted_join(distinct_rows, _expectations(_with_neighbourhood(days)), DAY_KEY)
+        .selectExpr(*DAY_KEY, f"stack({len(MEASURES)}, {per_measure}) AS (measure_name, reading, usual)")
+        .where("reading IS NOT NULL")
+        .select(*DAY_KEY, "measure_name", "reading", "usual.*")
+        .distinct()
+        .selectExpr("* EXCEPT (scale)", f"{score} AS score")
+        .withColumn("suspect", (F.col("score") > threshold).eqNullSafe(True))
     )
-    return readings.where("reading IS NOT NULL").withColumn("suspect", (F.col("score") > threshold).eqNullSafe(True))

@@ -43,5 +43,5 @@ def similar_weather_cities(spark: SparkSession, data_dir: str, first_day: date =
 
 
 def suspect_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every plausible temperature reading, scored against its city, season and neighbourhood."""
+    """Every distinct plausible reading of temperature or rain, scored against its city, season and neighbourhood."""
     return suspect_scores(*read_inputs(spark, data_dir, "observations", "locations"))

@@ -13,6 +13,7 @@ from skyledger.plans import learning
 from skyledger.queries import learning as queries
 from skyledger.queries.common import DAYS_CTE
 from skyledger.schemas import LOCATIONS, MINMAX_OBSERVATIONS, OBSERVATIONS
+from skyledger.session import settings_applied
 from skyledger.sources.inputs import read_inputs
 from tests.support import assert_matches_sql, day, duck, rows_of, sample_dir
 
@@ -145,6 +146,15 @@ def test_similar_cities_when_few_or_when_a_third_are_identical(table, n):
     assert_nearly_nearest(found, profiles)
 
 
+def test_similar_cities_do_not_depend_on_the_number_of_tasks(spark, table):
+    points = np.random.default_rng(0).normal(15, 3, (400, 13)).tolist()
+    profiles = table([(f"city {n}", point) for n, point in enumerate(points)], "city STRING, profile ARRAY<DOUBLE>")
+    found = rows_of(similar_cities(profiles, block_size=24))
+    many_tasks = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings_applied(spark, many_tasks):
+        assert rows_of(similar_cities(profiles, block_size=24)) == found
+
+
 def test_a_lone_spike_is_suspect_and_a_shared_one_is_not(table):
     draw = np.random.default_rng(0)
     cities = [f"city {n}" for n in range(8)]
@@ -155,7 +165,7 @@ def test_a_lone_spike_is_suspect_and_a_shared_one_is_not(table):
     rows += [("alone", day(1), 20, None, 0), ("alone", day(2), 999.9, None, 0)]
     scores = suspect_scores(table(rows, OBSERVATIONS), table([(city, 1, 1) for city in cities], LOCATIONS))
     assert rows_of(scores.where("suspect"), "city", "obs_date", "n_neighbours") == [("city 2", day(60), 7)]
-    assert rows_of(scores.where("city = 'alone'"), "reading", "score", "suspect") == [(20, None, False)]
+    assert rows_of(scores.where("city = 'alone'"), "reading", "score", "suspect") == [(0, 0, False), (20, None, False)]
 
 
 def test_faults_planted_in_the_sample_are_found(spark, data_dir):
@@ -165,3 +175,16 @@ def test_faults_planted_in_the_sample_are_found(spark, data_dir):
     scores = suspect_scores(faulty, locations).where("measure_name = 'temp_max'")
     flagged = dict(scores.groupBy(planted).agg(F.avg(F.col("suspect").cast("int"))).collect())
     assert flagged[True] > 0.9 and flagged[False] < 0.002
+
+
+def test_low_repeats_and_rain_spikes_planted_in_the_sample_are_found(spark, data_dir):
+    observations, locations = read_inputs(spark, data_dir, "observations", "locations")
+    lot = F.pmod(F.xxhash64("city", "obs_date"), F.lit(300))
+    # The made-up faults end in digits that no reading of the sample has.
+    repeats = observations.where(lot == 0).withColumns({"temp_max": F.lit(-60.123), "temp_mean": F.lit(None)})
+    spiked = observations.withColumn("precipitation", F.when(lot == 1, 850.123).otherwise(F.col("precipitation")))
+    scores = suspect_scores(spiked.unionByName(repeats), locations)
+    planted = F.col("reading").isin(-60.123, 850.123)
+    rates = scores.groupBy("measure_name", planted).agg(F.avg(F.col("suspect").cast("int"))).collect()
+    assert len(rates) == 5
+    assert all(rate > 0.99 if is_planted else rate < 0.002 for _, is_planted, rate in rates)

@@ -20,15 +20,16 @@ from skyledger.operators.loads import latest_readings
 from skyledger.operators.observations import city_days
 from skyledger.operators.payloads import as_loads
 from skyledger.operators.requests import plan_requests, requests_for
-from skyledger.plans import forecast, housekeeping, nightly, staging, upsert
+from skyledger.plans import backfill, curate, forecast, housekeeping, migrate, nightly, shadow, staging, upsert
 from skyledger.plans.fetch import recorded_responses, run_fetch
 from skyledger.plans.ingest import run_ingest
 from skyledger.plans.raw import RAW, RAW_MINMAX, refresh_raw_table
-from skyledger.plans.snapshot import run_snapshot
+from skyledger.plans.snapshot import repair_history, run_snapshot, stored_history
 from skyledger.plans.transform import rebuild_views, run_transform
+from skyledger.plans.worksheet import run_worksheet
 from skyledger.schemas import MEASURES, TARGETS
 from skyledger.session import build_session
-from skyledger.sources.archive import FetchPolicy, HttpTransport
+from skyledger.sources.archive import FetchPolicy, HttpTransport, replay_recording, with_recordings
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
@@ -67,17 +68,19 @@ class Run:
         recorded = recorded_responses(self.warehouse)
         return recorded.read() if recorded.partitions() else self.input("archive_responses")
 
-    def deliver(self, result: DataFrame) -> None:
+    def deliver(self, result: DataFrame, subfolder: str = "") -> None:
         """Write a result to the output folder, or show its first rows."""
         if self.options.output:
-            result.write.parquet(self.options.output)
+            result.write.parquet(f"{self.options.output}/{subfolder}")
         else:
             result.show()
 
     def fetch(self, requests: DataFrame) -> None:
-        """Send requests to the archive and record the answers."""
-        transport = HttpTransport(self.required("url"), self.options.timeout)
-        run_fetch(self.warehouse, requests, transport, FetchPolicy(self.options.workers, self.options.rate))
+        """Send the requests that have a position to the archive, and record the answers."""
+        options = self.options
+        transport = HttpTransport(self.required("url"), options.timeout)
+        policy = FetchPolicy(options.workers, options.rate)
+        run_fetch(self.warehouse, requests.where("sendable"), transport, policy, options.retry_failed)
 
 
 _STREAMS: dict[str, Callable[[Run], runner.StreamJob]] = {
@@ -106,7 +109,11 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _fetch(run: Run) -> None:
     """Call the archive for every location and record the answers."""
     locations, as_of, days = run.input("locations"), run.options.as_of, run.options.days
-    if run.options.only_holes:
+    if run.options.recorded:
+        policy = FetchPolicy.for_replay(run.options.workers)
+        requests = with_recordings(plan_requests(locations, as_of, days), run.input("archive_responses"), policy)
+        run_fetch(run.warehouse, requests, replay_recording, policy, run.options.retry_failed)
+    elif run.options.only_holes:
         stored = upsert.stored_days(run.warehouse)
         known = stored.read() if stored.partitions() else city_days(run.warehouse.read(RAW))
         run.fetch(materialize(requests_for(backfill_ranges(known, locations, as_of, days))))
@@ -151,6 +158,11 @@ def _snapshot(run: Run) -> None:
     run_snapshot(run.warehouse, run.options.run_time)
 
 
+def _repair_history(run: Run) -> None:
+    """Mend the change history's overlaps, gaps and repeats, and set aside what cannot be mended."""
+    repair_history(run.warehouse)
+
+
 def _train(run: Run) -> None:
     """Fit and store a model per city and target."""
     forecast.train_models(run.warehouse, run.warehouse.read(RAW), run.options.targets, run.options.method)
@@ -167,6 +179,22 @@ def _forecast(run: Run) -> None:
     forecast.run_forecast(run.warehouse, run.options.targets, run.options.periods, run.options.method)
 
 
+def _worksheet(run: Run) -> None:
+    """Forecast for chosen cities, and deliver the stacked and the collapsed report, newest first."""
+    options = run.options
+    reports = run_worksheet(run.warehouse, options.cities or run.input("locations"), options.periods, options.level)
+    run.deliver(reports.stacked, "stacked")
+    run.deliver(reports.collapsed, "collapsed")
+
+
+def _shadow(run: Run) -> None:
+    """Reissue the outside forecaster's past forecasts with our own model, and compare the errors."""
+    stored = stored_history(run.warehouse)
+    known = stored.read() if stored.partitions() else run.input("observation_history")
+    issued, actuals = run.input("issued_forecasts"), run.warehouse.read(RAW)
+    run.deliver(shadow.run_shadow(run.warehouse, known, issued, actuals, run.options.method))
+
+
 def _nightly(run: Run) -> None:
     """Run the unfinished stages of a range of nights; with --url, fetch their answers first."""
     options, locations = run.options, run.input("locations")
@@ -194,6 +222,24 @@ def _merge_loads(run: Run) -> None:
     upsert.refresh_metrics(warehouse, batches)
 
 
+def _backfill(run: Run) -> None:
+    """Fill missing days and values from the recorded answers, without overwriting any."""
+    if not backfill.backfilled_days(run.warehouse).partitions():
+        backfill.seed_backfill(run.warehouse, run.warehouse.read(RAW))
+    backfill.run_backfill(run.warehouse, run.responses(), run.options.as_of)
+
+
+def _migrate(run: Run) -> None:
+    """Keep a table of city-days that has the daily minimum too, and apply the loads to it."""
+    inputs = run.warehouse.read(RAW), run.input("minmax_observations"), run.input("observation_loads")
+    migrate.run_migration(run.warehouse, *inputs)
+
+
+def _curate(run: Run) -> None:
+    """Publish the raw table's plausible rows under their listed cities, a row per day."""
+    curate.publish_curated(run.warehouse, run.input("locations"))
+
+
 def _retain(run: Run) -> None:
     """Cut the raw table down to the lookback and move the rest to a table of expired rows."""
     housekeeping.apply_retention(run.warehouse, run.options.as_of, run.options.days)
@@ -242,20 +288,26 @@ def _queries(run: Run) -> None:
 
 
 _NIGHT = ("--as-of", "--days")
-_ARCHIVE = ("--url", "--workers", "--rate", "--timeout")
+_ARCHIVE = ("--url", "--workers", "--rate", "--timeout", "--retry-failed")
 _COMMANDS = {
-    "fetch": (_fetch, *_NIGHT, *_ARCHIVE, "--only-holes"),
+    "fetch": (_fetch, *_NIGHT, *_ARCHIVE, "--only-holes", "--recorded"),
     "ingest": (_ingest, *_NIGHT, "--strict"),
     "export-csv": (_export_csv, "folder", *_NIGHT),
     "load-csv": (_load_csv, "folder"),
     "load-tables": (_load_tables, "--with-minimums"),
     "transform": (_transform,),
     "snapshot": (_snapshot, "--run-time"),
+    "repair-history": (_repair_history,),
     "train": (_train, "--targets", "--method"),
     "predict": (_predict, "--periods", "--level", "--no-negative-rain"),
     "forecast": (_forecast, "--targets", "--method", "--periods"),
+    "worksheet": (_worksheet, "--cities", "--periods", "--level", "--output"),
+    "shadow": (_shadow, "--method", "--output"),
     "nightly": (_nightly, *_NIGHT, "--since", "--stop-after", *_ARCHIVE),
     "merge-loads": (_merge_loads, "--from-answers", "--since"),
+    "backfill": (_backfill, "--as-of"),
+    "migrate": (_migrate,),
+    "curate": (_curate,),
     "retain": (_retain, *_NIGHT),
     "clean": (_clean,),
     "archive": (_archive, "--months"),
@@ -283,6 +335,9 @@ def _arguments(now: datetime) -> dict[str, dict]:
         "--workers": {"type": int, "default": FetchPolicy.workers, "help": "tasks that call the archive"},
         "--rate": {"type": float, "default": FetchPolicy.calls_per_second, "help": "calls per second in all"},
         "--timeout": {"type": float, "default": HttpTransport.timeout_seconds, "help": "seconds per call"},
+        "--retry-failed": {"action": "store_true", "help": "ask again where an earlier run got no valid answer"},
+        "--recorded": {"action": "store_true", "help": "answer the night's requests from the data folder's calls"},
+        "--cities": {"nargs": "+", "help": "exact names; all listed locations"},
         "--only-holes": {"action": "store_true", "help": "ask only for days that are missing"},
         "--from-answers": {"action": "store_true", "help": "merge recorded answers instead of load batches"},
         "--with-minimums": {"action": "store_true", "help": "also load the table with daily minimums"},

@@ -184,13 +184,24 @@ def broken_histories(history: DataFrame) -> DataFrame:
     )
 
 
+def _flaw() -> Column:
+    return F.expr(
+        "CASE WHEN city IS NULL OR obs_date IS NULL THEN 'no_key' WHEN valid_to <= valid_from THEN 'empty_interval' END"
+    )
+
+
+def beyond_repair(history: DataFrame) -> DataFrame:
+    """The rows that ``repaired`` leaves out, each with its ``reason``."""
+    return history.withColumn("reason", _flaw()).where("reason IS NOT NULL")
+
+
 def repaired(history: DataFrame) -> DataFrame:
     """A sound history in which each version lasts until its key's next one starts, and the last is open.
 
     Rows without a key and empty intervals go. Versions that start together become one, and so do
     successive versions that agree in the checked measures. A sound history is left as it is.
     """
-    starts = keyed(history).where("valid_to IS NULL OR valid_to > valid_from")
+    starts = history.where(_flaw().isNull())
     return versions_of_readings(
         starts.groupBy(*DAY_KEY, F.col("valid_from").alias("fetched_at")).agg(*greatest_finite(MEASURES))
     )

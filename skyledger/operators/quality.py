@@ -1,6 +1,6 @@
 """Data tests on keys, plausibility rules for values, and checks on city labels."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +62,15 @@ def plausible(observations: DataFrame) -> DataFrame:
     return observations.withColumns(finite_values(MEASURES)).where(~_breaks_a_rule())
 
 
+def broken_rules(rules: Mapping[str, str] = PLAUSIBILITY_RULES) -> Column:
+    """The names of the rules that a row breaks, separated by commas."""
+    return F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in rules.items()))
+
+
 def implausible(observations: DataFrame) -> DataFrame:
-    """All other rows, with ``reasons``: the names of the rules they break, separated by commas."""
-    reasons = F.concat_ws(",", *(F.when(F.expr(rule), name) for name, rule in PLAUSIBILITY_RULES.items()))
-    return observations.withColumns(finite_values(MEASURES)).where(_breaks_a_rule()).withColumn("reasons", reasons)
+    """The rows that are not ``plausible``, with their ``broken_rules`` as ``reasons``."""
+    rows = observations.withColumns(finite_values(MEASURES)).where(_breaks_a_rule())
+    return rows.withColumn("reasons", broken_rules())
 
 
 def resolve_labels(observations: DataFrame, locations: DataFrame) -> DataFrame:

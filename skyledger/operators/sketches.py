@@ -45,6 +45,12 @@ def load_sketches(loads: DataFrame) -> DataFrame:
     )
 
 
+def add_sketches(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The ``load_sketches`` that the loads behind ``first`` and ``second`` would give together."""
+    unions = (F.hll_union_agg(name).alias(name) for name in ("cities", "city_days"))
+    return first.unionByName(second).groupBy("fetch_date").agg(F.sum("n_rows").alias("n_rows"), *unions)
+
+
 def load_coverage(sketches: DataFrame) -> DataFrame:
     """Distinct cities and city-days per fetch date and so far, from ``load_sketches`` alone."""
     # One window is enough: its input is a few kilobytes per calendar day, whatever the size of the loads.

@@ -45,6 +45,11 @@ def timeline_union_all(observations: DataFrame, forecasts: DataFrame, targets: S
     return _stacked(observations, forecasts, targets).select("da", *value_columns(targets), "city")
 
 
+def stacked_with_bounds(observations: DataFrame, forecasts: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """Every actual and every forecast as a row of its own, with bounds."""
+    return _stacked(observations, forecasts, targets).select("da", *value_columns(targets), *BOUNDS, "city")
+
+
 def timeline_union_distinct(
     observations: DataFrame,
     forecasts: DataFrame,
@@ -52,8 +57,7 @@ def timeline_union_distinct(
     targets: Sequence[str] = TARGETS,
 ) -> DataFrame:
     """The distinct actual and forecast rows of ``cities``, with bounds."""
-    stacked = _stacked(observations, forecasts, targets).select("da", *value_columns(targets), *BOUNDS, "city")
-    return filter_cities(stacked.distinct(), cities)
+    return filter_cities(stacked_with_bounds(observations, forecasts, targets).distinct(), cities)
 
 
 def collapse_sparse(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The fetch job: call the archive and keep every answer, so that loads can be repeated without it."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,42 +9,61 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import iso_date
 from skyledger.operators.payloads import parse_payload
-from skyledger.sources.archive import FetchPolicy, Transport, archive_source
+from skyledger.sources.archive import REQUEST_KEY, FetchPolicy, Transport, archive_source
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 
+UNANSWERED = "unanswered_requests"
+
+_CALLS = f"{schemas.ARCHIVE_RESPONSES}, attempt_no INT, outcome STRING"
+# A response id holds the number of its commit, above the bits in which Spark numbers up to 1,024 tasks' rows.
+_COMMIT_SHIFT = 43
 _BY_NIGHT = Partitioning("night", lambda: iso_date(F.col("end_date")))
-_REQUEST_KEY = ["city", "start_date", "end_date"]
+_BY_NIGHT_AND_COMMIT = _BY_NIGHT.then(Partitioning("commit", lambda: F.shiftright("response_id", _COMMIT_SHIFT)))
 
 log = logging.getLogger(__name__)
 
 
 def recorded_responses(warehouse: Warehouse) -> PartitionedTable:
-    """Every call made so far, partitioned by the last day asked for."""
-    return warehouse.partitioned("archive_responses", schemas.ARCHIVE_RESPONSES, _BY_NIGHT)
+    """Every call made so far, with a folder for each commit and last day asked for."""
+    return warehouse.partitioned("archive_responses", _CALLS, _BY_NIGHT_AND_COMMIT)
+
+
+def _without(requests: DataFrame, calls: DataFrame) -> DataFrame:
+    made = calls.select(*(F.col(name).cast("string") for name in REQUEST_KEY)).distinct()
+    return requests.join(made, REQUEST_KEY, "left_anti")
 
 
 def run_fetch(
-    warehouse: Warehouse, requests: DataFrame, transport: Transport, policy: FetchPolicy = FetchPolicy()
+    warehouse: Warehouse,
+    requests: DataFrame,
+    transport: Transport,
+    policy: FetchPolicy = FetchPolicy(),
+    retry_failed: bool = False,
 ) -> int:
-    """Send the requests that have no valid answer on record, and record the calls. Returns their number.
+    """Send the requests that are not on record yet, and record the calls. Returns their number.
 
-    Running the job again therefore retries just the cities that failed.
+    Finished requests are committed slice by slice, so a stopped run loses one slice at most and its repeat sends
+    only the rest. With ``retry_failed``, requests that ended without a valid answer are sent again too. Those left
+    without an ok answer are listed in ``UNANSWERED``.
     """
-    table = recorded_responses(warehouse)
-    nights = table.partitions_of(requests)
-    recorded = table.read(nights)
-    answered = parse_payload(recorded).where("daily IS NOT NULL")
-    pending = requests.join(
-        answered.select(*(F.col(name).cast("string") for name in _REQUEST_KEY)).distinct(), _REQUEST_KEY, "left_anti"
-    )
-    last_id = table.read().agg(F.max("response_id")).first()[0] or 0
-    response_id = last_id + 1 + F.monotonically_increasing_id()
-    # A call cannot be recomputed, so the task that makes it also writes it. If that task is lost and
-    # retried, only the attempt that commits is recorded.
-    calls = materialize(archive_source(pending, transport, policy).withColumn("response_id", response_id))
-    table.replace(recorded.unionByName(calls), partitions=nights)
-    n_calls = calls.count()
-    log.info("recorded %d archive calls", n_calls)
+    table, nights = recorded_responses(warehouse), _BY_NIGHT.labels_of(requests)
+
+    def recorded() -> DataFrame:
+        return table.read(label for label in table.partitions() if table.partitioning.outer(label) in nights)
+
+    finished = parse_payload(recorded()).where("daily IS NOT NULL") if retry_failed else recorded()
+    pending = materialize(_without(requests, finished))
+    n_slices, n_calls = math.ceil(pending.count() / (policy.calls_per_second * policy.commit_seconds)), 0
+    for number in range(n_slices):
+        due = pending.where(F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(n_slices)) == number)
+        response_id = (table.next_version() << _COMMIT_SHIFT) + F.monotonically_increasing_id()
+        # A call cannot be recomputed, so the task that makes it also writes it. If that task is lost and
+        # retried, only the attempt that commits is recorded.
+        calls = archive_source(due, transport, policy).withColumn("response_id", response_id)
+        n_calls += table.replace(calls, partitions=[])["n_rows"]
+    unanswered = _without(requests.select(*REQUEST_KEY), recorded().where("outcome = 'ok'"))
+    n_unanswered = warehouse.materialize_table(UNANSWERED, unanswered)["n_rows"]
+    log.info("recorded %d archive calls; %d requests are in %s", n_calls, n_unanswered, UNANSWERED)
     return n_calls

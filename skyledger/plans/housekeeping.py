@@ -71,26 +71,42 @@ def monthly_archive(warehouse: Warehouse) -> PartitionedTable:
     return warehouse.partitioned("monthly_archive", OBSERVATIONS, BY_MONTH)
 
 
+def _manifest_of(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(BY_MONTH.label().alias("obs_month")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("city").alias("n_cities"),
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+    )
+
+
+def _shrinking_months(archived: DataFrame, observations: DataFrame) -> list[str]:
+    """The months in which some day has fewer of ``observations`` than the archive holds."""
+    both = archived.selectExpr("obs_date", "-1 AS gain").unionByName(observations.selectExpr("obs_date", "1 AS gain"))
+    return BY_MONTH.labels_of(both.groupBy("obs_date").agg(F.sum("gain").alias("gain")).where("gain < 0"))
+
+
 def archive_months(warehouse: Warehouse, observations: DataFrame, months: list[str] | None = None) -> DataFrame:
     """Write the rows of ``months``, or of every month they have, over those months of the archive.
 
     Other months' files stay untouched. The written files are read back into the manifest, which is
     checked against the number of rows sent, stored and returned.
+
+    Only a month that is named may lose rows. Otherwise one that would, as after retention has cut into it, stays
+    as it is, and ``ValueError`` names it once the others are written.
     """
     archive = monthly_archive(warehouse)
     if months is None:
         months = archive.partitions_of(observations)
+        archived = set(months).intersection(archive.partitions())
+        if archived and (refused := _shrinking_months(archive.read(archived), observations)):
+            archive_months(warehouse, observations, [month for month in months if month not in refused])
+            raise ValueError(f"the archive would lose rows of {', '.join(refused)}; name a month to replace it anyway")
     else:
-        observations = observations.where(BY_MONTH.label().isin(months))
+        observations = observations.where(BY_MONTH.holds(months))
     n_sent = archive.replace(observations, partitions=months)["n_rows"]
 
-    manifest = archive.read(months).groupBy(BY_MONTH.label().alias("obs_month")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("city").alias("n_cities"),
-        F.min("obs_date").alias("first_date"),
-        F.max("obs_date").alias("last_date"),
-    )
-    rewritten = F.col("obs_month").isin(months)
+    manifest, rewritten = _manifest_of(archive.read(months)), F.col("obs_month").isin(months)
     if warehouse.exists(MANIFEST):
         manifest = warehouse.read(MANIFEST).where(~rewritten).unionByName(manifest)
     found = warehouse.materialize_table(MANIFEST, manifest, F.sum(F.when(rewritten, F.col("n_rows"))).alias("n_read"))

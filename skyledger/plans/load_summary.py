@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 
 from skyledger.functions.dates import month_label
-from skyledger.operators.sketches import load_sketches
+from skyledger.operators.sketches import add_sketches, load_sketches
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import Partitioning
 from skyledger.sources.warehouse import Warehouse
 
 _SKETCHES = "fetch_date DATE, n_rows BIGINT, cities BINARY, city_days BINARY"
+_BY_FETCH_MONTH = Partitioning("fetch_month", lambda: month_label("fetch_date"))
 
 
-def store_load_sketches(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
-    """Summarize the fetch days in ``loads``, each given whole, and keep all others. Returns all summaries."""
-    by_fetch_month = Partitioning("fetch_month", lambda: month_label("fetch_date"))
-    table = warehouse.partitioned("load_sketches", _SKETCHES, by_fetch_month)
-    table.upsert(materialize(load_sketches(loads)), ["fetch_date"])
+def store_load_sketches(warehouse: Warehouse, loads: DataFrame, batch_id: int) -> DataFrame:
+    """Add a delivery of loads to the summaries of its fetch days, however late it is. Returns all summaries.
+
+    Deliveries are numbered in ascending order. One whose ``batch_id`` has been reached is not counted again.
+    """
+    table = warehouse.partitioned("load_sketches", _SKETCHES, _BY_FETCH_MONTH)
+    last_id = table.last_batch_id()
+    if last_id is None or batch_id > last_id:
+        sketches = materialize(load_sketches(loads))
+        months = table.partitions_of(sketches)
+        table.replace(add_sketches(table.read(months), sketches), partitions=months, batch_id=batch_id)
     return table.read()

@@ -16,7 +16,7 @@ from skyledger.operators.history import DAILY_RUN_TIME
 from skyledger.plans import forecast
 from skyledger.plans.ingest import refresh_from_answers
 from skyledger.plans.raw import RAW
-from skyledger.plans.snapshot import HISTORY, run_snapshot
+from skyledger.plans.snapshot import check_run_order, run_snapshot, stored_history
 from skyledger.plans.transform import run_transform
 from skyledger.schemas import DAY_KEY
 from skyledger.session import in_parallel
@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 def _record_counts(warehouse: Warehouse, night: date, run_time: datetime) -> None:
     """Add the night's row to the run log, counted from the tables as they were written."""
     per_city = warehouse.read(RAW).select(*DAY_KEY).distinct().groupBy("city").count()
-    new_versions = warehouse.read(HISTORY).where(F.col("valid_from") == instant(run_time))
+    new_versions = stored_history(warehouse).read().where(F.col("valid_from") == instant(run_time))
     counts = per_city.selectExpr("count(*) AS n_cities", "coalesce(sum(count), 0) AS n_days").select(
         F.lit(night).alias("as_of"),
         "*",
@@ -48,8 +48,13 @@ def _stages(
 ) -> dict[str, Callable[[], object]]:
     run_time = datetime.combine(night, DAILY_RUN_TIME)
     read = warehouse.read
+
+    def refresh() -> None:
+        check_run_order(warehouse, run_time)
+        refresh_from_answers(warehouse, locations, responses, night, days)
+
     return {
-        "refresh": lambda: refresh_from_answers(warehouse, locations, responses, night, days),
+        "refresh": refresh,
         # Failing keys are stored and logged but do not stop the night: later stages collapse repeats.
         "transform": lambda: run_transform(warehouse),
         "snapshot": lambda: run_snapshot(warehouse, run_time),

@@ -2,25 +2,29 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.dates import instant
-from skyledger.functions.measures import greatest_finite
-from skyledger.operators.history import repaired, replay_daily_runs, weather_snapshot
+from skyledger.functions.dates import at_time, instant, next_day_at
+from skyledger.functions.measures import finite_values, greatest_finite
+from skyledger.operators.history import DAILY_RUN_TIME, beyond_repair, repaired, replay_daily_runs, weather_snapshot
 from skyledger.operators.observations import keyed, unkeyed
 from skyledger.plans.raw import RAW
 from skyledger.session import in_parallel
 from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning
 from skyledger.sources.warehouse import Warehouse
 
 HISTORY = "observation_history"
 UNKEYED_ROWS = "snapshot_unkeyed_rows"
 REPEATED_KEYS = "snapshot_repeated_keys"
 
+# Each commit of the history carries the time of its latest run, in microseconds since this moment.
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 log = logging.getLogger(__name__)
 
 
@@ -34,16 +38,69 @@ class SnapshotReport:
     n_repeated_keys: int
 
 
+@dataclass(frozen=True)
+class RepairReport:
+    """What became of a damaged history's rows."""
+
+    n_versions: int
+    n_merged: int
+    n_set_aside: int
+
+
+def stored_history(warehouse: Warehouse) -> PartitionedTable:
+    """The type-2 history, partitioned by the month observed."""
+    return warehouse.partitioned(HISTORY, schemas.OBSERVATION_HISTORY, BY_MONTH)
+
+
+def set_aside_versions(warehouse: Warehouse) -> PartitionedTable:
+    """The rows that repairs took out, with their ``reason``, by the ``history_version`` they were taken from."""
+    schema = f"{schemas.OBSERVATION_HISTORY}, reason STRING, history_version INT"
+    by_repair = Partitioning("taken_from", lambda: F.col("history_version").cast("string"))
+    return warehouse.partitioned("history_set_aside", schema, by_repair)
+
+
+def _microseconds(moment: datetime) -> int:
+    return ((moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - _EPOCH) // timedelta(microseconds=1)
+
+
+def check_run_order(warehouse: Warehouse, run_time: datetime) -> None:
+    """Refuse a run from before the history's latest, which would close versions before they began."""
+    latest = stored_history(warehouse).last_batch_id()
+    if latest is not None and _microseconds(run_time) < latest:
+        raise ValueError(f"the history has reached {_EPOCH + timedelta(microseconds=latest)}; {run_time} is earlier")
+
+
+def import_history(warehouse: Warehouse, history: DataFrame, last_run: datetime | None = None) -> int:
+    """Replace the history by versions from elsewhere, and return their number. No run may precede ``last_run``."""
+    versions = history.withColumns(finite_values(schemas.MEASURES))
+    return stored_history(warehouse).replace(versions, batch_id=last_run and _microseconds(last_run))["n_rows"]
+
+
+def _merge_days(table: PartitionedTable, days: DataFrame, run_time: datetime) -> dict:
+    """Rewrite just the months in which a version starts or ends at ``run_time``, and count those versions."""
+    ends = {end: F.col(end) == instant(run_time) for end in ("valid_from", "valid_to")}
+
+    def after_run(months: set[str]) -> DataFrame:
+        return weather_snapshot(table.read(months), days.where(BY_MONTH.holds(months)), run_time)
+
+    months = set(table.partitions_of(days))
+    if known := months.intersection(table.partitions()):
+        changes = after_run(known).where(ends["valid_from"] | ends["valid_to"])
+        months = months.difference(known).union(table.partitions_of(changes))
+    counts = [F.count_if(now).alias(end) for end, now in ends.items()]
+    return table.replace(after_run(months), *counts, partitions=months, batch_id=_microseconds(run_time))
+
+
 def run_snapshot(warehouse: Warehouse, run_time: datetime) -> SnapshotReport:
     """Merge the raw table into the history in one commit. A stopped or finished run can be repeated."""
-    raw, history = warehouse.read(RAW), warehouse.read_or_empty(HISTORY, schemas.OBSERVATION_HISTORY)
+    check_run_order(warehouse, run_time)
+    raw = warehouse.read(RAW)
     days = materialize(
         keyed(raw).groupBy(*schemas.DAY_KEY).agg(*greatest_finite(schemas.MEASURES), F.count("*").alias("n_rows"))
     )
-    changes = [F.count_if(F.col(end) == instant(run_time)).alias(end) for end in ("valid_from", "valid_to")]
     merged, set_aside, repeated = in_parallel(
         warehouse.spark,
-        lambda: warehouse.materialize_table(HISTORY, weather_snapshot(history, days, run_time), *changes),
+        lambda: _merge_days(stored_history(warehouse), days, run_time),
         lambda: warehouse.materialize_table(UNKEYED_ROWS, unkeyed(raw)),
         lambda: warehouse.materialize_table(REPEATED_KEYS, days.where("n_rows > 1").drop(*schemas.MEASURES)),
     )
@@ -54,9 +111,17 @@ def run_snapshot(warehouse: Warehouse, run_time: datetime) -> SnapshotReport:
 
 def rebuild_history(warehouse: Warehouse, loads: DataFrame) -> int:
     """Replace the history by what daily runs over ``loads`` would have left. Returns its versions."""
-    return warehouse.materialize_table(HISTORY, replay_daily_runs(loads))["n_rows"]
+    last_run = loads.agg(at_time(next_day_at(F.max("loaded_at"), DAILY_RUN_TIME), DAILY_RUN_TIME)).first()[0]
+    return import_history(warehouse, replay_daily_runs(loads), last_run)
 
 
-def repair_history(warehouse: Warehouse) -> int:
-    """Replace a damaged history by a sound one. Returns its versions; the old files stay in storage."""
-    return warehouse.materialize_table(HISTORY, repaired(warehouse.read(HISTORY)))["n_rows"]
+def repair_history(warehouse: Warehouse) -> RepairReport:
+    """Replace a damaged history by a sound one. Rows that cannot be mended are set aside first."""
+    table = stored_history(warehouse)
+    version, damaged = warehouse.version(HISTORY), table.read()
+    removed = beyond_repair(damaged).withColumn("history_version", F.lit(version))
+    n_set_aside = set_aside_versions(warehouse).replace(removed, partitions=[str(version)])["n_rows"]
+    n_versions = table.replace(repaired(damaged), batch_id=table.last_batch_id())["n_rows"]
+    report = RepairReport(n_versions, damaged.count() - n_set_aside - n_versions, n_set_aside)
+    log.info("repaired the history: %s", report)
+    return report

@@ -1,5 +1,6 @@
 """Forecasting each series, and merging forecasts with actuals for reports and the dashboard."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import baselines, timeline
 from skyledger.operators.forecast import forecast_fit, forecast_interval
 from skyledger.operators.series import training_series
-from skyledger.plans import forecast, retrain
+from skyledger.plans import forecast, retrain, shadow, worksheet
 from skyledger.plans.raw import RAW
 from skyledger.queries.common import DAYS_CTE, ISSUED_CTE, RAW_CTE, SERIES_CTE, read_days_by_city, warehouse_with
 from skyledger.sources.inputs import read_input, read_inputs
@@ -62,7 +63,25 @@ def forecast_final_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_worksheet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analyst's run: the listed cities' actuals and fresh forecasts with bounds, newest first."""
-    return forecast.run_worksheet(warehouse_with(spark, data_dir, RAW), read_input(spark, data_dir, "locations"))
+    warehouse = warehouse_with(spark, data_dir, RAW)
+    return worksheet.run_worksheet(warehouse, read_input(spark, data_dir, "locations")).stacked
+
+
+def named_city_forecast_run(spark: SparkSession, data_dir: str, cities: Sequence[str] = ("Quenmarrow",)) -> DataFrame:
+    """A forecast on demand for named cities: their actuals and the coming week, a row per day, newest first."""
+    warehouse = warehouse_with(spark, data_dir, RAW)
+    reports = worksheet.run_worksheet(warehouse, cities)
+    if cities:
+        worksheet.publish_city_series(warehouse, cities[0], "temp_max")
+    return reports.collapsed
+
+
+def forecast_shadow_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past issue made again by our own forecaster from what was known that day, beside the outside one."""
+    warehouse = Warehouse.scratch(spark)
+    inputs = read_inputs(spark, data_dir, "observation_history", "issued_forecasts", "observations")
+    shadow.run_shadow(warehouse, *inputs)
+    return warehouse.read(shadow.SHADOW_FORECASTS)
 
 
 def retrain_changed_series(spark: SparkSession, data_dir: str) -> DataFrame:

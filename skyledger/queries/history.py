@@ -17,9 +17,10 @@ def snapshot_merge_run(
     spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 8, 31, 3, 30)
 ) -> DataFrame:
     """The whole history after one snapshot run has merged the raw table into it."""
-    warehouse = warehouse_with(spark, data_dir, RAW, snapshot.HISTORY)
+    warehouse = warehouse_with(spark, data_dir, RAW)
+    snapshot.import_history(warehouse, read_input(spark, data_dir, "observation_history"))
     snapshot.run_snapshot(warehouse, run_time)
-    return history.with_snapshot_key(warehouse.read(snapshot.HISTORY))
+    return history.with_snapshot_key(snapshot.stored_history(warehouse).read())
 
 
 SNAPSHOT_MERGE_RUN_SQL = f"""
@@ -45,7 +46,7 @@ def snapshot_replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rebuilt from all kept loads, as a snapshot run every night would have recorded it."""
     warehouse = Warehouse.scratch(spark)
     snapshot.rebuild_history(warehouse, read_input(spark, data_dir, "observation_loads"))
-    return warehouse.read(snapshot.HISTORY)
+    return snapshot.stored_history(warehouse).read()
 
 
 SNAPSHOT_REPLAY_LOADS_SQL = f"""
@@ -113,9 +114,10 @@ HAVING city IS NULL OR obs_date IS NULL OR n_open != 1 OR n_empty > 0 OR n_overl
 
 def snapshot_repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with its overlaps, gaps and repeats mended, so that the integrity audit finds nothing."""
-    warehouse = warehouse_with(spark, data_dir, snapshot.HISTORY)
+    warehouse = Warehouse.scratch(spark)
+    snapshot.import_history(warehouse, read_input(spark, data_dir, "observation_history"))
     snapshot.repair_history(warehouse)
-    return warehouse.read(snapshot.HISTORY)
+    return snapshot.stored_history(warehouse).read()
 
 
 SNAPSHOT_REPAIR_HISTORY_SQL = f"""

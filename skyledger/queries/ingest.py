@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.observations import city_counts, load_row_count, preview, reconcile
 from skyledger.operators.requests import audit_calls, plan_requests
-from skyledger.plans import ingest, nightly, staging
+from skyledger.plans import fetch, ingest, nightly, staging
 from skyledger.plans.raw import RAW, create_raw_table, refresh_raw_table
 from skyledger.queries.common import ANSWERS_CTE, DAYS_CTE, LAST_NIGHT
 from skyledger.sources import staging_csv
+from skyledger.sources.archive import FetchPolicy, replay_recording, with_recordings
 from skyledger.sources.inputs import read_input, read_inputs
 from skyledger.sources.warehouse import Warehouse
 
@@ -35,8 +36,8 @@ good_lines AS (
            try_cast(nullif(f[4], 'NaN') AS DOUBLE) AS precipitation
     FROM split
     WHERE (f[1] IS NULL OR regexp_full_match(f[1], '\d{4}-\d\d-\d\d') AND try_cast(f[1] AS DATE) IS NOT NULL)
-      AND len(list_filter(f[2:4],
-                          lambda v: NOT regexp_full_match(v, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))) = 0
+      AND len(list_filter(f[2:4], lambda v: NOT regexp_full_match(v, 'NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                                            OR isinf(try_cast(v AS DOUBLE)))) = 0
 )"""
 
 
@@ -215,3 +216,34 @@ SELECT as_of, count(city) AS n_cities, coalesce(sum(n_days), 0)::BIGINT AS n_day
 FROM (SELECT DATE '2025-09-15' + unnest([0, 1, 2]) AS as_of) LEFT JOIN cities USING (as_of)
 GROUP BY as_of
 """
+
+
+def live_archive_fetch(spark: SparkSession, data_dir: str, as_of: date = date(2025, 9, 16)) -> DataFrame:
+    """Every attempt of a fetch for all locations and how it ended, with the recorded calls as the archive."""
+    warehouse, policy = Warehouse.scratch(spark), FetchPolicy.for_replay(spark.sparkContext.defaultParallelism)
+    locations, responses = read_inputs(spark, data_dir, "locations", "archive_responses")
+    requests = with_recordings(plan_requests(locations, as_of), responses, policy)
+    fetch.run_fetch(warehouse, requests, replay_recording, policy)
+    calls = fetch.recorded_responses(warehouse).read()
+    return calls.select("city", "attempt_no", "start_date", "end_date", "http_status", "body", "outcome")
+
+
+LIVE_ARCHIVE_FETCH_SQL = """
+WITH attempts AS (
+    SELECT city, unnest([1, 2, 3, 4]) AS attempt_no, DATE '2025-06-18' AS start_date, DATE '2025-09-16' AS end_date
+    FROM locations
+),
+recorded AS (
+    SELECT *, row_number() OVER (PARTITION BY city, start_date, end_date ORDER BY fetched_at, response_id) AS attempt_no
+    FROM archive_responses
+),
+answered AS (
+    SELECT attempts.*, http_status, body,
+           coalesce(http_status IN (408, 429) OR http_status BETWEEN 500 AND 599, true) AS worth_retrying
+    FROM attempts LEFT JOIN recorded USING (city, attempt_no, start_date, end_date)
+)
+SELECT * EXCLUDE (worth_retrying),
+       CASE WHEN http_status = 200 THEN 'ok' WHEN NOT worth_retrying THEN 'refused'
+            WHEN attempt_no < 4 THEN 'retried' ELSE 'gave_up' END AS outcome
+FROM answered QUALIFY attempt_no <= coalesce(min(attempt_no) FILTER (NOT worth_retrying) OVER (PARTITION BY city), 4)
+"""

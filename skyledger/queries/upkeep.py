@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from skyledger.operators import coverage
 from skyledger.operators.quality import resolve_labels
 from skyledger.operators.sketches import load_coverage
-from skyledger.plans import housekeeping, load_summary, upsert
+from skyledger.plans import backfill, curate, housekeeping, load_summary, migrate, upsert
 from skyledger.plans.raw import RAW
 from skyledger.queries.common import (
+    ANSWERS_CTE,
     AS_OF,
     DAYS_CTE,
     LATEST_CTE,
     RAW_CTE,
+    cleaned_sql,
     read_city_days,
     read_days_by_city,
     warehouse_with,
@@ -175,4 +177,61 @@ FROM observations GROUP BY obs_month
 def approx_load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cities and city-days per fetch day and so far, which shows how much is refetched."""
     loads = read_input(spark, data_dir, "observation_loads")
-    return load_coverage(load_summary.store_load_sketches(Warehouse.scratch(spark), loads))
+    return load_coverage(load_summary.store_load_sketches(Warehouse.scratch(spark), loads, batch_id=0))
+
+
+def backfill_holes_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The stored city-days after their missing days and values were filled from the archive's answers."""
+    warehouse = Warehouse.scratch(spark)
+    backfill.seed_backfill(warehouse, read_input(spark, data_dir, "observations"))
+    backfill.run_backfill(warehouse, read_input(spark, data_dir, "archive_responses"), as_of)
+    mended = backfill.backfilled_days(warehouse).read()
+    return mended.select(*DAY_KEY, *MEASURES, backfill.count_filled().alias("n_filled"))
+
+
+BACKFILL_HOLES_RUN_SQL = f"""
+WITH {DAYS_CTE}, {ANSWERS_CTE},
+dated AS (
+    SELECT *, (fetched_at, response_id, day_index) AS arrival FROM {cleaned_sql("entries")}
+    WHERE obs_date <= DATE '2025-08-31' AND coalesce(temp_max, temp_mean, precipitation) IS NOT NULL
+),
+offers AS (
+    SELECT city, obs_date, arg_max(temp_max, arrival) AS high, arg_max(temp_mean, arrival) AS mean,
+           arg_max(precipitation, arrival) AS rain
+    FROM dated GROUP BY ALL
+)
+SELECT city, obs_date, coalesce(days.temp_max, high) AS temp_max, coalesce(days.temp_mean, mean) AS temp_mean,
+       coalesce(days.precipitation, rain) AS precipitation,
+       (days.temp_max IS NULL AND high IS NOT NULL)::INT + (days.temp_mean IS NULL AND mean IS NOT NULL)::INT
+           + (days.precipitation IS NULL AND rain IS NOT NULL)::INT AS n_filled
+FROM days FULL JOIN offers USING (city, obs_date)
+"""
+
+
+def publish_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listed city and day, folded from the plausible raw rows under every spelling of its name."""
+    warehouse = warehouse_with(spark, data_dir, RAW)
+    curate.publish_curated(warehouse, read_input(spark, data_dir, "locations"))
+    return warehouse.read(curate.CURATED)
+
+
+def migrate_table_add_temp_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored city-days after gaining the daily minimum, and then taking loads that lack it."""
+    warehouse = Warehouse.scratch(spark)
+    inputs = read_inputs(spark, data_dir, "observations", "minmax_observations", "observation_loads")
+    migrate.run_migration(warehouse, *inputs)
+    return warehouse.read(migrate.DAILY).select(*DAY_KEY, "temp_max", "temp_min", "temp_mean", "precipitation")
+
+
+MIGRATE_TABLE_ADD_TEMP_MIN_SQL = f"""
+WITH {DAYS_CTE}, {LATEST_CTE},
+second AS (
+    SELECT city, obs_date, max(COLUMNS('^temp|^precipitation'))
+    FROM {cleaned_sql("minmax_observations", "temp_max temp_min temp_mean precipitation")}
+    WHERE city IS NOT NULL AND obs_date IS NOT NULL GROUP BY ALL
+)
+SELECT city, obs_date, IF(load_id IS NULL, coalesce(d.temp_max, s.temp_max), l.temp_max) AS temp_max, temp_min,
+       IF(load_id IS NULL, coalesce(d.temp_mean, s.temp_mean), l.temp_mean) AS temp_mean,
+       IF(load_id IS NULL, coalesce(d.precipitation, s.precipitation), l.precipitation) AS precipitation
+FROM days d FULL JOIN second s USING (city, obs_date) FULL JOIN latest l USING (city, obs_date)
+"""

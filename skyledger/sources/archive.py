@@ -11,8 +11,12 @@ from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from skyledger.operators.requests import answers_to
+
+REQUEST_KEY = ["city", "start_date", "end_date"]
 # The query parameters of one archive call.
 REQUEST_PARAMETERS = ("latitude", "longitude", "start_date", "end_date", "daily", "timezone")
 
@@ -21,8 +25,12 @@ Answer = tuple[int | None, str | None]
 # Makes one call, given the request's row and the number of the attempt, counted from 1.
 Transport = Callable[[Mapping, int], Answer]
 
-_CALLS = "city STRING, start_date STRING, end_date STRING, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING"
-_CALL_COLUMNS = ["city", "start_date", "end_date", "fetched_at", "http_status", "body"]
+_CALLS = (
+    "city STRING, start_date STRING, end_date STRING, fetched_at TIMESTAMP_NTZ, http_status INT, body STRING, "
+    "attempt_no INT, outcome STRING"
+)
+_CALL_COLUMNS = [*REQUEST_KEY, "fetched_at", "http_status", "body", "attempt_no", "outcome"]
+_MAX_WORKERS = 1024
 _CALLS_PER_BATCH = 500
 
 
@@ -49,20 +57,53 @@ class HttpTransport:
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard to press the archive. ``calls_per_second`` is shared by all ``workers``, retries included."""
+    """How hard to press the archive. ``calls_per_second`` is shared by all ``workers``, retries included.
+
+    A job stores its answers after about as many requests as that rate allows in ``commit_seconds``.
+    """
 
     workers: int = 8
     calls_per_second: float = 10.0
     max_attempts: int = 4
     backoff_seconds: float = 1.0
+    commit_seconds: float = 300.0
 
     def __post_init__(self):
-        if min(self.workers, self.calls_per_second, self.max_attempts) <= 0 or self.backoff_seconds < 0:
-            raise ValueError(f"limits must be positive: {self}")
+        limits = self.workers, self.calls_per_second, self.max_attempts, self.commit_seconds
+        if min(limits) <= 0 or self.backoff_seconds < 0 or self.workers > _MAX_WORKERS:
+            raise ValueError(f"limits must be positive, with at most {_MAX_WORKERS} workers: {self}")
+
+    @classmethod
+    def for_replay(cls, workers: int) -> "FetchPolicy":
+        """A policy for recorded answers, where there is no archive to spare."""
+        return cls(min(workers, _MAX_WORKERS), calls_per_second=100_000, backoff_seconds=0, commit_seconds=10)
+
+
+def with_recordings(requests: DataFrame, responses: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """Give one night's requests the answers ``recorded`` for them, as many as ``policy`` could ask for."""
+    attempt = F.row_number().over(Window.partitionBy("city").orderBy("fetched_at", "response_id"))
+    recordings = (
+        answers_to(requests, responses)
+        .withColumn("attempt", attempt)
+        .where(F.col("attempt") <= policy.max_attempts)
+        .groupBy("city")
+        .agg(F.sort_array(F.collect_list(F.struct("attempt", "http_status", "body"))).alias("recorded"))
+    )
+    return requests.join(recordings, "city", "left")
+
+
+def replay_recording(request: Mapping, attempt: int) -> Answer:
+    """The transport for requests ``with_recordings``. An attempt that was never recorded times out."""
+    recorded = request["recorded"]
+    if recorded is None or attempt > len(recorded):
+        return None, None
+    return recorded[attempt - 1]["http_status"], recorded[attempt - 1]["body"]
 
 
-def _worth_retrying(status: int | None) -> bool:
-    return status is None or status in (408, 429) or status >= 500
+def _outcome(status: int | None, is_last_attempt: bool) -> str:
+    if status is None or status in (408, 429) or 500 <= status <= 599:
+        return "gave_up" if is_last_attempt else "retried"
+    return "ok" if status == 200 else "refused"
 
 
 def make_calls(requests: Iterator[Mapping], transport: Transport, policy: FetchPolicy) -> Iterator[tuple]:
@@ -76,13 +117,14 @@ def make_calls(requests: Iterator[Mapping], transport: Transport, policy: FetchP
             not_before = time.monotonic() + pause
             status, body = transport(request, attempt)
             fetched_at = datetime.now(UTC).replace(tzinfo=None)
-            yield request["city"], request["start_date"], request["end_date"], fetched_at, status, body
-            if not _worth_retrying(status):
+            outcome = _outcome(status, attempt == policy.max_attempts)
+            yield *(request[name] for name in REQUEST_KEY), fetched_at, status, body, attempt, outcome
+            if outcome != "retried":
                 break
 
 
 def archive_source(requests: DataFrame, transport: Transport, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
-    """Send every sendable request, giving one row per call made, failed attempts included.
+    """Send every request, giving one row per call made, failed attempts included.
 
     Each action on the result calls the archive again, so write it once and read what was written.
     """
@@ -92,6 +134,6 @@ def archive_source(requests: DataFrame, transport: Transport, policy: FetchPolic
         while made := list(islice(calls, _CALLS_PER_BATCH)):
             yield pd.DataFrame(made, columns=_CALL_COLUMNS).astype({"http_status": "Int32"})
 
-    shared_out = requests.where("sendable").repartition(policy.workers, "city", "start_date")
+    shared_out = requests.repartition(policy.workers, "city", "start_date")
     calls = shared_out.mapInPandas(fetch, _CALLS)
     return calls.withColumns({name: calls[name].cast("date") for name in ("start_date", "end_date")})

@@ -1,5 +1,7 @@
 """The staging CSV that hands daily rows from a standalone fetch to a standalone load."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +32,11 @@ _DATE = r"(?:\d{4}-\d{2}-\d{2})?"
 _NUMBER = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)?"
 _SOUND_LINE = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD})*+\z"
 _FIVE_FIELDS = rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{4}}\z"
-_RECORD = rf'\A(?:{_DATE}|"{_DATE}")(?:,(?:{_NUMBER}|"{_NUMBER}")){{3}},{_ANY_FIELD}\z'
+# Nearly all numbers are of this form, which cannot overflow a double.
+_PLAIN_NUMBER = r"(?:-?\d{1,20}+(?:\.\d++)?|NaN)?"
+_RECORD, _PLAIN_RECORD = (
+    rf'\A(?:{_DATE}|"{_DATE}")(?:,(?:{number}|"{number}")){{3}},{_ANY_FIELD}\z' for number in (_NUMBER, _PLAIN_NUMBER)
+)
 
 
 def csv_sink(observations: DataFrame, folder: str) -> str:
@@ -70,11 +76,21 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     lines.select("file_name", "line_text").write.partitionBy("file_name").text(folder, lineSep="\r\n")
 
 
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _staged_name(path: Column) -> Column:
+    """The name of the file at a URI, or of the file that ``write_lines`` laid out in that file's folder."""
+    laid_out = F.regexp_extract(_unescaped(path), r"/file_name=([^/]+)/[^/]+\z", 1)
+    return F.when(laid_out != "", _unescaped(laid_out)).otherwise(_unescaped(F.substring_index(path, "/", -1)))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line under ``folder``. Large files are split over tasks."""
     reader = spark.read.schema("line_text STRING").options(recursiveFileLookup=True, lineSep="\n")
     return reader.text(_current_files(spark, folder)).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        _staged_name(F.col("_metadata.file_path")).alias("file_name"),
         F.rtrim("line_text", F.lit("\r")).alias("line_text"),
     )
 
@@ -91,7 +107,10 @@ def _has_good_date() -> Column:
 
 
 def _is_good() -> Column:
-    return F.col("line_text").rlike(_RECORD) & _has_good_date()
+    line = F.col("line_text")
+    measures = F.slice(F.split(line, ","), 2, len(MEASURES))
+    overflows = F.exists(measures, lambda field: F.abs(_content(field).try_cast("double")).eqNullSafe(math.inf))
+    return (line.rlike(_PLAIN_RECORD) | line.rlike(_RECORD) & ~overflows) & _has_good_date()
 
 
 def good_records(lines: DataFrame) -> DataFrame:

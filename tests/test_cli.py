@@ -9,7 +9,7 @@ from skyledger.cli import main
 from skyledger.plans import forecast, housekeeping, upsert
 from skyledger.plans.fetch import run_fetch
 from skyledger.plans.raw import RAW
-from skyledger.plans.snapshot import HISTORY
+from skyledger.plans.snapshot import stored_history
 from skyledger.queries.ingest import DAILY_INGEST_REFRESH_SQL, RAW_TABLE_ROW_COUNT_SQL
 from skyledger.queries.streams import STREAM_CITY_SUMMARY_SQL
 from skyledger.schemas import OBSERVATIONS
@@ -36,7 +36,8 @@ def test_a_batch_goes_through_csv_to_forecasts(run, warehouse, data_dir, tmp_pat
     assert_matches_sql(warehouse.read(RAW), data_dir, DAILY_INGEST_REFRESH_SQL)
 
     run("snapshot")
-    assert warehouse.read(HISTORY).count() == warehouse.read(RAW).select("city", "obs_date").distinct().count()
+    n_days = warehouse.read(RAW).select("city", "obs_date").distinct().count()
+    assert stored_history(warehouse).read().count() == n_days
     run("forecast", "--method", "trend", "--targets", "temp_mean", "precipitation")
     assert "temp_mean_forecast" in warehouse.read(forecast.FINAL).columns
     run("predict", "--periods", 3, "--no-negative-rain")
@@ -53,6 +54,14 @@ def test_failing_data_tests_set_the_exit_code_and_upkeep_runs(run, warehouse):
     assert upsert.stored_days(warehouse).read().count() == upsert.stored_metrics(warehouse).read().count()
 
 
+def test_the_worksheet_delivers_both_reports_for_named_cities(spark, run, warehouse, table, tmp_path):
+    warehouse.materialize_table(RAW, table([(city, day(n), 5, 4, 0) for city in "ABC" for n in (1, 2, 3)], OBSERVATIONS))
+    run("worksheet", "--cities", "A", "C", "--periods", 1, "--output", tmp_path / "reports")
+    stacked, collapsed = (spark.read.parquet(str(tmp_path / "reports" / name)) for name in ("stacked", "collapsed"))
+    assert rows_of(stacked, "city") == [("A",)] * 5 + [("C",)] * 5
+    assert rows_of(collapsed, "city") == [("A",)] * 4 + [("C",)] * 4
+
+
 def test_streams_and_queries(spark, run, warehouse, data_dir, tmp_path):
     read_input(spark, data_dir, "observation_loads").write.parquet(str(tmp_path / "landing"))
     run("stream", "summary", tmp_path / "landing")
@@ -69,7 +78,7 @@ def test_holes_are_fetched_and_merged(spark, warehouse, tmp_path, monkeypatch):
     def transport(request, attempt):
         return answers[request["start_date"], request["end_date"]]
 
-    monkeypatch.setattr(cli, "run_fetch", lambda store, requests, _, policy: run_fetch(store, requests, transport))
+    monkeypatch.setattr(cli, "run_fetch", lambda store, requests, *_: run_fetch(store, requests, transport))
     fetch = "fetch --url https://archive.invalid --as-of 2024-01-04 --days 3 --only-holes"
     for command in ("load-tables", fetch, "merge-loads --from-answers --since 2024-01-01"):
         main([*places, *command.split()], spark)
@@ -78,10 +87,10 @@ def test_holes_are_fetched_and_merged(spark, warehouse, tmp_path, monkeypatch):
 
 
 def test_sql_finds_tables_and_views_that_its_catalog_never_saw(spark, warehouse, table, capsys):
-    warehouse.materialize_table(RAW, table([("Anytown", day(1), 5, 4, 3.25)], OBSERVATIONS))
+    warehouse.materialize_table(RAW, table([("Anytown", day(n), 5, 4, 3.25) for n in (0, 1)], OBSERVATIONS))
     housekeeping.archive_months(warehouse, warehouse.read(RAW))
     namespace = f"{warehouse.namespace}_again"
-    month = f"SELECT obs_month FROM {namespace}.{housekeeping.MANIFEST}"
+    month = f"SELECT max(obs_month) FROM {namespace}.{housekeeping.MANIFEST} NATURAL JOIN {namespace}.monthly_archive"
     statement = f"SELECT city, ({month}) FROM {namespace}.weather_summary"
     main(["--warehouse", warehouse.root, "--namespace", namespace, "sql", statement], spark)
     assert re.search(r"Anytown\| *2024-01", capsys.readouterr().out)

@@ -8,6 +8,7 @@ from urllib.response import addinfourl
 import pytest
 
 from skyledger.operators.requests import plan_requests
+from skyledger.plans import fetch
 from skyledger.plans.fetch import recorded_responses, run_fetch
 from skyledger.plans.ingest import run_ingest
 from skyledger.plans.raw import RAW
@@ -85,17 +86,34 @@ def test_calls_keep_the_rate_limit_and_back_off(monkeypatch):
 def test_a_second_fetch_asks_only_for_what_failed(warehouse, table):
     good = body(["2024-01-01"], [3], [2], [1])
     locations = table([("Quick", 1.0, 1.0), ("Slow", 2.0, 2.0), ("Down", 3.0, 3.0), ("Lost", None, 4.0)], LOCATIONS)
-    requests = plan_requests(locations, day(91))
+    requests = plan_requests(locations, day(91)).where("sendable")
     policy = FetchPolicy(workers=2, calls_per_second=1000, max_attempts=2, backoff_seconds=0)
 
     def flaky(request, attempt):
         return (200, good) if attempt >= request["latitude"] else (None, None)
 
     assert run_fetch(warehouse, requests, flaky, policy) == 5
-    assert run_fetch(warehouse, requests, lambda request, attempt: (200, good), policy) == 1
-    assert run_fetch(warehouse, requests, flaky, policy) == 0
+    assert rows_of(warehouse.read(fetch.UNANSWERED), "city") == [("Down",)]
+    assert run_fetch(warehouse, requests, lambda request, attempt: (200, good), policy, retry_failed=True) == 1
+    assert run_fetch(warehouse, requests, flaky, policy, retry_failed=True) == 0
 
     recorded = recorded_responses(warehouse).read()
     assert recorded.select("response_id").distinct().count() == recorded.count() == 6
     run_ingest(warehouse, locations, recorded, day(91))
     assert rows_of(warehouse.read(RAW)) == [(city, day(1), 3.0, 2.0, 1.0) for city in ("Down", "Quick", "Slow")]
+
+
+def test_a_stopped_fetch_keeps_its_finished_slices_and_sends_only_the_rest(warehouse, table, monkeypatch):
+    requests = plan_requests(table([(f"city {number}", 1.0, 1.0) for number in range(30)], LOCATIONS), day(91))
+    policy = FetchPolicy(workers=2, calls_per_second=1000, backoff_seconds=0, commit_seconds=0.01)
+    slices = iter([archive.archive_source, archive.archive_source, lambda *_: 1 / 0])
+
+    def refuse(request, attempt):
+        return 404, "no such place"
+
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(fetch, "archive_source", lambda *arguments: next(slices)(*arguments))
+        run_fetch(warehouse, requests, refuse, policy)
+    n_kept = recorded_responses(warehouse).read().count()
+    assert 0 < n_kept == 30 - run_fetch(warehouse, requests, refuse, policy) < 30
+    assert rows_of(recorded_responses(warehouse).read(), "city") == rows_of(requests, "city")

@@ -1,5 +1,6 @@
 """Per-series models: worked examples, laws that any forecast must keep, and checks against NumPy."""
 
+import json
 import math
 from collections import defaultdict
 from datetime import date, timedelta
@@ -18,11 +19,12 @@ from skyledger.operators.forecast import (
     forecast_skip_errors,
 )
 from skyledger.operators.series import training_series, series_slice
-from skyledger.plans import forecast
+from skyledger.plans import forecast, worksheet
 from skyledger.plans.raw import RAW, refresh_raw_table
 from skyledger.queries import forecast as queries
 from skyledger.queries.common import SERIES_CTE, warehouse_with
 from skyledger.schemas import OBSERVATIONS
+from skyledger.session import settings_applied
 from skyledger.sources.warehouse import Warehouse
 from tests.support import day, duck, rows_of, sample_dir
 
@@ -76,6 +78,24 @@ def test_one_sensor_fault_barely_moves_the_default_model(table):
     assert all(18 < row.forecast < 22 and row.upper_bound < 25 for row in forecast_interval(models).collect())
 
 
+@pytest.mark.parametrize("length", [91, 1826])
+def test_every_value_enters_the_default_model(table, length):
+    values = [20 + math.sin(n) for n in range(length)]
+    models = fitted(table, "reverting", original=values, oldest_changed=[21, *values[1:]]).collect()
+    assert models[0].model != models[1].model
+    assert all(json.loads(row.model)["p"]["n"] == row.n_values == length for row in models)
+
+
+def test_intervals_ignore_the_seasons_and_vanish_only_for_a_constant(table):
+    noise = np.random.default_rng(0).normal(0, 1, 1500)
+    seasons = 15 * np.sin(np.arange(1500) * 2 * np.pi / 365)
+    series = {"calm": noise, "seasonal": noise + seasons, "desert": [0, 3] + [0] * 400, "weekly": [*range(7)] * 20}
+    forecasts = forecast_interval(fitted(table, "reverting", flat=[7] * 9, **series), periods=1).collect()
+    widths = {row.city: row.upper_bound - row.lower_bound for row in forecasts}
+    assert widths.pop("flat") == 0 < min(widths.values())
+    assert widths["seasonal"] < 1.5 * widths["calm"]
+
+
 def test_the_default_model_stays_finite_on_absurd_values(table):
     models = fitted(table, "reverting", wild=[1e308, 1e308, -1e308] * 5, stuck=[1e308] * 9)
     forecasts = forecast_interval(models).collect()
@@ -170,11 +190,14 @@ def test_the_final_table_has_all_actuals_and_a_sane_week_per_series(spark):
 
 def test_the_worksheet_gives_both_reports_newest_first(spark, odd_dir):
     warehouse = warehouse_with(spark, odd_dir, RAW, "locations")
-    report = forecast.run_worksheet(warehouse, warehouse.read("locations"))
-    days = [row.da or date.min for row in report.collect()]
-    assert days == sorted(days, reverse=True)
-
-    database = duck(odd_dir, report=report, collapsed=warehouse.read(forecast.WORKSHEET_REPORT))
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reports = worksheet.run_worksheet(warehouse, warehouse.read("locations"))
+    assert len(reports.collapsed.inputFiles()) > 1
+    for report in (reports.stacked, reports.collapsed):
+        days = [row.da or date.min for row in report.collect()]
+        assert days == sorted(days, reverse=True)
+
+    database = duck(odd_dir, report=reports.stacked, collapsed=reports.collapsed)
     mismatches = database.sql(f"""
         WITH {SERIES_CTE},
         actuals AS (SELECT DISTINCT obs_date, temp_max, precipitation, city FROM raw SEMI JOIN locations USING (city)),
@@ -189,6 +212,26 @@ def test_the_worksheet_gives_both_reports_newest_first(spark, odd_dir):
     assert mismatches.fetchall() == [(0, 0, 0)]
 
 
+def test_a_run_for_named_cities_reads_one_version_and_leaves_other_cities_alone(spark, warehouse, table, monkeypatch):
+    refresh_raw_table(warehouse, observed(table, A=[4, 4, 4], B=[5, 5, 5], C=[6, 6, 6]))
+    worksheet.run_worksheet(warehouse, ["A", "B", "unknown"], periods=1)
+    refresh_raw_table(warehouse, observed(table, A=[7, 7, 7], B=[8, 8, 8]))
+
+    def fit_during_a_load(series):
+        refresh_raw_table(warehouse, observed(table, A=[9, 9, 9]))
+        return forecast_fit(series)
+
+    monkeypatch.setattr(worksheet, "forecast_fit", fit_during_a_load)
+    reports = worksheet.run_worksheet(warehouse, ["A", "A"], periods=1)
+    expected = [(day(n), "A", 7, None) for n in (1, 2, 3)] + [(day(4), "A", None, 7)]
+    for report in (reports.stacked, reports.collapsed):
+        assert rows_of(report, "da", "city", "temp_max", "temp_max_forecast") == expected
+    assert rows_of(warehouse.read(worksheet.MODELS), "city", "n_values") == [("A", 3), ("B", 3)]
+    assert rows_of(warehouse.read(worksheet.FORECASTS), "city", "forecast") == [("A", 7), ("B", 5)]
+    view = worksheet.publish_city_series(warehouse, "A", "temp_max")
+    assert rows_of(spark.table(view)) == [(day(n), 7) for n in (1, 2, 3)]
+
+
 def test_the_model_beats_the_recent_mean_on_a_withheld_week(spark):
     scores = forecast.evaluate_holdout(warehouse_with(spark, sample_dir("sf0.01"), RAW), date(2025, 8, 21)).collect()
     assert len(scores) == 2

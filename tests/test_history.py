@@ -3,11 +3,13 @@
 from datetime import datetime, timedelta
 from itertools import groupby, product
 
+import pytest
+
 from skyledger.operators.history import broken_histories, known_at, repaired, versions_of_readings
 from skyledger.plans import snapshot
 from skyledger.plans.raw import refresh_raw_table
-from skyledger.plans.snapshot import HISTORY, SnapshotReport, run_snapshot
-from skyledger.schemas import OBSERVATIONS
+from skyledger.plans.snapshot import RepairReport, SnapshotReport, run_snapshot, stored_history
+from skyledger.schemas import OBSERVATION_HISTORY, OBSERVATIONS
 from skyledger.sources.inputs import read_input
 from tests.support import day, rows_of
 
@@ -27,7 +29,7 @@ def test_only_checked_measures_start_versions_and_reruns_change_nothing(warehous
 
     run_snapshot(warehouse, SECOND)
     assert run_snapshot(warehouse, THIRD).n_opened == 0
-    assert rows_of(warehouse.read(HISTORY), "obs_date", "valid_from", "valid_to", "temp_max") == [
+    assert rows_of(stored_history(warehouse).read(), "obs_date", "valid_from", "valid_to", "temp_max") == [
         (day(1), FIRST, None, 20),
         (day(2), FIRST, None, 21),
         (day(3), FIRST, None, 22),
@@ -37,10 +39,33 @@ def test_only_checked_measures_start_versions_and_reruns_change_nothing(warehous
         (day(5), SECOND, None, 24),
         (day(6), SECOND, None, 25),
     ]
-    then = known_at(warehouse.read(HISTORY), SECOND - timedelta(microseconds=1))
+    then = known_at(stored_history(warehouse).read(), SECOND - timedelta(microseconds=1))
     assert rows_of(then, "temp_mean", "revised_later") == [(n, n >= 18) for n in range(15, 20)]
 
 
+def test_months_without_a_change_keep_their_files_and_an_earlier_run_is_refused(warehouse, table):
+    history = stored_history(warehouse)
+    refresh_raw_table(warehouse, table([("A", day(n), 5, 4, 0) for n in (-5, 5)], OBSERVATIONS))
+    run_snapshot(warehouse, FIRST)
+    december = history.read(["2023-12"]).inputFiles()
+    refresh_raw_table(warehouse, table([("A", day(-5), 5, 4, 0), ("A", day(5), 5, 3, 0)], OBSERVATIONS))
+    assert run_snapshot(warehouse, THIRD) == SnapshotReport(1, 1, 0, 0)
+    assert history.read(["2023-12"]).inputFiles() == december
+
+    with pytest.raises(ValueError, match="has reached 2024-02-03"):
+        run_snapshot(warehouse, SECOND)
+    assert warehouse.version(snapshot.HISTORY) == warehouse.version(snapshot.UNKEYED_ROWS) == 2
+
+
+def test_a_repair_accounts_for_every_row(warehouse, table):
+    sound, empty = ("A", day(1), 1, 1, 1, FIRST, None), ("A", day(1), 2, 2, 2, THIRD, SECOND)
+    unkeyed = (None, day(1), 3, 3, 3, FIRST, None)
+    snapshot.import_history(warehouse, table([sound, sound, empty, unkeyed], OBSERVATION_HISTORY))
+    assert [snapshot.repair_history(warehouse) for _ in range(2)] == [RepairReport(1, 1, 2), RepairReport(1, 0, 0)]
+    set_aside = snapshot.set_aside_versions(warehouse).read()
+    assert rows_of(set_aside) == [(*empty, "empty_interval", 1), (*unkeyed, "no_key", 1)]
+
+
 def test_a_repaired_history_passes_the_audit_and_needs_no_second_repair(spark, odd_dir):
     mended = repaired(read_input(spark, odd_dir, "observation_history"))
     assert broken_histories(mended).isEmpty()

@@ -48,7 +48,7 @@ def test_rewriting_a_month_leaves_the_other_months_files(warehouse, table):
     housekeeping.archive_months(warehouse, table(rows, OBSERVATIONS))
     others = archive.read(["2024-01", "undated"]).inputFiles()
 
-    manifest = housekeeping.archive_months(warehouse, table([("B", day(40), 2, 2, 2)], OBSERVATIONS))
+    manifest = housekeeping.archive_months(warehouse, table([("B", day(40), 2, 2, 2)], OBSERVATIONS), ["2024-02"])
     assert rows_of(manifest) == [
         ("2024-01", 1, 1, day(1), day(1)),
         ("2024-02", 1, 1, day(40), day(40)),
@@ -58,6 +58,16 @@ def test_rewriting_a_month_leaves_the_other_months_files(warehouse, table):
     assert all("obs_month=2024-02" in file for file in archive.read(["2024-02"]).inputFiles())
 
 
+def test_archiving_after_retention_loses_no_row(warehouse, table):
+    rows = [("A", day(n), 1, 1, 1) for n in (1, 20, 40, 41)]
+    housekeeping.archive_months(warehouse, table(rows[:3], OBSERVATIONS))
+    warehouse.materialize_table(RAW, table(rows, OBSERVATIONS))
+    housekeeping.apply_retention(warehouse, day(41), days=30)
+    with pytest.raises(ValueError, match="lose rows of 2024-01;"):
+        housekeeping.archive_months(warehouse, warehouse.read(RAW))
+    assert rows_of(housekeeping.monthly_archive(warehouse).read()) == rows
+
+
 def test_quantile_estimates_are_within_a_hundredth_in_rank(spark):
     data_dir = sample_dir("sf0.01")
     groups = duck(data_dir, found=approx_monthly_quantiles(spark, data_dir)).sql(f"""

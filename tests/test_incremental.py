@@ -2,16 +2,20 @@
 
 from datetime import datetime
 
+import pytest
+
+from skyledger.operators import rolling
 from skyledger.operators.forecast import forecast_fit, forecast_predict
 from skyledger.operators.rolling import rolling_metrics
 from skyledger.operators.series import training_series
-from skyledger.operators.sketches import load_coverage
+from skyledger.operators.sketches import load_coverage, load_sketches
 from skyledger.plans import load_summary, retrain, upsert
 from skyledger.plans.forecast import MODELS, train_models
 from skyledger.queries.forecast import retrain_changed_series
 from skyledger.queries.upkeep import UPSERT_LOADS_SQL
 from skyledger.schemas import OBSERVATION_LOADS, OBSERVATIONS
 from skyledger.sources.inputs import read_inputs
+from skyledger.streaming import history, state, summary
 from tests.support import assert_same_table, day, duck, rows_of
 
 METRICS = ("city", "obs_date", "moving_avg_temp", "rolling_precipitation")
@@ -54,6 +58,43 @@ def test_frames_reach_across_many_empty_months(warehouse, table):
     assert rows_of(updated, *METRICS) == [("A", day(50 * n), 1, 8) for n in range(8, 15)]
 
 
+def spy_on(monkeypatch, module, name):
+    """Keep the first argument of every call to a function."""
+    seen, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda rows, *rest: seen.append(rows) or function(rows, *rest))
+    return seen
+
+
+def written_by(action, spark, folder):
+    """The rows of the Parquet files that ``action`` adds under ``folder``."""
+    before = set(folder.rglob("*.parquet"))
+    action()
+    return spark.read.schema("city STRING, obs_date DATE").parquet(*map(str, set(folder.rglob("*.parquet")) - before))
+
+
+def test_one_revised_old_day_windows_thirteen_rows_and_rewrites_one_partition(
+    spark, warehouse, table, tmp_path, monkeypatch
+):
+    rows = [(f"city {number}", day(n), 0, 0, 0) for number in range(20) for n in range(1, 150)]
+    upsert.seed_metrics(warehouse, table(rows, OBSERVATIONS))
+    windowed, revision = spy_on(monkeypatch, rolling, "rolling_metrics"), [load(1, "city 7", 40, 7)]
+    written = written_by(lambda: upsert.refresh_metrics(warehouse, table(revision, OBSERVATION_LOADS)), spark, tmp_path)
+    assert rows_of(windowed[0], "city", "obs_date") == [("city 7", day(n)) for n in range(34, 47)]
+    stored = upsert.stored_metrics(warehouse)
+    assert len(stored.partitions_of(written)) == 1 and stored.read().count() == len(rows)
+    assert rows_of(stored.read().where("moving_avg_temp > 0"), *METRICS) == [("city 7", day(n), 1, 0) for n in range(40, 47)]
+
+
+@pytest.mark.parametrize("job", [summary.JOB, history.JOB], ids=lambda job: job.name)
+def test_a_one_city_batch_neither_shuffles_nor_rewrites_the_month(spark, warehouse, table, tmp_path, monkeypatch, job):
+    month = [load(1, f"city {number}", n, 0) for number in range(40) for n in range(1, 32)]
+    job.apply(warehouse, table(month, OBSERVATION_LOADS), 0)
+    shuffled, revision = spy_on(monkeypatch, state, "latest_per_key"), [load(2, "city 7", 9, 1)]
+    written = written_by(lambda: job.apply(warehouse, table(revision, OBSERVATION_LOADS), 1), spark, tmp_path)
+    assert rows_of(shuffled[0], "city", "obs_date", "load_id") == [("city 7", day(9), 1), ("city 7", day(9), 2)]
+    assert written.select("city").distinct().count() < 20
+
+
 def test_only_changed_series_are_trained_again(warehouse, table):
     lengths = {"same": 3, "revised": 3, "grown": 2, "shrunk": 3, "idle": 3}
     rows = [(city, day(n), n, n, None) for city, length in lengths.items() for n in range(1, length + 1)]
@@ -84,9 +125,11 @@ def test_retraining_equals_training_afresh(spark, odd_dir):
     assert rows_of(retrained, *key, "next_forecast") == rows_of(afresh, *key, "forecast")
 
 
-def test_a_new_fetch_day_needs_no_earlier_loads(warehouse, table):
-    load_summary.store_load_sketches(warehouse, table([load(1, "", n, 0) for n in (1, 2, 2)], OBSERVATION_LOADS))
-    second_day = table([load(2, "", 2, 0), load(2, "B", 2, 0)], OBSERVATION_LOADS)
-    for _ in range(2):
-        coverage = load_coverage(load_summary.store_load_sketches(warehouse, second_day))
-        assert [row[1:] for row in rows_of(coverage)] == [(3, 1, 2, 2), (2, 2, 2, 3)]
+def test_sketches_fed_by_arrival_equal_those_of_all_loads_at_once(warehouse, table):
+    on_time = [load(1, "", n, 0) for n in (1, 2, 2)]
+    with_a_late_load = [load(2, "", 2, 0), load(2, "B", 2, 0), load(1, "C", 1, 0), load(1, "", 1, 0)]
+    for batch_id, rows in [(0, on_time), (1, with_a_late_load), (1, with_a_late_load), (0, on_time)]:
+        sketches = load_summary.store_load_sketches(warehouse, table(rows, OBSERVATION_LOADS), batch_id)
+    coverage = rows_of(load_coverage(sketches))
+    assert coverage == rows_of(load_coverage(load_sketches(table(on_time + with_a_late_load, OBSERVATION_LOADS))))
+    assert [row[1:] for row in coverage] == [(5, 2, 3, 3), (2, 2, 2, 4)]

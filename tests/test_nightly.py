@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from skyledger.plans import nightly
-from skyledger.plans.snapshot import HISTORY, run_snapshot
+from skyledger.plans.raw import RAW
+from skyledger.plans.snapshot import run_snapshot, stored_history
 from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS
 from skyledger.sources.warehouse import Warehouse
 from tests.odd_tables import body
@@ -33,4 +34,9 @@ def test_a_stop_and_a_crash_change_nothing(spark, warehouse, table, monkeypatch)
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.namespace}_again")
     assert nightly.run_nights(reopened, *inputs, day(91), day(92)) == {day(91): [], day(92): ["snapshot", "counts"]}
     assert rows_of(reopened.read(nightly.NIGHTLY_COUNTS)) == [(day(91), 1, 3, 3, 7), (day(92), 1, 4, 2, 7)]
-    assert reopened.read(HISTORY).count() == 5
+    assert stored_history(reopened).read().count() == 5
+
+    raw_version = reopened.version(RAW)
+    with pytest.raises(ValueError, match="is earlier"):
+        nightly.run_nights(reopened, *inputs, day(90), day(92))
+    assert reopened.version(RAW) == raw_version

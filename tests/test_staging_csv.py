@@ -9,7 +9,7 @@ import pytest
 from skyledger.plans.raw import RAW
 from skyledger.plans.staging import REJECTED_LINES, LoadReport, load_csv
 from skyledger.schemas import OBSERVATIONS
-from skyledger.sources.staging_csv import HEADER, csv_sink, csv_source
+from skyledger.sources.staging_csv import HEADER, csv_sink, csv_source, write_lines
 from tests.support import day, failing, rows_of
 
 COLUMNS = ("city", "obs_date", "temp_max", "temp_mean", "precipitation")
@@ -63,6 +63,8 @@ def test_every_line_is_skipped_loaded_or_quarantined(warehouse, tmp_path):
         "01/02/2024,1,1,1,A": "bad_date",
         '2024-01-01,1,"1,5",1,A': "bad_number",
         "2024-01-01,1,1,trace,A": "bad_number",
+        "2024-01-01,1e999,1,1,A": "bad_number",
+        f'2024-01-01,1,1,"-{"9" * 400}",A': "bad_number",
     }
     folder = tmp_path / "staged"
     folder.mkdir()
@@ -78,4 +80,11 @@ def test_every_line_is_skipped_loaded_or_quarantined(warehouse, tmp_path):
     ]
     rejected = warehouse.read(REJECTED_LINES).collect()
     assert {row.line_text: row.reason for row in rejected} == bad
-    assert all(row.file_name.endswith("two.csv") for row in rejected)
+    assert all(row.file_name == "two.csv" for row in rejected)
+
+
+def test_rejected_lines_carry_the_name_they_were_staged_under(warehouse, table, tmp_path):
+    lines = [("a+b 100%.csv", "first"), ("in/my file:1.csv", "second")]
+    write_lines(table(lines, "file_name STRING, line_text STRING"), str(tmp_path / "staged"))
+    load_csv(warehouse, str(tmp_path / "staged"))
+    assert rows_of(warehouse.read(REJECTED_LINES), "file_name", "line_text") == lines

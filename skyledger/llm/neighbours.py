@@ -1,52 +1,49 @@
 """Pairs each document with the next in id order, without bringing the corpus into one window."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.rows import unwrap, wrap
+from skyledger.llm.rows import key_columns, unwrap, wrap
 
-_RANGES_PER_PARTITION = 8
+_RANGES_PER_PARTITION = 32
 _MAX_RANGES = 2**18
 
 
-def rank_among(value: Column, borders: list[int]) -> Column:
-    """How many of the ascending ``borders`` are less than ``value``, by binary search."""
-    table = F.from_json(F.lit(str(borders)), "array<long>")
-    steps = F.array(*(F.lit(2**power) for power in reversed(range(len(borders).bit_length() or 1))))
+def rank_among(value: Column, borders: Column, n_borders: int) -> Column:
+    """How many of the ascending array ``borders`` are less than ``value``, by binary search."""
+    steps = F.lit([2**power for power in reversed(range(n_borders.bit_length() or 1))])
     return F.aggregate(
-        steps, F.lit(0), lambda rank, step: F.when(F.get(table, rank + step - 1) < value, rank + step).otherwise(rank)
+        steps, F.lit(0), lambda rank, step: F.when(F.get(borders, rank + step - 1) < value, rank + step).otherwise(rank)
     )
 
 
-def _range_ends(docs: DataFrame) -> list[int]:
-    """Ids of the table, the greatest among them, that cut it into ranges of about equal size."""
+def _range_ends(docs: DataFrame, key: Column) -> list[dict]:
+    """Keys of the table in order, the greatest among them, picked by hash so that they cut it about evenly."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges, doc_id = min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES), F.col("doc_id").cast("long")
-    shares = F.split(F.lit(",".join(str(step / ranges) for step in range(1, ranges))), ",").cast("array<double>")
-    inner, last = docs.agg(F.percentile_approx(doc_id, shares, 4 * ranges), F.max(doc_id)).first()
-    return sorted({*inner, last}) if inner else [0]
+    spacing = docs.count() // min(partitions * _RANGES_PER_PARTITION, _MAX_RANGES) + 1
+    picked = F.when(F.pmod(F.xxhash64(key), F.lit(spacing)) == 0, key)
+    inner, last = docs.agg(F.collect_set(picked), F.max(key)).first()
+    return [end.asDict() for end in sorted({*inner, last} - {None})]
 
 
 def with_next(docs: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``next``: ``columns`` of the next row by descending id, or of the first after the last.
 
-    Tied ids are ordered by text. A row without an id is outside the order, and is its own next.
-
-    Rows are shuffled once, by ranges of ids. The row at the top of a range is also lent to the range above it,
-    whose last row it follows.
+    Null and tied ids are ordered by the package's rules, and repeated rows follow each other. Rows are shuffled
+    once, by ranges of keys. The row at the top of a range is also lent to the range above, whose last row it follows.
     """
-    ends = _range_ends(docs)
-    doc_id = F.col("row.doc_id").cast("long")
-    own = F.when(doc_id.isNull(), -1 - F.pmod(F.hash("row.text"), len(ends))).otherwise(rank_among(doc_id, ends))
-    on_top = F.get(F.from_json(F.lit(str(ends)), "array<long>"), F.col("own")) == doc_id
+    ends = _range_ends(docs, F.struct(*key_columns()))
+    table = F.from_json(F.lit(json.dumps(ends)), "array<struct<doc: long, variant: long>>")
+    on_top = F.get(table, F.col("own")) == F.col("key")
     dealt = (
-        wrap(docs)
-        .withColumn("own", own)
-        .withColumn("lent", F.explode(F.when(on_top, F.lit([False, True])).otherwise(F.lit([False]))))
+        wrap(docs, F.struct(*key_columns()).alias("key"))
+        .withColumn("own", rank_among(F.col("key"), table, len(ends)))
+        .withColumn("lent", F.explode_outer(F.when(on_top, F.lit([False, True])).otherwise(F.lit([False]))))
         .withColumn("range", F.when(F.col("lent"), (F.col("own") + 1) % len(ends)).otherwise(F.col("own")))
         .repartition("range")
     )
     values = F.struct(*(F.col("row")[name].alias(name) for name in columns))
-    following = F.lead(values).over(Window.partitionBy("range").orderBy("lent", doc_id.desc(), "row.text"))
-    paired = dealt.withColumn("next", following).where(~F.col("lent"))
-    return unwrap(paired, next=F.when(doc_id.isNull(), values).otherwise(F.col("next")))
+    following = F.lead(values).over(Window.partitionBy("range").orderBy("lent", F.desc("key")))
+    return unwrap(dealt.withColumn("next", following).where(~F.col("lent")), next=F.col("next"))

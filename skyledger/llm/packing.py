@@ -88,7 +88,7 @@ def pack_batches(
     A long document continues over several sequences. One without tokens gets a row with no bucket or batch. Every
     row is packed, whether its id is null, tied or repeated. Other columns are left out; an empty table gives no rows.
 
-    The driver sees at most ``max_length`` counts of lengths, and a count for each of 2**14 shards of a bucket.
+    Only counts are collected: one per length, and one for each of at most 2**14 shards of a bucket.
     """
     if buckets < 1 or not 1 <= max_length <= batch_tokens:
         raise ValueError("there must be a bucket, and a batch must hold a sequence of max_length tokens")
@@ -101,7 +101,8 @@ def pack_batches(
     with intermediate_tables(spark) as store:
         counts = store(sequences.groupBy("n_tokens", "shard").count()).where("n_tokens > 0")
         borders = optimal_borders(dict(counts.groupBy("n_tokens").sum("count").collect()), buckets)
-        bucket = F.when(F.col("n_tokens") > 0, rank_among(F.col("n_tokens"), borders))
+        length = F.col("n_tokens")
+        bucket = F.when(length > 0, rank_among(length, F.lit(borders).cast("array<int>"), len(borders)))
         sizes = counts.withColumn("bucket", bucket).groupBy("bucket", "shard").sum("count").collect()
     layout = small_table(
         spark,

@@ -1,6 +1,7 @@
 """The multiset hash: its definition, its algebra and its likeness."""
 
 from hashlib import sha256, sha512
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -50,10 +51,12 @@ def test_likeness_estimates_the_share_of_common_paragraphs(table):
 
 
 def test_the_next_row_is_defined_for_tied_missing_and_lone_ids(table):
-    rows = [(2**62, "top"), (5, "b"), (5, "a"), (5, "a"), (-(2**63), "bottom"), (None, "apart")]
-    assert rows_of(with_next(table(rows, DOCUMENTS), "text"), "text", "next.text") == sorted(
-        [("top", "a"), ("a", "a"), ("a", "b"), ("b", "bottom"), ("bottom", "top"), ("apart", "apart")]
-    )
+    rows = [(2**62, "top"), (5, "tie a"), (5, "tie b"), (5, "tie b"), (-(2**63), "low"), (None, "nil")]
+    pairs = rows_of(with_next(table(rows, DOCUMENTS), "text"), "text", "next.text")
+    assert sorted(following for _, following in pairs) == sorted(text for _, text in rows)
+    cycle = ["nil", "top", "tie", "tie", "tie", "low", "nil"]
+    assert sorted((text[:3], following[:3]) for text, following in pairs) == sorted(pairwise(cycle))
+    assert with_next(table([], DOCUMENTS), "text").isEmpty()
     assert rows_of(with_next(table([(3, "alone")], DOCUMENTS), "text"), "next.text") == [("alone",)]
 
 

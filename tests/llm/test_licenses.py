@@ -31,7 +31,7 @@ def test_the_filters_lose_no_pair(table, percent):
 
 def test_notices_are_labelled_across_wrapped_lines_but_not_across_blocks_or_documents(table):
     rows = [
-        (1, "Intro.\n * Permission is hereby granted, free of\r\n * charge, to any person obtaining a copy of this code"),
+        (1, "Hi.\n * Permission is hereby granted, free of\r\n * charge, to any person obtaining a copy of this code"),
         (2, "Licensed under CC BY-NC 4.0. ALL RIGHTS\n\nreserved"),
         (3, "It lay under the\n\nMIT License, or under the Apache License. cc"),
         (4, "by all rights"),

@@ -61,4 +61,5 @@ def test_a_block_is_found_at_any_shift_and_its_first_copy_stays(table):
 def test_the_query_covers_the_sample_without_python(spark, corpus_dir):
     cleaned = line_chunk_dedup(spark, corpus_dir)
     assert not runs_python(cleaned)
-    assert rows_of(cleaned, "doc_id", "text") == brute_force(rows_of(read_documents(spark, corpus_dir), "doc_id", "text"))
+    rows = rows_of(read_documents(spark, corpus_dir), "doc_id", "text")
+    assert rows_of(cleaned, "doc_id", "text") == brute_force(rows)

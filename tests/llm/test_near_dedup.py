@@ -30,7 +30,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
         words = (text or "").encode().lower().split()
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
-    least = least_reachable(sets, [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    least = least_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
 
 
@@ -61,7 +62,8 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_screen(own):
 
 def test_components_settle_when_no_task_sees_a_whole_one(spark, table):
     nodes = random.Random(0).sample(range(-1000, 1000), 500)
-    links = [*pairwise(nodes[:200]), *((nodes[200], node) for node in nodes[200:480]), *zip(nodes[480::2], nodes[481::2])]
+    chain, star = pairwise(nodes[:200]), [(nodes[200], node) for node in nodes[200:480]]
+    links = [*chain, *star, *zip(nodes[480::2], nodes[481::2])]
     with intermediate_tables(spark) as store:
         stored = store(table(links * 2, "node long, parent long").repartition(16))
         found = rows_of(connected_components(stored, store, links_per_task=24))

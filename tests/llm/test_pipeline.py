@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.corpora import Prose
+from tests.llm.corpora import DOCUMENTS, Prose
 from tests.support import rows_of, sample_dir
 
 
@@ -44,5 +44,5 @@ def test_each_planted_case_is_caught_and_clean_documents_reach_the_batches_whole
 
 def test_a_shortened_text_gets_its_new_length_and_an_emptied_one_goes(spark, table):
     passage = Prose(15).words(13)
-    docs = table([(1, passage, -1), (2, f"é {passage}", -1), (3, passage, -1)], "doc_id long, text string, n_chars long")
+    docs = table([(1, passage, -1), (2, f"é {passage}", -1), (3, passage, -1)], f"{DOCUMENTS}, n_chars long")
     assert rows_of(corpus_pipeline.substring_dedup(spark, docs, "")) == [(1, passage, -1), (2, "é", 1)]

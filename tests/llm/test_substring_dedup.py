@@ -31,7 +31,8 @@ def test_it_equals_brute_force_even_when_shards_overflow(table, size, shard_piec
 
 
 def test_the_layout_stays_and_only_a_smaller_id_counts(table):
-    rows = [(1, "a b c a b c"), (2, "x\na b\tc y\nz"), (3, "w a b c\n"), (4, "p q r"), (4, "p q r s"), (None, "p q r t")]
+    rows = [(1, "a b c a b c"), (2, "x\na b\tc y\nz"), (3, "w a b c\n")]
+    rows += [(4, "p q r"), (4, "p q r s"), (None, "p q r t")]
     assert rows_of(remove_repeated_phrases(table(rows, DOCUMENTS), 3), "doc_id", "text") == [
         (1, "a b c a b c"),
         (2, "x\ny\nz"),

@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import Texts, Words, byte_class, expand, gram_hashes, mix, starts_of_runs
 from skyledger.llm.rows import slices, struct_udf, text_bytes, with_fields

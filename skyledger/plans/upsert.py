@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import rolling
-from skyledger.operators.footprint import Footprint
 from skyledger.operators.joins import lookup_join
 from skyledger.operators.loads import FETCH_ORDER, latest_readings, merge_readings, never_fetched
 from skyledger.operators.observations import days_by_city
 from skyledger.schemas import DAY_KEY, OBSERVATIONS
+from skyledger.sources.footprint import Footprint
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import BY_CITY_AND_MONTH, BY_MONTH, PartitionedTable
+from skyledger.sources.tables import BY_MONTH, PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 
 # ``changed_in`` is the number of the table version in which a row's values last changed.
@@ -73,7 +73,7 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> MergeReport:
 
 def stored_metrics(warehouse: Warehouse) -> PartitionedTable:
     """The rolling metrics of every city-day. They are stored with their inputs, so both commit together."""
-    return warehouse.partitioned("rolling_metrics", _METRICS, BY_CITY_AND_MONTH)
+    return warehouse.partitioned("rolling_metrics", _METRICS, warehouse.by_city_and_month)
 
 
 def seed_metrics(warehouse: Warehouse, observations: DataFrame) -> None:

@@ -22,15 +22,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import iso_date, month_label
-from skyledger.operators.footprint import Footprint, footprint_of
 from skyledger.sources.files import Files
+from skyledger.sources.footprint import Footprint, footprint_of
 from skyledger.sources.inputs import small_table
 
 _WHOLE_TABLE = "all"
 # Each task writes a file per partition it has rows for. Beyond this many, a shuffle costs less than the files.
 _MAX_FILES_PER_TASK = 12
-# Part of the layout of stored tables: a warehouse must be rebuilt if this changes.
-CITY_BUCKETS = 4
 
 
 @dataclass(frozen=True)
@@ -151,7 +149,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How a table is cut into folders. Labels are days, months or runs, so there are few of them."""
+    """How a table is cut into folders. Labels are days, months, runs or buckets, so there are few of them."""
 
     name: str
     label: Callable[[], Column]
@@ -176,8 +174,11 @@ class Partitioning:
 
 BY_MONTH = Partitioning("obs_month", lambda: F.coalesce(month_label("obs_date"), F.lit("undated")))
 BY_FETCH_DATE = Partitioning("fetched_on", lambda: iso_date(F.col("fetched_at").cast("date")))
-BY_CITY = Partitioning("city_bucket", lambda: F.pmod(F.xxhash64("city"), F.lit(CITY_BUCKETS)).cast("string"))
-BY_CITY_AND_MONTH = BY_CITY.then(BY_MONTH)
+
+
+def by_city_bucket(buckets: int) -> Partitioning:
+    """Cities hashed into so many buckets."""
+    return Partitioning("city_bucket", lambda: F.pmod(F.xxhash64("city"), F.lit(buckets)).cast("string"))
 
 
 class PartitionedTable:

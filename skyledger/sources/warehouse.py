@@ -2,7 +2,8 @@
 
 import re
 from collections.abc import Callable, Mapping
-from functools import partial
+from contextlib import suppress
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,10 @@ from skyledger.session import in_parallel
 from skyledger.sources.files import Files
 from skyledger.sources.inputs import small_table
 from skyledger.sources.scratch import scratch_folder
-from skyledger.sources.tables import PartitionedTable, Partitioning, Table
+from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning, Table, by_city_bucket
+
+_MIN_CITY_BUCKETS, _MAX_CITY_BUCKETS = 4, 1024
+_SHUFFLE_PARTITIONS_PER_BUCKET = 50
 
 
 def _identifier(name: str) -> str:
@@ -36,6 +40,21 @@ class Warehouse:
         """An empty warehouse on shared storage, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex}")
 
+    @cached_property
+    def by_city(self) -> Partitioning:
+        """Buckets of cities. Their number follows the size of the first session that needs them, and then stays."""
+        record = f"{self.root}/_city_buckets"
+        if not self.files.exists(record):
+            wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions")) // _SHUFFLE_PARTITIONS_PER_BUCKET
+            with suppress(FileExistsError):
+                self.files.write_once(record, str(min(max(wanted, _MIN_CITY_BUCKETS), _MAX_CITY_BUCKETS)))
+        return by_city_bucket(int(self.files.read_text(record)))
+
+    @property
+    def by_city_and_month(self) -> Partitioning:
+        """Each bucket of cities cut by the month observed."""
+        return self.by_city.then(BY_MONTH)
+
     def path(self, name: str) -> str:
         """The folder of table ``name``."""
         return f"{self.root}/{_identifier(name)}"

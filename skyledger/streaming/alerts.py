@@ -7,7 +7,7 @@ from skyledger.operators.observations import in_dates_of
 from skyledger.operators.verification import interval_breaches, latest_intervals
 from skyledger.schemas import DAY_KEY, OBSERVATION_LOADS
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import BY_CITY_AND_MONTH, PartitionedTable
+from skyledger.sources.tables import PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -20,7 +20,7 @@ _ALERTS = (
 
 def forecast_alerts(warehouse: Warehouse) -> PartitionedTable:
     """The actuals that currently lie outside their forecast interval."""
-    return warehouse.partitioned("forecast_alerts", _ALERTS, BY_CITY_AND_MONTH)
+    return warehouse.partitioned("forecast_alerts", _ALERTS, warehouse.by_city_and_month)
 
 
 def job_for(issued: DataFrame) -> StreamJob:
@@ -32,7 +32,7 @@ def job_for(issued: DataFrame) -> StreamJob:
     is_forecast_day = in_dates_of(intervals)
 
     def update_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        days = warehouse.partitioned("forecast_alert_days", READINGS, BY_CITY_AND_MONTH)
+        days = warehouse.partitioned("forecast_alert_days", READINGS, warehouse.by_city_and_month)
         touched = keep_latest(days, readings(batch.where(is_forecast_day)), DAY_KEY, FETCH_ORDER)
         breaches = interval_breaches(days.read(touched.partitions).where(touched.days), intervals.where(touched.days))
         forecast_alerts(warehouse).revise(touched.partitions, touched.days, lambda _: breaches)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from skyledger.operators.history import versions_of_readings
 from skyledger.operators.loads import READINGS, readings
 from skyledger.schemas import DAY_KEY, OBSERVATION_HISTORY, OBSERVATION_LOADS
-from skyledger.sources.tables import BY_CITY_AND_MONTH, PartitionedTable
+from skyledger.sources.tables import PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -13,12 +13,12 @@ from skyledger.streaming.state import keep_latest
 
 def live_history(warehouse: Warehouse) -> PartitionedTable:
     """The type-2 history in fetch time."""
-    return warehouse.partitioned("live_history", OBSERVATION_HISTORY, BY_CITY_AND_MONTH)
+    return warehouse.partitioned("live_history", OBSERVATION_HISTORY, warehouse.by_city_and_month)
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     # Readings that started no version are kept too: a late one before them can make them start one.
-    kept = warehouse.partitioned("live_history_readings", READINGS, BY_CITY_AND_MONTH)
+    kept = warehouse.partitioned("live_history_readings", READINGS, warehouse.by_city_and_month)
     touched = keep_latest(kept, readings(batch), [*DAY_KEY, "fetched_at"], ["load_id"])
     rebuilt = versions_of_readings(kept.read(touched.partitions).where(touched.days))
     live_history(warehouse).revise(touched.partitions, touched.days, lambda _: rebuilt)

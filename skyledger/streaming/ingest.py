@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from skyledger.operators import payloads
 from skyledger.schemas import ARCHIVE_RESPONSES, DAY_KEY, MEASURES, OBSERVATIONS
 from skyledger.session import cached, in_parallel
-from skyledger.sources.tables import BY_CITY_AND_MONTH, BY_FETCH_DATE, PartitionedTable
+from skyledger.sources.tables import BY_FETCH_DATE, PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -14,7 +14,7 @@ from skyledger.streaming.state import keep_latest
 def answered_days(warehouse: Warehouse) -> PartitionedTable:
     """Each city-day as the archive last gave it, with the response it came from."""
     schema = f"{OBSERVATIONS}, response_id BIGINT, fetched_at TIMESTAMP_NTZ, day_index INT"
-    return warehouse.partitioned("answered_days", schema, BY_CITY_AND_MONTH)
+    return warehouse.partitioned("answered_days", schema, warehouse.by_city_and_month)
 
 
 def quarantined_answers(warehouse: Warehouse) -> PartitionedTable:

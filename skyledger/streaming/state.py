@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from skyledger.operators.footprint import Footprint
 from skyledger.operators.loads import latest_per_key
+from skyledger.sources.footprint import Footprint
 from skyledger.sources.tables import PartitionedTable
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.loads import FETCH_ORDER, READINGS, readings
 from skyledger.schemas import DAY_KEY, OBSERVATION_LOADS
-from skyledger.sources.tables import BY_CITY, BY_CITY_AND_MONTH, PartitionedTable
+from skyledger.sources.tables import PartitionedTable
 from skyledger.sources.warehouse import Warehouse
 from skyledger.streaming.runner import StreamJob
 from skyledger.streaming.state import keep_latest
@@ -22,7 +22,7 @@ _SUMMARY = (
 
 
 def _stored_summary(warehouse: Warehouse) -> PartitionedTable:
-    return warehouse.partitioned("live_summary", _SUMMARY, BY_CITY)
+    return warehouse.partitioned("live_summary", _SUMMARY, warehouse.by_city)
 
 
 def live_summary(warehouse: Warehouse) -> DataFrame:
@@ -55,14 +55,14 @@ def _summary(month_totals: DataFrame) -> DataFrame:
 
 
 def _apply(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    days = warehouse.partitioned("live_summary_days", READINGS, BY_CITY_AND_MONTH)
+    days = warehouse.partitioned("live_summary_days", READINGS, warehouse.by_city_and_month)
     touched = keep_latest(days, readings(batch), DAY_KEY, FETCH_ORDER)
 
     def summarize(stored: DataFrame) -> DataFrame:
-        other_months = stored.select("city", F.inline("months")).where(~BY_CITY_AND_MONTH.holds(touched.partitions))
+        other_months = stored.select("city", F.inline("months")).where(~days.partitioning.holds(touched.partitions))
         return _summary(other_months.unionByName(_month_totals(days.read(touched.partitions).where(touched.cities))))
 
-    buckets = {BY_CITY_AND_MONTH.outer(label) for label in touched.partitions}
+    buckets = {days.partitioning.outer(label) for label in touched.partitions}
     _stored_summary(warehouse).revise(buckets, touched.cities, summarize)
 
 

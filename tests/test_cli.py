@@ -55,7 +55,8 @@ def test_failing_data_tests_set_the_exit_code_and_upkeep_runs(run, warehouse):
 
 
 def test_the_worksheet_delivers_both_reports_for_named_cities(spark, run, warehouse, table, tmp_path):
-    warehouse.materialize_table(RAW, table([(city, day(n), 5, 4, 0) for city in "ABC" for n in (1, 2, 3)], OBSERVATIONS))
+    rows = [(city, day(n), 5, 4, 0) for city in "ABC" for n in (1, 2, 3)]
+    warehouse.materialize_table(RAW, table(rows, OBSERVATIONS))
     run("worksheet", "--cities", "A", "C", "--periods", 1, "--output", tmp_path / "reports")
     stacked, collapsed = (spark.read.parquet(str(tmp_path / "reports" / name)) for name in ("stacked", "collapsed"))
     assert rows_of(stacked, "city") == [("A",)] * 5 + [("C",)] * 5

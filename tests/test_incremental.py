@@ -82,7 +82,8 @@ def test_one_revised_old_day_windows_thirteen_rows_and_rewrites_one_partition(
     assert rows_of(windowed[0], "city", "obs_date") == [("city 7", day(n)) for n in range(34, 47)]
     stored = upsert.stored_metrics(warehouse)
     assert len(stored.partitions_of(written)) == 1 and stored.read().count() == len(rows)
-    assert rows_of(stored.read().where("moving_avg_temp > 0"), *METRICS) == [("city 7", day(n), 1, 0) for n in range(40, 47)]
+    raised = stored.read().where("moving_avg_temp > 0")
+    assert rows_of(raised, *METRICS) == [("city 7", day(n), 1, 0) for n in range(40, 47)]
 
 
 @pytest.mark.parametrize("job", [summary.JOB, history.JOB], ids=lambda job: job.name)

@@ -47,13 +47,15 @@ def test_curation_accounts_for_every_row_and_a_failed_check_keeps_the_old_table(
     refresh_raw_table(warehouse, given("observations", *accepted, *rejected))
     assert curate.publish_curated(warehouse, locations) == curate.CurationReport(2, 4, 2)
     reasons = ["temp_range", "no_date,mean_above_max", "no_city", "no_city,no_date"]
-    assert rows_of(warehouse.read(curate.REJECTED), "city", "reasons") == [(r[0], why) for r, why in zip(rejected, reasons)]
+    set_aside = rows_of(warehouse.read(curate.REJECTED), "city", "reasons")
+    assert set_aside == [(row[0], reason) for row, reason in zip(rejected, reasons)]
 
     fold = curate._fold
     monkeypatch.setattr(curate, "_fold", lambda rows: fold(rows.limit(1)))
     with pytest.raises(curate.CurationError, match="do not make 7"):
         curate.publish_curated(warehouse, locations)
-    assert rows_of(warehouse.read(curate.CURATED)) == [("New Ash", day(1), 6, 4, 1, 2, 1), ("twin", day(1), 1, 1, 1, 1, 0)]
+    curated = rows_of(warehouse.read(curate.CURATED))
+    assert curated == [("New Ash", day(1), 6, 4, 1, 2, 1), ("twin", day(1), 1, 1, 1, 1, 0)]
 
 
 def test_a_migration_runs_once_and_keeps_minimums_views_and_withdrawn_values(warehouse, table, given):

@@ -110,9 +110,8 @@ def test_the_backtest_starts_on_the_first_sunday_with_fourteen_values(result):
     assert (day(14) + timedelta(days=1)).weekday() == 0
     line, flat = {number: number for number in range(1, 17)}, dict.fromkeys(range(1, 16), 5)
     short = dict.fromkeys(range(2, 17), 5)
-    found = result(
-        forecast.backtest_and_select_method, observations=highs("line", line) + highs("flat", flat) + highs("short", short)
-    )
+    rows = highs("line", line) + highs("flat", flat) + highs("short", short)
+    found = result(forecast.backtest_and_select_method, observations=rows)
     assert {(row[0], row[2]): row[3:] for row in found} == {
         ("flat", "last"): (1, 0, 0, True),
         ("flat", "mean"): (1, 0, 0, False),

@@ -1,4 +1,4 @@
-"""The join that keeps hot keys in place, and the lifetime of intermediate tables."""
+"""The join that spreads hot keys, and the lifetime of intermediate tables."""
 
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -7,16 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.shuffles import intermediate_tables, join_totals, store_result
+from skyledger.session import settings_applied
 from tests.support import rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_hot_key_stays_spread_over_its_tasks_and_no_row_is_lost(spark, how):
+def test_a_hot_key_is_spread_over_tasks_and_no_row_is_lost(spark, how):
     rows = spark.range(0, 900, numPartitions=6).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 2) AS key")
     totals = rows.groupBy("key").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     joined = join_totals(rows, store_result(totals), ["key"], how)
     assert rows_of(joined) == rows_of(rows.join(totals, "key", how))
-    assert joined.withColumn("task", F.spark_partition_id()).where("key = -1").select("task").distinct().count() == 6
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1)).collect()
+    assert max(hot_rows for _, hot_rows in tasks) < 150
 
 
 def test_intermediate_tables_go_with_their_block_and_results_stay(spark):

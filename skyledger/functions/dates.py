@@ -30,7 +30,9 @@ def parse_iso_date(text: Column) -> Column:
 
 def month_label(day: Column | str) -> Column:
     """A date's month as yyyy-MM text."""
-    return F.date_format(day, "yyyy-MM")
+    # Every row of a partitioned table is labelled, and the general formatter is several times slower.
+    plain = F.concat_ws("-", F.year(day), F.lpad(F.month(day), 2, "0"))
+    return F.when(F.year(day).between(1000, 9999), plain).otherwise(F.date_format(day, "yyyy-MM"))
 
 
 def day_slot(day: Column | str) -> Column:

@@ -56,6 +56,17 @@ def weather_snapshot(
     return concat_batches(*(part.select(*HISTORY_COLUMNS) for part in parts))
 
 
+def changing_keys(history: DataFrame, days: DataFrame, checked: Sequence[str] = CHECKED) -> DataFrame:
+    """The keys for which ``weather_snapshot`` would open or close a version, found in one aggregation."""
+    open_versions = history.where("valid_to IS NULL").withColumns(finite_values(checked))
+    both = days.selectExpr(*DAY_KEY, *checked, "true AS incoming").unionByName(
+        open_versions.selectExpr(*DAY_KEY, *checked, "false AS incoming")
+    )
+    differ = " OR ".join(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in checked)
+    changes = F.expr(f"bool_or(incoming) AND (bool_and(incoming) OR {differ})")
+    return both.groupBy(*DAY_KEY).agg(changes.alias("changes")).where("changes").drop("changes")
+
+
 def with_snapshot_key(history: DataFrame) -> DataFrame:
     """Put ``snapshot_key`` first. It is derived on reading, as it would outweigh all stored columns."""
     return history.select(snapshot_key(F.col("city"), F.col("obs_date")).alias("snapshot_key"), "*")

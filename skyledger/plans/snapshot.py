@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions.dates import at_time, instant, next_day_at
 from skyledger.functions.measures import finite_values, greatest_finite
-from skyledger.operators.history import DAILY_RUN_TIME, beyond_repair, repaired, replay_daily_runs, weather_snapshot
+from skyledger.operators.history import (
+    DAILY_RUN_TIME,
+    beyond_repair,
+    changing_keys,
+    repaired,
+    replay_daily_runs,
+    weather_snapshot,
+)
 from skyledger.operators.observations import keyed, unkeyed
 from skyledger.plans.raw import RAW
 from skyledger.session import in_parallel
@@ -30,7 +37,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SnapshotReport:
-    """The versions that start and end at a run's time, and what was wrong with its source rows."""
+    """The versions that a run opened and closed, and what was wrong with its source rows."""
 
     n_opened: int
     n_closed: int
@@ -77,18 +84,14 @@ def import_history(warehouse: Warehouse, history: DataFrame, last_run: datetime
 
 
 def _merge_days(table: PartitionedTable, days: DataFrame, run_time: datetime) -> dict:
-    """Rewrite just the months in which a version starts or ends at ``run_time``, and count those versions."""
-    ends = {end: F.col(end) == instant(run_time) for end in ("valid_from", "valid_to")}
-
-    def after_run(months: set[str]) -> DataFrame:
-        return weather_snapshot(table.read(months), days.where(BY_MONTH.holds(months)), run_time)
-
+    """Rewrite just the months in which a version opens or closes, and count those versions."""
     months = set(table.partitions_of(days))
     if known := months.intersection(table.partitions()):
-        changes = after_run(known).where(ends["valid_from"] | ends["valid_to"])
-        months = months.difference(known).union(table.partitions_of(changes))
-    counts = [F.count_if(now).alias(end) for end, now in ends.items()]
-    return table.replace(after_run(months), *counts, partitions=months, batch_id=_microseconds(run_time))
+        changing = changing_keys(table.read(known), days.where(BY_MONTH.holds(known)))
+        months = months.difference(known).union(table.partitions_of(changing))
+    merged = weather_snapshot(table.read(months), days.where(~BY_MONTH.holds(known - months)), run_time)
+    counts = [F.count_if(F.col(end) == instant(run_time)).alias(end) for end in ("valid_from", "valid_to")]
+    return table.replace(merged, *counts, partitions=months, batch_id=_microseconds(run_time))
 
 
 def run_snapshot(warehouse: Warehouse, run_time: datetime) -> SnapshotReport:

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Weather rows compress to about four bytes, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Up to this many partition folders are listed directly; a Spark job for it costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Nights and stream batches repeat their plans; these two let them reuse the compiled code.

@@ -108,8 +108,8 @@ def _has_good_date() -> Column:
 
 def _is_good() -> Column:
     line = F.col("line_text")
-    measures = F.slice(F.split(line, ","), 2, len(MEASURES))
-    overflows = F.exists(measures, lambda field: F.abs(_content(field).try_cast("double")).eqNullSafe(math.inf))
+    measures = (F.btrim(F.split_part(line, F.lit(","), F.lit(place)), F.lit('"')) for place in (2, 3, 4))
+    overflows = F.lit(math.inf).isin(*(F.abs(field.try_cast("double")) for field in measures)).eqNullSafe(True)
     return (line.rlike(_PLAIN_RECORD) | line.rlike(_RECORD) & ~overflows) & _has_good_date()
 
 
@@ -118,7 +118,8 @@ def good_records(lines: DataFrame) -> DataFrame:
     schema = StructType.fromDDL(STAGING_RECORDS)
     # In a good line only the last field can hold a comma.
     fields = lines.where(_is_good()).select(F.split("line_text", ",", len(schema)).alias("fields"))
-    typed = (_content(F.col("fields")[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema))
+    # Spark may test a later filter on these columns before it has dropped the bad lines, so nothing here can raise.
+    typed = (_content(F.get("fields", i)).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema))
     return fields.select(*typed).withColumns(finite_values(MEASURES)).withColumnRenamed("date", "obs_date")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import at_time, instant, next_day_at, slot_start
 from skyledger.functions.labels import snapshot_key
 from skyledger.functions.measures import finite_values, greatest_finite
-from skyledger.operators.joins import shuffled
+from skyledger.operators.joins import balanced_join, shuffled
 from skyledger.operators.loads import FETCH_ORDER, latest_per_key
 from skyledger.operators.observations import concat_batches, in_dates_of, keyed
 from skyledger.schemas import DAY_KEY, MEASURES
@@ -40,9 +40,9 @@ def weather_snapshot(
     open_versions = history.where(can_close).withColumn("checked", F.struct(*checked))
     may_be_known = in_dates_of(open_versions)
 
-    # Two one-sided joins instead of a full outer join: Spark can split a skewed key only in the former.
+    # Two one-sided joins instead of a full outer join: only those can split a key with very many open versions.
     incoming = days.where(may_be_known).selectExpr(*DAY_KEY, "checked AS incoming")
-    after_run = open_versions.join(shuffled(incoming), list(DAY_KEY), "left").withColumn(
+    after_run = balanced_join(open_versions, incoming, DAY_KEY, "left").withColumn(
         "valid_to", F.when(F.expr("incoming != checked"), now)
     )
     known = open_versions.select(*DAY_KEY, "checked").distinct()
@@ -230,7 +230,7 @@ def stale_temp_max(history: DataFrame, days: DataFrame) -> DataFrame:
     )
     current = days.select(*DAY_KEY, F.struct(*CHECKED).alias("incoming"), F.col("temp_max").alias("current_temp_max"))
     return (
-        stored.join(shuffled(current), list(DAY_KEY))
+        balanced_join(stored, current, DAY_KEY)
         .where("checked = incoming AND stored_temp_max IS DISTINCT FROM current_temp_max")
         .drop("checked", "incoming")
     )

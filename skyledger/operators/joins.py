@@ -9,6 +9,8 @@ BROADCAST_LIMIT_BYTES = 32 * 2**20
 SALTS = 256
 
 _ROW_OVERHEAD_BYTES = 48
+# Keys are hashed into slots to find the hot ones. A slot's rows are dealt out in parts of so many average slots.
+_SLOTS_PER_PARTITION, _MAX_SLOTS, _SLOTS_PER_PART = 16, 2**17, 4
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -36,6 +38,26 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return salted.join(shuffled(copies), [*key, "_salt"], how).drop("_salt")
 
 
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Like ``salted_join``, but only keys that are measured to be hot get salts, and as many as they need.
+
+    Measuring reads ``rows`` once more, unless ``sizes`` gives each key's ``n_rows``. Only the loads of a bounded
+    number of hash slots are collected, and ``lookup`` grows by about a quarter at most.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slots = min(partitions * _SLOTS_PER_PARTITION, _MAX_SLOTS)
+    slot = F.pmod(F.xxhash64(*key), F.lit(n_slots)).cast("int")
+    loads = dict((rows.groupBy(slot).count() if sizes is None else sizes.groupBy(slot).sum("n_rows")).collect())
+    part_rows = _SLOTS_PER_PART * sum(loads.values()) // n_slots + 1
+    extra_salts = [loads.get(number, 0) // part_rows for number in range(n_slots)]
+    last_salt = F.from_json(F.lit(str(extra_salts)), "array<int>")[slot]
+    salted = rows.withColumn("_salt", F.when(last_salt > 0, F.pmod(F.hash(*rows.columns), last_salt + 1)).otherwise(0))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(shuffled(copies), [*key, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, distance_km, has_position, unit_vector, z_order
-from skyledger.operators.joins import salted_join, shuffled
+from skyledger.operators.joins import balanced_join, salted_join
 from skyledger.sources.scratch import materialize
 
 _SPOT = ["latitude", "longitude"]
@@ -64,8 +64,8 @@ def _within_reach(candidates: DataFrame) -> DataFrame:
         touched = F.sequence(_cube(F.col(axis) - F.col("reach")), _cube(F.col(axis) + F.col("reach")))
         searches = searches.withColumn(f"cube_{axis}", F.explode(touched))
         entries = entries.withColumn(f"cube_{axis}", _cube(F.col("other")[axis]))
-    # A coarse cube can hold many entries but only a few searches; Spark's skew handling splits it.
-    return searches.join(shuffled(entries), ["level", *(f"cube_{axis}" for axis in _AXES)]).where(
+    # A coarse cube can hold many entries but only a few searches.
+    return balanced_join(entries, searches, ["level", *(f"cube_{axis}" for axis in _AXES)]).where(
         "pow(x - other.x, 2) + pow(y - other.y, 2) + pow(z - other.z, 2) <= reach * reach"
     )
 

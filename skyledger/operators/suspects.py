@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import WET_DAY_MM, clamp
-from skyledger.operators.joins import salted_join
+from skyledger.operators.joins import balanced_join
 from skyledger.operators.observations import days_by_city
 from skyledger.operators.quality import plausible
 from skyledger.operators.spatial import city_cells
@@ -88,7 +88,8 @@ def _with_neighbourhood(days: DataFrame) -> DataFrame:
         peers = F.coalesce((F.col(f"{name}_total") - shared[name]) / (F.col(f"{name}_peers") + 0.5), F.lit(0.0))
         return F.col(f"{name}_season") + peers if name in _TEMPERATURES else F.greatest(f"{name}_season", peers)
 
-    joined = salted_join(placed, totals, cell_day).unionByName(days.where("cell_lat IS NULL"), allowMissingColumns=True)
+    unplaced = days.where("cell_lat IS NULL")
+    joined = balanced_join(placed, totals, cell_day).unionByName(unplaced, allowMissingColumns=True)
     return joined.withColumns({f"{name}_regional": regional(name) for name in MEASURES})
 
 
@@ -131,7 +132,7 @@ def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: flo
     per_measure = ", ".join(f"'{name}', {name}, usual_{name}" for name in MEASURES)
     score = "IF(measure_name = 'precipitation', sqrt(2 * reading / expected), abs(reading - expected) / scale)"
     return (
-        salted_join(distinct_rows, _expectations(_with_neighbourhood(days)), DAY_KEY)
+        balanced_join(distinct_rows, _expectations(_with_neighbourhood(days)), DAY_KEY)
         .selectExpr(*DAY_KEY, f"stack({len(MEASURES)}, {per_measure}) AS (measure_name, reading, usual)")
         .where("reading IS NOT NULL")
         .select(*DAY_KEY, "measure_name", "reading", "usual.*")

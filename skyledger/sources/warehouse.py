@@ -151,7 +151,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The folders of all tables that are no longer current. They can go once no job is running."""
-        return [folder for name in self._stored_names() for folder in self._table(name).log.superseded()]
+        versions = [folder for name in self._stored_names() for folder in self._table(name).log.superseded()]
+        return versions + self.files.matches(f"{self.root}/*/_attempts/*")
 
     def _stored_names(self) -> list[str]:
         return [versions.split("/")[-2] for versions in self.files.matches(f"{self.root}/*/_versions")]

@@ -77,13 +77,14 @@ def _part(total: str, capacity: int, *spread_by: str) -> Column:
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
-    """The nodes that share a bucket with another, with those ``buckets``, their sketch and their ``shingles``."""
+    """Give nodes their full sets of ``shingles``, which would be too large to store for the whole corpus."""
     texts = docs.select(*key_columns(), text_bytes().alias("data")).dropDuplicates(KEY)
     shingles = struct_udf(partial(_shingles, rule), "shingles binary")("data").shingles
     return texts.join(shuffled(nodes), KEY).select(*_SKETCH, "buckets", shingles.alias("shingles"))
 
 
 def _sharing_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+    """The nodes that share a band's bucket with another, each with those ``buckets`` and their sizes."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = store(members.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     members = join_totals(members, shared, ["bucket"])

@@ -7,18 +7,14 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.llm.arrays import starts_of_runs
-from skyledger.operators.joins import shuffled
+from skyledger.operators.joins import balanced_join
 from skyledger.session import settings_applied
 from skyledger.sources.scratch import scratch_folder, short_lived_folder
 
-# Keys are hashed into slots to find the hot ones. A slot's rows are dealt out in parts of so many average slots.
-_SLOTS_PER_PARTITION, _MAX_SLOTS, _SLOTS_PER_PART = 16, 2**17, 4
-
 Store = Callable[[DataFrame], DataFrame]
 
 _WRITE_SETTINGS = {
@@ -49,21 +45,8 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join with ``totals``, a stored table of one narrow row per key, whose ``n_rows`` counts its rows.
-
-    A key gets as many salts as the load of its hash slot calls for, so that no part is more than a fraction of a
-    shuffle partition. Only the loads of the slots are collected, and ``totals`` grows by about a quarter at most.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slots = min(partitions * _SLOTS_PER_PARTITION, _MAX_SLOTS)
-    slot = F.pmod(F.xxhash64(*key), F.lit(n_slots)).cast("int")
-    loads = dict(totals.groupBy(slot).sum("n_rows").collect())
-    part_rows = _SLOTS_PER_PART * sum(loads.values()) // n_slots + 1
-    extra_salts = [loads.get(number, 0) // part_rows for number in range(n_slots)]
-    last_salt = F.from_json(F.lit(str(extra_salts)), "array<int>")[slot]
-    salted = rows.withColumn("salt", F.when(last_salt > 0, F.pmod(F.hash(*rows.columns), last_salt + 1)).otherwise(0))
-    copies = totals.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(shuffled(copies), [*key, "salt"], how).drop("salt")
+    """``balanced_join`` with ``totals``, a stored table of one row per key, whose ``n_rows`` counts its rows."""
+    return balanced_join(rows, totals, key, how, sizes=totals)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

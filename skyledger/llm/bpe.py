@@ -1,113 +1,162 @@
 """Encodes and decodes whole texts with a BPE vocabulary, by walking its ``TokenAutomaton``.
 
-The vocabulary is a JSON file of the ``tokenizers`` library, and the ids are the ones that library gives. It is
-used here only to normalise and split text, since those steps depend on its Unicode tables.
+The vocabulary is a JSON file of the ``tokenizers`` library, and the ids are the ones that library gives. A batch
+of texts is reduced to its distinct stretches between spaces, and those to their distinct words, which are all that
+the automaton walks. The library itself only splits stretches outside the Latin alphabet into words, where the
+result depends on its version of Unicode.
 """
 
 import json
-import re
-from array import array
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.arrays import as_lists
-from skyledger.llm.rows import struct_udf, text_bytes, with_fields
+from skyledger.llm.rows import struct_udf, whole_text, with_fields
 from skyledger.llm.token_automaton import TokenAutomaton, compile_automaton
 
-_MEMO_ENTRIES, _MEMO_KEY_LENGTH = 2**18, 64
-_ID_BYTES = 4
+# The larger a slice, the more of its words repeat.
+_SLICE_BYTES = 2**23
 _UNSUPPORTED_MODEL = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_ADDED = ("single_word", "lstrip", "rstrip")
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-
-
-class _Memo(dict):
-    """Remembers what a function gave for short strings, and starts afresh when full."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
-
-
-def _compile(source: str) -> dict:
+_SPACE_FOLDING = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+# How byte-level tokenizers split words unless their file names a pattern.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_NOT_LATIN = r"[^\t\n\r\x20-\x7E\xA0-\x{24F}]"
+
+
+def _byte_labels() -> list[str]:
+    """How byte-level vocabularies write each byte: as itself if it prints, else as a character from U+0100 on."""
+    stand_ins = map(chr, range(256, 512))
+    return [own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(256))]
+
+
+def _steps_of(stage: dict | None, name: str) -> list[dict]:
+    return stage.get(name, [stage]) if stage else []
+
+
+def _word_pattern(described: dict) -> str:
+    match _steps_of(described["pre_tokenizer"], "pretokenizers"):
+        case [{"type": "ByteLevel", "add_prefix_space": False} as step] if step.get("use_regex", True):
+            return _BYTE_LEVEL_WORDS
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ]:
+            return pattern
+    raise ValueError("only byte-level tokenizers with one pattern for words are supported")
+
+
+def _lowers_case(described: dict, drops_spaces: bool) -> bool:
+    """Whether the tokenizer lowers case, which must be all that its normalizer does to the words of Latin text."""
+    normalizing = _steps_of(described["normalizer"], "normalizers")
+    kinds = {step["type"] for step in normalizing if not (step == _SPACE_FOLDING and drops_spaces)}
+    flags = (*_UNSUPPORTED_ADDED, "normalized") if normalizing else _UNSUPPORTED_ADDED
+    odd_tokens = any(" " in token["content"] or any(map(token.get, flags)) for token in described["added_tokens"])
+    if odd_tokens or not kinds <= {"NFC", "Lowercase"}:
+        raise ValueError("the tokenizer's normalizer or added tokens are not supported")
+    return "Lowercase" in kinds
+
+
+class _Splitter:
+    """Cuts texts into stretches that no word crosses, and stretches into words, as a tokenizer file prescribes."""
+
+    def __init__(self, described: dict, library: Tokenizer):
+        self._words = regex.compile(_word_pattern(described))
+        self._drops_spaces = not self._words.search(" ")
+        self._lower = str.lower if _lowers_case(described, self._drops_spaces) else str
+        self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
+        self._added = {token["content"]: token["id"] for token in described["added_tokens"]}
+        self._added_patterns = [regex.escape(content) for content in sorted(self._added, key=len, reverse=True)]
+
+    def stretches(self, texts: pa.Array) -> pa.Array:
+        """Each text as a list of stretches."""
+        if self._drops_spaces:
+            return pc.split_pattern(texts, " ")
+        parts = (regex.split(r"(?<=\S)(?= )", text) for text in texts.to_pylist())
+        return pa.array(parts, pa.list_(pa.string()))
+
+    def words(self, stretches: pa.Array) -> tuple[pa.Array, list[int]]:
+        """Each stretch as a list of words, with null for an added token, and the ids of those tokens in order."""
+        unusual = pc.match_substring_regex(stretches, "|".join([_NOT_LATIN, *self._added_patterns]))
+        find, lower, added = self._words.findall, self._lower, []
+        words = (
+            list(self._split_by_library(stretch, added)) if is_unusual else find(lower(stretch))
+            for stretch, is_unusual in zip(np.array(stretches).tolist(), np.array(unusual).tolist())
+        )
+        return pa.array(words, pa.list_(pa.string())), added
+
+    def _split_by_library(self, stretch: str, added: list[int]) -> Iterator[str | None]:
+        for part in regex.split(f"({'|'.join(self._added_patterns) or '(?!)'})", stretch):
+            if part in self._added:
+                added.append(self._added[part])
+                yield None
+            else:
+                part = self._normalizer.normalize_str(part) if self._normalizer else part
+                yield from (part[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(part))
+
+
+def _compile(described: dict) -> dict:
     """The tables of a tokenizer file, as plain values that can be broadcast."""
-    described, library = json.loads(source), Tokenizer.from_str(source)
-    model, added = described["model"], described["added_tokens"]
-    flags = (*_UNSUPPORTED_ADDED, "normalized") if library.normalizer else _UNSUPPORTED_ADDED
-    splitting = json.dumps(described["pre_tokenizer"])
-    if (
-        model.get("type", "BPE") != "BPE"
-        or '"add_prefix_space": false' not in splitting
-        or any(model.get(option) for option in _UNSUPPORTED_MODEL)
-        or any(token[flag] for token in added for flag in flags)
-    ):
-        raise ValueError("only plain byte-level BPE tokenizers are supported")
-    ids = model["vocab"] | {token["content"]: token["id"] for token in added}
-    labels = dict(zip(ids.values(), ids))
+    model = described["model"]
+    if model.get("type", "BPE") != "BPE" or any(map(model.get, _UNSUPPORTED_MODEL)):
+        raise ValueError(f"only BPE models without {', '.join(_UNSUPPORTED_MODEL)} are supported")
+    ids = model["vocab"] | {token["content"]: token["id"] for token in described["added_tokens"]}
+    labels, word_end = dict(zip(ids.values(), ids)), model.get("end_of_word_suffix") or ""
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-    word_end = model.get("end_of_word_suffix") or ""
     return {
         "automaton": tuple(compile_automaton(max(labels) + 1, merges)),
         "labels": pa.array([labels.get(number) for number in range(max(labels) + 1)]),
-        "symbols": {label: number for label, number in ids.items() if len(label) == 1},
-        "last_symbols": {label: ids[label + word_end] for label in ids if len(label) == 1},
-        "added": {token["content"]: token["id"] for token in added},
-        "steps": (library.normalizer, library.pre_tokenizer, library.decoder),
+        "symbols": np.array([ids[label] for label in _byte_labels()]),
+        "last_symbols": np.array([ids[label + word_end] for label in _byte_labels()]),
     }
 
 
+def _joined(parts: pa.Array, groups: pa.Array) -> pa.Array:
+    """Concatenate the lists ``parts``, which correspond to the elements of the lists ``groups``, group by group."""
+    return pa.ListArray.from_arrays(parts.offsets.take(groups.offsets), parts.values)
+
+
 class Vocabulary:
-    """A tokenizer file that the driver can read, compiled once and broadcast. Its methods run inside tasks."""
+    """A tokenizer file on the submitting machine, compiled once and broadcast. Its methods run inside tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        tables = _compile(Path(path).read_text(encoding="utf-8"))
-        self._shared = spark.sparkContext.broadcast(tables)
-        self._drops_spaces = not tables["steps"][1].pre_tokenize_str(" ")
-        longest_first = sorted(tables["added"], key=len, reverse=True)
-        self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    @cached_property
-    def _chunks(self) -> _Memo:
-        """The packed ids of the stretches between spaces. No word crosses a space, and most stretches recur."""
-        tables = self._shared.value
-        walk, symbols, last = TokenAutomaton(*tables["automaton"]).encode, tables["symbols"], tables["last_symbols"]
-        normalizer, splitter, _ = tables["steps"]
-        normalize, split = normalizer.normalize_str if normalizer else str, splitter.pre_tokenize_str
-        words = _Memo(lambda word: array("I", walk([*map(symbols.get, word[:-1]), last[word[-1]]])).tobytes())
-        return _Memo(lambda chunk: b"".join([words[word] for word, _ in split(normalize(chunk))]))
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit integers."""
-        added, lookup, encoded = self._shared.value["added"], self._chunks.__getitem__, []
-        for text in texts.to_pylist():
-            packed = []
-            for number, part in enumerate(self._added.split(text.decode(errors="replace"))):
-                if number % 2:
-                    packed.append(array("I", [added[part]]).tobytes())
-                else:
-                    packed += map(lookup, part.split(" ") if self._drops_spaces else _BEFORE_SPACE.split(part))
-            encoded.append(b"".join(packed))
-        return encoded
+        source = Path(path).read_text(encoding="utf-8")
+        described, library = json.loads(source), Tokenizer.from_str(source)
+        self._splitter, self._decoder = _Splitter(described, library), library.decoder
+        self._shared = spark.sparkContext.broadcast(_compile(described))
+
+    def _walk(self, words: pa.Array) -> pa.Array:
+        tables, (_, offsets, data) = self._shared.value, words.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
+        data = np.frombuffer(data or b"", np.uint8, offsets[-1])
+        symbols = tables["symbols"][data]
+        symbols[offsets[1:] - 1] = tables["last_symbols"][data[offsets[1:] - 1]]
+        return TokenAutomaton(*tables["automaton"]).encode(symbols, offsets)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's list of ids."""
+        stretches = self._splitter.stretches(texts)
+        distinct_stretches = stretches.values.dictionary_encode()
+        words, added = self._splitter.words(distinct_stretches.dictionary)
+        distinct_words = words.values.dictionary_encode()
+        paths = self._walk(distinct_words.dictionary)
+        numbers = distinct_words.indices.fill_null(-1).to_numpy().copy()
+        numbers[numbers < 0] = len(paths) + np.arange(len(added))
+        of_words = pa.concat_arrays([paths, pa.array([[token] for token in added], paths.type)]).take(numbers)
+        return _joined(_joined(of_words, words).take(distinct_stretches.indices), stretches)
 
     def decode(self, sequences: pa.Array) -> pa.Array:
         """Emit the label of each id's arc, skipping ids that have none, and join them as the file prescribes."""
-        labels, decoder = self._shared.value["labels"], self._shared.value["steps"][2]
+        labels, decoder = self._shared.value["labels"], self._decoder
         ids = sequences.flatten().fill_null(-1).to_numpy()
         emitted = labels.take(pa.array(ids, mask=(ids < 0) | (ids >= len(labels))))
         counts = sequences.value_lengths().fill_null(0).to_numpy()
@@ -119,8 +168,8 @@ class Vocabulary:
         return pa.array(map(decoder.decode, as_lists(emitted, counts).to_pylist()), pa.string())
 
 
-def _id_lists(packed: list[bytes]) -> pa.Array:
-    return as_lists(np.frombuffer(b"".join(packed), np.int32), np.array(list(map(len, packed))) // _ID_BYTES)
+def _valid_text() -> Column:
+    return F.make_valid_utf8(whole_text())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -130,8 +179,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Only the text counts, so null, tied and repeated ids need no rule; other columns and empty tables follow the
     package's rules.
     """
-    ids = struct_udf(lambda texts: [_id_lists(vocabulary.encode(texts))], "token_ids array<int>")
-    return with_fields(docs, ids(text_bytes()))
+    ids = struct_udf(lambda texts: [vocabulary.encode(texts)], "token_ids array<int>", _SLICE_BYTES)
+    return with_fields(docs, ids(_valid_text()))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -143,7 +192,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` and ``decode`` in one pass, with the ids as ``token_bytes``: little-endian 32-bit integers."""
 
     def both(texts: pa.Array) -> list:
-        packed = vocabulary.encode(texts)
-        return [packed, vocabulary.decode(_id_lists(packed))]
+        ids = vocabulary.encode(texts)
+        packed = np.split(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()[1:-1])
+        return [list(map(bytes, packed)), vocabulary.decode(ids)]
 
-    return with_fields(docs, struct_udf(both, "token_bytes binary, decoded string")(text_bytes()))
+    return with_fields(docs, struct_udf(both, "token_bytes binary, decoded string", _SLICE_BYTES)(_valid_text()))

@@ -66,7 +66,7 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def struct_udf(compute: Callable[..., list], schema: str) -> Callable[..., Column]:
+def struct_udf(compute: Callable[..., list], schema: str, slice_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
     """An Arrow UDF that calls ``compute`` on slices of its arguments, sized by the first of them.
 
     ``compute`` returns one array or list for each field of ``schema``.
@@ -79,7 +79,8 @@ def struct_udf(compute: Callable[..., list], schema: str) -> Callable[..., Colum
         return pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_struct(compute(*(array[rows] for array in arrays))) for rows in slices(arrays[0])])
+        parts = slices(arrays[0], slice_bytes)
+        return pa.concat_arrays([as_struct(compute(*(array[rows] for array in arrays))) for rows in parts])
 
     # The flag only stops Spark from copying the call into a filter on its result, which would run it twice.
     return F.arrow_udf(in_slices, fields).asNondeterministic()

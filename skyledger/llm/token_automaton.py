@@ -9,53 +9,98 @@ A state that lacks ``v`` will also lack every token that later merges build on t
 make those adjacent, so a gadget takes out one range of columns, and a state is a short list of range borders.
 """
 
-from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from skyledger.llm.arrays import as_lists
+
 Merge = tuple[int, int, int]
 
 _NONE = -1
+# With fewer words than this left, stepping them together costs more than walking each on its own.
+_FEW_WORDS = 8
 
 
 class TokenAutomaton(NamedTuple):
     """Transition tables over token ids. A symbol is a token that no merge makes."""
 
-    # By token: its column, and the state that its arcs lead to. Columns after an odd number of borders have no arc.
-    columns: list[int]
-    targets: list[array]
-    # A trie that spells the arc labels: steps by node and symbol, and by node the longest label read so far.
-    steps: dict[int, int]
-    longest: list[int]
+    # By token: its column, and the first cell in the row of the state that its arcs lead to.
+    columns: np.ndarray
+    targets: np.ndarray
+    # The cells after an odd number of these borders have no arc.
+    borders: np.ndarray
+    # A trie that spells the labels. By node: the parent and symbol that lead to it, and the longest label so far.
+    steps: pa.Array
+    longest: np.ndarray
     # By token: its length in symbols, and the longest other label that it starts with.
-    lengths: list[int]
-    shorter: list[int]
-
-    def encode(self, symbols: Sequence[int]) -> list[int]:
-        """The labels along the one path that spells ``symbols``.
+    lengths: np.ndarray
+    shorter: np.ndarray
+
+    def _has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """Whether ``token`` may follow ``previous``, which is none at the start of a word."""
+        return self.borders.searchsorted(self.targets[previous] + self.columns[token], "right") % 2 == 0
+
+    def _longest_labels(self, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """The longest label that starts at each place and stays within its word."""
+        found = np.empty(len(symbols), np.int64)
+        start = place = np.arange(len(symbols))
+        node = np.zeros_like(start)
+        while len(start):
+            node = pc.index_in(node * len(self.columns) + symbols[place], self.steps).fill_null(0).to_numpy()
+            found[start[node > 0]] = self.longest[node[node > 0]]
+            going = (node > 0) & ~is_last[place]
+            start, place, node = start[going], place[going] + 1, node[going].astype(np.int64)
+        return found
+
+    def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """For each of the words that ``offsets`` cut from ``symbols``, the labels along the one path that spells it.
 
         Longer arcs are tried first. Every prefix has just one path too, so no place is reached twice, and backing
-        out of dead ends keeps the time linear.
+        out of dead ends keeps the time linear. All words take their steps together.
         """
-        columns, targets, steps, longest, lengths, shorter = self
-        path, at, end, width = [], 0, len(symbols), len(columns)
-        while at < end:
-            node = 0
-            for ahead in range(at, end):
-                following = steps.get(node * width + symbols[ahead])
-                if following is None:
-                    break
-                node = following
-            token = longest[node]
-            while token == _NONE or path and bisect_right(targets[path[-1]], columns[token]) % 2:
-                if token == _NONE:
-                    token = path.pop()
-                    at -= lengths[token]
-                token = shorter[token]
-            path.append(token)
-            at += lengths[token]
-        return path
+        worded = np.diff(offsets) > 0
+        is_last = np.zeros(len(symbols), bool)
+        is_last[offsets[1:][worded] - 1] = True
+        # By place: the arc being tried from there, the one that led there, and whether the former is on the path.
+        trying = self._longest_labels(symbols, is_last)
+        led_here, on_path = np.full(len(symbols), _NONE), np.zeros(len(symbols), bool)
+
+        places = offsets[:-1][worded].astype(np.int64)
+        while len(places) >= _FEW_WORDS:
+            stuck = trying[places] == _NONE
+            places[stuck] -= self.lengths[led_here[places[stuck]]]
+            token = trying[places]
+            on_path[places] = taken = ~stuck & self._has_arc(led_here[places], token)
+            trying[places[~taken]] = self.shorter[token[~taken]]
+            places += taken * self.lengths[token]
+            going = ~(taken & is_last[places - 1])
+            led_here[places[taken & going]] = token[taken & going]
+            places = places[going]
+        for place in places:
+            self._finish_word(place, trying, led_here, on_path, is_last)
+        path = np.flatnonzero(on_path)
+        return as_lists(trying[path].astype(np.int32), np.diff(path.searchsorted(offsets)))
+
+    def _finish_word(
+        self, place: int, trying: np.ndarray, led_here: np.ndarray, on_path: np.ndarray, is_last: np.ndarray
+    ) -> None:
+        """The steps of ``encode`` for a single word."""
+        while True:
+            if stuck := trying[place] == _NONE:
+                place -= self.lengths[led_here[place]]
+            token = trying[place]
+            on_path[place] = not stuck and self._has_arc(led_here[place], token)
+            if not on_path[place]:
+                trying[place] = self.shorter[token]
+            elif is_last[(place := place + self.lengths[token]) - 1]:
+                return
+            else:
+                led_here[place] = token
 
 
 def _order_columns(n_tokens: int, symbols: Sequence[int], merges: Sequence[Merge]) -> tuple[list[int], list[int]]:
@@ -76,15 +121,23 @@ def _order_columns(n_tokens: int, symbols: Sequence[int], merges: Sequence[Merge
     return columns, widths[::-1]
 
 
-def _without(state: array, start: int, end: int) -> array:
+def _without(state: list[int], start: int, end: int) -> list[int]:
     """A copy of a state that has no arcs in the columns from ``start`` up to ``end``."""
     before, after = bisect_left(state, start), bisect_right(state, end)
     borders = [border for border, place in ((start, before), (end, after)) if place % 2 == 0]
-    return state[:before] + array(state.typecode, borders) + state[after:]
+    return state[:before] + borders + state[after:]
+
+
+def _lay_out(targets: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Give each state that is still in use a row of cells: each target's first cell, and all the borders."""
+    states = {id(state): state for state in targets}
+    first_cells = {name: row * len(targets) for row, name in enumerate(states)}
+    borders = [np.array(state, np.int64) + first_cells[name] for name, state in states.items()]
+    return np.array([first_cells[id(state)] for state in targets]), np.concatenate(borders)
 
 
-def _spell_labels(n_tokens: int, labels: dict[int, tuple[int, ...]]) -> tuple[dict, list, list, list]:
-    steps, longest, lengths, shorter = {}, [_NONE], [0] * n_tokens, [_NONE] * n_tokens
+def _spell_labels(n_tokens: int, labels: dict[int, tuple[int, ...]]) -> tuple:
+    steps, longest, lengths, shorter = {_NONE: 0}, [_NONE], [0] * n_tokens, [_NONE] * n_tokens
     for token in sorted(labels, key=lambda token: len(labels[token])):
         node = 0
         for symbol in labels[token]:
@@ -92,7 +145,7 @@ def _spell_labels(n_tokens: int, labels: dict[int, tuple[int, ...]]) -> tuple[di
             if node == len(longest):
                 longest.append(longest[parent])
         lengths[token], shorter[token], longest[node] = len(labels[token]), longest[node], token
-    return steps, longest, lengths, shorter
+    return pa.array(list(steps)), np.array(longest), np.array(lengths), np.array(shorter)
 
 
 def compile_automaton(n_tokens: int, merges: Sequence[Merge]) -> TokenAutomaton:
@@ -104,11 +157,12 @@ def compile_automaton(n_tokens: int, merges: Sequence[Merge]) -> TokenAutomaton:
             raise ValueError("each merge must make a new token out of symbols or earlier tokens")
         made.add(merged)
     columns, widths = _order_columns(n_tokens, symbols, merges)
-    targets = [array("H" if n_tokens < 2**16 else "I")] * n_tokens
+    # The extra last target is that of no token at all, and so stays the start state.
+    targets = [[]] * (n_tokens + 1)
     labels = {symbol: (symbol,) for symbol in symbols}
     for (left, right, merged), width in zip(merges, widths):
         # Earlier merges may have left this one nothing to apply to.
         if left in labels and right in labels and bisect_right(targets[left], columns[right]) % 2 == 0:
             labels[merged], targets[merged] = labels[left] + labels[right], targets[right]
             targets[left] = _without(targets[left], columns[right], columns[right] + width)
-    return TokenAutomaton(columns, targets, *_spell_labels(n_tokens, labels))
+    return TokenAutomaton(np.array(columns), *_lay_out(targets), *_spell_labels(n_tokens, labels))

@@ -30,10 +30,9 @@ def test_the_automaton_of_any_merges_gives_what_merging_gives():
     for _ in range(400):
         symbols = draw.randint(1, 3)
         merges = [(draw.randrange(token), draw.randrange(token), token) for token in range(symbols, 18)]
-        automaton = compile_automaton(18, merges)
-        for _ in range(25):
-            word = draw.choices(range(symbols), k=draw.randrange(30))
-            assert automaton.encode(word) == merge_in_turn(word, merges)
+        words = [draw.choices(range(symbols), k=draw.randrange(30)) for _ in range(25)]
+        found = compile_automaton(18, merges).encode(np.array(sum(words, [])), np.cumsum([0, *map(len, words)]))
+        assert found.to_pylist() == [merge_in_turn(word, merges) for word in words]
 
 
 def test_a_merge_of_a_token_that_is_made_later_is_refused():
@@ -49,6 +48,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(spark, table, name):
     texts = [*ODD_TEXTS, "a" * 5001, "ab" * 3000 + "!" * 999, "<|ENDOFTEXT|>"]
     texts += ["".join(draw.choices(parts, k=40)) for _ in range(400)]
     texts += ["".join(chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)])) for _ in range(9000))]
+    texts += [" ".join(f"{chr(code)}a{chr(code)}'S{chr(code) * 2} {chr(code)}" for code in range(0x250))]
     path = f"{os.environ['TOKENIZER_DIR']}/{name}.json"
     library, vocabulary = Tokenizer.from_file(path), Vocabulary(spark, path)
     ids = [library.encode(text or "", add_special_tokens=False).ids for text in texts]

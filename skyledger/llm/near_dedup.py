@@ -66,8 +66,12 @@ def _shingles(rule: Similarity, texts: pa.Array) -> list:
     return [list(map(bytes, hyperminhash.shingle_sets(texts, rule.shingle_words)))]
 
 
+def _band_keys(rule: Similarity, registers: pa.Array) -> np.ndarray:
+    return hyperminhash.band_keys(_registers(registers), hyperminhash.band_width(rule.percent / 100))
+
+
 def _bands(rule: Similarity, registers: pa.Array) -> list:
-    keys = hyperminhash.band_keys(_registers(registers), hyperminhash.band_width(rule.percent / 100))
+    keys = _band_keys(rule, registers)
     return [as_lists(keys.ravel(), np.full(len(keys), keys.shape[1]))]
 
 
@@ -110,10 +114,14 @@ def _propose_leaders(rule: Similarity, block: pa.RecordBatch) -> Iterator[list]:
 
 
 def _search_tiles(rule: Similarity, block: pa.RecordBatch) -> Iterator[list]:
-    """Compare each tile's guests with its hosts of larger components, and name the blocks that they should visit."""
-    tiles, nodes, homes, components, sizes = (
-        block[name].to_numpy() for name in ("group", "node", "home", "component", "component_size")
+    """Compare each tile's guests with its hosts of larger components, and name the blocks that they should visit.
+
+    A pair that shares several buckets is reported only from the first of them.
+    """
+    tiles, buckets, nodes, homes, components, sizes = (
+        block[name].to_numpy() for name in ("group", "bucket", "node", "home", "component", "component_size")
     )
+    keys = _band_keys(rule, block["registers"])
     is_guest = block["guest"].to_numpy(zero_copy_only=False)
     guests, hosts = np.flatnonzero(is_guest), np.flatnonzero(~is_guest)
     first, last = (np.searchsorted(tiles[hosts], tiles[guests], side) for side in ("left", "right"))
@@ -127,7 +135,8 @@ def _search_tiles(rule: Similarity, block: pa.RecordBatch) -> Iterator[list]:
 
     visits = set()
     for guest, host, _ in _screen(rule, block, (pairs(*cut) for cut in pairwise([*cuts, len(guests)]))):
-        visits.update(zip(homes[host].tolist(), nodes[guest].tolist()))
+        here = keys[guest, (keys[guest] == keys[host]).argmax(axis=1)] == buckets[guest]
+        visits.update(zip(homes[host[here]].tolist(), nodes[guest[here]].tolist()))
     if visits:
         yield list(zip(*visits))
 
@@ -214,7 +223,7 @@ def _remaining_visits(settled: DataFrame, rule: Similarity, store: Store) -> Dat
         return F.transform(F.sequence(F.lit(0), F.ceil(F.col(other_side) / rule.tile_nodes) - 1), seat)
 
     both = F.when(F.col("component") == F.col("largest"), seats(False)).otherwise(F.concat(seats(False), seats(True)))
-    seated = members.select(*described, F.inline(both))
+    seated = members.select(*described, "bucket", F.inline(both))
     return map_groups(seated, partial(_search_tiles, rule), "home long, node long", _BLOCK_ROWS).distinct()
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.rows import key_columns, unwrap, wrap
 
-_RANGES_PER_PARTITION = 32
+# Ranges differ in size, so it takes many of them to even a partition out.
+_RANGES_PER_PARTITION = 256
 _MAX_RANGES = 2**18
 
 

@@ -20,7 +20,7 @@ MAX_LENGTH = 2048
 BUCKETS = 16
 BATCH_TOKENS = 2**16
 
-_MAX_SHARD_BITS = 14
+_SHARDS_PER_PARTITION, _MAX_SHARD_BITS = 16, 14
 
 
 def optimal_borders(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -95,7 +95,8 @@ def pack_batches(
     spark = docs.sparkSession
     words = F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0)
     # A shard is a range of lots, so numbering shard after shard gives one order however many there are.
-    bits = min(int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length(), _MAX_SHARD_BITS)
+    shards = _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(shards.bit_length(), _MAX_SHARD_BITS)
     sequences = _sequences(docs, F.col(tokens) if tokens else words, max_length)
     sequences = sequences.withColumn("shard", F.shiftright("lot", 64 - bits))
     with intermediate_tables(spark) as store:

@@ -5,7 +5,8 @@ Documents with equal sets are one node from the start. The pairs in a band's buc
 1. Each node is tried against at most three leaders of its buckets. That takes linear time, and joins nearly all
    of a group of near copies, however large.
 2. Only buckets that still span several components are searched in full, in tiles of bounded size, and only
-   across components. A node that may be close to a component is confirmed against blocks of that component.
+   across components. A node that may be close to a component is confirmed against blocks of that component,
+   and a block that very many nodes visit is copied to as many tasks as they need.
 
 The result is that of confirming every pair that shares a bucket and passes the screen; no bucket is capped.
 """
@@ -27,7 +28,7 @@ from skyledger.llm.arrays import as_lists, expand, starts_of_runs
 from skyledger.llm.components import connected_components
 from skyledger.llm.rows import KEY, key_columns, struct_udf, text_bytes, unwrap, wrap
 from skyledger.llm.shuffles import Store, intermediate_tables, join_totals, map_groups, store_result
-from skyledger.operators.joins import salted_join, shuffled
+from skyledger.operators.joins import balanced_join, shuffled
 
 _LEADERS = 3
 _BLOCK_ROWS = 2048
@@ -40,7 +41,8 @@ _SKETCH = ["node", "n_shingles", "registers"]
 class Similarity:
     """Documents are linked if the Jaccard similarity of their ``shingle_words``-word shingles reaches ``percent``.
 
-    The other two fields bound what a task holds at once: sketches along a tile's side, and shingles in a block.
+    The other two fields bound a task's work. ``tile_nodes`` is the length of a tile's side, and the number of
+    guests that one copy of a block serves; ``block_shingles`` is the size of a block.
     """
 
     shingle_words: int = 5
@@ -80,6 +82,11 @@ def _part(total: str, capacity: int, *spread_by: str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.ceil(F.col(total) / capacity))
 
 
+def _all_parts(total: str, capacity: int) -> Column:
+    """Every number that ``_part`` can give."""
+    return F.sequence(F.lit(0), F.ceil(F.col(total) / capacity) - 1)
+
+
 def _candidates(docs: DataFrame, nodes: DataFrame, rule: Similarity) -> DataFrame:
     """Give nodes their full sets of ``shingles``, which would be too large to store for the whole corpus."""
     texts = docs.select(*key_columns(), text_bytes().alias("data")).dropDuplicates(KEY)
@@ -162,8 +169,11 @@ def _links_in_block(percent: int, members: Iterable[tuple]) -> Iterator[tuple[in
             yield node, hosts[similar.argmax()]
 
 
-def _confirm(hosts: DataFrame, visits: DataFrame, rule: Similarity) -> DataFrame:
-    """Links confirmed on full sets. All hosts of one ``home`` are connected already, so one link to them will do."""
+def _confirm(seats: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
+    """Links confirmed on full sets. Stored ``seats`` put each ``node`` in a ``meeting``, as a host or a ``guest``.
+
+    All hosts of one meeting are connected already, so one link to them will do.
+    """
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -171,21 +181,25 @@ def _confirm(hosts: DataFrame, visits: DataFrame, rule: Similarity) -> DataFrame
         while some := [link for _, link in zip(range(_LINKS_PER_BATCH), links)]:
             yield pa.record_batch(list(np.array(some, np.int64).T), ["node", "parent"])
 
-    guests = salted_join(visits, hosts.select("node", "shingles"), ["node"])
-    both = hosts.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
-    both = both.select("home", "guest", "node", "shingles").repartition("home").sortWithinPartitions("home", "guest")
-    return both.mapInArrow(confirm, "node long, parent long")
+    seated = balanced_join(seats, candidates.select("node", "shingles"), ["node"])
+    seated = seated.select("meeting", "guest", "node", "shingles").repartition("meeting")
+    return seated.sortWithinPartitions("meeting", "guest").mapInArrow(confirm, "node long, parent long")
 
 
-def _leader_links(candidates: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+def _seats_with_leaders(candidates: DataFrame, rule: Similarity) -> DataFrame:
     """Step 1. A crowded bucket is dealt into parts with a leader each; other bands deal it differently."""
     members = candidates.select(*_SKETCH, F.inline("buckets"))
     group = F.xxhash64("bucket", _part("n_rows", rule.tile_nodes, "bucket", "node")).alias("group")
-    schema = "home long, node long, estimate double"
+    schema = "follower long, leader long, estimate double"
     proposed = map_groups(members.select(group, *_SKETCH), partial(_propose_leaders, rule), schema, _BLOCK_ROWS, "node")
-    place = F.dense_rank().over(Window.partitionBy("home").orderBy(F.desc("estimate"), "node"))
-    visits = proposed.withColumn("place", place).where(F.col("place") <= _LEADERS).select("home", "node").distinct()
-    return _confirm(candidates.selectExpr("node AS home", "node", "shingles"), store(visits), rule)
+    place = F.dense_rank().over(Window.partitionBy("follower").orderBy(F.desc("estimate"), "leader"))
+    return (
+        proposed.withColumn("place", place)
+        .where(F.col("place") <= _LEADERS)
+        .select("follower", F.explode(F.array("follower", "leader")).alias("node"))
+        .distinct()
+        .selectExpr("follower AS meeting", "node != follower AS guest", "node")
+    )
 
 
 def _settle(candidates: DataFrame, forest: DataFrame, rule: Similarity, store: Store) -> DataFrame:
@@ -220,22 +234,35 @@ def _remaining_visits(settled: DataFrame, rule: Similarity, store: Store) -> Dat
             tile = F.xxhash64("bucket", *((own, other) if is_guest else (other, own)))
             return F.struct(tile.alias("group"), F.lit(is_guest).alias("guest"))
 
-        return F.transform(F.sequence(F.lit(0), F.ceil(F.col(other_side) / rule.tile_nodes) - 1), seat)
+        return F.transform(_all_parts(other_side, rule.tile_nodes), seat)
 
     both = F.when(F.col("component") == F.col("largest"), seats(False)).otherwise(F.concat(seats(False), seats(True)))
     seated = members.select(*described, "bucket", F.inline(both))
     return map_groups(seated, partial(_search_tiles, rule), "home long, node long", _BLOCK_ROWS).distinct()
 
 
+def _seats_in_blocks(homes: DataFrame, visits: DataFrame, rule: Similarity, store: Store) -> DataFrame:
+    """Deal each block's stored ``visits`` into meetings with all of its nodes. A block without visits has none."""
+    totals = store(visits.groupBy("home").agg(F.count("*").alias("n_rows")))
+    guests = join_totals(visits, totals, ["home"]).withColumns(
+        {"guest": F.lit(True), "part": _part("n_rows", rule.tile_nodes, "node")}
+    )
+    hosts = homes.join(shuffled(totals), "home").withColumns(
+        {"guest": F.lit(False), "part": F.explode(_all_parts("n_rows", rule.tile_nodes))}
+    )
+    return hosts.unionByName(guests).select(F.xxhash64("home", "part").alias("meeting"), "guest", "node")
+
+
 def _link_nodes(docs: DataFrame, nodes: DataFrame, rule: Similarity, store: Store) -> DataFrame:
     """The ``connected_components`` of the nodes."""
     candidates = store(_candidates(docs, _sharing_buckets(nodes, store), rule))
-    forest = connected_components(store(_leader_links(candidates, rule, store)), store)
+    seats = store(_seats_with_leaders(candidates, rule))
+    forest = connected_components(store(_confirm(seats, candidates, rule)), store)
     homes = shuffled(_settle(candidates, forest, rule, store))
     settled = store(candidates.drop("shingles").join(homes, "node"))
     visits = store(_remaining_visits(settled, rule, store))
-    hosts = candidates.select("node", "shingles").join(shuffled(settled.select("node", "home")), "node")
-    return connected_components(forest.unionByName(store(_confirm(hosts, visits, rule))), store)
+    seats = store(_seats_in_blocks(settled.select("home", "node"), visits, rule, store))
+    return connected_components(forest.unionByName(store(_confirm(seats, candidates, rule))), store)
 
 
 def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:

@@ -1,7 +1,8 @@
 """HyperMinHash estimates, connected components, and near-duplicate classes against all pairs."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -84,6 +85,21 @@ def test_classes_equal_all_pairs_in_tiny_tiles_even_without_leaders(table, monke
     assert rows_of(classes) == brute_force(rows, 5)
 
 
+def test_a_crowd_of_guests_is_dealt_over_copies_of_its_block_and_idle_blocks_stay_put(spark, table):
+    crowded, quiet, idle = [-3, -2], [-1], [-5, -4]
+    homes = [(home, node) for home, nodes in enumerate([crowded, quiet, idle]) for node in nodes]
+    visits = [*((0, node) for node in range(1000)), (1, 7)]
+    with intermediate_tables(spark) as store:
+        tables = (table(rows, "home long, node long") for rows in (homes, visits))
+        seats = rows_of(near_dedup._seats_in_blocks(*tables, Similarity(tile_nodes=50), store))
+    met = []
+    for _, seated in groupby(seats, itemgetter(0)):
+        hosts, guests = ([node for *_, node in side] for _, side in groupby(seated, itemgetter(1)))
+        assert len(guests) < 100
+        met += [(hosts, guest) for guest in guests]
+    assert sorted(met) == [*((crowded, node) for node in range(1000)), (quiet, 7)]
+
+
 def test_one_row_of_a_class_stays_whatever_the_ids(table):
     a, b, c = (Prose(seed).words(30) for seed in range(3))
     rows = [(1, a), (1, a), (1, f"{a} end"), (1, b), (None, b), (None, c), (7, None), (8, None)]

@@ -195,7 +195,8 @@ def scan_licenses(
         raise ValueError("percent must be between 1 and 100")
     lexicon = _Lexicon(phrases, templates)
     scanned = docs.select("doc_id", struct_udf(partial(_scan, lexicon), _SCANNED)(text_bytes()).alias("scan"))
-    scanned = store_result(scanned.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "scan.*"))
+    numbered = scanned.select(F.monotonically_increasing_id().alias("row_no"), "doc_id", "scan.*")
+    scanned = store_result(numbered, repeatable=False)
     blocks = scanned.select("row_no", F.inline("blocks"))
     pairs = _containment_join(blocks, [label for label, _ in templates], lexicon, percent)
     match = F.struct("first_word", "n_words", "template", "label", "containment")

@@ -99,7 +99,7 @@ def _sharing_buckets(nodes: DataFrame, store: Store) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = store(members.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     members = join_totals(members, shared, ["bucket"])
-    buckets = members.groupBy("node").agg(F.collect_list(F.struct("bucket", "n_rows")).alias("buckets"))
+    buckets = members.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("bucket", "n_rows"))).alias("buckets"))
     return nodes.select("first.doc", "first.variant", *_SKETCH).join(shuffled(store(buckets)), "node")
 
 
@@ -183,7 +183,7 @@ def _confirm(seats: DataFrame, candidates: DataFrame, rule: Similarity) -> DataF
 
     seated = balanced_join(seats, candidates.select("node", "shingles"), ["node"])
     seated = seated.select("meeting", "guest", "node", "shingles").repartition("meeting")
-    return seated.sortWithinPartitions("meeting", "guest").mapInArrow(confirm, "node long, parent long")
+    return seated.sortWithinPartitions("meeting", "guest", "node").mapInArrow(confirm, "node long, parent long")
 
 
 def _seats_with_leaders(candidates: DataFrame, rule: Similarity) -> DataFrame:
@@ -277,6 +277,7 @@ def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
             sketched.where("n_shingles > 0")
             .groupBy("digest", "n_shingles", "registers")
             .agg(F.min(own).alias("first"), F.count("*").alias("n_copies"))
+            .sortWithinPartitions("digest")
             .withColumns({"bands": bands, "node": F.monotonically_increasing_id()})
         )
         forest = _link_nodes(docs, nodes, rule, store)

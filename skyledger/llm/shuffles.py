@@ -24,6 +24,26 @@ _WRITE_SETTINGS = {
 # Intermediate rows are mostly hashes, which dictionaries do not shrink. Small row groups need little memory.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**24)}
 
+_MERGING_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_INPUT_BYTES_PER_FILE = 2**25
+_TOLERATED_EXCESS = 4
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size that Spark knows of the tables behind ``rows``. It takes an unknown size to be huge."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+
+
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the finished rows of a small input, in a session where every shuffle partition would write a file."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(name).lower() == "true" for name in _MERGING_SETTINGS):
+        return rows
+    n_files = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _INPUT_BYTES_PER_FILE)
+    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > _TOLERATED_EXCESS * n_files
+    return rows.repartition(n_files) if too_many else rows
+
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid4().hex}"
@@ -32,16 +52,19 @@ def _write(rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_result(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a table on shared storage, which lasts as long as the application."""
-    return _write(rows, scratch_folder(rows.sparkSession))
+def store_result(rows: DataFrame, repeatable: bool = True) -> DataFrame:
+    """Compute ``rows`` into a table on shared storage, which lasts as long as the application.
+
+    Rows are ``repeatable`` if a retried task gives the same ones, in any order. Only those are safe to shuffle.
+    """
+    return _write(_in_few_files(rows) if repeatable else rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[Store]:
-    """Gives a function like ``store_result``, whose tables last only to the end of the block."""
+    """Gives a function like ``store_result`` for repeatable rows, whose tables last only to the end of the block."""
     with short_lived_folder(spark) as folder:
-        yield lambda rows: _write(rows, folder)
+        yield lambda rows: _write(_in_few_files(rows), folder)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""The join that spreads hot keys, and the lifetime of intermediate tables."""
+"""The join that spreads hot keys, and the files and lifetime of intermediate tables."""
 
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -6,6 +6,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.llm import shuffles
 from skyledger.llm.shuffles import intermediate_tables, join_totals, store_result
 from skyledger.session import settings_applied
 from tests.support import rows_of
@@ -22,6 +23,18 @@ def test_a_hot_key_is_spread_over_tasks_and_no_row_is_lost(spark, how):
     assert max(hot_rows for _, hot_rows in tasks) < 150
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_only_a_small_input_is_gathered_into_few_files_where_partitions_are_not_merged(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(shuffles, "_INPUT_BYTES_PER_FILE", 1)
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 5 * cores}
+    with settings_applied(spark, settings):
+        stored = store_result(spark.range(200 * cores).groupBy(F.expr("id DIV 2").alias("pair")).count())
+    assert (len(stored.inputFiles()) <= cores) == small
+    assert rows_of(stored) == [(pair, 2) for pair in range(100 * cores)]
+
+
 def test_intermediate_tables_go_with_their_block_and_results_stay(spark):
     with intermediate_tables(spark) as store:
         passing = store(spark.range(3))

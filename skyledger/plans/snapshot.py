@@ -78,7 +78,11 @@ def check_run_order(warehouse: Warehouse, run_time: datetime) -> None:
 
 
 def import_history(warehouse: Warehouse, history: DataFrame, last_run: datetime | None = None) -> int:
-    """Replace the history by versions from elsewhere, and return their number. No run may precede ``last_run``."""
+    """Replace the history by versions from elsewhere, and return their number.
+
+    No run may precede ``last_run``, which defaults to the start of the latest version.
+    """
+    last_run = last_run or history.agg(F.max("valid_from")).first()[0]
     versions = history.withColumns(finite_values(schemas.MEASURES))
     return stored_history(warehouse).replace(versions, batch_id=last_run and _microseconds(last_run))["n_rows"]
 

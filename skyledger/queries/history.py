@@ -18,7 +18,7 @@ def snapshot_merge_run(
 ) -> DataFrame:
     """The whole history after one snapshot run has merged the raw table into it."""
     warehouse = warehouse_with(spark, data_dir, RAW)
-    snapshot.import_history(warehouse, read_input(spark, data_dir, "observation_history"))
+    snapshot.import_history(warehouse, read_input(spark, data_dir, "observation_history"), last_run=run_time)
     snapshot.run_snapshot(warehouse, run_time)
     return history.with_snapshot_key(snapshot.stored_history(warehouse).read())
 

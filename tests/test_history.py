@@ -57,6 +57,15 @@ def test_months_without_a_change_keep_their_files_and_an_earlier_run_is_refused(
     assert warehouse.version(snapshot.HISTORY) == warehouse.version(snapshot.UNKEYED_ROWS) == 2
 
 
+def test_a_run_from_before_an_imported_version_is_refused(warehouse, table):
+    imported = [("A", day(1), 1, 1, 1, THIRD, None)]
+    snapshot.import_history(warehouse, table(imported, OBSERVATION_HISTORY))
+    refresh_raw_table(warehouse, table([("A", day(1), 2, 2, 2)], OBSERVATIONS))
+    with pytest.raises(ValueError, match="has reached 2024-02-03"):
+        run_snapshot(warehouse, SECOND)
+    assert rows_of(stored_history(warehouse).read()) == imported
+
+
 def test_a_repair_accounts_for_every_row(warehouse, table):
     sound, empty = ("A", day(1), 1, 1, 1, FIRST, None), ("A", day(1), 2, 2, 2, THIRD, SECOND)
     unkeyed = (None, day(1), 3, 3, 3, FIRST, None)

@@ -1,7 +1,8 @@
 """Removes blocks of lines that recur in the corpus, such as menus and footers, with built-in functions only.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. Borders thus depend on nearby
-content alone, and a block is cut in the same places wherever it stands in a document.
+A rolling hash over the hashes of the last few lines proposes where a chunk ends, and a border is skipped if it would
+leave too short a chunk. Copies of a block thus fall into step and are cut in the same places wherever they stand in
+a document. Only at its edges can a block share a chunk with the text around it.
 """
 
 from functools import reduce
@@ -31,16 +32,36 @@ def _rolling_hash(hashes: Column, last: Column, window: int) -> Column:
     return reduce(Column.bitwiseXOR, map(term, range(window)))
 
 
+def _settle_borders(marks: Column, min_lines: int) -> Column:
+    """Turn into ``|`` each proposed border with ``min_lines`` worded lines since the last border, and as many to come.
+
+    ``marks`` has a letter per line: ``w`` if it holds a word, else ``b``, and a capital where a border is proposed.
+    A pattern walks them in linear time, whereas ``aggregate`` would copy its array of borders for each new one.
+    """
+    # Stops just before the worded line that makes a chunk long enough.
+    too_short = "[wW]".join(["[bB]*+"] * min_lines)
+    return F.regexp_replace(marks, rf"\G({too_short}[wb]*+)[WB](?={too_short}.)", "$1|")
+
+
 def line_chunks(
     docs: DataFrame, average_lines: int = AVERAGE_LINES, window_lines: int = WINDOW_LINES, min_lines: int = MIN_LINES
 ) -> DataFrame:
-    """A row per chunk with at least ``min_lines`` lines that hold a word: its place, and its text as ``chunk``."""
+    """A row per chunk: its place, and its text as ``chunk``.
+
+    Each chunk has at least ``min_lines`` lines that hold a word. A text with fewer has no chunk; of any other text,
+    every line lies in exactly one.
+    """
     if average_lines < 1 or not 1 <= window_lines <= 64:
         raise ValueError("average_lines must be positive, and window_lines between 1 and 64")
     n_lines = F.size("lines")
 
+    def mark(number: Column) -> Column:
+        proposed = F.pmod(_rolling_hash(F.col("hashes"), number, window_lines), average_lines) == 0
+        worded = F.get("lines", number).rlike(WORD_PATTERN)
+        return F.when(proposed, F.when(worded, "W").otherwise("B")).when(worded, "w").otherwise("b")
+
     def ends_chunk(end: Column) -> Column:
-        return (end == n_lines) | (F.pmod(_rolling_hash(F.col("hashes"), end - 1, window_lines), average_lines) == 0)
+        return (end == n_lines) | (F.get("borders", end - 1) == "|")
 
     def chunk(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get("ends", number - 1), F.lit(0))
@@ -49,7 +70,9 @@ def line_chunks(
     return (
         docs.select(*key_columns(), F.split(whole_text(), "\n").alias("lines"))
         .withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("hashes")), ends_chunk))
+        .withColumn("marks", F.array_join(F.transform(F.sequence(F.lit(0), F.size("hashes") - 1), mark), ""))
+        .withColumn("borders", F.split(_settle_borders(F.col("marks"), min_lines), ""))
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("borders")), ends_chunk))
         .select(*KEY, F.inline_outer(F.transform("ends", chunk)))
         .where(F.size(F.filter("lines", lambda line: line.rlike(WORD_PATTERN))) >= min_lines)
         .select(*_PLACE, F.array_join("lines", "\n").alias("chunk"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skyledger.llm import line_dedup
-from skyledger.llm.line_dedup import remove_repeated_chunks
+from skyledger.llm.line_dedup import line_chunks, remove_repeated_chunks
 from skyledger.llm.queries import line_chunk_dedup
 from skyledger.llm.tables import read_documents
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, Prose
@@ -13,15 +13,21 @@ from tests.llm.support import runs_python
 from tests.support import rows_of
 
 
-def chunks_of(text: str) -> list[list[str]]:
+def n_worded(lines: list[str]) -> int:
+    return sum(bool(line.encode().split()) for line in lines)
+
+
+def chunks_of(text: str, min_lines: int = 2) -> list[list[str]]:
     chunks, previous = [[]], 0
     for line in text.split("\n"):
         chunks[-1].append(line)
         current = xxh64_intdigest(line.encode(), seed=42)
         rolling = current ^ (previous << 1 | previous >> 63) % 2**64
-        if int.from_bytes(rolling.to_bytes(8), signed=True) % 3 == 0:
+        if int.from_bytes(rolling.to_bytes(8), signed=True) % 3 == 0 and n_worded(chunks[-1]) >= min_lines:
             chunks.append([])
         previous = current
+    if len(chunks) > 1 and n_worded(chunks[-1]) < min_lines:
+        chunks[-2:] = [chunks[-2] + chunks[-1]]
     return chunks
 
 
@@ -30,7 +36,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in sorted(rows):
         kept = []
         for chunk in chunks_of(text or ""):
-            if chunk not in seen or sum(bool(line.encode().split()) for line in chunk) < 2:
+            if chunk not in seen or n_worded(chunk) < 2:
                 kept += chunk
             seen.append(chunk)
         results.append((doc_id, text and "\n".join(kept)))
@@ -58,6 +64,28 @@ def test_a_block_is_found_at_any_shift_and_its_first_copy_stays(table):
     assert all(cleaned[shift].split("\n")[:shift] == text.split("\n")[:shift] for shift, text in rows[1:])
 
 
+def test_a_copy_of_several_lines_goes_whole_and_a_lone_line_stays(table):
+    prose = Prose(7)
+    blocks = [prose.lines(count) for count in range(2, 20)]
+    blocks += ["\n" + prose.lines(count).replace("\n", "\n \n") + "\n\n" for count in range(2, 20)]
+    lone = [prose.lines(1), f"\n{prose.lines(1)}\n\n"]
+    cleaned = remove_repeated_chunks(table(list(enumerate([*blocks, *lone] * 2)), DOCUMENTS))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate([*blocks, *lone, *[""] * len(blocks), *lone]))
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3, 7])
+def test_every_line_lies_in_one_chunk_of_the_least_length(table, min_lines):
+    prose = Prose(8)
+    mixed = [[prose.random.choice(["", " ", "same", prose.words(3)]) for _ in range(count)] for count in range(60)]
+    rows = list(enumerate("\n".join(lines) for lines in mixed if n_worded(lines) >= min_lines))
+    found = rows_of(line_chunks(table(rows, DOCUMENTS), min_lines=min_lines), "doc", "start", "chunk")
+    for doc_id, text in rows:
+        chunks = [chunk.split("\n") for doc, _, chunk in found if doc == doc_id]
+        assert [line for chunk in chunks for line in chunk] == text.split("\n")
+        assert min(map(n_worded, chunks)) >= min_lines
+        assert chunks == chunks_of(text, min_lines)
+
+
 def test_the_query_covers_the_sample_without_python(spark, corpus_dir):
     cleaned = line_chunk_dedup(spark, corpus_dir)
     assert not runs_python(cleaned)

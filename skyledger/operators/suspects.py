@@ -13,17 +13,21 @@ can add much. A heat wave that the neighbours share scores low; a lone spike, hi
 
 Rain is held against what a wet day usually brings in that city and season, or against what fell on the
 neighbours if that is more. Its score is the normal deviate that is about as rare as so many times that amount.
+
+Derived values hardly compress, so they stay out of the large shuffles. Each cell's cities are dealt into groups of
+bounded size. A group's readings meet its cell's daily totals in one task, which takes every step from there.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import WET_DAY_MM, clamp
-from skyledger.operators.joins import balanced_join
-from skyledger.operators.observations import days_by_city
+from skyledger.operators.joins import balanced_join, shuffled
+from skyledger.operators.observations import city_counts, city_days
 from skyledger.operators.quality import plausible
+from skyledger.operators.sizing import city_layout, tasks_for
 from skyledger.operators.spatial import city_cells
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.scratch import materialize
@@ -41,15 +45,42 @@ _PRIOR_DAYS, _PRIOR_SCALE = 10, 2.5
 _MAX_RAIN, _PRIOR_RAIN = 50.0, 8.0
 # Turns a mean absolute deviation into a standard deviation, for normal data.
 _TO_SIGMA = math.sqrt(math.pi / 2)
+# A group has about so many rows: several fit a task, and their copies of a cell's totals weigh little.
+_GROUP_ROWS = 50_000
+# A group's number modulo this is its cell's number, or 0 for cities without coordinates.
+_CELL_NUMBERS = 2**16
 
 
 def _rain() -> Column:
     return clamp(F.col("precipitation"), 0.0, _MAX_RAIN)
 
 
+def _cell() -> Column:
+    return F.col("group_no") % _CELL_NUMBERS
+
+
+def _by_date() -> WindowSpec:
+    return Window.partitionBy("city", "group_no").orderBy("day_no")
+
+
+def _city_groups(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each city's ``group_no``, which it shares only with cities of its own cell."""
+    cell = F.expr("coalesce(1 + (cell_lat + 90) * 360 + cell_lon + 180, 0)")
+    cities = city_counts(rows).join(city_cells(locations, _CELL_DEGREES), "city", "left").withColumn("cell", cell)
+    cells = cities.groupBy("cell").agg(F.ceil(F.sum("n_rows") / _GROUP_ROWS).alias("n_groups"))
+    group_no = F.pmod(F.xxhash64("city"), "n_groups") * _CELL_NUMBERS + F.col("cell")
+    return cities.join(F.broadcast(cells), "cell").select("city", group_no.alias("group_no"))
+
+
+def _group_days(rows: DataFrame, tasks: int, *aggregates: Column) -> DataFrame:
+    """City-days with further ``aggregates``, and with each group in one partition."""
+    greatest = [F.max(name).alias(name) for name in MEASURES]
+    return rows.repartition(tasks, "group_no").groupBy(*DAY_KEY, "group_no").agg(*greatest, *aggregates)
+
+
 def _with_season(days: DataFrame) -> DataFrame:
     """Add ``<measure>_season``, the mean of the surrounding days; for rain, of the wet ones."""
-    by_date = Window.partitionBy("city").orderBy("day_no")
+    by_date = _by_date()
     through_end = by_date.rangeBetween(Window.unboundedPreceding, _SEASON_DAYS)
     before_start = by_date.rangeBetween(Window.unboundedPreceding, -_SEASON_DAYS - 1)
 
@@ -73,29 +104,58 @@ def _with_season(days: DataFrame) -> DataFrame:
     return days.withColumn("day_no", F.unix_date("obs_date")).withColumns(seasons)
 
 
-def _with_neighbourhood(days: DataFrame) -> DataFrame:
-    """Add ``<measure>_regional``, the season as the cell's ``<measure>_peers``, its other cities, correct it."""
+def _shared() -> dict[str, Column]:
+    """What a city-day tells its neighbours about each measure."""
     shared = {name: clamp(F.expr(f"{name} - {name}_season"), -_MAX_DEPARTURE, _MAX_DEPARTURE) for name in _TEMPERATURES}
-    shared["precipitation"] = _rain()
-    cell_day, placed = ["cell_lat", "cell_lon", "obs_date"], days.where("cell_lat IS NOT NULL")
-    totals = placed.groupBy(*cell_day).agg(
-        *(F.sum(value).alias(f"{name}_total") for name, value in shared.items()),
-        *((F.count(value) - 1).alias(f"{name}_peers") for name, value in shared.items()),
+    return shared | {"precipitation": _rain()}
+
+
+def _cell_totals(rows: DataFrame, tasks: int) -> DataFrame:
+    """Per group and day, the ``<measure>_total`` and ``<measure>_peers`` of its whole cell."""
+    days = _with_season(_group_days(rows.where(_cell() != 0), tasks))
+    groups = days.groupBy("group_no", "obs_date").agg(
+        *(F.sum(value).alias(f"{name}_total") for name, value in _shared().items()),
+        *(F.count(value).alias(f"{name}_peers") for name, value in _shared().items()),
+    )
+    cell_day = Window.partitionBy("obs_date", "cell")
+    return groups.withColumn("cell", _cell()).select(
+        "group_no",
+        "obs_date",
+        *(F.sum(f"{name}_total").over(cell_day).alias(f"{name}_total") for name in MEASURES),
+        *((F.sum(f"{name}_peers").over(cell_day) - 1).alias(f"{name}_peers") for name in MEASURES),
     )
 
+
+def _days_with_totals(rows: DataFrame, totals: DataFrame, tasks: int) -> DataFrame:
+    """City-days with all their ``readings`` and their cell's totals."""
+    # Totals travel as rows without a city. A join by group and day would scatter each city's days again.
+    names = [name for name in totals.columns if name not in rows.columns]
+    packed = totals.select("group_no", "obs_date", F.struct(*names).alias("totals"))
+    known = F.first("totals", ignorenulls=True)
+    readings = F.collect_list(F.struct(*MEASURES)).alias("readings")
+    return (
+        _group_days(rows.unionByName(packed, allowMissingColumns=True), tasks, readings, known.alias("totals"))
+        .withColumn("totals", known.over(Window.partitionBy("obs_date", "group_no")))
+        .where("city IS NOT NULL")
+        .select(*DAY_KEY, "group_no", *MEASURES, "readings", "totals.*")
+    )
+
+
+def _with_neighbourhood(days: DataFrame) -> DataFrame:
+    """Add ``<measure>_regional``, the season as the cell's ``<measure>_peers``, its other cities, correct it."""
+    shared = _shared()
+
     def regional(name: str) -> Column:
         # The added half shrinks the word of one or two neighbours towards no departure at all.
         peers = F.coalesce((F.col(f"{name}_total") - shared[name]) / (F.col(f"{name}_peers") + 0.5), F.lit(0.0))
         return F.col(f"{name}_season") + peers if name in _TEMPERATURES else F.greatest(f"{name}_season", peers)
 
-    unplaced = days.where("cell_lat IS NULL")
-    joined = balanced_join(placed, totals, cell_day).unionByName(unplaced, allowMissingColumns=True)
-    return joined.withColumns({f"{name}_regional": regional(name) for name in MEASURES})
+    return days.withColumns({f"{name}_regional": regional(name) for name in MEASURES})
 
 
 def _expectations(days: DataFrame) -> DataFrame:
     """Per city-day, a struct ``usual_<measure>`` of ``expected``, ``n_neighbours`` and a temperature's ``scale``."""
-    by_date = Window.partitionBy("city").orderBy("obs_date")
+    by_date = _by_date()
     whole_city = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sides = {}
     expected = {"precipitation_expected": F.col("precipitation_regional")}
@@ -116,7 +176,24 @@ def _expectations(days: DataFrame) -> DataFrame:
         fields = F.struct(f"{name}_expected", F.greatest(f"{name}_peers", F.lit(0)), f"{name}_scale")
         return fields.cast("STRUCT<expected DOUBLE, n_neighbours BIGINT, scale DOUBLE>").alias(f"usual_{name}")
 
-    return days.withColumns(sides).withColumns(expected).withColumns(scales).select(*DAY_KEY, *map(usual, MEASURES))
+    judged = days.withColumns(sides).withColumns(expected).withColumns(scales)
+    return judged.select(*DAY_KEY, "readings", *map(usual, MEASURES))
+
+
+def _usual_by_measure(rows: DataFrame, totals: DataFrame, tasks: int) -> DataFrame:
+    """Per city-day and ``measure_name``, its distinct ``readings`` and what is ``usual``."""
+    days = _expectations(_with_neighbourhood(_with_season(_days_with_totals(rows, totals, tasks))))
+    per_measure = ", ".join(f"'{name}', array_distinct(readings.{name}), usual_{name}" for name in MEASURES)
+    return days.selectExpr(*DAY_KEY, f"stack({len(MEASURES)}, {per_measure}) AS (measure_name, readings, usual)")
+
+
+def _crowded_readings(rows: DataFrame, days: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each distinct ``reading`` of ``rows`` beside what is ``usual`` for their ``days``, never a city in one task."""
+    own_totals = totals.join(F.broadcast(days.select("group_no").distinct()), "group_no", "left_semi")
+    usual = _usual_by_measure(days, own_totals, tasks_for(days)).drop("readings")
+    # Repeats go before the join, and what a much-read day still has is spread by salt.
+    readings = materialize(rows.unpivot(list(DAY_KEY), list(MEASURES), "measure_name", "reading").distinct())
+    return balanced_join(readings, usual, [*DAY_KEY, "measure_name"])
 
 
 def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: float = SUSPECT_ABOVE) -> DataFrame:
@@ -125,18 +202,22 @@ def suspect_scores(observations: DataFrame, locations: DataFrame, threshold: flo
     A temperature with no other day within two weeks has no expectation and no score. Cities without coordinates
     or neighbours are scored on their own series alone.
     """
-    rows = plausible(observations)
-    days = materialize(_with_season(days_by_city(rows)).join(city_cells(locations, _CELL_DEGREES), "city", "left"))
-    # Repeats go before the join, and what a much-read day still has is spread by salt.
-    distinct_rows = materialize(rows.select(*DAY_KEY, *MEASURES).distinct())
-    per_measure = ", ".join(f"'{name}', {name}, usual_{name}" for name in MEASURES)
+    # Adding zero makes -0.0 and 0.0 one reading.
+    rows = plausible(observations).select(*DAY_KEY, *((F.col(name) + 0.0).alias(name) for name in MEASURES))
+    layout = city_layout(rows)
+    crowded, tasks = layout.is_crowded, layout.tasks
+    bounded = rows.where(~crowded).unionByName(city_days(rows.where(crowded)))
+    grouped = materialize(bounded.repartition(tasks, "city").join(shuffled(_city_groups(bounded, locations)), "city"))
+    totals = materialize(_cell_totals(grouped, tasks))
+
+    usual = _usual_by_measure(grouped.where(~crowded), totals, tasks)
+    readings = usual.withColumn("reading", F.explode_outer("readings")).drop("readings")
+    if layout.crowded_hashes:
+        readings = readings.unionByName(_crowded_readings(rows.where(crowded), grouped.where(crowded), totals))
     score = "IF(measure_name = 'precipitation', sqrt(2 * reading / expected), abs(reading - expected) / scale)"
     return (
-        balanced_join(distinct_rows, _expectations(_with_neighbourhood(days)), DAY_KEY)
-        .selectExpr(*DAY_KEY, f"stack({len(MEASURES)}, {per_measure}) AS (measure_name, reading, usual)")
-        .where("reading IS NOT NULL")
+        readings.where("reading IS NOT NULL")
         .select(*DAY_KEY, "measure_name", "reading", "usual.*")
-        .distinct()
         .selectExpr("* EXCEPT (scale)", f"{score} AS score")
         .withColumn("suspect", (F.col("score") > threshold).eqNullSafe(True))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import LOOKBACK_DAYS, lookback_start
 from skyledger.functions.measures import finite_values, greatest_finite
 from skyledger.operators.joins import lookup_join
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.weeks import packed_weeks_query, unpacked_days_query
 from skyledger.schemas import DAY_KEY, MEASURES
 
@@ -39,7 +40,8 @@ def days_by_city(
 
     Filter dates beforehand. With ``keep_undated``, a city's undated rows leave one row without values.
     """
-    query = unpacked_days_query(packed_weeks_query("{source}", measures, keep_undated), ["city"], measures)
+    weeks = packed_weeks_query("{source}", measures, keep_undated, tasks_for(observations))
+    query = unpacked_days_query(weeks, ["city"], measures)
     return observations.sparkSession.sql(query, source=observations)
 
 

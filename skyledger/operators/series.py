@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.weeks import packed_weeks_query, unpacked_days_query
 from skyledger.schemas import SERIES_KEY, TARGETS
 
 
-def series_query(source: str, targets: Sequence[str] = TARGETS, keep_undated: bool = False) -> str:
+def series_query(
+    source: str, targets: Sequence[str] = TARGETS, keep_undated: bool = False, tasks: int | None = None
+) -> str:
     """``training_series`` as SQL over the table named ``source``, so that it can be published as a view."""
     labelled = ", ".join(f"'{name}', {name}" for name in targets)
     weeks = f"""
         SELECT city, week, occupied, stack({len(targets)}, {labelled}) AS (target_name, y)
-        FROM ({packed_weeks_query(source, targets, keep_undated)})
+        FROM ({packed_weeks_query(source, targets, keep_undated, tasks)})
     """
     return unpacked_days_query(weeks, SERIES_KEY, ["y"], day="ds")
 
@@ -25,7 +28,8 @@ def training_series(observations: DataFrame, targets: Sequence[str] = TARGETS, k
     Work per series needs no further shuffle. With ``keep_undated``, a city's undated rows leave one empty
     row per target, so that a series without any day can still be reported.
     """
-    return observations.sparkSession.sql(series_query("{source}", targets, keep_undated), source=observations)
+    query = series_query("{source}", targets, keep_undated, tasks_for(observations))
+    return observations.sparkSession.sql(query, source=observations)
 
 
 def series_slice(series: DataFrame, city: str, target: str) -> DataFrame:

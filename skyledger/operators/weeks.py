@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from skyledger.functions.measures import finite_sql
 
 
-def packed_weeks_query(source: str, measures: Sequence[str], keep_undated: bool = False) -> str:
+def packed_weeks_query(
+    source: str, measures: Sequence[str], keep_undated: bool = False, tasks: int | None = None
+) -> str:
     """Raw rows as one row per city and ``week``, with each city in one partition.
 
     Each measure becomes an array of the seven days' greatest finite values, and the bits of ``occupied``
     say which days have rows. With ``keep_undated``, a city's undated rows leave one day without values.
+    Without ``tasks``, Spark sizes the partitions by the packed weeks, which are far smaller than their days.
     """
     if not all(name.isidentifier() for name in measures):
         raise ValueError(f"measures must be plain column names, got {measures}")
@@ -27,12 +30,13 @@ def packed_weeks_query(source: str, measures: Sequence[str], keep_undated: bool
 
     values = ", ".join(f"{finite_sql(name)} AS {name}" for name in measures)
     wanted = "city IS NOT NULL" if keep_undated else "city IS NOT NULL AND obs_date IS NOT NULL"
+    layout = f"{tasks:d}, city" if tasks else "city"
     return f"""
-        SELECT city, date_sub(obs_date, slot) AS week, bit_or(shiftleft(1, coalesce(slot, 0))) AS occupied,
+        SELECT /*+ REPARTITION({layout}) */
+               city, date_sub(obs_date, slot) AS week, bit_or(shiftleft(1, coalesce(slot, 0))) AS occupied,
                {", ".join(map(packed, measures))}
         FROM (SELECT city, obs_date, pmod(unix_date(obs_date), 7) AS slot, {values} FROM {source} WHERE {wanted})
         GROUP BY city, week
-        DISTRIBUTE BY city
     """
 
 

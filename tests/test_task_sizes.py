@@ -1,9 +1,13 @@
 """Tasks grow in number with the rows, shuffles carry only what they must, and neither changes a result."""
 
+from datetime import date, datetime, timedelta
+
 import pytest
 
+from skyledger.cli import ready_made_queries
 from skyledger.operators import sizing, suspects
 from skyledger.schemas import LOCATIONS, OBSERVATIONS
+from tests.odd_tables import write_tables
 from tests.support import assert_same_table, day, plan_of
 
 
@@ -25,3 +29,37 @@ def test_scores_are_the_same_for_split_cells_and_crowded_cities(readings, monkey
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
     assert len(sizing.city_layout(readings[0]).crowded_hashes) == 1
     assert_same_table(suspects.suspect_scores(*readings).toArrow(), whole)
+
+
+@pytest.fixture(scope="module")
+def even_dir(tmp_path_factory):
+    """Made-up tables of 1,600 rows: 200 cities of eight days each."""
+    days = [(f"city {c}", date(2025, 8, 21) - timedelta(n), n, n, n) for c in range(200) for n in range(8)]
+    then = datetime(2025, 9, 1)
+    rows = {
+        "observations": days,
+        "locations": [("city 0", 1, 1)],
+        "observation_history": [(*row, then, None) for row in days],
+        "observation_loads": [(1, *days[0], then, then)],
+    }
+    return write_tables(tmp_path_factory.mktemp("even"), rows)
+
+
+SIZED_BY_ROWS = [
+    "day_of_year_normals",
+]
+
+
+@pytest.mark.parametrize("name", SIZED_BY_ROWS)
+def test_the_number_of_tasks_follows_the_number_of_rows(spark, even_dir, monkeypatch, name):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(sizing, "_CROWDED_SHARE", 1)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        ready_made_queries()[name](spark, even_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= 16

@@ -48,6 +48,7 @@ def even_dir(tmp_path_factory):
 SIZED_BY_ROWS = [
     "day_of_year_normals",
     "calendar_rolling_metrics",
+    "dry_and_wet_spells",
 ]
 
 

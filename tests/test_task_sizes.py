@@ -49,6 +49,7 @@ SIZED_BY_ROWS = [
     "day_of_year_normals",
     "calendar_rolling_metrics",
     "dry_and_wet_spells",
+    "backtest_and_select_method",
 ]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import finite, finite_values
 from skyledger.operators.observations import filter_cities
 from skyledger.operators.rolling import FRAME_ROWS, last_rows
+from skyledger.operators.sizing import per_city
 from skyledger.schemas import SERIES_KEY, TARGETS
 
 BOUNDS = ("lower_bound", "upper_bound")
@@ -68,7 +69,7 @@ def collapse_sparse(rows: DataFrame, key: Sequence[str], measures: Sequence[str]
 def merge_with_actuals(observations: DataFrame, forecasts: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """The final table: one row per day and city, with each target's actual and forecast."""
     stacked = timeline_union_all(observations, forecasts, targets)
-    return collapse_sparse(stacked, ["da", "city"], value_columns(targets))
+    return per_city(stacked, lambda rows: collapse_sparse(rows, ["da", "city"], value_columns(targets)))
 
 
 def latest_first(rows: DataFrame, column: str = "da") -> DataFrame:

@@ -16,7 +16,7 @@ from skyledger.operators.forecast import (
 )
 from skyledger.operators.observations import filter_cities, tag_city
 from skyledger.operators.series import series_query, series_slice
-from skyledger.operators.sizing import tasks_for
+from skyledger.operators.sizing import city_layout, tasks_for
 from skyledger.plans.raw import RAW
 from skyledger.schemas import DAY_KEY, TARGETS
 from skyledger.sources.warehouse import Warehouse
@@ -38,10 +38,21 @@ class Worksheet:
     collapsed: DataFrame
 
 
+def _distinct_by_city(actuals: DataFrame, cities: Cities) -> DataFrame:
+    """The distinct rows of ``cities``, each city's in a run of days, which keeps every later shuffle of them small."""
+    if not isinstance(cities, DataFrame):
+        actuals = filter_cities(actuals, cities)
+    layout = city_layout(actuals)
+    rows = filter_cities(layout.ordinary(actuals).distinct(), cities, skewed=False)
+    if layout.crowded_hashes:
+        rows = rows.unionByName(filter_cities(actuals.where(layout.is_crowded).distinct(), cities))
+    return rows.sortWithinPartitions(*DAY_KEY)
+
+
 def _distinct_actuals(observations: DataFrame, cities: Cities) -> DataFrame:
     actuals = observations.select(*DAY_KEY, *TARGETS).withColumns(finite_values(TARGETS))
     if isinstance(cities, DataFrame) or len(set(cities)) != 1:
-        return filter_cities(actuals.distinct(), cities)
+        return _distinct_by_city(actuals, cities)
     # A label can outweigh its readings, and that of a single city need not be shuffled with them.
     unlabelled = filter_cities(actuals, cities).drop("city").distinct()
     return tag_city(unlabelled, min(cities)).select(*actuals.columns)
@@ -63,7 +74,7 @@ def run_worksheet(
 ) -> Worksheet:
     """Train on all values of ``cities``, which are names or a table of them, and report on their forecasts.
 
-    The raw table is scanned once, and the series and both reports come from that one copy of the cities' rows.
+    The series and both reports come from one copy of the cities' rows, taken from one version of the raw table.
     """
     warehouse.materialize_table(ACTUALS, _distinct_actuals(warehouse.read(RAW), cities))
     actuals = warehouse.read(ACTUALS)

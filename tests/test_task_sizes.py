@@ -3,12 +3,16 @@
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
 from skyledger.operators import sizing, suspects
+from skyledger.plans import worksheet
+from skyledger.plans.raw import refresh_raw_table
 from skyledger.schemas import LOCATIONS, OBSERVATIONS
+from skyledger.session import settings_applied
 from tests.odd_tables import write_tables
-from tests.support import assert_same_table, day, plan_of
+from tests.support import assert_same_table, day, plan_of, rows_of
 
 
 @pytest.fixture
@@ -66,3 +70,11 @@ def test_the_number_of_tasks_follows_the_number_of_rows(spark, even_dir, monkeyp
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) >= 16
+
+
+def test_the_worksheet_keeps_each_citys_actuals_together(spark, warehouse, readings):
+    refresh_raw_table(warehouse, readings[0])
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        worksheet.run_worksheet(warehouse, readings[1])
+    places = warehouse.read(worksheet.ACTUALS).select("city", F.input_file_name()).distinct()
+    assert rows_of(places, "city") == [(f"city {c}",) for c in range(5)]

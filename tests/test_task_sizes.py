@@ -54,6 +54,7 @@ SIZED_BY_ROWS = [
     "calendar_rolling_metrics",
     "dry_and_wet_spells",
     "backtest_and_select_method",
+    "dashboard_city_cards",
 ]
 
 

@@ -56,6 +56,7 @@ SIZED_BY_ROWS = [
     "backtest_and_select_method",
     "dashboard_city_cards",
     "forecast_final_table",
+    "predict_from_stored_models",
 ]
 
 

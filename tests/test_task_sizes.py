@@ -57,6 +57,7 @@ SIZED_BY_ROWS = [
     "dashboard_city_cards",
     "forecast_final_table",
     "predict_from_stored_models",
+    "train_series_models",
 ]
 
 

@@ -58,6 +58,7 @@ SIZED_BY_ROWS = [
     "forecast_final_table",
     "predict_from_stored_models",
     "train_series_models",
+    "trend_forecast_intervals",
 ]
 
 

@@ -59,6 +59,7 @@ SIZED_BY_ROWS = [
     "predict_from_stored_models",
     "train_series_models",
     "trend_forecast_intervals",
+    "forecast_holdout_evaluation",
 ]
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import at_time, instant, next_day_at, slot_start
 from skyledger.functions.labels import snapshot_key
 from skyledger.functions.measures import finite_values, greatest_finite
-from skyledger.operators.joins import balanced_join, shuffled
+from skyledger.operators.joins import balanced_join
 from skyledger.operators.loads import FETCH_ORDER, latest_per_key
 from skyledger.operators.observations import concat_batches, in_dates_of, keyed
+from skyledger.operators.sizing import per_city
 from skyledger.schemas import DAY_KEY, MEASURES
 
 CHECKED = ("temp_mean", "precipitation")
@@ -23,6 +24,24 @@ DAILY_RUN_TIME = time(3, 30)
 HISTORY_COLUMNS = (*DAY_KEY, *MEASURES, "valid_from", "valid_to")
 
 
+def _stacked(days: DataFrame, open_versions: DataFrame, checked: Sequence[str]) -> DataFrame:
+    return days.selectExpr(*DAY_KEY, *MEASURES, "true AS incoming").unionByName(
+        open_versions.selectExpr(*DAY_KEY, *checked, "false AS incoming"), allowMissingColumns=True
+    )
+
+
+def _without_open_version(days: DataFrame, open_versions: DataFrame, checked: Sequence[str]) -> DataFrame:
+    """The city-days that no open version agrees with in the ``checked`` measures."""
+    both = _stacked(days, open_versions, checked)
+
+    def unmatched(rows: DataFrame) -> DataFrame:
+        alike = rows.groupBy(*DAY_KEY, *(F.col(name).alias(f"checked_{name}") for name in checked))
+        values = [F.max(name).alias(name) for name in MEASURES]
+        return alike.agg(F.bool_and("incoming").alias("is_new"), *values).where("is_new")
+
+    return per_city(both, unmatched).select(*DAY_KEY, *MEASURES)
+
+
 def weather_snapshot(
     history: DataFrame, days: DataFrame, run_time: datetime, checked: Sequence[str] = CHECKED
 ) -> DataFrame:
@@ -40,16 +59,14 @@ def weather_snapshot(
     open_versions = history.where(can_close).withColumn("checked", F.struct(*checked))
     may_be_known = in_dates_of(open_versions)
 
-    # Two one-sided joins instead of a full outer join: only those can split a key with very many open versions.
+    # A one-sided join instead of a full outer join: only that can split a key with very many open versions.
     incoming = days.where(may_be_known).selectExpr(*DAY_KEY, "checked AS incoming")
     after_run = balanced_join(open_versions, incoming, DAY_KEY, "left").withColumn(
         "valid_to", F.when(F.expr("incoming != checked"), now)
     )
-    known = open_versions.select(*DAY_KEY, "checked").distinct()
     opened = (
-        days.where(may_be_known)
-        .join(shuffled(known), [*DAY_KEY, "checked"], "left_anti")
-        .unionByName(days.where(~may_be_known))
+        _without_open_version(days.where(may_be_known), open_versions, checked)
+        .unionByName(days.where(~may_be_known).drop("checked"))
         .withColumns({"valid_from": now, "valid_to": F.lit(None).cast("timestamp_ntz")})
     )
     parts = (history.where(~can_close), after_run, opened)
@@ -57,14 +74,14 @@ def weather_snapshot(
 
 
 def changing_keys(history: DataFrame, days: DataFrame, checked: Sequence[str] = CHECKED) -> DataFrame:
-    """The keys for which ``weather_snapshot`` would open or close a version, found in one aggregation."""
+    """The keys for which ``weather_snapshot`` would open or close a version, each with its day's measures."""
     open_versions = history.where("valid_to IS NULL").withColumns(finite_values(checked))
-    both = days.selectExpr(*DAY_KEY, *checked, "true AS incoming").unionByName(
-        open_versions.selectExpr(*DAY_KEY, *checked, "false AS incoming")
-    )
+    both = _stacked(days, open_versions, checked)
     differ = " OR ".join(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))" for name in checked)
     changes = F.expr(f"bool_or(incoming) AND (bool_and(incoming) OR {differ})")
-    return both.groupBy(*DAY_KEY).agg(changes.alias("changes")).where("changes").drop("changes")
+    values = [F.expr(f"max(IF(incoming, {name}, NULL)) AS {name}") for name in MEASURES]
+    compared = per_city(both, lambda rows: rows.groupBy(*DAY_KEY).agg(changes.alias("changes"), *values))
+    return compared.where("changes").drop("changes")
 
 
 def with_snapshot_key(history: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import LOOKBACK_DAYS, instant
 from skyledger.operators.history import DAILY_RUN_TIME
+from skyledger.operators.observations import city_counts
+from skyledger.operators.sizing import per_city
 from skyledger.plans import forecast
 from skyledger.plans.ingest import refresh_from_answers
 from skyledger.plans.raw import RAW
@@ -30,9 +32,9 @@ log = logging.getLogger(__name__)
 
 def _record_counts(warehouse: Warehouse, night: date, run_time: datetime) -> None:
     """Add the night's row to the run log, counted from the tables as they were written."""
-    per_city = warehouse.read(RAW).select(*DAY_KEY).distinct().groupBy("city").count()
+    cities = per_city(warehouse.read(RAW).select(*DAY_KEY), lambda rows: city_counts(rows.distinct()))
     new_versions = stored_history(warehouse).read().where(F.col("valid_from") == instant(run_time))
-    counts = per_city.selectExpr("count(*) AS n_cities", "coalesce(sum(count), 0) AS n_days").select(
+    counts = cities.selectExpr("count(*) AS n_cities", "coalesce(sum(n_rows), 0) AS n_days").select(
         F.lit(night).alias("as_of"),
         "*",
         new_versions.agg(F.count("*")).scalar().alias("n_new_versions"),

@@ -19,6 +19,7 @@ from skyledger.operators.history import (
     weather_snapshot,
 )
 from skyledger.operators.observations import keyed, unkeyed
+from skyledger.operators.sizing import per_city
 from skyledger.plans.raw import RAW
 from skyledger.session import in_parallel
 from skyledger.sources.scratch import materialize
@@ -91,9 +92,11 @@ def _merge_days(table: PartitionedTable, days: DataFrame, run_time: datetime) ->
     """Rewrite just the months in which a version opens or closes, and count those versions."""
     months = set(table.partitions_of(days))
     if known := months.intersection(table.partitions()):
-        changing = changing_keys(table.read(known), days.where(BY_MONTH.holds(known)))
+        changing = materialize(changing_keys(table.read(known), days.where(BY_MONTH.holds(known))))
         months = months.difference(known).union(table.partitions_of(changing))
-    merged = weather_snapshot(table.read(months), days.where(~BY_MONTH.holds(known - months)), run_time)
+        # An absent day stays open just as an unchanged one does, so only the changing days need to be merged.
+        days = days.where(~BY_MONTH.holds(known)).select(*changing.columns).unionByName(changing)
+    merged = weather_snapshot(table.read(months), days, run_time)
     counts = [F.count_if(F.col(end) == instant(run_time)).alias(end) for end in ("valid_from", "valid_to")]
     return table.replace(merged, *counts, partitions=months, batch_id=_microseconds(run_time))
 
@@ -102,9 +105,8 @@ def run_snapshot(warehouse: Warehouse, run_time: datetime) -> SnapshotReport:
     """Merge the raw table into the history in one commit. A stopped or finished run can be repeated."""
     check_run_order(warehouse, run_time)
     raw = warehouse.read(RAW)
-    days = materialize(
-        keyed(raw).groupBy(*schemas.DAY_KEY).agg(*greatest_finite(schemas.MEASURES), F.count("*").alias("n_rows"))
-    )
+    collapsed = [*greatest_finite(schemas.MEASURES), F.count("*").alias("n_rows")]
+    days = materialize(per_city(keyed(raw), lambda rows: rows.groupBy(*schemas.DAY_KEY).agg(*collapsed)))
     merged, set_aside, repeated = in_parallel(
         warehouse.spark,
         lambda: _merge_days(stored_history(warehouse), days, run_time),

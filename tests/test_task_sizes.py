@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
 from skyledger.operators import sizing, suspects
-from skyledger.plans import worksheet
+from skyledger.plans import snapshot, worksheet
 from skyledger.plans.raw import refresh_raw_table
 from skyledger.schemas import LOCATIONS, OBSERVATIONS
 from skyledger.session import settings_applied
@@ -84,3 +84,14 @@ def test_the_worksheet_keeps_each_citys_actuals_together(spark, warehouse, readi
         worksheet.run_worksheet(warehouse, readings[1])
     places = warehouse.read(worksheet.ACTUALS).select("city", F.input_file_name()).distinct()
     assert rows_of(places, "city") == [(f"city {c}",) for c in range(5)]
+
+
+def test_a_snapshot_merges_only_the_days_that_change(warehouse, table, monkeypatch):
+    merged, merge = [], snapshot.weather_snapshot
+    monkeypatch.setattr(snapshot, "weather_snapshot", lambda *given: merged.append(given[1]) or merge(*given))
+    for run in (1, 2):
+        rows = [("A", day(n), 9, run if n == 5 else 0, 0) for n in range(1, 11)]
+        refresh_raw_table(warehouse, table(rows, OBSERVATIONS))
+        report = snapshot.run_snapshot(warehouse, datetime(2024, 2, run))
+    assert report == snapshot.SnapshotReport(1, 1, 0, 0)
+    assert rows_of(merged[1], "obs_date", "temp_mean") == [(day(5), 2)]

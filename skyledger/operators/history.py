@@ -23,6 +23,9 @@ CHECKED = ("temp_mean", "precipitation")
 DAILY_RUN_TIME = time(3, 30)
 HISTORY_COLUMNS = (*DAY_KEY, *MEASURES, "valid_from", "valid_to")
 
+# Versions are linked in so many steps, each of which holds all rows of its task.
+_LINKING_STEPS = 3
+
 
 def _stacked(days: DataFrame, open_versions: DataFrame, checked: Sequence[str]) -> DataFrame:
     return days.selectExpr(*DAY_KEY, *MEASURES, "true AS incoming").unionByName(
@@ -190,6 +193,10 @@ def _link_spans(spans: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def broken_histories(history: DataFrame) -> DataFrame:
     """Keys that are null, lack exactly one open version, or have overlaps, gaps or empty intervals."""
+    return per_city(history, _broken_keys, weight=_LINKING_STEPS)
+
+
+def _broken_keys(history: DataFrame) -> DataFrame:
     same_start = history.groupBy(*DAY_KEY, "valid_from").agg(
         F.count("*").alias("n_versions"),
         F.expr("count_if(valid_to IS NULL) AS n_open"),

@@ -60,6 +60,7 @@ SIZED_BY_ROWS = [
     "train_series_models",
     "trend_forecast_intervals",
     "forecast_holdout_evaluation",
+    "snapshot_integrity_audit",
 ]
 
 
@@ -95,3 +96,16 @@ def test_a_snapshot_merges_only_the_days_that_change(warehouse, table, monkeypat
         report = snapshot.run_snapshot(warehouse, datetime(2024, 2, run))
     assert report == snapshot.SnapshotReport(1, 1, 0, 0)
     assert rows_of(merged[1], "obs_date", "temp_mean") == [(day(5), 2)]
+
+
+SPLIT_BY_CROWDING = [
+    "snapshot_integrity_audit",
+]
+
+
+@pytest.mark.parametrize("name", SPLIT_BY_CROWDING)
+def test_crowded_cities_get_the_same_rows(spark, odd_dir, monkeypatch, name):
+    query = ready_made_queries()[name]
+    whole = query(spark, odd_dir).toArrow()
+    monkeypatch.setattr(sizing, "_CROWDED_SHARE", 100 / sizing.ROWS_PER_TASK)
+    assert_same_table(query(spark, odd_dir).toArrow(), whole)

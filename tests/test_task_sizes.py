@@ -61,6 +61,7 @@ SIZED_BY_ROWS = [
     "trend_forecast_intervals",
     "forecast_holdout_evaluation",
     "snapshot_integrity_audit",
+    "retrain_changed_series",
 ]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import is_finite
 from skyledger.operators import payloads
 from skyledger.operators.observations import days_by_city
+from skyledger.operators.sizing import per_city
 from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATIONS
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import BY_MONTH, PartitionedTable
@@ -59,23 +60,52 @@ def _latest_offers(entries: DataFrame) -> DataFrame:
     return offers.dropna("all", subset=[f"{name}_offer" for name in MEASURES])
 
 
+def _is_complete() -> Column:
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MEASURES))
+
+
+def _holes_with_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ``stored`` days that lack a value and the offered days that are absent, each beside its offers."""
+    # A complete day sends only its key, to turn down what is offered for it.
+    values = [name for name in stored.columns if name not in DAY_KEY]
+    held = stored.select(
+        *DAY_KEY, _is_complete().alias("complete"), *(F.when(~_is_complete(), F.col(n)).alias(n) for n in values)
+    )
+    # Plain columns, because an aggregation of structs has to sort.
+    fields = {f"{name}_offer_{part}": f"{name}_offer.{part}" for name in MEASURES for part in ("value", "response_id")}
+    offered = offers.select(*DAY_KEY, *(F.col(field).alias(name) for name, field in fields.items()))
+    only = [F.max(name).alias(name) for name in ("complete", *values, *fields)]
+    both = held.unionByName(offered, allowMissingColumns=True)
+    return per_city(both, lambda rows: rows.groupBy(*DAY_KEY).agg(*only)).where("complete IS NOT TRUE")
+
+
 def run_backfill(warehouse: Warehouse, responses: DataFrame, as_of: date) -> BackfillReport:
     """Fill what is missing up to ``as_of`` in one commit. A run can be repeated, and then fills nothing."""
     table = backfilled_days(warehouse)
     parsed = materialize(payloads.without_valid_bodies(payloads.parse_payload(responses.repartition("response_id"))))
     n_invalid = warehouse.materialize_table(INVALID_ANSWERS, payloads.rejected_answers(parsed))["n_rows"]
-    offers = materialize(_latest_offers(payloads.flatten(parsed).where(F.col("obs_date") <= as_of)))
+
+    def offers_of(answers: DataFrame) -> DataFrame:
+        return _latest_offers(payloads.flatten(answers).where(F.col("obs_date") <= as_of))
+
+    offers = materialize(per_city(parsed.where("daily IS NOT NULL"), offers_of, weight=F.size("daily.time")))
 
     months = table.partitions_of(offers)
-    merged = table.read(months).withColumn("stored", F.lit(True)).join(offers, list(DAY_KEY), "full")
-    taken = {name: F.col(f"{name}_offer") for name in MEASURES}
+    stored = table.read(months).withColumn("stored", F.lit(True))
+    taken = {name: F.col(f"{name}_taken") for name in MEASURES}
     mended = (
-        merged.withColumns({f"{name}_offer": F.when(F.col(name).isNull(), offer) for name, offer in taken.items()})
-        .withColumns({name: F.coalesce(name, offer["value"]) for name, offer in taken.items()})
-        .withColumns({source: F.coalesce(source, taken[name]["response_id"]) for name, source in SOURCES.items()})
+        _holes_with_offers(stored, offers)
+        .withColumns({f"{name}_taken": F.expr(f"IF({name} IS NULL, {name}_offer_value, NULL)") for name in MEASURES})
+        .withColumns({name: F.coalesce(name, value) for name, value in taken.items()})
+        .withColumns(
+            {
+                source: F.coalesce(source, F.when(taken[name].isNotNull(), F.col(f"{name}_offer_response_id")))
+                for name, source in SOURCES.items()
+            }
+        )
     )
     counts = F.count_if(F.col("stored").isNull()).alias("added"), sum(map(F.count, taken.values())).alias("filled")
-    written = table.replace(mended, *counts, partitions=months)
+    written = table.replace(mended, *counts, partitions=months, kept=stored.where(_is_complete()))
     report = BackfillReport(written["added"], written["filled"], n_invalid)
     log.info("backfill through %s: %s", as_of, report)
     return report

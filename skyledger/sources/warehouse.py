@@ -17,6 +17,8 @@ from skyledger.sources.tables import BY_MONTH, PartitionedTable, Partitioning, T
 
 _MIN_CITY_BUCKETS, _MAX_CITY_BUCKETS = 4, 1024
 _SHUFFLE_PARTITIONS_PER_BUCKET = 50
+# Unless a task may keep several files open, it sorts all its rows by partition before it writes the first.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", "40"
 
 
 def _identifier(name: str) -> str:
@@ -33,6 +35,9 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.namespace = _identifier(namespace)
+        # This stays set: taking it back would fail any write that another thread has planned without a sort.
+        if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION :root", {"root": self.root})
 
     @classmethod

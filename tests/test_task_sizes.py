@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
 from skyledger.operators import sizing, suspects
-from skyledger.plans import snapshot, worksheet
+from skyledger.plans import backfill, snapshot, worksheet
 from skyledger.plans.raw import refresh_raw_table
-from skyledger.schemas import LOCATIONS, OBSERVATIONS
+from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATIONS
 from skyledger.session import settings_applied
-from tests.odd_tables import write_tables
+from skyledger.sources.tables import PartitionedTable
+from tests.odd_tables import body, write_tables
 from tests.support import assert_same_table, day, plan_of, rows_of
 
 
@@ -110,3 +111,18 @@ def test_crowded_cities_get_the_same_rows(spark, odd_dir, monkeypatch, name):
     whole = query(spark, odd_dir).toArrow()
     monkeypatch.setattr(sizing, "_CROWDED_SHARE", 100 / sizing.ROWS_PER_TASK)
     assert_same_table(query(spark, odd_dir).toArrow(), whole)
+
+
+def test_a_backfill_writes_complete_days_back_without_a_shuffle(spark, warehouse, table, monkeypatch):
+    backfill.seed_backfill(warehouse, table([("A", day(1), 1, 1, 1), ("A", day(2), 1, None, 1)], OBSERVATIONS))
+    shuffled, replace = [], PartitionedTable.replace
+    monkeypatch.setattr(
+        PartitionedTable, "replace", lambda *given, **named: shuffled.append(given[1]) or replace(*given, **named)
+    )
+    text = body([str(day(n)) for n in (1, 2, 3)], [7] * 3, [7] * 3, [7] * 3)
+    responses = table([(4, "A", day(1), day(3), datetime(2024, 2, 1), 200, text)], ARCHIVE_RESPONSES)
+    assert backfill.run_backfill(warehouse, responses, day(3)) == backfill.BackfillReport(1, 4, 0)
+    assert rows_of(shuffled[0], "obs_date") == [(day(2),), (day(3),)]
+    stored = rows_of(backfill.backfilled_days(warehouse).read(), "temp_max", "temp_mean", "temp_mean_response_id")
+    assert stored == [(1, 1, None), (1, 7, 4), (7, 7, 4)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "40"

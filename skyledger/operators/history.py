@@ -236,10 +236,13 @@ def repaired(history: DataFrame) -> DataFrame:
     Rows without a key and empty intervals go. Versions that start together become one, and so do
     successive versions that agree in the checked measures. A sound history is left as it is.
     """
-    starts = history.where(_flaw().isNull())
-    return versions_of_readings(
-        starts.groupBy(*DAY_KEY, F.col("valid_from").alias("fetched_at")).agg(*greatest_finite(MEASURES))
-    )
+
+    def relinked(starts: DataFrame) -> DataFrame:
+        return versions_of_readings(
+            starts.groupBy(*DAY_KEY, F.col("valid_from").alias("fetched_at")).agg(*greatest_finite(MEASURES))
+        )
+
+    return per_city(history.where(_flaw().isNull()), relinked, weight=_LINKING_STEPS)
 
 
 def stale_temp_max(history: DataFrame, days: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ SIZED_BY_ROWS = [
     "forecast_holdout_evaluation",
     "snapshot_integrity_audit",
     "retrain_changed_series",
+    "snapshot_repair_history",
 ]
 
 
@@ -102,6 +103,7 @@ def test_a_snapshot_merges_only_the_days_that_change(warehouse, table, monkeypat
 
 SPLIT_BY_CROWDING = [
     "snapshot_integrity_audit",
+    "snapshot_repair_history",
 ]
 
 

@@ -66,6 +66,7 @@ SIZED_BY_ROWS = [
     "snapshot_repair_history",
     "merge_stored_forecasts",
     "incremental_rolling_refresh",
+    "temperature_anomalies",
 ]
 
 

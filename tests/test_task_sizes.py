@@ -67,6 +67,7 @@ SIZED_BY_ROWS = [
     "merge_stored_forecasts",
     "incremental_rolling_refresh",
     "temperature_anomalies",
+    "year_over_year_change",
 ]
 
 

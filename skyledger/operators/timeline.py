@@ -22,8 +22,8 @@ def value_columns(targets: Sequence[str] = TARGETS) -> list[str]:
 def current_forecasts(issued: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
     """The distinct rows of each series' newest issue."""
     newest = F.rank().over(Window.partitionBy(*SERIES_KEY).orderBy(F.desc("issued_on")))
-    distinct = issued.where(F.col("target_name").isin(*targets)).distinct()
-    return distinct.withColumn("_rank", newest).where("_rank = 1").drop("_rank")
+    wanted = issued.where(F.col("target_name").isin(*targets))
+    return per_city(wanted, lambda rows: rows.distinct().withColumn("_rank", newest).where("_rank = 1").drop("_rank"))
 
 
 def align_forecast(forecasts: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:

@@ -1,16 +1,18 @@
 """Tasks grow in number with the rows, shuffles carry only what they must, and neither changes a result."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
-from skyledger.operators import sizing, suspects
+from skyledger.operators import sizing, suspects, timeline
 from skyledger.plans import backfill, snapshot, worksheet
 from skyledger.plans.raw import refresh_raw_table
 from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATIONS
 from skyledger.session import settings_applied
+from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import PartitionedTable
 from tests.odd_tables import body, write_tables
 from tests.support import assert_same_table, day, plan_of, rows_of
@@ -133,3 +135,37 @@ def test_a_backfill_writes_complete_days_back_without_a_shuffle(spark, warehouse
     stored = rows_of(backfill.backfilled_days(warehouse).read(), "temp_max", "temp_mean", "temp_mean_response_id")
     assert stored == [(1, 1, None), (1, 7, 4), (7, 7, 4)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "40"
+
+
+@pytest.fixture(scope="module")
+def revised_dir(tmp_path_factory):
+    """Made-up tables of 200 cities, each with eight days that are forecast twice and revised twice."""
+    days = [(f"city {c}", day(n)) for c in range(200) for n in range(1, 9)]
+    copies = [(key, run, datetime(2024, 2, run)) for key in days for run in (1, 2)]
+    rows = {
+        "observations": [(*key, 0, 0, 0) for key in days],
+        "observation_loads": [(n, *key, run, run, 0, at, at) for n, (key, run, at) in enumerate(copies)],
+        "issued_forecasts": [(city, "temp_max", day(run - 2), ts, run, 0, 9) for (city, ts), run, _ in copies],
+    }
+    return write_tables(tmp_path_factory.mktemp("revised"), rows)
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Tasks of 200 rows and no automatic broadcast, so that small tables are planned like large ones."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+def assert_spread(rows, n_rows):
+    """There are ``n_rows``, and no task holds more than twice its due."""
+    sizes = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+    assert sizes.total() == n_rows
+    assert max(sizes.values()) <= 2 * sizing.ROWS_PER_TASK
+
+
+def test_newest_issues_are_found_in_tasks_of_bounded_size(spark, revised_dir, small_tasks):
+    current = timeline.current_forecasts(read_input(spark, revised_dir, "issued_forecasts"))
+    assert_spread(current, 1600)
+    assert set(rows_of(current, "issued_on", "forecast")) == {(day(0), 2)}

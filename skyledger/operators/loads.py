@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import finite_values
+from skyledger.operators.sizing import city_layout
 from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATIONS
 
 # What orders two readings of one day. Arrival time plays no part, so a late old batch never wins.
@@ -28,8 +29,18 @@ def readings(loads: DataFrame) -> DataFrame:
 
 
 def latest_readings(loads: DataFrame) -> DataFrame:
-    """City-days that hold each day's most recently fetched values, nulls included."""
-    return latest_per_key(readings(loads), DAY_KEY, FETCH_ORDER)
+    """City-days that hold each day's most recently fetched values, nulls included.
+
+    Ordinary cities are sorted whole, in tasks sized by rows. The readings of a crowded one are dealt over all
+    those tasks, each of which passes on one per day.
+    """
+    rows = readings(loads)
+    layout = city_layout(rows)
+    latest = latest_per_key(layout.ordinary(rows), DAY_KEY, FETCH_ORDER)
+    if not layout.crowded_hashes:
+        return latest
+    dealt = rows.where(layout.is_crowded).repartition(layout.tasks, *DAY_KEY, *FETCH_ORDER)
+    return latest.unionByName(latest_per_key(dealt, DAY_KEY, FETCH_ORDER))
 
 
 def never_fetched(days: DataFrame) -> DataFrame:

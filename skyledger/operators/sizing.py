@@ -24,9 +24,9 @@ def _tasks(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / ROWS_PER_TASK), busy_cores, 2)
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """How many tasks ``rows`` need for about ``ROWS_PER_TASK`` each. Runs one count."""
-    return _tasks(rows.sparkSession, rows.count())
+def tasks_for(rows: DataFrame, *others: DataFrame) -> int:
+    """How many tasks the largest of these tables needs for about ``ROWS_PER_TASK`` each. Runs a count on each."""
+    return _tasks(rows.sparkSession, max(table.count() for table in (rows, *others)))
 
 
 @dataclass(frozen=True)

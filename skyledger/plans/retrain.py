@@ -7,6 +7,8 @@ from skyledger.operators.forecast import DEFAULT_METHOD, forecast_fit, forecast_
 from skyledger.operators.loads import latest_readings
 from skyledger.operators.observations import city_days, filter_cities, in_dates_of
 from skyledger.operators.series import training_series
+from skyledger.operators.sizing import per_city, tasks_for
+from skyledger.operators.timeline import collapse_sparse
 from skyledger.plans.forecast import MODELS
 from skyledger.schemas import DAY_KEY, SERIES_KEY, TARGETS
 from skyledger.sources.scratch import materialize
@@ -15,9 +17,12 @@ from skyledger.sources.warehouse import Warehouse
 
 def _overlay(observations: DataFrame, loads: DataFrame) -> DataFrame:
     """The city-days of raw rows overlaid by loads, with ``<target>_changed`` for each target."""
-    old = city_days(observations, TARGETS).select(*DAY_KEY, F.struct(*TARGETS).alias("old"))
+    days = per_city(observations, lambda rows: city_days(rows, TARGETS))
+    old = days.select(*DAY_KEY, F.struct(*TARGETS).alias("old"))
     new = latest_readings(loads).select(*DAY_KEY, F.struct(*TARGETS).alias("new"))
-    return old.join(new, list(DAY_KEY), "full").selectExpr(
+    # A join would scatter each city's days, which then could not be packed into weeks as they are read.
+    both = old.unionByName(new, allowMissingColumns=True).repartition(tasks_for(observations, loads), "city")
+    return collapse_sparse(both, DAY_KEY, ["old", "new"]).selectExpr(
         *DAY_KEY,
         *(f"coalesce(new, old).{name} AS {name}" for name in TARGETS),
         *(f"coalesce(new, old).{name} IS DISTINCT FROM old.{name} AS {name}_changed" for name in TARGETS),
@@ -31,6 +36,13 @@ def _changed_series(register: DataFrame, overlaid: DataFrame) -> DataFrame:
     return series.join(register, list(SERIES_KEY), "left").where("changed OR status IS NULL").select(*SERIES_KEY)
 
 
+def _listed_series(series: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of the ``listed`` series. Only the city is a join key, so that they stay in the tasks they are in."""
+    wanted = listed.selectExpr("city AS wanted_city", "array(target_name) AS wanted_targets")
+    is_wanted = F.expr("city = wanted_city AND array_contains(wanted_targets, target_name)")
+    return series.join(wanted, is_wanted, "left_semi")
+
+
 def retrain_changed(
     warehouse: Warehouse, observations: DataFrame, loads: DataFrame, method: str = DEFAULT_METHOD
 ) -> DataFrame:
@@ -48,7 +60,7 @@ def retrain_changed(
     columns = [*DAY_KEY, *TARGETS]
     rows = observations.where(~is_loaded_date).select(columns).union(overlaid.select(columns))
     series = filter_cities(training_series(rows), changed, skewed=False)
-    refitted = forecast_fit(series.join(changed, list(SERIES_KEY), "left_semi"), method)
+    refitted = forecast_fit(_listed_series(series, changed), method)
     warehouse.materialize_table(MODELS, register.join(changed, list(SERIES_KEY), "left_anti").unionByName(refitted))
 
     models = warehouse.read(MODELS)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
-from skyledger.operators import sizing, suspects, timeline
-from skyledger.plans import backfill, snapshot, worksheet
+from skyledger.operators import loads, sizing, suspects, timeline
+from skyledger.plans import backfill, retrain, snapshot, worksheet
 from skyledger.plans.raw import refresh_raw_table
 from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATIONS
 from skyledger.session import settings_applied
@@ -169,3 +169,29 @@ def test_newest_issues_are_found_in_tasks_of_bounded_size(spark, revised_dir, sm
     current = timeline.current_forecasts(read_input(spark, revised_dir, "issued_forecasts"))
     assert_spread(current, 1600)
     assert set(rows_of(current, "issued_on", "forecast")) == {(day(0), 2)}
+
+
+def record_calls(monkeypatch, owner, name):
+    """A list that gains the positional arguments of every call of ``owner.name``."""
+    calls, original = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given, **named: calls.append(given) or original(*given, **named))
+    return calls
+
+
+@pytest.mark.parametrize("crowded_share", [1, 0.01])
+def test_latest_readings_are_sorted_only_after_they_are_spread(
+    spark, revised_dir, small_tasks, monkeypatch, crowded_share
+):
+    monkeypatch.setattr(sizing, "_CROWDED_SHARE", crowded_share)
+    latest = loads.latest_readings(read_input(spark, revised_dir, "observation_loads"))
+    assert "Sort" not in plan_of(latest).rsplit("Exchange", 1)[1]
+    assert rows_of(latest, "temp_max") == [(2,)] * 1600
+
+
+def test_changes_are_found_and_refitted_in_tasks_of_bounded_size(spark, revised_dir, small_tasks, monkeypatch):
+    stored, fitted = (record_calls(monkeypatch, retrain, name) for name in ("materialize", "forecast_fit"))
+    outcomes = ready_made_queries()["retrain_changed_series"](spark, revised_dir)
+    assert_spread(stored[0][0], 1600)
+    assert_spread(fitted[0][0], 1600)
+    expected = [("precipitation", "kept", 0)] * 200 + [("temp_max", "retrained", 2)] * 200
+    assert rows_of(outcomes, "target_name", "outcome", "next_forecast") == expected

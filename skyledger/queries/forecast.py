@@ -12,6 +12,7 @@ from skyledger.plans import forecast, retrain, shadow, worksheet
 from skyledger.plans.raw import RAW
 from skyledger.queries.common import DAYS_CTE, ISSUED_CTE, RAW_CTE, SERIES_CTE, read_days_by_city, warehouse_with
 from skyledger.sources.inputs import read_input, read_inputs
+from skyledger.sources.scratch import materialize
 from skyledger.sources.warehouse import Warehouse
 
 _CURRENT_CTE = f"""{ISSUED_CTE},
@@ -103,7 +104,8 @@ def merge_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final table built from each series' newest stored issue instead of fresh forecasts."""
     warehouse = Warehouse.scratch(spark)
     observations, issued = read_inputs(spark, data_dir, "observations", "issued_forecasts")
-    forecast.build_final_table(warehouse, observations, timeline.current_forecasts(issued))
+    # The merge reads its input up to three times, and would search all issues again for each.
+    forecast.build_final_table(warehouse, observations, materialize(timeline.current_forecasts(issued)))
     return warehouse.read(forecast.FINAL)
 
 

@@ -195,3 +195,10 @@ def test_changes_are_found_and_refitted_in_tasks_of_bounded_size(spark, revised_
     assert_spread(fitted[0][0], 1600)
     expected = [("precipitation", "kept", 0)] * 200 + [("temp_max", "retrained", 2)] * 200
     assert rows_of(outcomes, "target_name", "outcome", "next_forecast") == expected
+
+
+def test_the_merge_does_not_search_the_stored_issues_again(spark, revised_dir, monkeypatch):
+    merges = record_calls(monkeypatch, timeline, "merge_with_actuals")
+    merged = ready_made_queries()["merge_stored_forecasts"](spark, revised_dir)
+    assert "Exchange" not in plan_of(merges[0][1])
+    assert rows_of(merged, "temp_max", "temp_max_forecast") == [(0, 2)] * 1600

@@ -21,6 +21,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def sized_join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str, tasks: int) -> DataFrame:
+    """A sort-merge join in exactly so many ``tasks``, for sides in which no key has many rows."""
+    return rows.repartition(tasks, *key).join(shuffled(other.repartition(tasks, *key)), list(key), how)
+
+
 def fits_broadcast(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Measure whether ``lookup`` is small enough to send to every executor. Runs one aggregation."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES

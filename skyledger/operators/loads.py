@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import finite_values
-from skyledger.operators.sizing import city_layout
+from skyledger.operators.joins import sized_join
+from skyledger.operators.sizing import city_layout, tasks_for
 from skyledger.schemas import DAY_KEY, MEASURES, OBSERVATIONS
 
 # What orders two readings of one day. Arrival time plays no part, so a late old batch never wins.
@@ -49,17 +50,22 @@ def never_fetched(days: DataFrame) -> DataFrame:
 
 
 def merge_readings(
-    stored: DataFrame, latest: DataFrame, measures: Sequence[str] = MEASURES, carried: Sequence[str] = ()
+    stored: DataFrame,
+    latest: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    carried: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Merge two sets of city-days, taking the incoming row where it was fetched later.
 
     ``outcome`` says whether a day was inserted, had one of ``measures`` updated, or is unchanged. The
     stored columns ``carried`` pass through as they are. Merging the same rows again changes nothing.
+    Without ``tasks``, both sets are counted to size the join.
     """
     reading = F.struct(F.struct(*FETCH_ORDER).alias("fetch"), F.struct(*measures).alias("measures"))
+    old, new = stored.select(*DAY_KEY, *carried, reading.alias("old")), latest.select(*DAY_KEY, reading.alias("new"))
     return (
-        stored.select(*DAY_KEY, *carried, reading.alias("old"))
-        .join(latest.select(*DAY_KEY, reading.alias("new")), list(DAY_KEY), "full")
+        sized_join(old, new, DAY_KEY, "full", tasks or tasks_for(stored, latest))
         .withColumn("refetched", F.expr("old IS NULL OR (new.fetch > old.fetch) IS TRUE"))
         .selectExpr(
             "*",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.loads import FETCH_ORDER, latest_readings, merge_readings, never_fetched
 from skyledger.operators.observations import city_days, days_by_city, in_dates_of, unkeyed
 from skyledger.operators.rolling import rolling_query
+from skyledger.operators.sizing import tasks_for
 from skyledger.operators.summary import summary_query
 from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.scratch import materialize
@@ -55,7 +56,8 @@ def load_days(warehouse: Warehouse, loads: DataFrame) -> None:
     """Upsert loads by column name. Columns that loads lack keep their values, and are null on new days."""
     stored, overlapping = warehouse.read(DAILY), in_dates_of(loads)
     carried = [name for name in stored.columns if name not in loads.columns]
-    merged = merge_readings(stored.where(overlapping), latest_readings(loads), carried=carried)
+    tasks = tasks_for(stored.where(overlapping), loads)
+    merged = merge_readings(stored.where(overlapping), latest_readings(loads), carried=carried, tasks=tasks)
     warehouse.full_refresh(DAILY, stored.where(~overlapping).unionByName(merged.drop("outcome")))
 
 

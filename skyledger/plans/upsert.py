@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import rolling
-from skyledger.operators.joins import lookup_join
+from skyledger.operators.joins import fits_broadcast, sized_join
 from skyledger.operators.loads import FETCH_ORDER, latest_readings, merge_readings, never_fetched
 from skyledger.operators.observations import days_by_city
+from skyledger.operators.sizing import tasks_for
 from skyledger.schemas import DAY_KEY, OBSERVATIONS
 from skyledger.sources.footprint import Footprint
 from skyledger.sources.scratch import materialize
@@ -59,7 +60,8 @@ def merge_loads(warehouse: Warehouse, loads: DataFrame) -> MergeReport:
     """Upsert loads into the stored city-days in one commit. Their order and repetition do not matter."""
     table = stored_days(warehouse)
     version, months = table.next_version(), table.partitions_of(loads)
-    merged = merge_readings(table.read(months), latest_readings(loads), carried=["changed_in", "last_change"])
+    stored, carried = table.read(months), ["changed_in", "last_change"]
+    merged = merge_readings(stored, latest_readings(loads), carried=carried, tasks=tasks_for(stored, loads))
     changed = F.col("outcome") != "unchanged"
     lineage = {
         "changed_in": F.when(changed, version).otherwise(F.col("changed_in")),
@@ -104,12 +106,17 @@ def _frame_context(near: DataFrame, far: DataFrame | None, loaded: Footprint) ->
     def outside(rows: DataFrame) -> DataFrame:
         return rows.withColumn("gap", loaded.days_outside).where("gap != 0").withColumn("after", F.col("gap") > 0)
 
-    context = outside(near)
+    context, side = outside(near), ["city", "after"]
+    tasks = tasks_for(near) if far is None else tasks_for(near, far)
     if far is not None:
-        supplied = context.groupBy("city", "after").count().where(F.col("count") >= reach)
-        context = context.unionByName(lookup_join(outside(far), supplied, ["city", "after"], "left_anti"))
-    nearest_first = Window.partitionBy("city", "after").orderBy(F.abs("gap"))
-    return context.withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= reach)
+        supplied = context.groupBy(*side).count().where(F.col("count") >= reach)
+        if fits_broadcast(supplied):
+            needed = outside(far).join(F.broadcast(supplied), side, "left_anti")
+        else:
+            needed = sized_join(outside(far), supplied, side, "left", tasks).where("count IS NULL").drop("count")
+        context = context.unionByName(needed)
+    place = F.row_number().over(Window.partitionBy(*side).orderBy(F.abs("gap")))
+    return context.repartition(tasks, "city").withColumn("place", place).where(F.col("place") <= reach)
 
 
 def refresh_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
@@ -125,17 +132,18 @@ def refresh_metrics(warehouse: Warehouse, loads: DataFrame) -> DataFrame:
         return table.read(partitions).withColumn("stored", F.struct(*_COMPUTED, *FETCH_ORDER))
 
     near, far = _partitions_around(table, loaded)
-    merged = merge_readings(read(near).where(loaded.days), latest_readings(loads), rolling.ROLLING_INPUTS, ["stored"])
+    overlapping, tasks = read(near).where(loaded.days), tasks_for(read(near), loads)
+    merged = merge_readings(overlapping, latest_readings(loads), rolling.ROLLING_INPUTS, ["stored"], tasks)
     context = _frame_context(read(near), read(far) if far else None, loaded).withColumn("outcome", F.lit("unchanged"))
     # A later fetch of the same values changes no metric, but is recorded so that an older one cannot win afterwards.
     refetched = " OR ".join(f"{name} IS DISTINCT FROM stored.{name}" for name in FETCH_ORDER)
     changed = materialize(
-        rolling.rolling_metrics(merged.unionByName(context.select(*merged.columns)))
+        rolling.rolling_metrics(merged.unionByName(context.select(*merged.columns)).repartition(tasks, "city"))
         .withColumn("affected", F.bool_or(F.col("outcome") != "unchanged").over(rolling.row_frame()))
         .where(f"affected OR {refetched}")
         .withColumn("changed_in", F.lit(version))
         .withColumns({name: F.expr(f"IF(affected, {name}, stored.{name})") for name in _COMPUTED})
         .drop("stored", "outcome", "affected")
     )
-    table.upsert(changed, DAY_KEY)
+    table.upsert(changed, DAY_KEY, tasks)
     return changed.where(F.col("changed_in") == version)

@@ -261,12 +261,21 @@ class PartitionedTable:
             stored = self.read(partitions)
             self.replace(change(stored.where(where)), partitions=partitions, kept=stored.where(~where))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """Put ``rows`` in the place of stored rows with the same key. Returns the partitions rewritten."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> list[str]:
+        """Put ``rows`` in the place of stored rows with the same key. Returns the partitions rewritten.
+
+        Keys are matched in so many ``tasks``; without that, Spark sizes them by compressed bytes.
+        """
+
+        def spread(side: DataFrame) -> DataFrame:
+            return side.repartition(tasks, *key) if tasks else side
+
+        def overwritten(stored: DataFrame) -> DataFrame:
+            # Spark would move an anti join ahead of the repartition, and shuffle the stored rows twice.
+            keys = spread(rows.select(*key, F.lit(True).alias("_replaced"))).hint("merge")
+            others = spread(stored).join(keys, list(key), "left").where("_replaced IS NULL")
+            return others.drop("_replaced").unionByName(rows)
+
         touched = self.footprint_of(rows)
-        self.revise(
-            touched.partitions,
-            touched.days,
-            lambda stored: stored.join(rows.hint("merge"), list(key), "left_anti").unionByName(rows),
-        )
+        self.revise(touched.partitions, touched.days, overwritten)
         return touched.partitions

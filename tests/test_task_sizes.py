@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
-from skyledger.operators import loads, sizing, suspects, timeline
-from skyledger.plans import backfill, retrain, snapshot, worksheet
+from skyledger.operators import loads, rolling, sizing, suspects, timeline
+from skyledger.plans import backfill, retrain, snapshot, upsert, worksheet
 from skyledger.plans.raw import refresh_raw_table
-from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATIONS
+from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATION_LOADS, OBSERVATIONS
 from skyledger.session import settings_applied
 from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import PartitionedTable
@@ -202,3 +202,31 @@ def test_the_merge_does_not_search_the_stored_issues_again(spark, revised_dir, m
     merged = ready_made_queries()["merge_stored_forecasts"](spark, revised_dir)
     assert "Exchange" not in plan_of(merges[0][1])
     assert rows_of(merged, "temp_max", "temp_max_forecast") == [(0, 2)] * 1600
+
+
+def test_loads_are_merged_in_tasks_of_bounded_size(spark, revised_dir, small_tasks):
+    stored = loads.never_fetched(read_input(spark, revised_dir, "observations"))
+    merged = loads.merge_readings(stored, loads.latest_readings(read_input(spark, revised_dir, "observation_loads")))
+    assert_spread(merged, 1600)
+    assert set(rows_of(merged, "temp_max", "outcome")) == {(2, "updated")}
+
+
+def test_metrics_are_refreshed_in_tasks_sized_by_rows(spark, revised_dir, small_tasks, monkeypatch):
+    windowed = record_calls(monkeypatch, upsert, "materialize")
+    written = record_calls(monkeypatch, PartitionedTable, "replace")
+    updated = ready_made_queries()["incremental_rolling_refresh"](spark, revised_dir)
+    assert_spread(windowed[0][0], 1600)
+    assert "ENSURE_REQUIREMENTS" not in plan_of(written[-1][1])
+    assert rows_of(updated, "moving_avg_temp") == [(2,)] * 1600
+
+
+def test_a_frame_reaches_over_a_long_gap_when_cities_are_too_many_to_broadcast(warehouse, table, monkeypatch):
+    monkeypatch.setattr(upsert, "fits_broadcast", lambda lookup: False)
+    rows = [("gap", day(n), 0, 7, 1) for n in range(1, 10)]
+    rows += [(f"city {c}", day(n), 0, 0, 0) for c in range(20) for n in range(1, 110)]
+    upsert.seed_metrics(warehouse, table(rows, OBSERVATIONS))
+    windowed, at = record_calls(monkeypatch, rolling, "rolling_metrics"), datetime(2024, 5, 1)
+    batch = [(n, city, day(110), 0, 14, 1, at, at) for n, city in enumerate(["gap", "city 0"])]
+    updated = upsert.refresh_metrics(warehouse, table(batch, OBSERVATION_LOADS))
+    assert windowed[0][0].count() == 14
+    assert rows_of(updated, "city", "moving_avg_temp", "rolling_precipitation") == [("city 0", 2, 1), ("gap", 8, 7)]

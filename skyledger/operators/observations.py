@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.dates import LOOKBACK_DAYS, lookback_start
 from skyledger.functions.measures import finite_values, greatest_finite
 from skyledger.operators.joins import lookup_join
-from skyledger.operators.sizing import tasks_for
+from skyledger.operators.sizing import even_layout
 from skyledger.operators.weeks import packed_weeks_query, unpacked_days_query
 from skyledger.schemas import DAY_KEY, MEASURES
 
@@ -39,8 +39,9 @@ def days_by_city(
     """The same rows as ``city_days``, laid out so that work on whole series needs no further shuffle.
 
     Filter dates beforehand. With ``keep_undated``, a city's undated rows leave one row without values.
+    ``observations`` are counted twice and read twice, so they should come from a stored table.
     """
-    weeks = packed_weeks_query("{source}", measures, keep_undated, tasks_for(observations))
+    weeks = packed_weeks_query("{source}", even_layout(observations), measures, keep_undated)
     query = unpacked_days_query(weeks, ["city"], measures)
     return observations.sparkSession.sql(query, source=observations)
 

@@ -5,19 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.sizing import tasks_for
+from skyledger.operators.sizing import CityLayout, even_layout
 from skyledger.operators.weeks import packed_weeks_query, unpacked_days_query
 from skyledger.schemas import SERIES_KEY, TARGETS
 
 
-def series_query(
-    source: str, targets: Sequence[str] = TARGETS, keep_undated: bool = False, tasks: int | None = None
-) -> str:
+def series_query(source: str, layout: CityLayout, targets: Sequence[str] = TARGETS, keep_undated: bool = False) -> str:
     """``training_series`` as SQL over the table named ``source``, so that it can be published as a view."""
     labelled = ", ".join(f"'{name}', {name}" for name in targets)
     weeks = f"""
         SELECT city, week, occupied, stack({len(targets)}, {labelled}) AS (target_name, y)
-        FROM ({packed_weeks_query(source, targets, keep_undated, tasks)})
+        FROM ({packed_weeks_query(source, layout, targets, keep_undated)})
     """
     return unpacked_days_query(weeks, SERIES_KEY, ["y"], day="ds")
 
@@ -26,9 +24,10 @@ def training_series(observations: DataFrame, targets: Sequence[str] = TARGETS, k
     """One row per city, target and day, with the day's greatest finite value or null.
 
     Work per series needs no further shuffle. With ``keep_undated``, a city's undated rows leave one empty
-    row per target, so that a series without any day can still be reported.
+    row per target, so that a series without any day can still be reported. ``observations`` are counted
+    twice and read twice, so they should come from a stored table.
     """
-    query = series_query("{source}", targets, keep_undated, tasks_for(observations))
+    query = series_query("{source}", even_layout(observations), targets, keep_undated)
     return observations.sparkSession.sql(query, source=observations)
 
 

@@ -41,6 +41,12 @@ class CityLayout:
         """True for the rows of crowded cities, and never null."""
         return F.xxhash64("city").isin(self.crowded_hashes)
 
+    @property
+    def is_crowded_sql(self) -> str:
+        """``is_crowded`` as SQL text, for models that are published as views."""
+        hashes = ", ".join(f"{value:d}L" for value in self.crowded_hashes)
+        return f"xxhash64(city) IN ({hashes})" if hashes else "false"
+
     def ordinary(self, rows: DataFrame) -> DataFrame:
         """The rows of all other cities, with each city in one partition."""
         return rows.where(~self.is_crowded).repartition(self.tasks, "city")
@@ -54,6 +60,17 @@ def city_layout(rows: DataFrame, weight: Column | int = 1) -> CityLayout:
     return CityLayout(_tasks(rows.sparkSession, n_rows or 0), sorted(hashes))
 
 
+def even_layout(rows: DataFrame) -> CityLayout:
+    """Like ``city_layout``, but crowding goes by the rows that a task really gets, which are counted first.
+
+    So the tasks of a small table stay even too. There are fewer than ten crowded cities for each task.
+    """
+    n_rows = rows.count()
+    tasks = _tasks(rows.sparkSession, n_rows)
+    crowded = rows.groupBy("city").count().where(F.col("count") > n_rows / tasks * _CROWDED_SHARE)
+    return CityLayout(tasks, sorted(value for (value,) in crowded.select(F.xxhash64("city")).collect()))
+
+
 def per_city(rows: DataFrame, work: Callable[[DataFrame], DataFrame], weight: Column | int = 1) -> DataFrame:
     """The result of ``work(rows)``, for work whose groups and windows each lie within one city.
 

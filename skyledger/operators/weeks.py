@@ -1,7 +1,8 @@
 """Gathering each city's days in one task, cheaply.
 
-That takes two shuffles, because a city's repeats must be collapsed before it may meet in one task. Days
-cross both packed into one row per week, which makes the two cheaper than one shuffle of single days.
+Rows pass straight from the scan into one shuffle that is sized by rows. Aggregating them on the way would
+hold all that a scan task reads, which is millions of rows. Only a crowded city has its repeats collapsed
+first, so that it brings at most a row per day. After the shuffle, days are packed into one row per week.
 Sorting the weeks then leaves the days in order, so that later sorts by date have little to do.
 
 The pieces are SQL text, so that the same definition can serve a DataFrame and a published view.
@@ -10,16 +11,15 @@ The pieces are SQL text, so that the same definition can serve a DataFrame and a
 from collections.abc import Sequence
 
 from skyledger.functions.measures import finite_sql
+from skyledger.operators.sizing import CityLayout
 
 
-def packed_weeks_query(
-    source: str, measures: Sequence[str], keep_undated: bool = False, tasks: int | None = None
-) -> str:
+def packed_weeks_query(source: str, layout: CityLayout, measures: Sequence[str], keep_undated: bool = False) -> str:
     """Raw rows as one row per city and ``week``, with each city in one partition.
 
     Each measure becomes an array of the seven days' greatest finite values, and the bits of ``occupied``
     say which days have rows. With ``keep_undated``, a city's undated rows leave one day without values.
-    Without ``tasks``, Spark sizes the partitions by the packed weeks, which are far smaller than their days.
+    The ``layout`` only spreads the work: the rows are right even if ``source`` has changed since it was measured.
     """
     if not all(name.isidentifier() for name in measures):
         raise ValueError(f"measures must be plain column names, got {measures}")
@@ -29,13 +29,19 @@ def packed_weeks_query(
         return f"array({days}) AS {name}"
 
     values = ", ".join(f"{finite_sql(name)} AS {name}" for name in measures)
+    greatest = ", ".join(f"max({finite_sql(name)}) AS {name}" for name in measures)
     wanted = "city IS NOT NULL" if keep_undated else "city IS NOT NULL AND obs_date IS NOT NULL"
-    layout = f"{tasks:d}, city" if tasks else "city"
+    readings = f"""
+        SELECT city, obs_date, {values} FROM {source} WHERE {wanted} AND NOT {layout.is_crowded_sql}
+        UNION ALL
+        SELECT city, obs_date, {greatest} FROM {source} WHERE {wanted} AND {layout.is_crowded_sql}
+        GROUP BY city, obs_date
+    """
+    gathered = f"SELECT /*+ REPARTITION({layout.tasks:d}, city) */ * FROM ({readings})"
     return f"""
-        SELECT /*+ REPARTITION({layout}) */
-               city, date_sub(obs_date, slot) AS week, bit_or(shiftleft(1, coalesce(slot, 0))) AS occupied,
+        SELECT city, date_sub(obs_date, slot) AS week, bit_or(shiftleft(1, coalesce(slot, 0))) AS occupied,
                {", ".join(map(packed, measures))}
-        FROM (SELECT city, obs_date, pmod(unix_date(obs_date), 7) AS slot, {values} FROM {source} WHERE {wanted})
+        FROM (SELECT *, pmod(unix_date(obs_date), 7) AS slot FROM ({gathered}))
         GROUP BY city, week
     """
 

@@ -20,7 +20,7 @@ from skyledger.operators.forecast import (
 )
 from skyledger.operators.observations import days_by_city
 from skyledger.operators.series import series_query, training_series
-from skyledger.operators.sizing import tasks_for
+from skyledger.operators.sizing import even_layout
 from skyledger.plans.raw import RAW
 from skyledger.schemas import TARGETS
 from skyledger.sources.warehouse import Warehouse
@@ -47,8 +47,8 @@ class TrainingReport:
 
 def publish_series_view(warehouse: Warehouse, targets: Sequence[str] = TARGETS) -> DataFrame:
     """Publish the raw table's training series as a view, and return it."""
-    tasks = tasks_for(warehouse.read(RAW))
-    warehouse.create_view(SERIES_VIEW, series_query(warehouse.publish(RAW), targets, tasks=tasks))
+    layout = even_layout(warehouse.read(RAW))
+    warehouse.create_view(SERIES_VIEW, series_query(warehouse.publish(RAW), layout, targets))
     return warehouse.table_scan(SERIES_VIEW)
 
 

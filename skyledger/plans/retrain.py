@@ -20,7 +20,7 @@ def _overlay(observations: DataFrame, loads: DataFrame) -> DataFrame:
     days = per_city(observations, lambda rows: city_days(rows, TARGETS))
     old = days.select(*DAY_KEY, F.struct(*TARGETS).alias("old"))
     new = latest_readings(loads).select(*DAY_KEY, F.struct(*TARGETS).alias("new"))
-    # A join would scatter each city's days, which then could not be packed into weeks as they are read.
+    # A join would scatter each city's days, which then compress far worse in the shuffle that gathers them.
     both = old.unionByName(new, allowMissingColumns=True).repartition(tasks_for(observations, loads), "city")
     return collapse_sparse(both, DAY_KEY, ["old", "new"]).selectExpr(
         *DAY_KEY,

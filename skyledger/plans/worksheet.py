@@ -16,7 +16,7 @@ from skyledger.operators.forecast import (
 )
 from skyledger.operators.observations import filter_cities, tag_city
 from skyledger.operators.series import series_query, series_slice
-from skyledger.operators.sizing import city_layout, tasks_for
+from skyledger.operators.sizing import city_layout, even_layout
 from skyledger.plans.raw import RAW
 from skyledger.schemas import DAY_KEY, TARGETS
 from skyledger.sources.warehouse import Warehouse
@@ -78,7 +78,7 @@ def run_worksheet(
     """
     warehouse.materialize_table(ACTUALS, _distinct_actuals(warehouse.read(RAW), cities))
     actuals = warehouse.read(ACTUALS)
-    warehouse.create_view(SERIES_VIEW, series_query(warehouse.publish(ACTUALS), tasks=tasks_for(actuals)))
+    warehouse.create_view(SERIES_VIEW, series_query(warehouse.publish(ACTUALS), even_layout(actuals)))
     models = forecast_skip_errors(forecast_fit(warehouse.table_scan(SERIES_VIEW)))
     predicted = forecast_interval(_store_for(warehouse, MODELS, models, cities), periods, level)
     forecasts = _store_for(warehouse, FORECASTS, predicted, cities)

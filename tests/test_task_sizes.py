@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.cli import ready_made_queries
 from skyledger.operators import loads, rolling, sizing, suspects, timeline
-from skyledger.plans import backfill, retrain, snapshot, upsert, worksheet
+from skyledger.operators.observations import city_days, days_by_city
+from skyledger.plans import backfill, forecast, retrain, snapshot, upsert, worksheet
 from skyledger.plans.raw import refresh_raw_table
 from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATION_LOADS, OBSERVATIONS
 from skyledger.session import settings_applied
@@ -230,3 +231,38 @@ def test_a_frame_reaches_over_a_long_gap_when_cities_are_too_many_to_broadcast(w
     updated = upsert.refresh_metrics(warehouse, table(batch, OBSERVATION_LOADS))
     assert windowed[0][0].count() == 14
     assert rows_of(updated, "city", "moving_avg_temp", "rolling_precipitation") == [("city 0", 2, 1), ("gap", 8, 7)]
+
+
+def assert_held_only_in_sized_tasks(rows):
+    """No shuffle is sized by bytes, and no scan aggregates or sorts what it reads."""
+    plan = plan_of(rows)
+    assert "ENSURE_REQUIREMENTS" not in plan and "REPARTITION_BY_COL" not in plan
+    for above_scan in plan.split("FileScan")[:-1]:
+        same_task = above_scan.rsplit("Exchange", 1)[-1]
+        assert "Aggregate" not in same_task and "Sort" not in same_task
+
+
+def test_calendar_windows_hold_days_only_in_sized_tasks(spark, even_dir, small_tasks):
+    metrics = ready_made_queries()["calendar_rolling_metrics"](spark, even_dir)
+    assert_held_only_in_sized_tasks(metrics)
+    assert_spread(metrics, 1600)
+    assert rows_of(metrics.where("obs_date = '2025-08-21'").drop("city", "obs_date")) == [(7, 3, 3.5, 21, 28)] * 200
+
+
+def test_only_a_crowded_city_is_collapsed_before_its_days_are_gathered(readings, monkeypatch):
+    monkeypatch.setattr(sizing, "_CROWDED_SHARE", 0.5)
+    observations = readings[0]
+    crowded = observations.where(sizing.even_layout(observations).is_crowded_sql)
+    assert rows_of(crowded, "city") == [("city 0",)] * 100
+    days = days_by_city(observations)
+    assert "partial_max" in plan_of(days).rsplit("Exchange", 1)[1]
+    assert rows_of(days) == rows_of(city_days(observations))
+
+
+def test_the_series_view_stays_right_when_other_cities_become_crowded(warehouse, table, readings):
+    refresh_raw_table(warehouse, readings[0])
+    forecast.publish_series_view(warehouse, ["temp_max"])
+    rows = [("city 0", day(1), 5, 0, 0), *(("new", day(2), n, 0, 0) for n in range(50))]
+    refresh_raw_table(warehouse, table(rows, OBSERVATIONS))
+    series = warehouse.table_scan(forecast.SERIES_VIEW)
+    assert rows_of(series, "city", "ds", "y") == [("city 0", day(1), 5), ("new", day(2), 49)]

@@ -266,3 +266,25 @@ def test_the_series_view_stays_right_when_other_cities_become_crowded(warehouse,
     refresh_raw_table(warehouse, table(rows, OBSERVATIONS))
     series = warehouse.table_scan(forecast.SERIES_VIEW)
     assert rows_of(series, "city", "ds", "y") == [("city 0", day(1), 5), ("new", day(2), 49)]
+
+
+@pytest.fixture(scope="module")
+def warming_dir(tmp_path_factory):
+    """Made-up weather of 100 dry cities over five weeks, which are a degree warmer every day and end at 34."""
+    first = date(2025, 7, 25)
+    rows = [(f"city {c}", first + timedelta(n), n, n, 0) for c in range(100) for n in range(35)]
+    return write_tables(tmp_path_factory.mktemp("warming"), {"observations": rows})
+
+
+@pytest.fixture
+def on_warming_cities(spark, warming_dir, small_tasks, monkeypatch):
+    """Runs a query on those cities, in small tasks that none of them crowds."""
+    monkeypatch.setattr(sizing, "_CROWDED_SHARE", 1)
+    return lambda name: ready_made_queries()[name](spark, warming_dir)
+
+
+def test_a_backtest_holds_days_only_in_sized_tasks(on_warming_cities):
+    scores = on_warming_cities("backtest_and_select_method")
+    assert_held_only_in_sized_tasks(scores)
+    expected = [("precipitation", "last", 18)] * 100 + [("temp_max", "trend", 18)] * 100
+    assert rows_of(scores.where("chosen"), "target_name", "method_name", "n_scored") == expected

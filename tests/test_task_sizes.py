@@ -15,6 +15,7 @@ from skyledger.schemas import ARCHIVE_RESPONSES, LOCATIONS, OBSERVATION_LOADS, O
 from skyledger.session import settings_applied
 from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import PartitionedTable
+from skyledger.sources.warehouse import Warehouse
 from tests.odd_tables import body, write_tables
 from tests.support import assert_same_table, day, plan_of, rows_of
 
@@ -288,3 +289,17 @@ def test_a_backtest_holds_days_only_in_sized_tasks(on_warming_cities):
     assert_held_only_in_sized_tasks(scores)
     expected = [("precipitation", "last", 18)] * 100 + [("temp_max", "trend", 18)] * 100
     assert rows_of(scores.where("chosen"), "target_name", "method_name", "n_scored") == expected
+
+
+@pytest.fixture
+def stored_tables(monkeypatch):
+    """Gives the queries that warehouses have stored so far, by table name."""
+    calls = record_calls(monkeypatch, Warehouse, "materialize_table")
+    return lambda: {name: rows for _, name, rows, *_ in calls}
+
+
+def test_the_forecast_job_holds_days_only_in_sized_tasks(on_warming_cities, stored_tables):
+    final = on_warming_cities("forecast_final_table")
+    for name in (forecast.MODELS, forecast.FORECASTS, forecast.FINAL):
+        assert_held_only_in_sized_tasks(stored_tables()[name])
+    assert rows_of(final, "precipitation", "precipitation_forecast") == [(0, None)] * 3500 + [(None, 0)] * 700

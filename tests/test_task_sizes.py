@@ -303,3 +303,11 @@ def test_the_forecast_job_holds_days_only_in_sized_tasks(on_warming_cities, stor
     for name in (forecast.MODELS, forecast.FORECASTS, forecast.FINAL):
         assert_held_only_in_sized_tasks(stored_tables()[name])
     assert rows_of(final, "precipitation", "precipitation_forecast") == [(0, None)] * 3500 + [(None, 0)] * 700
+
+
+def test_predictions_are_made_without_a_task_that_grows(on_warming_cities, stored_tables):
+    forecasts = on_warming_cities("predict_from_stored_models")
+    for name in (forecast.MODELS, forecast.FORECASTS):
+        assert_held_only_in_sized_tasks(stored_tables()[name])
+    rain = forecasts.where("target_name = 'precipitation'")
+    assert rows_of(rain, "step_no", "forecast") == [(step, 0) for step in range(1, 8) for _ in range(100)]

@@ -311,3 +311,9 @@ def test_predictions_are_made_without_a_task_that_grows(on_warming_cities, store
         assert_held_only_in_sized_tasks(stored_tables()[name])
     rain = forecasts.where("target_name = 'precipitation'")
     assert rows_of(rain, "step_no", "forecast") == [(step, 0) for step in range(1, 8) for _ in range(100)]
+
+
+def test_training_holds_days_only_in_sized_tasks(on_warming_cities, stored_tables):
+    register = on_warming_cities("train_series_models")
+    assert_held_only_in_sized_tasks(stored_tables()[forecast.MODELS])
+    assert rows_of(register, "status", "n_values", "last_date") == [("ok", 35, date(2025, 8, 28))] * 200

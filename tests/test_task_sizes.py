@@ -317,3 +317,10 @@ def test_training_holds_days_only_in_sized_tasks(on_warming_cities, stored_table
     register = on_warming_cities("train_series_models")
     assert_held_only_in_sized_tasks(stored_tables()[forecast.MODELS])
     assert rows_of(register, "status", "n_values", "last_date") == [("ok", 35, date(2025, 8, 28))] * 200
+
+
+def test_trend_lines_hold_days_only_in_sized_tasks(on_warming_cities):
+    forecasts = on_warming_cities("trend_forecast_intervals")
+    assert_held_only_in_sized_tasks(forecasts)
+    highs = [value for (value,) in rows_of(forecasts.where("target_name = 'temp_max'"), "forecast")]
+    assert highs == pytest.approx([value for value in range(35, 42) for _ in range(100)])

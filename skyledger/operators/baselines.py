@@ -16,9 +16,11 @@ from skyledger.operators.forecast import (
     forecast_fit,
     forecast_interval,
 )
+from skyledger.operators.joins import sized_join
 from skyledger.operators.observations import trailing_window
 from skyledger.operators.series import training_series
-from skyledger.schemas import SERIES_KEY
+from skyledger.operators.sizing import tasks_for
+from skyledger.schemas import SERIES_KEY, TARGETS
 
 YEAR_DAYS = 365.25
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
@@ -171,16 +173,19 @@ def holdout_forecasts(
         training.withColumn("recency", recency)
         .where(F.col("recency") <= min_values)
         .groupBy(*SERIES_KEY)
-        .agg(F.avg("y").alias("baseline"))
+        .agg(F.avg("y").alias("baseline"), F.max("ds").alias("last_date"))
+        .where(F.col("last_date") == cutoff)
+        .drop("last_date")
     )
-    withheld = trailing_window(observations, cutoff + timedelta(days=periods), periods - 1)
+    last_day = cutoff + timedelta(days=periods)
+    withheld = trailing_window(observations, last_day, periods - 1)
     actuals = training_series(withheld).withColumnsRenamed({"ds": "ts", "y": "actual"})
-    return (
-        forecast_interval(models, periods)
-        .join(baselines, list(SERIES_KEY))
-        .join(actuals, [*SERIES_KEY, "ts"], "left")
-        .select(*SERIES_KEY, "ts", "actual", "forecast", "lower_bound", "upper_bound", "baseline")
-    )
+    # The joins hold about a row per target for each reading from the cutoff on, however long the series are.
+    tasks = len(TARGETS) * tasks_for(trailing_window(observations, last_day, periods))
+    with_baselines = sized_join(models, baselines, SERIES_KEY, "inner", tasks)
+    forecasts = forecast_interval(with_baselines, periods, carried=[*SERIES_KEY, "baseline"])
+    compared = sized_join(forecasts, actuals, [*SERIES_KEY, "ts"], "left", tasks)
+    return compared.select(*SERIES_KEY, "ts", "actual", "forecast", "lower_bound", "upper_bound", "baseline")
 
 
 def holdout_scores(holdout: DataFrame) -> DataFrame:

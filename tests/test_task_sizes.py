@@ -324,3 +324,12 @@ def test_trend_lines_hold_days_only_in_sized_tasks(on_warming_cities):
     assert_held_only_in_sized_tasks(forecasts)
     highs = [value for (value,) in rows_of(forecasts.where("target_name = 'temp_max'"), "forecast")]
     assert highs == pytest.approx([value for value in range(35, 42) for _ in range(100)])
+
+
+def test_a_holdout_is_trained_and_joined_in_sized_tasks(on_warming_cities, stored_tables):
+    on_warming_cities("forecast_holdout_evaluation")
+    holdout = stored_tables()[forecast.HOLDOUT]
+    assert_held_only_in_sized_tasks(holdout)
+    assert_spread(holdout, 1400)
+    highs = rows_of(holdout.where("target_name = 'temp_max'"), "actual", "baseline")
+    assert highs == [(value, 13.5) for value in range(28, 35) for _ in range(100)]

@@ -2,6 +2,9 @@
 
 Spark sizes a task by the compressed bytes that it reads. Weather rows compress so well that such a task holds
 millions of them, and every sort, window and aggregation in it keeps a copy. So tasks are sized by rows here.
+
+A scan that feeds very many tasks buffers all that it reads. So measuring the layout of so large a table also
+lowers ``spark.sql.files.maxPartitionBytes`` for the rest of the session, unless the session has set it.
 """
 
 import math
@@ -17,6 +20,9 @@ ROWS_PER_TASK = 500_000
 _MIN_ROWS_PER_TASK = 10_000
 # A city that would fill more than this share of a task is crowded.
 _CROWDED_SHARE = 0.1
+# By default, Spark streams rows into a shuffle of up to so many tasks, and buffers them for a wider one.
+_MAX_STREAMED_TASKS = 200
+_SPLIT_SETTING, _SMALL_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
 
 
 def _tasks(spark: SparkSession, n_rows: int) -> int:
@@ -24,6 +30,12 @@ def _tasks(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / ROWS_PER_TASK), busy_cores, 2)
 
 
+def _bound_scans(spark: SparkSession, tasks: int) -> None:
+    # Queries run later than they are built, so the setting cannot be put back here.
+    if tasks > _MAX_STREAMED_TASKS and spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT)
+
+
 def tasks_for(rows: DataFrame, *others: DataFrame) -> int:
     """How many tasks the largest of these tables needs for about ``ROWS_PER_TASK`` each. Runs a count on each."""
     return _tasks(rows.sparkSession, max(table.count() for table in (rows, *others)))
@@ -57,7 +69,9 @@ def city_layout(rows: DataFrame, weight: Column | int = 1) -> CityLayout:
     sizes = rows.groupBy("city").agg(F.sum(F.lit(weight)).alias("n_rows"))
     crowded = F.when(F.col("n_rows") > ROWS_PER_TASK * _CROWDED_SHARE, F.xxhash64("city"))
     n_rows, hashes = sizes.agg(F.sum("n_rows"), F.collect_list(crowded)).first()
-    return CityLayout(_tasks(rows.sparkSession, n_rows or 0), sorted(hashes))
+    tasks = _tasks(rows.sparkSession, n_rows or 0)
+    _bound_scans(rows.sparkSession, tasks)
+    return CityLayout(tasks, sorted(hashes))
 
 
 def even_layout(rows: DataFrame) -> CityLayout:
@@ -67,6 +81,7 @@ def even_layout(rows: DataFrame) -> CityLayout:
     """
     n_rows = rows.count()
     tasks = _tasks(rows.sparkSession, n_rows)
+    _bound_scans(rows.sparkSession, tasks)
     crowded = rows.groupBy("city").count().where(F.col("count") > n_rows / tasks * _CROWDED_SHARE)
     return CityLayout(tasks, sorted(value for (value,) in crowded.select(F.xxhash64("city")).collect()))
 

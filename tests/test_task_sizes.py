@@ -333,3 +333,19 @@ def test_a_holdout_is_trained_and_joined_in_sized_tasks(on_warming_cities, store
     assert_spread(holdout, 1400)
     highs = rows_of(holdout.where("target_name = 'temp_max'"), "actual", "baseline")
     assert highs == [(value, 13.5) for value in range(28, 35) for _ in range(100)]
+
+
+@pytest.mark.parametrize("measure", [sizing.city_layout, sizing.even_layout])
+@pytest.mark.parametrize(("task_rows", "chosen", "split"), [(8, None, None), (7, None, "16m"), (7, "64m", "64m")])
+def test_only_scans_into_very_many_tasks_get_small_splits(
+    spark, even_dir, monkeypatch, measure, task_rows, chosen, split
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", task_rows)
+    setting = "spark.sql.files.maxPartitionBytes"
+    if chosen:
+        spark.conf.set(setting, chosen)
+    try:
+        measure(read_input(spark, even_dir, "observations"))
+        assert spark.conf.get(setting, None) == split
+    finally:
+        spark.conf.unset(setting)

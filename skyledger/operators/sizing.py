@@ -5,6 +5,7 @@ millions of them, and every sort, window and aggregation in it keeps a copy. So
 
 A scan that feeds very many tasks buffers all that it reads. So measuring the layout of so large a table also
 lowers ``spark.sql.files.maxPartitionBytes`` for the rest of the session, unless the session has set it.
+Bytes say little about rows, so it also raises ``spark.sql.files.minPartitionNum`` in step with the rows.
 """
 
 import math
@@ -23,6 +24,9 @@ _CROWDED_SHARE = 0.1
 # By default, Spark streams rows into a shuffle of up to so many tasks, and buffers them for a wider one.
 _MAX_STREAMED_TASKS = 200
 _SPLIT_SETTING, _SMALL_SPLIT = "spark.sql.files.maxPartitionBytes", "16m"
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+# A scan keeps only one copy of its rows, so it can take those of so many tasks.
+_TASKS_PER_SPLIT = 4
 
 
 def _tasks(spark: SparkSession, n_rows: int) -> int:
@@ -30,10 +34,20 @@ def _tasks(spark: SparkSession, n_rows: int) -> int:
     return max(math.ceil(n_rows / ROWS_PER_TASK), busy_cores, 2)
 
 
+def _min_splits(spark: SparkSession) -> int:
+    chosen = spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 def _bound_scans(spark: SparkSession, tasks: int) -> None:
-    # Queries run later than they are built, so the setting cannot be put back here.
-    if tasks > _MAX_STREAMED_TASKS and spark.conf.get(_SPLIT_SETTING, None) is None:
+    if tasks <= _MAX_STREAMED_TASKS:
+        return
+    # Queries run later than they are built, so the settings cannot be put back here.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
         spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT)
+    splits = math.ceil(tasks / _TASKS_PER_SPLIT)
+    if splits > _min_splits(spark):
+        spark.conf.set(_MIN_SPLITS_SETTING, splits)
 
 
 def tasks_for(rows: DataFrame, *others: DataFrame) -> int:

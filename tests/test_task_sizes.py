@@ -349,3 +349,55 @@ def test_only_scans_into_very_many_tasks_get_small_splits(
         assert spark.conf.get(setting, None) == split
     finally:
         spark.conf.unset(setting)
+
+
+@pytest.fixture(autouse=True)
+def default_number_of_splits(spark):
+    """Takes back the number of splits that laying out a large table leaves in the session."""
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+@pytest.fixture
+def in_large_splits(spark, warming_dir, small_tasks, tmp_path, monkeypatch):
+    """The warming cities in 70 files that the session would read as one split, and feed into a buffered shuffle."""
+    monkeypatch.setattr(sizing, "_CROWDED_SHARE", 1)
+    monkeypatch.setattr(sizing, "_MAX_STREAMED_TASKS", 10)
+    observations = read_input(spark, warming_dir, "observations")
+    observations.write.option("maxRecordsPerFile", 50).parquet(str(tmp_path / "observations.parquet"))
+    settings = {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.leafNodeDefaultParallelism": "1"}
+    with settings_applied(spark, settings):
+        yield str(tmp_path)
+
+
+def assert_scanned_in_bounded_tasks(spark, data_dir):
+    """All observations are read, and no scan task gets more of them than four other tasks hold."""
+    sizes = Counter(read_input(spark, data_dir, "observations").select(F.spark_partition_id()).collect())
+    assert sizes.total() == 3500
+    assert max(sizes.values()) <= 4 * sizing.ROWS_PER_TASK
+
+
+def test_a_backtest_scans_by_rows_whatever_the_split_size(spark, in_large_splits):
+    scores = ready_made_queries()["backtest_and_select_method"](spark, in_large_splits)
+    assert_scanned_in_bounded_tasks(spark, in_large_splits)
+    expected = [("precipitation", "last", 18)] * 100 + [("temp_max", "trend", 18)] * 100
+    assert rows_of(scores.where("chosen"), "target_name", "method_name", "n_scored") == expected
+
+
+@pytest.mark.parametrize(
+    ("task_rows", "setting", "chosen", "splits"),
+    [
+        (8, "spark.sql.leafNodeDefaultParallelism", "2", None),
+        (7, "spark.sql.leafNodeDefaultParallelism", "2", "58"),
+        (7, "spark.sql.leafNodeDefaultParallelism", "90", None),
+        (4, "spark.sql.files.minPartitionNum", "58", "100"),
+        (7, "spark.sql.files.minPartitionNum", "90", "90"),
+    ],
+)
+def test_the_number_of_splits_follows_the_rows_and_never_falls(
+    spark, even_dir, monkeypatch, task_rows, setting, chosen, splits
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", task_rows)
+    with settings_applied(spark, {setting: chosen}):
+        sizing.even_layout(read_input(spark, even_dir, "observations"))
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) == splits

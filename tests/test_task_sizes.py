@@ -401,3 +401,11 @@ def test_the_number_of_splits_follows_the_rows_and_never_falls(
     with settings_applied(spark, {setting: chosen}):
         sizing.even_layout(read_input(spark, even_dir, "observations"))
         assert spark.conf.get("spark.sql.files.minPartitionNum", None) == splits
+
+
+def test_the_final_merge_scans_by_rows_whatever_the_split_size(spark, in_large_splits, monkeypatch):
+    # Training needs 18 tasks and the merge 25, so only the merge buffers its rows.
+    monkeypatch.setattr(sizing, "_MAX_STREAMED_TASKS", 20)
+    final = ready_made_queries()["forecast_final_table"](spark, in_large_splits)
+    assert_scanned_in_bounded_tasks(spark, in_large_splits)
+    assert rows_of(final, "precipitation", "precipitation_forecast") == [(0, None)] * 3500 + [(None, 0)] * 700

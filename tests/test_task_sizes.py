@@ -409,3 +409,10 @@ def test_the_final_merge_scans_by_rows_whatever_the_split_size(spark, in_large_s
     final = ready_made_queries()["forecast_final_table"](spark, in_large_splits)
     assert_scanned_in_bounded_tasks(spark, in_large_splits)
     assert rows_of(final, "precipitation", "precipitation_forecast") == [(0, None)] * 3500 + [(None, 0)] * 700
+
+
+def test_a_prediction_run_scans_by_rows_whatever_the_split_size(spark, in_large_splits):
+    forecasts = ready_made_queries()["predict_from_stored_models"](spark, in_large_splits)
+    assert_scanned_in_bounded_tasks(spark, in_large_splits)
+    rain = forecasts.where("target_name = 'precipitation'")
+    assert rows_of(rain, "step_no", "forecast") == [(step, 0) for step in range(1, 8) for _ in range(100)]

@@ -416,3 +416,9 @@ def test_a_prediction_run_scans_by_rows_whatever_the_split_size(spark, in_large_
     assert_scanned_in_bounded_tasks(spark, in_large_splits)
     rain = forecasts.where("target_name = 'precipitation'")
     assert rows_of(rain, "step_no", "forecast") == [(step, 0) for step in range(1, 8) for _ in range(100)]
+
+
+def test_training_scans_by_rows_whatever_the_split_size(spark, in_large_splits):
+    register = ready_made_queries()["train_series_models"](spark, in_large_splits)
+    assert_scanned_in_bounded_tasks(spark, in_large_splits)
+    assert rows_of(register, "status", "n_values", "last_date") == [("ok", 35, date(2025, 8, 28))] * 200
